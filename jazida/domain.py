@@ -14,27 +14,35 @@ UNKNOWN = "DESCONHECIDO"
 # Smallest and largest plausible order amount, in BRL.
 AMOUNT_RANGE = (0, 10_000_000)
 
+ORDER_CREATED = "PEDIDO_CRIADO"
+ORDER_UPDATED = "PEDIDO_ATUALIZADO"
+ORDER_CANCELLED = "PEDIDO_CANCELADO"
+PAYMENT_RECEIVED = "PAGAMENTO_RECEBIDO"
+PAYMENT_FAILED = "PAGAMENTO_FALHOU"
+PRODUCT_CREATED = "PRODUTO_CRIADO"
+PRODUCT_UPDATED = "PRODUTO_ATUALIZADO"
+PRODUCT_DEACTIVATED = "PRODUTO_DESATIVADO"
+STOCK_UPDATED = "ESTOQUE_ATUALIZADO"
+
+# The status of a payment that went through.
+APPROVED = "APROVADO"
+
 # The event types that each topic may carry.
 EVENT_TYPES = {
-    "pedidos": (
-        "PEDIDO_CRIADO",
-        "PEDIDO_ATUALIZADO",
-        "PEDIDO_CANCELADO",
-        "PAGAMENTO_RECEBIDO",
-        "PAGAMENTO_FALHOU",
-    ),
+    "pedidos": (ORDER_CREATED, ORDER_UPDATED, ORDER_CANCELLED, PAYMENT_RECEIVED, PAYMENT_FAILED),
     "clientes": ("CLIENTE_CRIADO", "CLIENTE_ATUALIZADO", "CLIENTE_DESATIVADO"),
-    "produtos": (
-        "PRODUTO_CRIADO",
-        "PRODUTO_ATUALIZADO",
-        "PRODUTO_DESATIVADO",
-        "ESTOQUE_ATUALIZADO",
-    ),
+    "produtos": (PRODUCT_CREATED, PRODUCT_UPDATED, PRODUCT_DEACTIVATED, STOCK_UPDATED),
 }
 TOPICS = tuple(EVENT_TYPES)
 
 # The consumer group that lands the topics in bronze.
 INGESTION_GROUP = "bronze-ingestion"
 
+# Types of privacy request: those answered with an export, and those that change what is kept.
+EXPORT_REQUESTS = ("ACESSO", "PORTABILIDADE")
+ANONYMIZATION = "ANONIMIZACAO"
+ERASURE = "ELIMINACAO"
+CONSENT_WITHDRAWN = "REVOGACAO"
+
 # Days for which a replaced table version stays readable, by layer.
 TIME_TRAVEL_DAYS = {"bronze": 1, "silver": 7, "gold": 90}

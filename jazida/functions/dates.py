@@ -21,6 +21,11 @@ def utc_hour(instant: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(instant), DAY_SECONDS) / HOUR_SECONDS).cast("int")
 
 
+def day_start(day: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY_SECONDS)
+
+
 def hour_start(instant: Column | str) -> Column:
     """An instant cut to the start of its UTC hour."""
     seconds = F.unix_seconds(instant)

@@ -6,7 +6,7 @@ document. The accessors here give null unless a value really has the type that i
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jazida.functions.money import MONEY
@@ -29,14 +29,21 @@ def _struct_type(fields: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">"
 
 
-def parse_documents(text: Column | str, fields: Iterable[str]) -> Column:
-    """The JSON values in a text as an array, each a struct of variants or null if no object.
+def with_json_object(rows: DataFrame, name: str, text: str, fields: Iterable[str]) -> DataFrame:
+    """Add the named fields of a JSON text as a struct of variants; null unless it is one object.
 
-    The parser stops at the end of the first value. Reading the text as the content of an array
-    makes it go on, so a well-formed text gives exactly one element and trailing junk gives null.
+    The parser ignores whatever follows the first value. Reading the text as the first of two
+    elements of an array makes it go on, so that trailing junk is noticed.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.try_variant_get(parsed, "$", f"array<{_struct_type(fields)}>")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    elements = F.try_variant_get(parsed, "$", f"array<{_struct_type(fields)}>")
+    with_elements = rows.select("*", evaluated_once(elements).alias(name))
+    return with_elements.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+
+
+def evaluated_once(costly: Column) -> Column:
+    """Generator: the value itself, hidden from Catalyst, which would copy it into every filter."""
+    return F.explode(F.array(costly))
 
 
 def as_object(value: Column, fields: Iterable[str] = ()) -> Column:

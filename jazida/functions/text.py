@@ -9,6 +9,10 @@ _WHITE = r"\p{IsWhite_Space}"
 # The look-behind tries each run of white space once, which keeps long texts linear.
 _PADDING = rf"\A{_WHITE}+|(?<!{_WHITE}){_WHITE}++\z"
 
+# The accented letters of Portuguese and Spanish names, and the plain letter of each.
+_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
+_UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
+
 
 def normalize_code(text: Column | str) -> Column:
     """A status or category without surrounding spaces, in upper case."""
@@ -25,6 +29,17 @@ def normalize_name(text: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
 
 
+def fold_name(text: Column | str) -> Column:
+    """A normalized name without accents, whether they are composed or written as marks."""
+    unmarked = F.regexp_replace(normalize_name(text), r"\p{M}", "")
+    return F.translate(unmarked, _ACCENTED, _UNACCENTED)
+
+
+def distinct_words(text: Column | str) -> Column:
+    """The lower-case pieces of a text between ASCII white space, sorted and each once."""
+    return F.sort_array(F.array_remove(F.array_distinct(F.split(F.lower(text), r"\s+")), ""))
+
+
 def strip(text: Column | str) -> Column:
     """Remove all Unicode white space, tabs and line breaks included, from both ends."""
     return F.regexp_replace(text, _PADDING, "")

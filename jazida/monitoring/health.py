@@ -11,8 +11,7 @@ from jazida.monitoring.alerts import alerts_raised
 from jazida.monitoring.freshness import live_bronze_files
 from jazida.operators.frames import as_rows, constant_rows, record, union_all
 from jazida.plans.gold import revenue_orders
-from jazida.plans.silver import current_orders
-from jazida.plans.staging import read_orders
+from jazida.plans.silver import read_current_orders
 from jazida.quality.gates import report_failures
 from jazida.quality.results import OUTCOMES, outcome
 from jazida.quality.rules import ERROR
@@ -91,7 +90,7 @@ def health_report(
     items = health_items(
         results=read_table(spark, data_dir, "resultados_testes"),
         rules=read_table(spark, data_dir, "regras_alerta"),
-        gold=revenue_orders(current_orders(read_orders(spark, data_dir))),
+        gold=revenue_orders(read_current_orders(spark, data_dir)),
         files=read_table(spark, data_dir, "arquivos_lake"),
     )
     return publish_report(Lakehouse(spark, output_dir), items, fail_on_error)

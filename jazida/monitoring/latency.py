@@ -52,7 +52,7 @@ def order_delays(orders: DataFrame) -> DataFrame:
 def feed_latencies(messages: DataFrame, changes: DataFrame) -> DataFrame:
     """Per feed and day of arrival: exact counts over the target, and latency quantiles."""
     from_topics = (
-        parse_messages(messages)
+        parse_messages(messages, ["event_ts"])
         .dropna(subset="event_ts")
         .select("topic", "event_ts", "msg_ts", F.lit(TOPIC_TARGET_SECONDS))
     )

@@ -19,18 +19,17 @@ _ROW_BYTES = 32
 class Lookup:
     """The lookup side of a join, measured once so that it can be joined many times.
 
-    A table within ``broadcast_bytes`` is broadcast and the facts are not shuffled at all. A larger
+    A table within ``BROADCAST_BYTES`` is broadcast and the facts are not shuffled at all. A larger
     one is shuffled, with the facts of each hot key dealt out over many tasks that each receive a
-    copy of that key's lookup rows.
+    copy of that key's lookup rows. A caller who has already measured an upper bound of the size
+    passes it as ``max_bytes``.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None):
         self._keys = list(keys)
         self._rows = rows
-        limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
-        self.is_broadcast = size_in_bytes(rows) <= limit
+        self.max_bytes = size_in_bytes(rows) if max_bytes is None else max_bytes
+        self.is_broadcast = self.max_bytes <= BROADCAST_BYTES
 
     def join(self, facts: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """Join facts on the keys and on ``where``. ``how`` is inner, left, semi or anti."""

@@ -7,12 +7,16 @@ the work is divided; the results are exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jazida.operators.keyed import join_null_safe
+from jazida.operators.lookup import Lookup
+from jazida.sources.workspace import materialize
 
 MIN_SLICE_ROWS = 20_000
 MAX_CUTS = 4_096
@@ -22,6 +26,18 @@ _SLICE = "_slice"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class _Measure(NamedTuple):
+    """A window result in two parts, and how they combine."""
+
+    in_slice: Column
+    from_other_slices: Column
+    merge: Callable[[Column, Column], Column]
+
+
+def _add(in_slice: Column, from_other_slices: Column) -> Column:
+    return in_slice + F.zeroifnull(from_other_slices)
+
+
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which must be unique within a group.
 
@@ -49,50 +65,63 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add the structs ``previous`` and ``following``: columns of the adjacent rows, or null."""
         before, after, position = F.struct(*previous), F.struct(*following), F.struct(*self._order)
-        local = {
-            "previous": F.lag(before).over(self._within),
-            "following": F.lead(after).over(self._within),
-        }
-        carried = {
-            "previous": F.lag(F.max_by(before, position)).over(self._across),
-            "following": F.lead(F.min_by(after, position)).over(self._across),
-        }
-        return self._combine(local, carried, F.coalesce)
-
-    def with_running_totals(self, **amounts: Column) -> DataFrame:
-        """Add two sums of each amount: ``<name>_before`` this row and ``<name>_total``."""
+        return self._with(
+            previous=_Measure(
+                F.lag(before).over(self._within),
+                F.lag(F.max_by(before, position)).over(self._across),
+                F.coalesce,
+            ),
+            following=_Measure(
+                F.lead(after).over(self._within),
+                F.lead(F.min_by(after, position)).over(self._across),
+                F.coalesce,
+            ),
+        )
+
+    def with_running(
+        self, sums: Mapping[str, Column], minimums: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add ``<name>_before``: each sum or minimum over the group's earlier rows.
+
+        Sums also give ``<name>_total``, over the whole group.
+        """
         earlier = (Window.unboundedPreceding, -1)
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        local, carried = {}, {}
-        for name, amount in amounts.items():
+        measures = {}
+        for name, amount in sums.items():
             own = F.sum(F.zeroifnull(amount))
-            local[f"{name}_before"] = F.zeroifnull(own.over(self._within.rowsBetween(*earlier)))
-            local[f"{name}_total"] = own.over(self._within.rowsBetween(*whole))
-            carried[f"{name}_before"] = F.sum(own).over(self._across.rowsBetween(*earlier))
-            carried[f"{name}_total"] = F.sum(own).over(self._across.rowsBetween(*whole)) - own
-        return self._combine(local, carried, lambda inside, others: inside + F.zeroifnull(others))
+            measures[f"{name}_before"] = _Measure(
+                F.zeroifnull(own.over(self._within.rowsBetween(*earlier))),
+                F.sum(own).over(self._across.rowsBetween(*earlier)),
+                _add,
+            )
+            measures[f"{name}_total"] = _Measure(
+                own.over(self._within.rowsBetween(*whole)),
+                F.sum(own).over(self._across.rowsBetween(*whole)) - own,
+                _add,
+            )
+        for name, value in (minimums or {}).items():
+            measures[f"{name}_before"] = _Measure(
+                F.min(value).over(self._within.rowsBetween(*earlier)),
+                F.min(F.min(value)).over(self._across.rowsBetween(*earlier)),
+                F.least,
+            )
+        return self._with(**measures)
 
-    def _combine(
-        self,
-        local: Mapping[str, Column],
-        carried: Mapping[str, Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Compute ``local`` within each slice and merge in what the other slices contribute."""
+    def _with(self, **measures: _Measure) -> DataFrame:
+        windowed = self.sliced.withColumns({name: m.in_slice for name, m in measures.items()})
         if not self.cut_count:
-            return self.sliced.withColumns(local).drop(_SLICE)
+            return windowed.drop(_SLICE)
         slice_keys = [*self._keys, _SLICE]
-        aliases = {name: f"_carried_{name}" for name in carried}
+        aliases = {name: f"_carried_{name}" for name in measures}
         summary = (
             self.sliced.where(self._is_cut)
             .groupBy(*slice_keys)
-            .agg(*(value.alias(aliases[name]) for name, value in carried.items()))
+            .agg(*(m.from_other_slices.alias(aliases[name]) for name, m in measures.items()))
         )
         # Every cut adds at most two slices, so the summary has at most 2 * MAX_CUTS rows.
-        joined = join_null_safe(
-            self.sliced.withColumns(local), F.broadcast(summary), slice_keys, "left"
-        )
-        merged = {name: merge(F.col(name), F.col(alias)) for name, alias in aliases.items()}
+        joined = join_null_safe(windowed, F.broadcast(summary), slice_keys, "left")
+        merged = {name: m.merge(F.col(name), F.col(aliases[name])) for name, m in measures.items()}
         return joined.withColumns(merged).drop(_SLICE, *aliases.values())
 
     def _sample_cuts(self, rows: DataFrame, slice_rows: int) -> list[Row]:
@@ -115,7 +144,7 @@ class OrderedGroups:
             .collect()
         )
         marks = sample[::stride]
-        cuts = [end for start, end in zip(marks, marks[1:]) if start.key_hash == end.key_hash]
+        cuts = [end for start, end in pairwise(marks) if start.key_hash == end.key_hash]
         return cuts[:MAX_CUTS]
 
     def _slice_number(self, rows: DataFrame, cuts: Sequence[Row]) -> Column:
@@ -142,10 +171,27 @@ def unbroken_runs(
     """
     position = F.struct(*order)
     # A stretch and the row that ends it have seen the same number of breaks.
-    numbered = OrderedGroups(rows, keys, order).with_running_totals(breaks=(~in_run).cast("int"))
+    numbered = OrderedGroups(rows, keys, order).with_running({"breaks": (~in_run).cast("int")})
     runs = numbered.groupBy(*keys, "breaks_before").agg(
         F.count_if(in_run).alias("length"),
         F.min(position).alias("first"),
         F.max(F.when(~in_run, position)).alias("after"),
     )
     return runs.where("length > 0").drop("breaks_before")
+
+
+def with_percent_rank(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a column per scope: the percent rank of ``value`` among rows with equal scope columns.
+
+    Null values get null and do not count. Only distinct values are ranked, so ties cost nothing.
+    """
+    # As JSON, the scopes share one key column, and null is a group like any other.
+    groups = {name: F.to_json(F.struct(F.lit(name), *keys)) for name, keys in scopes.items()}
+    entries = rows.dropna(subset=value).select(F.explode(F.array(*groups.values())), value)
+    counts = materialize(entries.toDF("_group", value).groupBy("_group", value).count())
+    running = OrderedGroups(counts, ["_group"], [value]).with_running({"rows": F.col("count")})
+    rank = F.zeroifnull(F.try_divide("rows_before", F.col("rows_total") - 1)).alias("_rank")
+    ranks = Lookup(materialize(running.select("_group", value, rank)), ["_group", value])
+    for name, group in groups.items():
+        rows = ranks.join(rows.withColumn("_group", group)).withColumnRenamed("_rank", name)
+    return rows.drop("_group")

@@ -1,28 +1,37 @@
 """Bronze: raw rows kept exactly as they were delivered."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jazida.functions.dates import utc_date
 from jazida.functions.money import cents, total
-from jazida.sources.filesystem import StoragePath
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
+from jazida.sources.table import VersionedTable
 
-BRONZE_ORDERS = TableSpec("bronze", "vendas", "pedidos_vendas")
 BRONZE_FILE_ROWS = 50_000
+BRONZE_ORDERS = TableSpec("bronze", "vendas", "pedidos_vendas", max_file_rows=BRONZE_FILE_ROWS)
+BRONZE_CUSTOMERS = TableSpec(
+    "bronze", "cliente", "clientes_cadastro", max_file_rows=BRONZE_FILE_ROWS
+)
+
 
+def load_bronze(bronze: VersionedTable, raw: DataFrame) -> None:
+    """Make a bronze table an unchanged copy of raw rows. Empty input writes no data file."""
+    if raw.isEmpty():
+        bronze.truncate(raw.schema)
+    else:
+        bronze.replace(raw)
 
-def land_rows(rows: DataFrame, folder: str, max_file_rows: int = BRONZE_FILE_ROWS) -> DataFrame:
-    """Add rows to a plain Parquet folder, without a shuffle, and return all that it holds.
 
-    Empty input adds no file.
-    """
-    spark = rows.sparkSession
-    StoragePath(spark, folder).make_folder()
-    if not rows.isEmpty():
-        rows.write.option("maxRecordsPerFile", max_file_rows).parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+def open_bronze(lake: Lakehouse, spec: TableSpec, data_dir: str) -> VersionedTable:
+    """A bronze table, loaded from the raw files if the lakehouse does not hold it yet."""
+    bronze = lake.table(spec)
+    if not bronze.exists():
+        load_bronze(bronze, read_table(lake.spark, data_dir, spec.name))
+    return bronze
 
 
 def control_totals(landed_orders: DataFrame) -> DataFrame:
@@ -51,6 +60,7 @@ def bronze_orders_load(
     max_file_rows: int = BRONZE_FILE_ROWS,
 ) -> DataFrame:
     """Land the raw orders unchanged in bronze and give control totals of the folder as written."""
-    folder = Lakehouse(spark, output_dir).folder(BRONZE_ORDERS)
-    raw = read_table(spark, data_dir, "pedidos_vendas")
-    return control_totals(land_rows(raw, folder, max_file_rows))
+    spec = replace(BRONZE_ORDERS, max_file_rows=max_file_rows)
+    bronze = Lakehouse(spark, output_dir).table(spec)
+    load_bronze(bronze, read_table(spark, data_dir, spec.name))
+    return control_totals(bronze.read())

@@ -23,8 +23,11 @@ def apply_extracts(history: VersionedTable, staged_extracts: DataFrame) -> None:
     A customer who changed gets a new version, and one who is missing is closed. Only those
     versions are merged. Applying an extract again changes nothing.
     """
-    last_applied = date.fromisoformat(history.get_property(_LAST_EXTRACT, date.min.isoformat()))
-    sightings = staged_extracts.where(F.col("data_extracao") > last_applied).select(
+    recorded = history.get_property(_LAST_EXTRACT)
+    last_applied = recorded and date.fromisoformat(recorded)
+    if last_applied:
+        staged_extracts = staged_extracts.where(F.col("data_extracao") > last_applied)
+    sightings = staged_extracts.select(
         "cliente_id",
         *TRACKED_COLUMNS,
         F.col("data_extracao").alias("valid_from"),
@@ -34,7 +37,7 @@ def apply_extracts(history: VersionedTable, staged_extracts: DataFrame) -> None:
     days = [day for (day,) in sightings.select("seen_on").distinct().collect()]
     progress = {_LAST_EXTRACT: max(days).isoformat()} if days else {}
 
-    if not history.exists():
+    if not last_applied:
         history.replace(_versions(sightings, days), progress)
     elif days:
         still_open = history.read().where(F.isnull("valid_to")).drop("valid_to")

@@ -41,6 +41,13 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return latest_versions(orders).fillna(defaults).withColumn("ano_mes", month_key("data_pedido"))
 
 
+def read_current_orders(
+    spark: SparkSession, data_dir: str, extracted_before: date | None = None
+) -> DataFrame:
+    """:func:`current_orders` among all raw rows, or among those delivered before a day began."""
+    return current_orders(read_orders(spark, data_dir, extracted_before))
+
+
 def conform_orders(orders: DataFrame) -> DataFrame:
     """The silver model: current orders under surrogate keys, stamped with the load time.
 

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jazida.domain import TIME_TRAVEL_DAYS
 from jazida.sources.filesystem import StoragePath
-from jazida.sources.table import VersionedTable
+from jazida.sources.table import MAX_FILE_ROWS, VersionedTable
 from jazida.sources.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place in the lakehouse and the columns that its folders are split by."""
+    """A table's place in the lakehouse and how it is split into folders and files."""
 
     layer: str
     domain: str
     name: str
     partition_by: tuple[str, ...] = ()
+    max_file_rows: int = MAX_FILE_ROWS
 
     @property
     def full_name(self) -> str:
@@ -46,7 +47,11 @@ class Lakehouse:
         """Open a table, which need not exist yet."""
         if spec not in self._tables:
             self._tables[spec] = VersionedTable(
-                self.spark, self.folder(spec), spec.partition_by, TIME_TRAVEL_DAYS[spec.layer]
+                self.spark,
+                self.folder(spec),
+                spec.partition_by,
+                TIME_TRAVEL_DAYS[spec.layer],
+                spec.max_file_rows,
             )
         return self._tables[spec]
 

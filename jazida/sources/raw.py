@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from jazida.sources.filesystem import StoragePath
 from jazida.sources.schemas import RAW_SCHEMAS
 
-BATCH_FILES = 1_000
-
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> StoragePath:
     """Where a raw table lies, or would lie."""
@@ -18,14 +16,13 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> StoragePath
     return folder if folder.exists() else StoragePath(spark, f"{folder}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(str(table_location(spark, data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, like: str | None = None) -> DataFrame:
+    """Scan a raw table with its declared schema, or with that of the table called ``like``."""
+    reader = spark.read.schema(RAW_SCHEMAS[like or name])
+    return reader.parquet(str(table_location(spark, data_dir, name)))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_files: int = BATCH_FILES
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int) -> DataFrame:
     """Follow a raw table as its files arrive, at most ``batch_files`` per micro-batch."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", batch_files)
     # The file source takes a single file only through a pattern.

@@ -23,6 +23,8 @@ from jazida.sources.workspace import cached
 # Bounds what a merge must rewrite to change one row.
 MAX_FILE_ROWS = 4_000_000
 
+SIGN = "_sign"
+
 _WRITE = "_write"
 _FILE_PATH = "_metadata.file_path"
 _OLDEST_READABLE = "oldest_readable_version"
@@ -43,11 +45,13 @@ class VersionedTable:
         location: str,
         partition_by: Sequence[str] = (),
         time_travel_days: int = 7,
+        max_file_rows: int = MAX_FILE_ROWS,
     ):
         self.spark = spark
         self.location = location
         self.partition_by = tuple(partition_by)
         self.time_travel_days = time_travel_days
+        self.max_file_rows = max_file_rows
         self._data = StoragePath(spark, f"{location}/data")
         self._log = VersionLog(StoragePath(spark, f"{location}/versions"))
         self._own_writes: dict[str, OwnFolder] = {}
@@ -68,16 +72,16 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
-        if version is None:
-            version = self._log.newest_number()
-        elif version < self.get_property(_OLDEST_READABLE, 0):
-            raise TableVersionError(f"version {version} of {self.location} has been purged")
-        wanted = self._log.load(version)
+        wanted = self._readable(version)
         return self._scan(wanted.schema, wanted.paths)
 
-    def files_where(self, condition: Column) -> set[str]:
-        """The current data files that hold a row meeting ``condition``."""
-        return _distinct_files(self.read().where(condition).select(F.col(_FILE_PATH)))
+    def files_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The current data files with a row that ``pick`` keeps.
+
+        This collects one name per file, no more than Spark's own file index holds.
+        """
+        located = pick(self.read().withColumn("_file", F.col(_FILE_PATH)))
+        return {_relative(uri) for (uri,) in located.select("_file").distinct().collect()}
 
     def changes_since(self, version: int) -> DataFrame:
         """Rows with ``_sign`` 1 or -1 that add up to the difference from an earlier version.
@@ -88,8 +92,18 @@ class VersionedTable:
         schema = self.latest().schema
         now = _input_files(self.read())
         then = _input_files(self.read(version)) if version else set()
-        added = self._scan(schema, now - then).withColumn("_sign", F.lit(1))
-        return added.union(self._scan(schema, then - now).withColumn("_sign", F.lit(-1)))
+        added = self._scan(schema, now - then).withColumn(SIGN, F.lit(1))
+        return added.union(self._scan(schema, then - now).withColumn(SIGN, F.lit(-1)))
+
+    def truncate(self, schema: StructType) -> Version:
+        """Make the table empty, with no data file, creating it if it is missing."""
+        self._data.make_folder()
+        return self._publish(self.latest(), schema, set(), None)
+
+    def restore(self, version: int) -> Version:
+        """Undo the changes since an earlier version by publishing its files again."""
+        earlier = self._readable(version)
+        return self._publish(self.latest(), earlier.schema, earlier.paths, None)
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Make ``rows`` the whole table, creating it if it is missing."""
@@ -101,17 +115,19 @@ class VersionedTable:
             return self.replace(rows, properties)
         return self.rewrite(set(), lambda _: rows, properties)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> Version:
+    def replace_where(
+        self, condition: Column, rows: DataFrame, properties: Properties | None = None
+    ) -> Version:
         """Put ``rows`` in the place of the stored rows that meet ``condition``."""
         if not self.exists():
-            return self.replace(rows)
-        return self.rewrite(
-            self.files_where(condition), lambda old: _stack(_unless(old, condition), rows)
-        )
+            return self.replace(rows, properties)
+        touched = self.files_holding(lambda stored: stored.where(condition))
+        stays = ~condition.eqNullSafe(True)
+        return self.rewrite(touched, lambda old: _stack(old.where(stays), rows), properties)
 
-    def delete_where(self, condition: Column) -> Version:
+    def delete_where(self, condition: Column, properties: Properties | None = None) -> Version:
         """Remove the rows that meet ``condition``."""
-        return self.rewrite(self.files_where(condition), lambda old: _unless(old, condition))
+        return self.replace_where(condition, self.read().limit(0), properties)
 
     def merge(
         self,
@@ -119,30 +135,31 @@ class VersionedTable:
         keys: Sequence[str],
         *,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
-        within: Column | None = None,
+        keep: Column | bool = True,
+        within: Column | bool = True,
         properties: Properties | None = None,
     ) -> Version:
         """Insert rows with new keys and replace the stored rows with equal keys (null equals null).
 
         ``rows`` must have each key once. With ``resolve`` the incoming row does not simply win:
         the function gets the stored and the incoming rows together and returns one per key.
-        ``within`` promises where in the table any matches lie, so the search can skip the rest.
+        A winning row that fails ``keep`` deletes its key. ``within`` promises where in the table
+        any matches lie, so the search can skip the rest.
         """
         if not self.exists():
-            return self.replace(rows, properties)
+            return self.replace(rows.where(F.lit(keep)), properties)
         with cached(rows):
             incoming = unique_keys(rows, keys)
-            stored = self.read() if within is None else self.read().where(within)
-            located = stored.select(*keys, F.col(_FILE_PATH))
-            touched = _distinct_files(join_null_safe(located, incoming, keys, "semi").drop(*keys))
+
+            def matched(stored: DataFrame) -> DataFrame:
+                return join_null_safe(stored.where(F.lit(within)), incoming, keys, "semi")
 
             def merged(old: DataFrame) -> DataFrame:
-                winners = rows
-                if resolve:
-                    winners = resolve(_stack(join_null_safe(old, incoming, keys, "semi"), rows))
-                return _stack(join_null_safe(old, incoming, keys, "anti"), winners)
+                winners = resolve(_stack(matched(old), rows)) if resolve else rows
+                unmatched = join_null_safe(old, incoming, keys, "anti")
+                return _stack(unmatched, winners.where(F.lit(keep)))
 
-            return self.rewrite(touched, merged, properties)
+            return self.rewrite(self.files_holding(matched), merged, properties)
 
     def rewrite(
         self,
@@ -196,6 +213,13 @@ class VersionedTable:
                 left_over.append(f"{self._data}/{file}")
         return left_over
 
+    def _readable(self, version: int | None) -> Version:
+        if version is None:
+            return self._log.load(self._log.newest_number())
+        if version < self.get_property(_OLDEST_READABLE, 0):
+            raise TableVersionError(f"version {version} of {self.location} has been purged")
+        return self._log.load(version)
+
     def _all_files(self) -> list[str]:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return sorted(_input_files(reader.load(str(self._data))))
@@ -211,7 +235,7 @@ class VersionedTable:
             # Unlike repartition, rebalance splits a large partition value over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         folder = self._data.new_folder(f"{_WRITE}=")
-        writer = rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+        writer = rows.write.option("maxRecordsPerFile", self.max_file_rows)
         writer.parquet(str(folder), partitionBy=list(self.partition_by))
         name = _relative(str(folder))
         self._own_writes[name] = folder
@@ -239,14 +263,5 @@ def _input_files(rows: DataFrame) -> set[str]:
     return {_relative(uri) for uri in rows.inputFiles()}
 
 
-def _distinct_files(uris: DataFrame) -> set[str]:
-    """Collect a column of file addresses: one value per file, as in Spark's own file index."""
-    return {_relative(uri) for (uri,) in uris.distinct().collect()}
-
-
-def _unless(rows: DataFrame, condition: Column) -> DataFrame:
-    return rows.where(~condition.eqNullSafe(True))
-
-
 def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
