@@ -50,6 +50,11 @@ def strip_sql(expression: str) -> str:
     return f"regexp_replace({expression}, r'{_PADDING}', '')"
 
 
+def fits(text: Column, pattern: str) -> Column:
+    """Whether a text as a whole matches a regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def ascii_digits(text: Column | str) -> Column:
     """Only the digits 0 to 9 of a text."""
     return F.regexp_replace(text, "[^0-9]", "")

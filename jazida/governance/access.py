@@ -1,8 +1,15 @@
 """Who may read what, and what the access log shows. Objects are named ``layer.domain.table``."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jazida.clock import NOW
+from jazida.functions.dates import month_key, utc_date
+from jazida.governance.masking import serve
+from jazida.operators.frames import constant_rows, record
+from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
 
 ACCESS_LOG = "historico_acessos"
@@ -12,6 +19,8 @@ ACCESS_LOG = "historico_acessos"
 UNRESTRICTED_ROLES = ("ADMIN", "AUDITOR", "TRANSFORM")
 READABLE_LAYERS = {"INGEST": ("bronze",), "ML": ("silver", "gold"), "BI_READER": ("gold",)}
 
+REVIEW_DAYS = 90
+
 
 def layer_of(name: Column | str) -> Column:
     """The first piece of an object's name."""
@@ -32,15 +41,88 @@ def allowed_roles(name: Column | str) -> Column:
     return F.array_compact(F.array(*everything, *by_layer, F.when(layer == "silver", domain_reader)))
 
 
+def may_read(role: Column, name: Column | str) -> Column:
+    """Whether a role may read an object. A missing role may read nothing."""
+    return F.array_contains(allowed_roles(name), role).eqNullSafe(True)
+
+
+def visible_tables(lake: Lakehouse, role: str) -> list[TableSpec]:
+    """The stored tables that a role may read."""
+    stored = {spec.full_name: spec for spec in lake.stored_tables()}
+    if not stored:
+        return []
+    names = constant_rows(lake.spark, (record(name=name) for name in stored))
+    return [stored[name] for (name,) in names.where(may_read(F.lit(role), "name")).collect()]
+
+
+def register_views(lake: Lakehouse, role: str) -> None:
+    """Offer SQL users each table that a role may read, under its name and with its masks."""
+    for spec in visible_tables(lake, role):
+        serve(lake.table(spec).read(), spec.name, role).createOrReplaceTempView(f"`{spec.name}`")
+
+
 def forbidden_reads(accesses: DataFrame) -> DataFrame:
     """Each object that a query read although its role may not."""
     reads = accesses.select(
         "query_id", F.explode("objetos_lidos").alias("objeto"), "usuario", "papel", "executed_at"
     )
-    is_allowed = F.array_contains(allowed_roles("objeto"), F.col("papel"))
-    return reads.where(F.isnotnull("objeto") & ~is_allowed.eqNullSafe(True)).distinct()
+    return reads.where(F.isnotnull("objeto") & ~may_read(F.col("papel"), "objeto")).distinct()
+
+
+def use_of_rights(accesses: DataFrame, since: datetime) -> DataFrame:
+    """Per role and schema, how many of the logged tables it may read and how many it has read."""
+    mentions = accesses.select(
+        "papel",
+        "executed_at",
+        F.posexplode(F.concat(F.array("objeto_escrito"), F.coalesce("objetos_lidos", F.array()))),
+    ).toDF("papel", "executed_at", "place", "objeto")
+    is_use = (F.col("place") > 0) & (F.col("executed_at") >= since)
+    reader = F.when(is_use & may_read(F.col("papel"), "objeto"), F.col("papel"))
+    # An object has six allowed readers at most.
+    objects = mentions.groupBy("objeto").agg(F.collect_set(reader).alias("readers")).dropna()
+    used = F.count_if(F.array_contains("readers", F.col("papel")))
+    return (
+        objects.withColumn("papel", F.explode(allowed_roles("objeto")))
+        .groupBy("papel", layer_of("objeto").alias("layer"), domain_of("objeto").alias("domain"))
+        .agg(
+            F.count("*").alias("tables_allowed"),
+            used.alias("tables_read"),
+            (used == 0).alias("is_unused"),
+        )
+    )
+
+
+def usage_by_schema(accesses: DataFrame) -> DataFrame:
+    """Table reads and bytes per month, role and schema. A query's bytes are shared out evenly."""
+    tables = F.array_distinct(F.array_compact("objetos_lidos")).alias("tables")
+    queries = accesses.select("query_id", "executed_at", "papel", "bytes_lidos", tables).distinct()
+    return (
+        queries.withColumn("objeto", F.explode("tables"))
+        .groupBy(
+            month_key(utc_date("executed_at")).alias("ano_mes"),
+            "papel",
+            layer_of("objeto").alias("layer"),
+            domain_of("objeto").alias("domain"),
+        )
+        .agg(
+            F.count("*").alias("table_reads"),
+            F.zeroifnull(F.sum(F.col("bytes_lidos") / F.size("tables"))).alias("bytes_read"),
+        )
+    )
 
 
 def access_rights_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the access log against each role's read rights and list the forbidden reads."""
     return forbidden_reads(read_table(spark, data_dir, ACCESS_LOG))
+
+
+def access_rights_review(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, days: int = REVIEW_DAYS
+) -> DataFrame:
+    """Show stewards which read rights each role has used lately, and which it could give up."""
+    return use_of_rights(read_table(spark, data_dir, ACCESS_LOG), now - timedelta(days=days))
+
+
+def warehouse_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the bytes read down by month, role and schema, so that costs can be charged back."""
+    return usage_by_schema(read_table(spark, data_dir, ACCESS_LOG))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.functions.labels import first_label
+from jazida.functions.text import fits
 from jazida.operators.frames import as_rows, record, union_all
 from jazida.sources.raw import read_table
 
@@ -21,29 +22,31 @@ TAG_CONFIDENCE = 0.85
 SCANNED_TABLES = ("clientes_cadastro", "pedidos_vendas", "stg_dim_produto")
 
 
-def looks_like(value: Column, kind: str) -> Column:
-    """Whether a value fits a pattern. A cheap test spares most values the regular expression."""
-    might = value.contains("@") if kind == "email" else F.ascii(value).between(ord("0"), ord("9"))
-    return might & value.rlike(rf"\A(?:{PATTERNS[kind]})\z")
+def _match_counts(name: str) -> Column:
+    """Aggregate: how many values a column has, and a map of how many fit each pattern."""
+    value = F.col(name)
+    # These cheap tests spare most values the regular expressions.
+    has_at_sign, starts_with_digit = value.contains("@"), F.ascii(value).between(ord("0"), ord("9"))
+    counts = [
+        F.count_if((has_at_sign if "@" in pattern else starts_with_digit) & fits(value, pattern))
+        for pattern in PATTERNS.values()
+    ]
+    by_kind = F.map_from_arrays(F.lit(list(PATTERNS)), F.array(*counts))
+    return record(column_name=name, checked=F.count_if(value != ""), by_kind=by_kind)
 
 
 def classify_columns(table: DataFrame, tag_confidence: float = TAG_CONFIDENCE) -> DataFrame:
     """Per text column and kind of personal data, the share of values that match, in one scan."""
     names = [name for name, sql_type in table.dtypes if sql_type == "string"]
-    counts = [
-        record(
-            column_name=name,
-            kind=kind,
-            checked=F.count_if(F.col(name) != ""),
-            matched=F.count_if(looks_like(F.col(name), kind)),
-        )
-        for name in names
-        for kind in PATTERNS
-    ]
     confidence = F.zeroifnull(F.try_divide("matched", "checked"))
     action = first_label({"tag": confidence >= tag_confidence, "review": confidence > 0}, "none")
-    trimmed = table.select(*(F.trim(name).alias(name) for name in names))
-    return trimmed.agg(as_rows(counts)).withColumns({"confidence": confidence, "action": action})
+    return (
+        table.withColumns({name: F.trim(name) for name in names})
+        .agg(as_rows(map(_match_counts, names)))
+        .select("*", F.explode("by_kind").alias("kind", "matched"))
+        .select("column_name", "kind", "checked", "matched")
+        .withColumns({"confidence": confidence, "action": action})
+    )
 
 
 def pii_column_scan(

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from jazida.clock import NOW
 from jazida.functions.dates import day_start, month_key, utc_date
 from jazida.operators.frames import union_all
 from jazida.plans.bronze import BRONZE_CUSTOMERS, BRONZE_ORDERS, open_bronze
+from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.table import MAX_FILE_ROWS, VersionedTable
 
@@ -61,10 +63,11 @@ def bronze_retention_archive(
     """Archive the stored bronze rows loaded before the retention period and account for all rows."""
     lake, cutoff = Lakehouse(spark, output_dir), now - timedelta(days=retention_days)
     load_times = {BRONZE_ORDERS: F.col("extraido_em"), BRONZE_CUSTOMERS: day_start("data_extracao")}
-    accounts = []
-    for spec, loaded_at in load_times.items():
+
+    def enforce(spec: TableSpec, loaded_at: Column) -> DataFrame:
         table, archive = open_bronze(lake, spec, data_dir), lake.table(archive_of(spec))
         move_to_archive(table, archive, loaded_at < cutoff)
         counts = row_accounts(table.read(), archive.read(), loaded_at)
-        accounts.append(counts.select(F.lit(spec.name).alias("table_name"), "*"))
-    return union_all(accounts)
+        return counts.select(F.lit(spec.name).alias("table_name"), "*")
+
+    return union_all(in_parallel(spark, [partial(enforce, *table) for table in load_times.items()]))

@@ -43,7 +43,7 @@ def with_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     logs = [log_scale(name) for name in MEASURES]
     moments = F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     count, means, spreads = customers.agg(F.count("*"), *moments).first()
-    if not count:
+    if not any(spreads):
         return customers.withColumn("segment", F.lit(0))
     standardized = {
         f"{name}_score": (value - mean) / (spread or 1.0)

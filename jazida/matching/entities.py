@@ -38,13 +38,14 @@ def anchor_links(holders: DataFrame, shared: DataFrame) -> DataFrame:
     return anchored.where("cliente_id != anchor").select("anchor", "cliente_id")
 
 
-def with_entities(customer_ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each customer the smallest id of those linked with it, and their number."""
-    members = materialize(connected_components(links).toDF("cliente_id", "entity_id"))
+def with_entities(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each id in a column the smallest of the ids linked with it, and their number."""
+    (key,) = ids.columns
+    members = materialize(connected_components(links).toDF(key, "entity_id"))
     sized = Lookup(members.groupBy("entity_id").count(), ["entity_id"]).join(members)
-    return customer_ids.join(sized, "cliente_id", "left").select(
-        "cliente_id",
-        F.coalesce("entity_id", "cliente_id").alias("entity_id"),
+    return ids.join(sized, key, "left").select(
+        key,
+        F.coalesce("entity_id", key).alias("entity_id"),
         F.coalesce("count", F.lit(1)).alias("entity_size"),
     )
 
@@ -58,9 +59,12 @@ def resolve_entities(register: DataFrame) -> DataFrame:
     return with_entities(customers.select("cliente_id"), links)
 
 
-def match_rate(entities: DataFrame) -> float:
-    """The share of customers who belong to an entity with others."""
-    return entities.agg(F.avg((F.col("entity_size") > 1).cast("int"))).first()[0] or 0.0
+def store_entities(lake: Lakehouse, spec: TableSpec, entities: DataFrame) -> DataFrame:
+    """Store a mapping to entities and log the match rate: the share of ids that are not alone."""
+    stored = lake.store(spec, entities)
+    (rate,) = stored.agg(F.avg((F.col("entity_size") > 1).cast("int"))).first()
+    log.info("match rate of %s: %.1f%%", spec.name, 100 * (rate or 0))
+    return stored
 
 
 def customer_entity_resolution(
@@ -68,6 +72,4 @@ def customer_entity_resolution(
 ) -> DataFrame:
     """Store which customer ids belong to one person, and log the match rate."""
     entities = resolve_entities(read_register(spark, data_dir))
-    stored = Lakehouse(spark, output_dir).store(CUSTOMER_ENTITIES, entities)
-    log.info("%.1f%% of customers match another", 100 * match_rate(stored))
-    return stored
+    return store_entities(Lakehouse(spark, output_dir), CUSTOMER_ENTITIES, entities)

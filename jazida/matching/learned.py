@@ -18,8 +18,8 @@ from jazida.functions.cpf import identifying_digits
 from jazida.functions.text import fold_name, null_if_empty
 from jazida.matching.entities import (
     anchor_links,
-    match_rate,
     shared_keys,
+    store_entities,
     usable_email,
     with_entities,
 )
@@ -198,8 +198,7 @@ def learned_customer_matching(
     links = materialize(decide(scored, merge_probability, review_probability))
     sure = links.where("decision = 'merge'").select("cliente_id_a", "cliente_id_b")
     entities = with_entities(register.select("cliente_id").distinct(), sure)
-    merged = lake.store(MERGED_CUSTOMERS, entities)
-    log.info("%.1f%% of customers were merged with another", 100 * match_rate(merged))
+    merged = store_entities(lake, MERGED_CUSTOMERS, entities)
 
     for side in "ab":
         entity_of = merged.select("cliente_id", "entity_id")

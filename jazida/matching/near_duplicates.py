@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.functions.text import distinct_words, normalize_name
+from jazida.matching.entities import store_entities, with_entities
+from jazida.operators.lookup import Lookup
 from jazida.operators.similarity import edit_distance_pairs, jaccard_pairs, member_pairs
 from jazida.plans.staging import read_register
+from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
 from jazida.sources.workspace import materialize
 
+PRODUCT_ENTITIES = TableSpec("silver", "produto", "slv_produto__entidades")
+
 MAX_EDITS = 2
 
 # Shorter names are often this close by chance.
@@ -25,14 +30,32 @@ def similar_names(register: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return pairs.toDF("cliente_id_a", "cliente_id_b", "distance")
 
 
-def similar_products(products: DataFrame, threshold: float = MIN_WORD_OVERLAP) -> DataFrame:
-    """Every pair of products whose names share at least ``threshold`` of the words in either."""
+def _word_set_pairs(products: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each product's ``id`` with its set of words as an ``item``, and the pairs of similar sets."""
     worded = products.select("sku_produto", distinct_words("nome_produto")).toDF("id", "elements")
     digest = F.unhex(F.md5(F.array_join("elements", " ")))
-    members = materialize(worded.where(F.size("elements") > 0).withColumn("item", digest))
+    members = materialize(worded.withColumn("item", digest)).where(F.size("elements") > 0)
     word_sets = members.select("item", "elements").distinct()
-    pairs = member_pairs(members.select("id", "item"), jaccard_pairs(word_sets, threshold), 1.0)
-    return pairs.toDF("sku_a", "sku_b", "similarity")
+    return members.select("id", "item"), jaccard_pairs(word_sets, threshold)
+
+
+def similar_products(products: DataFrame, threshold: float = MIN_WORD_OVERLAP) -> DataFrame:
+    """Every pair of products whose names share at least ``threshold`` of the words in either."""
+    members, similar = _word_set_pairs(products, threshold)
+    return member_pairs(members, similar, 1.0).toDF("sku_a", "sku_b", "similarity")
+
+
+def resolve_products(products: DataFrame, threshold: float = MIN_WORD_OVERLAP) -> DataFrame:
+    """Group the products that chains of similar names connect, without pairing equal names."""
+    members, similar = _word_set_pairs(products, threshold)
+    first_of = members.groupBy("item").agg(F.min("id").alias("first"))
+    same_words = Lookup(first_of, ["item"]).join(members).select("first", "id")
+    similar_words = (
+        similar.join(first_of.toDF("item_a", "first_a"), "item_a")
+        .join(first_of.toDF("item_b", "first_b"), "item_b")
+        .select("first_a", "first_b")
+    )
+    return with_entities(products.select("sku_produto"), same_words.union(similar_words))
 
 
 def customer_name_matches(
@@ -47,3 +70,15 @@ def product_near_duplicates(
 ) -> DataFrame:
     """Find the products listed more than once under nearly the same name."""
     return similar_products(read_table(spark, data_dir, "stg_dim_produto"), threshold)
+
+
+def product_entity_resolution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    threshold: float = MIN_WORD_OVERLAP,
+) -> DataFrame:
+    """Store one canonical SKU for each group of listings of the same product."""
+    entities = resolve_products(read_table(spark, data_dir, "stg_dim_produto"), threshold)
+    return store_entities(Lakehouse(spark, output_dir), PRODUCT_ENTITIES, entities)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from jazida.functions.dates import utc_text
 from jazida.functions.text import recode
 from jazida.monitoring.alerts import alerts_raised
-from jazida.monitoring.freshness import live_bronze_files
+from jazida.monitoring.freshness import WATCHED_SOURCES, live_bronze_files
 from jazida.operators.frames import as_rows, constant_rows, record, union_all
-from jazida.plans.gold import revenue_orders
+from jazida.plans.gold import GOLD_REVENUE, revenue_orders
 from jazida.plans.silver import read_current_orders
 from jazida.quality.gates import report_failures
-from jazida.quality.results import OUTCOMES, outcome
+from jazida.quality.results import OUTCOMES, TEST_RESULTS, outcome
 from jazida.quality.rules import ERROR
 from jazida.sources.lakehouse import Lakehouse
-from jazida.sources.raw import read_table
+from jazida.sources.raw import list_raw_files, read_table
 from jazida.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -94,3 +94,17 @@ def health_report(
         files=read_table(spark, data_dir, "arquivos_lake"),
     )
     return publish_report(Lakehouse(spark, output_dir), items, fail_on_error)
+
+
+def batch_health_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str, fail_on_error: bool = False
+) -> DataFrame:
+    """Report on the lakehouse itself: its latest recorded test run, its gold and its raw files."""
+    lake = Lakehouse(spark, output_dir)
+    items = health_items(
+        results=lake.table(TEST_RESULTS).read(),
+        rules=read_table(spark, data_dir, "regras_alerta"),
+        gold=lake.table(GOLD_REVENUE).read(),
+        files=list_raw_files(spark, data_dir, WATCHED_SOURCES),
+    )
+    return publish_report(lake, items, fail_on_error)

@@ -14,7 +14,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def record(**fields: object) -> Column:
     """A struct of named columns and constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(item) for field in fields.items() for item in field))
 
 
 def as_rows(records: Iterable[Column]) -> Column:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jazida.operators.frames import union_all
 from jazida.operators.lookup import Lookup, size_in_bytes
-from jazida.sources.workspace import spill
+from jazida.sources.workspace import materialize, spill
+
+_CHAINED_HOPS = 5
+_PATH_COLUMNS = ("origin", "node", "hops", "is_new")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,15 +56,28 @@ def shortest_paths(edges: DataFrame, is_origin: Column) -> DataFrame:
     """The fewest ``hops`` from each ``origin`` to every ``node`` that it reaches.
 
     ``edges`` has the columns ``node`` and ``next``, and ``is_origin`` is a condition on ``node``.
-    A breadth-first search from all origins at once, which visits no pair twice and so ends in
-    spite of cycles.
+    A breadth-first search from all origins at once. Only pairs reached for the first time move on,
+    so it ends in spite of cycles.
     """
-    edges = spill(edges.where("node != next").distinct())
+    edges = materialize(edges.where("node != next").distinct())
     successors = Lookup(edges, ["node"])
-    frontier = edges.where(is_origin).select("node", "next").toDF("origin", "node")
-    reached = [frontier.withColumn("hops", F.lit(1))]
-    while not frontier.isEmpty():
-        stepped = successors.join(frontier, "inner").select("origin", F.col("next").alias("node"))
-        frontier = spill(stepped.distinct().join(union_all(reached), ["origin", "node"], "anti"))
-        reached.append(frontier.withColumn("hops", F.lit(len(reached) + 1)))
-    return union_all(reached)
+    # Salting reads its input ahead of the join, so only broadcast hops are worth chaining.
+    hops_per_pass = _CHAINED_HOPS if successors.is_broadcast else 1
+    paths = edges.where(is_origin).selectExpr("node", "next", "1", "true").toDF(*_PATH_COLUMNS)
+    while not paths.where("is_new").isEmpty():
+        for _ in range(hops_per_pass):
+            paths = _one_hop_further(paths, successors)
+        paths = spill(paths)
+    return paths.drop("is_new")
+
+
+def _one_hop_further(paths: DataFrame, successors: Lookup) -> DataFrame:
+    return (
+        successors.join(paths, where=F.col("is_new"))
+        .selectExpr("origin", "stack(2, node, hops, false, next, hops + 1, true)")
+        .toDF(*_PATH_COLUMNS)
+        .where("node IS NOT NULL")
+        .groupBy("origin", "node")
+        .agg(F.min("hops"), F.bool_and("is_new"))
+        .toDF(*_PATH_COLUMNS)
+    )

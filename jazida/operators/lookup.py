@@ -38,11 +38,11 @@ class Lookup:
         else:
             keys = [*self._keys, "_salt"]
             facts, lookup = self._salted(facts)
+        if where is None:
+            return facts.join(lookup, keys, how).drop("_salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
-        conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-        if where is not None:
-            conditions.append(where)
-        joined = facts.join(lookup.withColumnsRenamed(aliases), conditions, how)
+        same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        joined = facts.join(lookup.withColumnsRenamed(aliases), [*same_key, where], how)
         return joined.drop("_salt", *aliases.values())
 
     def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +59,14 @@ class Lookup:
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure, from the data itself, about how much memory the rows need in a hash table."""
-    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
-    row_bytes = sum(map(_variable_bytes, rows.schema), fixed)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = " + ".join([f"{_ROW_BYTES}L", *map(_field_bytes, rows.schema)])
+    return rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
+def _field_bytes(field: StructField) -> str:
+    value = f"`{field.name}`"
     if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return 0
+        value = f"to_json({value})"
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return str(_FIELD_BYTES)
+    return f"{_FIELD_BYTES} + coalesce(octet_length({value}), 0)"

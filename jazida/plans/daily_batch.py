@@ -5,12 +5,13 @@ midway is simply started again.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.clock import RUN_DATE, midnight
-from jazida.monitoring.freshness import FRESH, grade_freshness
+from jazida.monitoring.freshness import FRESH, WATCHED_SOURCES, grade_freshness
 from jazida.operators.frames import constant_rows, record, union_all
 from jazida.plans.customer_history import CUSTOMER_HISTORY, apply_extracts
 from jazida.plans.gold import GOLD_REVENUE, load_gold
@@ -28,12 +29,13 @@ from jazida.quality import suites
 from jazida.quality.gates import report_failures
 from jazida.quality.results import record_run
 from jazida.quality.rules import ERROR, PASS, WARN, not_null, run_rules, unique
+from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import list_raw_files
 
 BATCH_RUNS = TableSpec("gold", "qualidade", "execucoes")
-WATCHED_SOURCES = ("pedidos_vendas", "clientes_cadastro")
 
+_STORED_MODELS = (PRICE_LIST, SILVER_ORDERS, CUSTOMER_HISTORY, GOLD_REVENUE)
 _LAYERS = {
     STAGED_ORDERS.name: "bronze",
     STAGED_CUSTOMERS.name: "bronze",
@@ -58,19 +60,20 @@ def build_models(lake: Lakehouse, data_dir: str, run_date: date, full_refresh: b
     customers = masked_customers(read_register(spark, data_dir)).withColumn(
         "data_extracao", F.coalesce("data_extracao", F.lit(run_date))
     )
-    models = {
+    tables = [lake.table(spec) for spec in _STORED_MODELS]
+    price_list, silver, history, gold = tables
+
+    def load_orders() -> None:
+        load_silver(silver, orders, run_date, full_refresh=full_refresh)
+        load_gold(gold, silver.read(), full_refresh=full_refresh)
+
+    load_prices = partial(price_list.replace, read_price_list(spark, data_dir))
+    in_parallel(spark, [load_orders, partial(apply_extracts, history, customers), load_prices])
+    return {
         STAGED_ORDERS.name: publish_staging(STAGED_ORDERS, orders),
         STAGED_CUSTOMERS.name: publish_staging(STAGED_CUSTOMERS, customers),
-        PRICE_LIST.name: lake.store(PRICE_LIST, read_price_list(spark, data_dir)),
+        **{spec.name: table.read() for spec, table in zip(_STORED_MODELS, tables)},
     }
-    silver, history, gold = map(lake.table, (SILVER_ORDERS, CUSTOMER_HISTORY, GOLD_REVENUE))
-    load_silver(silver, orders, run_date, full_refresh=full_refresh)
-    models[SILVER_ORDERS.name] = silver.read()
-    apply_extracts(history, customers)
-    models[CUSTOMER_HISTORY.name] = history.read()
-    load_gold(gold, models[SILVER_ORDERS.name], full_refresh=full_refresh)
-    models[GOLD_REVENUE.name] = gold.read()
-    return models
 
 
 def check_models(models: Models, run_date: date) -> dict[str, DataFrame]:

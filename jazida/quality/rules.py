@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jazida.functions.text import fits
 from jazida.operators.frames import as_rows, record, union_all
 
 PASS, WARN, ERROR = "PASS", "WARN", "ERROR"
@@ -57,7 +58,7 @@ def minimum(column: str, low: float) -> Rule:
 
 def matches(column: str, pattern: str) -> Rule:
     """Each value as a whole fits a regular expression."""
-    return no_row("matches", column, ~F.col(column).rlike(rf"\A(?:{pattern})\z"))
+    return no_row("matches", column, ~fits(F.col(column), pattern))
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Rule:
@@ -97,13 +98,11 @@ def run_rules(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     by_source: dict[Callable | None, list[Column]] = {}
     for rule in rules:
-        status = F.when(rule.failures == 0, PASS).otherwise(rule.severity)
-        by_source.setdefault(rule.source, []).append(
-            record(
-                rule=rule.name, column_name=rule.column_name, failures=rule.failures, status=status
-            )
-        )
-    return union_all(
+        labels = {"rule": rule.name, "column_name": rule.column_name}
+        result = record(**labels, failures=rule.failures, status=rule.severity)
+        by_source.setdefault(rule.source, []).append(result)
+    counted = union_all(
         (source(table) if source else table).agg(as_rows(results))
         for source, results in by_source.items()
     )
+    return counted.withColumn("status", F.expr(f"IF(failures = 0, '{PASS}', status)"))

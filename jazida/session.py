@@ -1,9 +1,14 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,3 +29,10 @@ def build_session(
     """Start or reuse a session. Results are the same in any session; only speed differs."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent actions side by side, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

@@ -1,6 +1,6 @@
 """Where tables are kept: ``<root>/<layer>/<domain>/<table>``."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,4 +78,9 @@ class Lakehouse:
             for domain in (root / layer).names()
             for name in (root / layer / domain).names()
         ]
-        return [spec for spec in found if self.table(spec).exists()]
+        versions = {spec: self.table(spec).latest() for spec in found}
+        return [
+            replace(spec, partition_by=version.partition_by)
+            for spec, version in versions.items()
+            if version
+        ]

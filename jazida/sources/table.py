@@ -6,6 +6,7 @@ version in place. A change rewrites only the files that hold affected rows. Each
 writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
@@ -27,6 +28,7 @@ SIGN = "_sign"
 
 _WRITE = "_write"
 _FILE_PATH = "_metadata.file_path"
+_FILE_SIZE = "_metadata.file_size"
 _OLDEST_READABLE = "oldest_readable_version"
 
 Properties = Mapping[str, object]
@@ -182,6 +184,15 @@ class VersionedTable:
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]
         return self._publish(base, StructType(base.schema.fields + new_columns), paths, properties)
 
+    def compact(self, small_bytes: int) -> int:
+        """Rewrite small files that share a partition into fewer. Returns how many were retired."""
+        small = self.files_holding(lambda rows: rows.where(F.col(_FILE_SIZE) < small_bytes))
+        per_partition = Counter(map(_partition_of, small))
+        scattered = {file for file in small if per_partition[_partition_of(file)] > 1}
+        if scattered:
+            self.rewrite(scattered, lambda rows: rows)
+        return len(scattered)
+
     def expired_files(self, now: datetime) -> list[str]:
         """Files needed only by versions replaced before the time-travel window; safe to delete."""
         horizon = now - timedelta(days=self.time_travel_days)
@@ -250,7 +261,9 @@ class VersionedTable:
     ) -> Version:
         number, inherited = (base.number, base.properties) if base else (0, {})
         properties = {**inherited, **(properties or {})}
-        version = Version(number + 1, datetime.now(UTC), schema, frozenset(paths), properties)
+        version = Version(
+            number + 1, datetime.now(UTC), schema, self.partition_by, frozenset(paths), properties
+        )
         self._log.publish(version)
         return version
 
@@ -259,6 +272,10 @@ def _relative(uri: str) -> str:
     return unquote(uri[uri.rindex(f"/{_WRITE}=") + 1 :])
 
 
+def _partition_of(file: str) -> tuple[str, ...]:
+    return tuple(file.split("/")[1:-1])
+
+
 def _input_files(rows: DataFrame) -> set[str]:
     return {_relative(uri) for uri in rows.inputFiles()}
 

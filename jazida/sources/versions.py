@@ -24,6 +24,7 @@ class Version:
     number: int
     published_at: datetime
     schema: StructType
+    partition_by: tuple[str, ...]
     paths: frozenset[str]
     properties: dict
 
@@ -41,13 +42,13 @@ class VersionLog:
     """A folder of manifests. Creating the next one is the single step that publishes a change."""
 
     def __init__(self, folder: StoragePath):
-        self._folder = folder
+        self.folder = folder
         self._newest_seen = 0
 
     def newest_number(self) -> int:
         """The number of the current version; 0 before the first."""
         if not self._newest_seen:
-            matches = map(_MANIFEST_NAME.fullmatch, self._folder.names())
+            matches = map(_MANIFEST_NAME.fullmatch, self.folder.names())
             self._newest_seen = max((int(match[1]) for match in matches if match), default=0)
         while self._manifest(self._newest_seen + 1).exists():
             self._newest_seen += 1
@@ -57,12 +58,13 @@ class VersionLog:
         """Read one manifest."""
         manifest = self._manifest(number)
         if not manifest.exists():
-            raise TableVersionError(f"there is no version {number} in {self._folder}")
+            raise TableVersionError(f"there is no version {number} in {self.folder}")
         stored = json.loads(manifest.read_text())
         return Version(
             number,
             datetime.fromisoformat(stored["published_at"]),
             StructType.fromJson(stored["schema"]),
+            tuple(stored["partition_by"]),
             frozenset(stored["paths"]),
             stored["properties"],
         )
@@ -72,6 +74,7 @@ class VersionLog:
         stored = {
             "published_at": version.published_at.isoformat(),
             "schema": version.schema.jsonValue(),
+            "partition_by": version.partition_by,
             "paths": sorted(version.paths),
             "properties": version.properties,
         }
@@ -81,4 +84,4 @@ class VersionLog:
             raise TableVersionError(f"another writer has published {taken}") from taken
 
     def _manifest(self, number: int) -> StoragePath:
-        return self._folder / f"{number:010d}.json"
+        return self.folder / f"{number:010d}.json"

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.clock import midnight
-from jazida.operators.lookup import Lookup
+from jazida.functions.text import recode
+from jazida.operators.frames import constant_rows, record, union_all
 from jazida.operators.ordered import OrderedGroups
 from jazida.sources.filesystem import StoragePath
 from jazida.sources.lakehouse import Lakehouse, TableSpec
@@ -20,6 +21,7 @@ PARTITIONS = 4
 # Kept apart from the messages, so that offsets go on rising after retention empties a partition.
 NEXT_OFFSETS = TableSpec("bronze", "eventos", "proximos_offsets")
 
+_OFFSET_TYPE = "struct<topic: string, partition_id: bigint, next_offset: bigint>"
 _MESSAGE_SCHEMA = (
     "key string, value string, partition bigint, offset bigint, timestamp timestamp, headers string"
 )
@@ -73,12 +75,9 @@ def next_offsets(messages: DataFrame) -> DataFrame:
 
 def raise_next_offsets(lake: Lakehouse, offsets: DataFrame) -> None:
     """Record how far partitions have been filled. A recorded offset never falls."""
-
-    def highest(both: DataFrame) -> DataFrame:
-        return both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
-
-    rows = offsets.select(*PARTITION_KEY, "next_offset")
-    lake.table(NEXT_OFFSETS).merge(rows, PARTITION_KEY, resolve=highest)
+    table = lake.table(NEXT_OFFSETS)
+    known = union_all([offsets, table.read()]) if table.exists() else offsets
+    table.replace(known.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset")))
 
 
 def publish(
@@ -97,37 +96,43 @@ def publish(
     """
     routed = spill(
         rows.select(
-            F.lit(topic).alias("topic"),
             partition_for(key, partitions).alias("partition_id"),
-            F.struct(*order).alias("place"),
             F.struct(*rows.columns).alias("value"),
         )
-    )
-    starts = _reserve_offsets(lake, routed.groupBy(*PARTITION_KEY).count())
+    ).withColumn("place", F.struct(*(f"value.{name}" for name in order)))
+    # One number per partition.
+    sizes = dict(routed.groupBy("partition_id").count().collect())
+    folder = topics_folder(lake.spark, lake.root) / topic
+    folder.make_folder()
+    if not sizes:
+        return
+    start = recode(F.col("partition_id"), _reserve_offsets(lake, topic, sizes))
     numbered = OrderedGroups(routed, ["partition_id"], ["place"]).with_running({"sent": F.lit(1)})
     header_items = (F.lit(text) for pair in (headers or {}).items() for text in pair)
-    messages = Lookup(starts, PARTITION_KEY).join(numbered).select(
+    messages = numbered.select(
         F.col("value")[key].cast("string").alias("key"),
         "value",
         F.col("partition_id").alias("partition"),
-        (F.col("start") + F.col("sent_before")).alias("offset"),
+        (start + F.col("sent_before")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.create_map(*header_items).cast("map<string, string>").alias("headers"),
         "partition_id",
     )
     writer = messages.write.partitionBy("partition_id").options(**_WRITE_OPTIONS)
-    writer.json(str(topics_folder(lake.spark, lake.root) / topic), mode="append")
+    writer.json(str(folder), mode="append")
 
 
-def _reserve_offsets(lake: Lakehouse, batch_sizes: DataFrame) -> DataFrame:
-    """Advance each partition by its ``count`` and give the offset at which that range starts."""
-    table = lake.table(NEXT_OFFSETS)
+def _reserve_offsets(lake: Lakehouse, topic: str, sizes: Mapping[int, int]) -> dict[int, int]:
+    """Advance each partition by the size of its batch and give the offset where that starts."""
+    table, starts = lake.table(NEXT_OFFSETS), dict.fromkeys(sizes, 0)
     if table.exists():
-        batch_sizes = batch_sizes.join(table.read(), list(PARTITION_KEY), "left")
-    start = F.zeroifnull("next_offset") if table.exists() else F.lit(0)
-    ranges = spill(batch_sizes.withColumns({"start": start, "next_offset": start + F.col("count")}))
-    raise_next_offsets(lake, ranges)
-    return ranges.select(*PARTITION_KEY, "start")
+        starts |= dict(table.read().where(F.col("topic") == topic).drop("topic").collect())
+    ends = (
+        record(topic=topic, partition_id=partition, next_offset=starts[partition] + size)
+        for partition, size in sizes.items()
+    )
+    raise_next_offsets(lake, constant_rows(lake.spark, (end.cast(_OFFSET_TYPE) for end in ends)))
+    return starts
 
 
 def topic_publish(
