@@ -5,7 +5,7 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from threading import Event
 from typing import get_args, get_origin
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jazida.errors import JazidaError
 from jazida.governance.access import register_views
 from jazida.jobs import GATES, JOBS, Job
+from jazida.learning.snapshots import HORIZON_DAYS
 from jazida.monitoring.maintenance import maintain_tables
 from jazida.session import build_session
 from jazida.sources.lakehouse import Lakehouse
@@ -66,6 +67,19 @@ def _values_for(target: Callable, given: argparse.Namespace, shutdown: Event) ->
     return {option.name: value(option) for option in _options_of(target)}
 
 
+def _as_of(now: datetime) -> dict[str, object]:
+    """The defaults of a run at the present moment, which replays no earlier load."""
+    today = now.date()
+    return {
+        "now": now,
+        "run_date": today,
+        "cutoff": today,
+        "scoring_day": today - timedelta(days=HORIZON_DAYS),
+        "first_load": None,
+        "batch_starts": (),
+    }
+
+
 def build_parser(now: datetime) -> argparse.ArgumentParser:
     """The parser. Unlike in Python, dates default to the present and gates fail the run."""
     parser = argparse.ArgumentParser(prog="jazida", description="Run a job of the lakehouse.")
@@ -80,8 +94,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, parents=[output], help=about.splitlines()[0], description=about
         )
-        present = {"now": now, "run_date": now.date(), "cutoff": now.date()}
-        _add_options(command, job, {**present, "fail_on_error": job in GATES})
+        _add_options(command, job, _as_of(now) | {"fail_on_error": job in GATES})
 
     sql = commands.add_parser("sql", parents=[output], help="Query the stored tables as a role.")
     sql.add_argument("statement")

@@ -11,6 +11,9 @@ REVENUE_STATUSES = (*SALE_STATUSES, CANCELLED, RETURNED)
 NO_SELLER = "UNASSIGNED"
 UNKNOWN = "DESCONHECIDO"
 
+# An order is incomplete without these.
+REQUIRED_ORDER_COLUMNS = ("cliente_id", "data_pedido", "valor_total", "status")
+
 # Smallest and largest plausible order amount, in BRL.
 AMOUNT_RANGE = (0, 10_000_000)
 

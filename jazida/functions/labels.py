@@ -1,6 +1,6 @@
 """Naming the conditions that a row meets."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The sorted labels of all true conditions, as an array that may be empty."""
-    labels = [F.when(conditions[label], label) for label in sorted(conditions)]
-    return F.array_compact(F.array(*labels))
+    return present_labels(F.when(conditions[label], label) for label in sorted(conditions))
+
+
+def present_labels(labels: Iterable[Column]) -> Column:
+    """The labels that are not null or empty. Unlike ``array_compact``, this is compiled."""
+    nothing = F.lit("")
+    return F.array_remove(F.array(*(F.coalesce(label, nothing) for label in labels)), "")
 
 
 def first_label(conditions: Mapping[str, Column], otherwise: str) -> Column:

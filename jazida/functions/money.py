@@ -1,18 +1,25 @@
 """Amounts of money, held as exact cents."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+_CENT = Decimal("0.01")
+
 
 def cents(amount: Column) -> Column:
     """An amount rounded half up to cents."""
     return amount.cast(MONEY)
 
 
-def total(amount: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the sum of the amounts that meet ``where``; zero, not null, if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    counted = amount if where is None else F.when(where, amount)
-    return cents(F.coalesce(F.sum(counted), F.lit(0)))
+def total(amount: str, where: Column | None = None) -> Column:
+    """Aggregate: the sum of a money column where a condition holds; zero, not null, if nowhere.
+
+    It adds whole cents, since Spark would keep a decimal sum in its slow, unbounded form.
+    """
+    in_cents = F.expr(f"bigint({amount} * 100)")
+    counted = in_cents if where is None else F.when(where, in_cents)
+    return cents(F.zeroifnull(F.sum(counted)) * _CENT)

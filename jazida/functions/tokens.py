@@ -2,11 +2,12 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _BLOCK_BYTES = 64
-_INNER_PAD, _OUTER_PAD = 0x36, 0x5C
+_PADS = {"inner": 0x36, "outer": 0x5C}
 
 
 def token_key(spark: SparkSession, secret: str) -> Column:
@@ -16,9 +17,8 @@ def token_key(spark: SparkSession, secret: str) -> Column:
     """
     key = secret.encode()
     key = (sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
-    padded = tuple(bytes(byte ^ pad for byte in key) for pad in (_INNER_PAD, _OUTER_PAD))
-    row = spark.sparkContext.parallelize([(padded,)], numSlices=1)
-    return spark.createDataFrame(row, "key struct<inner: binary, outer: binary>").scalar()
+    padded = {name: bytes(byte ^ pad for byte in key) for name, pad in _PADS.items()}
+    return spark.createDataFrame(pa.table({"key": [padded]})).scalar()
 
 
 def keyed_token(text: Column, key: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jazida.clock import NOW
 from jazida.functions.dates import month_key, utc_date
+from jazida.functions.labels import present_labels
 from jazida.governance.masking import serve
 from jazida.operators.frames import constant_rows, record
 from jazida.sources.lakehouse import Lakehouse, TableSpec
@@ -38,7 +39,7 @@ def allowed_roles(name: Column | str) -> Column:
     by_layer = (F.when(layer.isin(*layers), role) for role, layers in READABLE_LAYERS.items())
     domain_reader = F.concat(F.lit("DOMAIN_"), F.upper(domain_of(name)), F.lit("_READER"))
     everything = map(F.lit, UNRESTRICTED_ROLES)
-    return F.array_compact(F.array(*everything, *by_layer, F.when(layer == "silver", domain_reader)))
+    return present_labels([*everything, *by_layer, F.when(layer == "silver", domain_reader)])
 
 
 def may_read(role: Column, name: Column | str) -> Column:

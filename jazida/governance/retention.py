@@ -17,7 +17,8 @@ from jazida.sources.table import MAX_FILE_ROWS, VersionedTable
 
 BRONZE_RETENTION_DAYS = 90
 
-_ARCHIVE_VERSION = "archive_version"
+_MOVE = "_move"
+_MOVES_DONE = "moves_to_archive"
 
 
 def archive_of(spec: TableSpec) -> TableSpec:
@@ -26,18 +27,15 @@ def archive_of(spec: TableSpec) -> TableSpec:
 
 
 def move_to_archive(table: VersionedTable, archive: VersionedTable, expired: Column) -> None:
-    """Append a table's expired rows to its archive, and only then remove them.
+    """Add a table's expired rows to its archive, and only then remove them.
 
-    The removal records the archive version that it relied on. A newer one stems from a run that
-    stopped in between; its rows are still in the table, so it is undone rather than doubled.
+    Archived rows carry the number of their move, which counts as done once the removal is
+    published. After a stop in between, the same move is made again and replaces its own rows.
     """
-    if not archive.exists():
-        archive.truncate(table.read().schema)
-    confirmed = table.get_property(_ARCHIVE_VERSION, 1)
-    if archive.latest().number > confirmed:
-        archive.restore(confirmed)
-    archived = archive.append(table.read().where(expired))
-    table.delete_where(expired, {_ARCHIVE_VERSION: archived.number})
+    move = table.get_property(_MOVES_DONE, 0) + 1
+    moving = table.read().where(expired).withColumn(_MOVE, F.lit(move))
+    archive.replace_where(F.col(_MOVE) == move, moving)
+    table.delete_where(expired, {_MOVES_DONE: move})
 
 
 def row_accounts(kept: DataFrame, archived: DataFrame, loaded_at: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from jazida.clock import RUN_DATE
 from jazida.domain import ANONYMIZATION, ERASURE, EXPORT_REQUESTS
 from jazida.functions.dates import month_key
 from jazida.governance.masking import CUSTOMERS, PERSONAL_DATA
-from jazida.governance.retention import archive_of
-from jazida.operators.frames import union_all
+from jazida.operators.frames import shuffle_partitions, union_all
 from jazida.operators.keyed import latest_per_key
 from jazida.operators.lookup import Lookup
 from jazida.plans.bronze import BRONZE_CUSTOMERS, open_bronze
+from jazida.session import in_parallel
 from jazida.sources.csv_files import CSV_DIALECT
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
@@ -48,11 +49,18 @@ def subject_records(requests: DataFrame, extracts: DataFrame, orders: DataFrame)
 
 def write_exports(records: DataFrame, folder: str) -> None:
     """Write each request's records into a folder of its own, once as JSON and once as CSV."""
-    by_request = records.hint("rebalance", "solicitacao_id")
-    for file_format, options in {"json": {}, "csv": CSV_DIALECT}.items():
+    # Ranges keep a small export in one file and deal a huge one out over many tasks.
+    by_request = records.repartitionByRange(
+        shuffle_partitions(records), "solicitacao_id", "pedido_id", "extraido_em"
+    )
+
+    def write(file_format: str, **options) -> None:
         writer = by_request.write.format(file_format).options(timeZone="UTC", **options)
         writer.partitionBy("solicitacao_id").save(f"{folder}/{file_format}")
 
+    formats = [partial(write, "json"), partial(write, "csv", **CSV_DIALECT)]
+    in_parallel(records.sparkSession, formats)
+
 
 def export_summary(records: DataFrame) -> DataFrame:
     """Per request, the profile and the ids of the orders in its export.
@@ -87,22 +95,29 @@ def affected_rows(removals: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def erase_subjects(customers: VersionedTable, removals: DataFrame) -> list[str]:
+def erase_subjects(table: VersionedTable, removals: DataFrame, keep_rows: bool = False) -> list[str]:
     """Erase or anonymize customers in a table and purge its earlier versions. Erasure prevails.
 
-    Only files that hold a subject are rewritten. Returns the superseded files of earlier runs,
-    which no reader can reach any more but which the storage's administrator must delete.
+    With ``keep_rows``, as for financial records, erasure blanks the personal values too. Only files
+    that hold a subject are rewritten. Returns the superseded files of earlier runs, which no
+    reader can reach any more but which the storage's administrator must delete.
     """
-    orders = removals.groupBy("cliente_id").agg(F.bool_or(F.col("tipo") == ERASURE).alias("erase"))
-    subjects = Lookup(orders, ["cliente_id"])
+    wishes = removals.groupBy("cliente_id").agg(F.bool_or(F.col("tipo") == ERASURE).alias("erase"))
+    subjects = Lookup(wishes, ["cliente_id"])
+
+    def cleaned(rows: DataFrame) -> list[DataFrame]:
+        blanked = {name: F.when(F.isnull("erase"), F.col(name)) for name in personal_columns(rows)}
+        remaining = subjects.join(rows).where(~F.col("erase").eqNullSafe(True) | keep_rows)
+        return [remaining.withColumns(blanked).drop("erase")]
 
-    def cleaned(rows: DataFrame) -> DataFrame:
-        blanked = {name: F.when(F.isnull("erase"), F.col(name)) for name in PERSONAL_DATA[CUSTOMERS]}
-        remaining = subjects.join(rows).where(~F.col("erase").eqNullSafe(True))
-        return remaining.withColumns(blanked).drop("erase")
+    table.rewrite(table.files_holding(lambda rows: subjects.join(rows, "semi")), cleaned)
+    return table.purge_history()
 
-    customers.rewrite(customers.files_holding(lambda rows: subjects.join(rows, "semi")), cleaned)
-    return customers.purge_history()
+
+def personal_columns(rows: DataFrame) -> list[str]:
+    """The columns in which a table holds personal data of registered customers."""
+    is_registered = ("cliente_id", "string") in rows.dtypes
+    return [name for name in PERSONAL_DATA[CUSTOMERS] if is_registered and name in rows.columns]
 
 
 def deadline_record(requests: DataFrame, today: date, days: int = DEADLINE_DAYS) -> DataFrame:
@@ -134,18 +149,23 @@ def subject_access_export(
 def subject_erasure(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Carry out erasure and anonymization requests on the stored and archived customer extracts."""
+    """Carry out erasure and anonymization requests and return the customer extracts afterwards.
+
+    Every stored table with a customer's name, CPF or email is treated, archives included.
+    """
     lake = Lakehouse(spark, output_dir)
     removals = removal_requests(read_table(spark, data_dir, REQUESTS))
-    stored = open_bronze(lake, BRONZE_CUSTOMERS, data_dir)
-    for spec in (BRONZE_CUSTOMERS, archive_of(BRONZE_CUSTOMERS)):
+    extracts = open_bronze(lake, BRONZE_CUSTOMERS, data_dir)
+    for spec in lake.stored_tables():
         table = lake.table(spec)
-        if table.exists():
-            stamps = {"table_name": F.lit(spec.full_name), "logged_at": F.current_timestamp()}
-            lake.table(ERASURE_LOG).append(affected_rows(removals, table.read()).withColumns(stamps))
-            for file in erase_subjects(table, removals):
-                log.warning("delete this superseded file to complete the erasure: %s", file)
-    return stored.read()
+        rows = table.read()
+        if not personal_columns(rows):
+            continue
+        stamps = {"table_name": F.lit(spec.full_name), "logged_at": F.current_timestamp()}
+        lake.table(ERASURE_LOG).append(affected_rows(removals, rows).withColumns(stamps))
+        for file in erase_subjects(table, removals, spec.domain != BRONZE_CUSTOMERS.domain):
+            log.warning("delete this superseded file to complete the erasure: %s", file)
+    return extracts.read()
 
 
 def subject_request_deadlines(

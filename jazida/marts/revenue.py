@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from jazida.domain import SALE_STATUSES
 from jazida.functions.money import total
 from jazida.functions.text import recode
-from jazida.plans.gold import GOLD_KEY, compute_gold, revenue_by
+from jazida.plans.gold import GOLD_KEY, read_gold, revenue_by
 from jazida.plans.silver import read_current_orders
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
 
 TOP_ROWS = 10
@@ -93,9 +94,11 @@ def glossary_net_revenue(invoice_lines: DataFrame) -> DataFrame:
     return daily.withColumn("receita_liquida", net)
 
 
-def gold_top_revenue(spark: SparkSession, data_dir: str, *, limit: int = TOP_ROWS) -> DataFrame:
+def gold_top_revenue(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, limit: int = TOP_ROWS
+) -> DataFrame:
     """Show the gold rows with the highest net revenue, newest month first."""
-    return top_revenue(compute_gold(spark, data_dir), limit)
+    return top_revenue(read_gold(Lakehouse(spark, output_dir), data_dir), limit)
 
 
 def revenue_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from jazida.functions.dates import date_key, month_key
 from jazida.operators.lookup import Lookup
-from jazida.plans.silver import read_current_orders
+from jazida.plans.silver import latest_versions
+from jazida.plans.staging import read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
 from jazida.sources.workspace import materialize
@@ -51,14 +52,14 @@ def customer_periods(extracts: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(orders: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Each order with the customer record that was known on its order date."""
+def order_facts(versions: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Each current order with the customer record that was known on its order date."""
     day = F.col("data_pedido")
     has_begun = day >= F.coalesce("known_from", day)
     lasts = F.isnull("known_until") | (day < F.col("known_until"))
     periods = Lookup(materialize(customer_periods(extracts)), ["cliente_id"])
-    facts = orders.select("pedido_id", "cliente_id", "data_pedido", "status", "valor_total")
-    return periods.join(facts, where=has_begun & lasts).select(
+    facts = latest_versions(versions.drop("vendedor_id", "canal_venda")).drop("extraido_em")
+    return periods.join(facts, where=has_begun & lasts, skewed_like=versions).select(
         "pedido_id",
         date_key(day).alias("date_key"),
         "cliente_id",
@@ -83,5 +84,5 @@ def order_fact_customer_asof(
 ) -> DataFrame:
     """Build the order fact table, with each customer as they were known on the order date."""
     extracts = read_table(spark, data_dir, "clientes_cadastro")
-    facts = order_facts(read_current_orders(spark, data_dir), extracts)
+    facts = order_facts(read_orders(spark, data_dir), extracts)
     return Lakehouse(spark, output_dir).store(ORDER_FACTS, facts)

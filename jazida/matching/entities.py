@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.functions.cpf import identifying_digits
+from jazida.functions.labels import present_labels
 from jazida.functions.text import normalize_email
 from jazida.operators.graph import connected_components
 from jazida.operators.lookup import Lookup
@@ -52,7 +53,7 @@ def with_entities(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 def resolve_entities(register: DataFrame) -> DataFrame:
     """Group customers who share a usable CPF or email address, over chains of any length."""
-    keys = F.array_compact(F.array(identifying_digits("cpf"), usable_email("email")))
+    keys = present_labels([identifying_digits("cpf"), usable_email("email")])
     customers = materialize(register.select("cliente_id", keys.alias("keys")).distinct())
     holders = customers.select("cliente_id", F.explode("keys").alias("key"))
     links = anchor_links(holders, shared_keys(holders))

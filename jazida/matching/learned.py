@@ -11,7 +11,7 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.functions.cpf import identifying_digits
@@ -94,14 +94,16 @@ def comparison_keys(register: DataFrame) -> DataFrame:
 
 def pattern_keys(customers: DataFrame) -> DataFrame:
     """Per customer and pattern, a ``key`` shared with all who agree at least that closely."""
-
-    def key(number: int) -> Column:
-        parts = [F.col(name)[level - 1] for name, level in zip(FIELDS, PATTERNS[number]) if level]
-        complete = F.concat(*parts).isNotNull()
-        return F.when(complete, record(pattern=number, digest=F.xxhash64(*parts)))
-
-    keys = F.explode(F.array(*map(key, range(1, len(PATTERNS)))))
-    return customers.select("cliente_id", keys.alias("key")).dropna(subset="key")
+    level_table = ", ".join(f"array{pattern}" for pattern in PATTERNS)
+    wanted = customers.selectExpr("*", f"posexplode(array({level_table})) AS (pattern, levels)")
+    levels = [F.col("levels")[at] for at in range(len(FIELDS))]
+    parts = {
+        name: F.when(level == 0, "").otherwise(F.element_at(name, level))
+        for name, level in zip(FIELDS, levels)
+    }
+    key = record(pattern=F.col("pattern"), digest=F.xxhash64(*FIELDS))
+    complete = wanted.where("pattern > 0").withColumns(parts).dropna()
+    return complete.select("cliente_id", key.alias("key"))
 
 
 def pair_counts(groups: DataFrame, customers: int) -> np.ndarray:
@@ -154,10 +156,20 @@ def score_links(links: DataFrame, customers: DataFrame, model: MatchModel) -> Da
 def learn_matches(register: DataFrame) -> tuple[MatchModel, DataFrame]:
     """Fit the model to a register and score the links between customers who agree on anything."""
     customers = materialize(comparison_keys(register))
-    holders = pattern_keys(customers)
+    # Whoever agrees with nobody even loosely adds only to the pairs that differ in everything.
+    involved = materialize(_agreeing_with_someone(customers))
+    holders = pattern_keys(involved)
     groups = shared_keys(holders)
     model = fit(pair_counts(groups, customers.count()))
-    return model, score_links(anchor_links(holders, groups).distinct(), customers, model)
+    links = materialize(anchor_links(holders, groups).distinct())
+    return model, score_links(links, involved, model)
+
+
+def _agreeing_with_someone(customers: DataFrame) -> DataFrame:
+    loose_keys = F.array(*(F.xxhash64(F.lit(name), F.col(name)[0]) for name in FIELDS))
+    holders = customers.withColumn("key", F.explode(loose_keys))
+    shared = holders.groupBy("key").count().where("count > 1").select("key")
+    return Lookup(materialize(shared), ["key"]).join(holders, "semi").drop("key").distinct()
 
 
 def decide(scored: DataFrame, merge_probability: float, review_probability: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,17 @@ def constant_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(as_rows(records))
 
 
+def hash_is_among(columns: Iterable[str], hashes: Collection[int]) -> Column:
+    """Whether the ``xxhash64`` of some columns is listed. As SQL, a long list is one call."""
+    names, listed = ", ".join(f"`{name}`" for name in columns), ", ".join(map(str, hashes))
+    return F.expr(f"xxhash64({names}) IN ({listed})") if hashes else F.lit(False)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks into which the session splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to occupy the cores, ahead of costly row work.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from jazida.operators.frames import hash_is_among, shuffle_partitions
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key is hot from this share of the facts on, so at most a thousand keys are.
@@ -31,13 +33,22 @@ class Lookup:
         self.max_bytes = size_in_bytes(rows) if max_bytes is None else max_bytes
         self.is_broadcast = self.max_bytes <= BROADCAST_BYTES
 
-    def join(self, facts: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
-        """Join facts on the keys and on ``where``. ``how`` is inner, left, semi or anti."""
+    def join(
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        where: Column | None = None,
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join facts on the keys and on ``where``. ``how`` is inner, left, semi or anti.
+
+        Hot keys are sought in ``skewed_like``, if there is such a cheaper source of the facts.
+        """
         if self.is_broadcast:
             keys, lookup = self._keys, F.broadcast(self._rows)
         else:
             keys = [*self._keys, "_salt"]
-            facts, lookup = self._salted(facts)
+            facts, lookup = self._salted(facts, skewed_like or facts)
         if where is None:
             return facts.join(lookup, keys, how).drop("_salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
@@ -45,12 +56,12 @@ class Lookup:
         joined = facts.join(lookup.withColumnsRenamed(aliases), [*same_key, where], how)
         return joined.drop("_salt", *aliases.values())
 
-    def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _salted(self, facts: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_hash = F.xxhash64(*self._keys)
-        hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        is_hot = key_hash.isin(hot_hashes)
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(is_hot, min(8 * partitions, MAX_SALTS)).otherwise(1).cast("bigint")
+        hot_hashes = source.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+        is_hot = hash_is_among(self._keys, hot_hashes)
+        hot_salts = min(8 * shuffle_partitions(facts), MAX_SALTS)
+        salts = F.when(is_hot, hot_salts).otherwise(1).cast("bigint")
         # The salt comes from the row's content, so a retried task sends it to the same place.
         salt = F.pmod(F.xxhash64(*facts.columns), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

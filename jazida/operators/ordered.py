@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from jazida.operators.frames import hash_is_among
 from jazida.operators.keyed import join_null_safe
 from jazida.operators.lookup import Lookup
 from jazida.sources.workspace import materialize
 
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 100_000
 MAX_CUTS = 4_096
 
 _SAMPLES_PER_SLICE = 16
@@ -56,9 +57,8 @@ class OrderedGroups:
         self._across = Window.partitionBy(*keys).orderBy(_SLICE)
         cuts = self._sample_cuts(rows, slice_rows or MIN_SLICE_ROWS)
         self.cut_count = len(cuts)
-        self._is_cut = F.xxhash64(*keys).isin(list({cut.key_hash for cut in cuts}))
-        number = F.when(self._is_cut, self._slice_number(rows, cuts)).otherwise(0)
-        self.sliced = rows.withColumn(_SLICE, number)
+        self._is_cut = hash_is_among(keys, {cut.key_hash for cut in cuts})
+        self.sliced = self._with_slice_numbers(rows, cuts)
 
     def with_neighbours(
         self, previous: Sequence[str] = (), following: Sequence[str] = ()
@@ -147,18 +147,21 @@ class OrderedGroups:
         cuts = [end for start, end in pairwise(marks) if start.key_hash == end.key_hash]
         return cuts[:MAX_CUTS]
 
-    def _slice_number(self, rows: DataFrame, cuts: Sequence[Row]) -> Column:
-        """How many cuts lie at or before a row, by binary search in a constant array."""
+    def _with_slice_numbers(self, rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+        """Count the cuts at or before each row, by binary search in a constant array.
+
+        Each step is a projection of its own, because a lambda would run outside generated code.
+        """
         columns = [*self._keys, *self._order]
         array_type = ArrayType(StructType([rows.schema[name] for name in columns]))
         text = "[" + ",".join(cut.position for cut in cuts) + "]"
         points, position = F.from_json(F.lit(text), array_type, _JSON_OPTIONS), F.struct(*columns)
-        steps = [1 << bit for bit in reversed(range(len(cuts).bit_length() or 1))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(points, passed + step - 1) <= position, step).otherwise(0)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        rows, passed = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+        for bit in reversed(range(len(cuts).bit_length())):
+            further = passed + (1 << bit)
+            is_passed = self._is_cut & (F.try_element_at(points, further) <= position)
+            rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
+        return rows
 
 
 def unbroken_runs(

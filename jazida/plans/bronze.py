@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jazida.functions.dates import utc_date
-from jazida.functions.money import cents, total
+from jazida.functions.money import total
+from jazida.plans.staging import typed_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
 from jazida.sources.table import VersionedTable
@@ -37,10 +38,10 @@ def open_bronze(lake: Lakehouse, spec: TableSpec, data_dir: str) -> VersionedTab
 def control_totals(landed_orders: DataFrame) -> DataFrame:
     """Rows, orders and amount per load date, and the size of the largest file holding the date."""
     load_date = utc_date("extraido_em").alias("load_date")
-    totals = landed_orders.groupBy(load_date).agg(
+    totals = typed_orders(landed_orders).groupBy(load_date).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("pedido_id").alias("order_count"),
-        total(cents(F.col("valor_total"))).alias("valor_total"),
+        total("valor_total").alias("valor_total"),
     )
     file_sizes = (
         landed_orders.groupBy(load_date, F.col("_metadata.file_path").alias("file"))

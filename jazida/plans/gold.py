@@ -10,10 +10,11 @@ from jazida.functions.dates import month_key
 from jazida.functions.labels import first_label
 from jazida.functions.money import cents, total
 from jazida.operators.keyed import differences
-from jazida.plans.silver import conform_orders
+from jazida.plans.silver import conform_orders, read_silver
 from jazida.plans.staging import read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.table import VersionedTable
+from jazida.sources.workspace import materialize
 
 GOLD_REVENUE = TableSpec("gold", "vendas", "gld_vendas__receita_mensal", partition_by=("ano_mes",))
 GOLD_KEY = ("ano_mes", "canal_venda", "cliente_sk")
@@ -64,6 +65,12 @@ def compute_gold(
     return monthly_revenue(conform_orders(read_orders(spark, data_dir, extracted_before)))
 
 
+def read_gold(lake: Lakehouse, data_dir: str, first_load: date | None = None) -> DataFrame:
+    """The stored gold table or, while there is none, gold as built now or on ``first_load``."""
+    gold = lake.table(GOLD_REVENUE)
+    return gold.read() if gold.exists() else compute_gold(lake.spark, data_dir, first_load)
+
+
 def watermark(gold: DataFrame, months: int = WATERMARK_MONTHS) -> DataFrame:
     """One value: the first month that an incremental run recomputes; null if gold has no month."""
     latest = F.concat(F.max("ano_mes"), F.lit("-01")).cast("date")
@@ -122,8 +129,9 @@ def gold_monthly_revenue(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Build the certified table of gross and net revenue per month, channel and customer."""
-    gold = Lakehouse(spark, output_dir).table(GOLD_REVENUE)
-    load_gold(gold, conform_orders(read_orders(spark, data_dir)), full_refresh=True)
+    lake = Lakehouse(spark, output_dir)
+    gold = lake.table(GOLD_REVENUE)
+    load_gold(gold, read_silver(lake, data_dir), full_refresh=True)
     return gold.read().select(*GOLD_COLUMNS)
 
 
@@ -132,15 +140,16 @@ def gold_revenue_incremental(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date = FIRST_LOAD,
+    first_load: date | None = FIRST_LOAD,
     months: int = WATERMARK_MONTHS,
 ) -> DataFrame:
     """Absorb late orders by recomputing gold's last months and merging them in.
 
     A missing table is first built from what had been extracted before ``first_load``.
     """
-    gold = _stored_gold(Lakehouse(spark, output_dir), data_dir, first_load)
-    load_gold(gold, conform_orders(read_orders(spark, data_dir)), months)
+    lake = Lakehouse(spark, output_dir)
+    gold = _open_gold(lake, data_dir, first_load)
+    load_gold(gold, read_silver(lake, data_dir), months)
     return gold.read().select(*GOLD_COLUMNS)
 
 
@@ -149,7 +158,7 @@ def gold_month_backfill(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date = FIRST_LOAD,
+    first_load: date | None = FIRST_LOAD,
     first_month: str = "2026-01",
     last_month: str = "2026-07",
 ) -> DataFrame:
@@ -157,8 +166,9 @@ def gold_month_backfill(
 
     A missing table is first built from what had been extracted before ``first_load``.
     """
-    gold = _stored_gold(Lakehouse(spark, output_dir), data_dir, first_load)
-    backfill_months(gold, conform_orders(read_orders(spark, data_dir)), first_month, last_month)
+    lake = Lakehouse(spark, output_dir)
+    gold = _open_gold(lake, data_dir, first_load)
+    backfill_months(gold, read_silver(lake, data_dir), first_month, last_month)
     return gold.read().select(*GOLD_COLUMNS)
 
 
@@ -166,16 +176,21 @@ def gold_refresh_differences(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_load: date = FIRST_LOAD,
+    output_dir: str | None = None,
+    first_load: date | None = FIRST_LOAD,
     months: int = WATERMARK_MONTHS,
 ) -> DataFrame:
-    """Show where gold, built on ``first_load`` and kept incrementally, differs from a refresh."""
-    stored = compute_gold(spark, data_dir, first_load)
-    return lasting_differences(stored, compute_gold(spark, data_dir), months)
+    """Show where gold, kept incrementally, differs from a full refresh.
+
+    Without a stored table, gold is taken as it was built on ``first_load``.
+    """
+    stored = read_gold(Lakehouse(spark, output_dir), data_dir, first_load)
+    net_revenue = materialize(stored.select(*GOLD_KEY, "receita_liquida"))
+    return lasting_differences(net_revenue, compute_gold(spark, data_dir), months)
 
 
-def _stored_gold(lake: Lakehouse, data_dir: str, first_load: date) -> VersionedTable:
+def _open_gold(lake: Lakehouse, data_dir: str, first_load: date | None) -> VersionedTable:
     gold = lake.table(GOLD_REVENUE)
     if not gold.exists():
-        load_gold(gold, conform_orders(read_orders(lake.spark, data_dir, first_load)))
+        gold.replace(compute_gold(lake.spark, data_dir, first_load))
     return gold

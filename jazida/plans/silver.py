@@ -65,6 +65,12 @@ def conform_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def read_silver(lake: Lakehouse, data_dir: str) -> DataFrame:
+    """The stored silver orders or, while there are none, what a full refresh would store."""
+    silver = lake.table(SILVER_ORDERS)
+    return silver.read() if silver.exists() else conform_orders(read_orders(lake.spark, data_dir))
+
+
 def load_silver(
     silver: VersionedTable,
     orders: DataFrame,
@@ -115,7 +121,7 @@ def silver_orders_incremental(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date = date(2026, 9, 3),
+    first_load: date | None = date(2026, 9, 3),
     run_date: date = RUN_DATE,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
@@ -135,7 +141,7 @@ def silver_schema_evolution(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date = date(2026, 9, 3),
+    first_load: date | None = date(2026, 9, 3),
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Add the seller column to silver during a merge. Rows not merged read as null there.
@@ -159,7 +165,7 @@ def silver_time_travel(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date = date(2026, 9, 1),
+    first_load: date | None = date(2026, 9, 1),
 ) -> DataFrame:
     """Refresh silver, read back the version that it replaced, and list what changed.
 

@@ -11,14 +11,15 @@ from jazida.plans.gold import (
     FIRST_LOAD,
     GOLD_KEY,
     WATERMARK_MONTHS,
-    compute_gold,
+    read_gold,
     revenue_orders,
     watermark,
 )
-from jazida.plans.silver import conform_orders
+from jazida.plans.silver import read_silver
 from jazida.plans.staging import read_orders
 from jazida.quality.gates import report_failures
 from jazida.quality.rules import ERROR, PASS, WARN
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.workspace import materialize
 
 
@@ -65,33 +66,45 @@ def future_orders(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DA
     return orders_after(read_orders(spark, data_dir), run_date)
 
 
-def negative_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_net_revenue(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """List the gold rows with negative net revenue. They warn but never fail a run."""
-    negative = materialize(negative_revenue(compute_gold(spark, data_dir)))
+    negative = materialize(negative_revenue(read_gold(Lakehouse(spark, output_dir), data_dir)))
     report_failures("gold rows with negative net revenue", negative.count(), WARN)
     return negative
 
 
 def gold_recency_check(
-    spark: SparkSession, data_dir: str, *, gold_built: date = FIRST_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    first_load: date | None = FIRST_LOAD,
 ) -> DataFrame:
-    """Check that gold as built on ``gold_built`` has reached the latest month of today's silver."""
-    silver = conform_orders(read_orders(spark, data_dir))
-    gold_sources = revenue_orders(conform_orders(read_orders(spark, data_dir, gold_built)))
-    return gold_recency(silver, gold_sources)
+    """Check that gold has reached the latest month of silver.
+
+    Without a stored table, gold is taken as it was built on ``first_load``.
+    """
+    lake = Lakehouse(spark, output_dir)
+    return gold_recency(read_silver(lake, data_dir), read_gold(lake, data_dir, first_load))
 
 
 def late_data_gap(
     spark: SparkSession,
     data_dir: str,
     *,
-    gold_built: date = FIRST_LOAD,
+    output_dir: str | None = None,
+    first_load: date | None = FIRST_LOAD,
     months: int = WATERMARK_MONTHS,
     fail_on_error: bool = False,
 ) -> DataFrame:
-    """List the recent silver keys that gold as built on ``gold_built`` lacks. Any is an error."""
-    silver = conform_orders(read_orders(spark, data_dir))
-    gold_keys = materialize(compute_gold(spark, data_dir, gold_built).select(*GOLD_KEY))
-    missing = materialize(keys_missing_in_gold(silver, gold_keys, months))
+    """List the recent silver keys that gold lacks. Any is an error.
+
+    Without a stored table, gold is taken as it was built on ``first_load``.
+    """
+    lake = Lakehouse(spark, output_dir)
+    gold_keys = materialize(read_gold(lake, data_dir, first_load).select(*GOLD_KEY))
+    missing = materialize(keys_missing_in_gold(read_silver(lake, data_dir), gold_keys, months))
     report_failures("recent silver keys missing in gold", missing.count(), ERROR, fail_on_error)
     return missing

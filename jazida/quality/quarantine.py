@@ -1,39 +1,41 @@
 """Keeping order rows that fail a critical test from being promoted."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.clock import RUN_DATE
-from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES
+from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES, REQUIRED_ORDER_COLUMNS
 from jazida.functions.labels import labels_that_apply
 from jazida.functions.money import cents
 from jazida.functions.text import normalize_code
 from jazida.operators.lookup import Lookup
 from jazida.plans.staging import read_register, typed_orders
+from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
-from jazida.sources.workspace import cached
+from jazida.sources.workspace import materialize
 
 ACCEPTED_ORDERS = TableSpec("bronze", "vendas", "pedidos_aceitos")
 QUARANTINED_ORDERS = TableSpec("bronze", "vendas", "pedidos_quarentena")
 
-_REQUIRED_COLUMNS = ("cliente_id", "data_pedido", "status", "valor_total")
-
 
 def with_reasons(raw_orders: DataFrame, register: DataFrame, run_date: date) -> DataFrame:
-    """Each distinct raw row with the ``reasons`` against it; a null breaks only its null rule."""
-    known = register.select("cliente_id", F.lit(True).alias("known")).distinct()
-    orders = Lookup(known, ["cliente_id"]).join(raw_orders.distinct())
+    """Each raw row with the ``reasons`` against it; a null breaks only its null rule."""
+    # The ids that the register lacks are far fewer than those it has.
+    ordering = raw_orders.select("cliente_id").distinct()
+    unknown = materialize(ordering.join(register.select("cliente_id").distinct(), "cliente_id", "anti"))
+    orders = Lookup(unknown.withColumn("unknown", F.lit(True)), ["cliente_id"]).join(raw_orders)
     broken = {
-        **{f"null_{name}": F.isnull(name) for name in _REQUIRED_COLUMNS},
+        **{f"null_{name}": F.isnull(name) for name in REQUIRED_ORDER_COLUMNS},
         "amount_out_of_range": ~cents(F.col("valor_total")).between(*AMOUNT_RANGE),
         "future_date": F.col("data_pedido") > run_date,
-        "unknown_customer": F.isnotnull("cliente_id") & F.isnull("known"),
+        "unknown_customer": F.col("unknown"),
         "unknown_status": ~normalize_code("status").isin(*ORDER_STATUSES),
     }
-    return orders.withColumn("reasons", labels_that_apply(broken)).drop("known")
+    return orders.select(*raw_orders.columns, labels_that_apply(broken).alias("reasons"))
 
 
 def orders_quarantine(
@@ -42,8 +44,11 @@ def orders_quarantine(
     """Store passing order rows as accepted and the others, raw and with reasons, in quarantine."""
     lake = Lakehouse(spark, output_dir)
     raw = read_table(spark, data_dir, "pedidos_vendas")
-    with cached(with_reasons(raw, read_register(spark, data_dir), run_date)) as checked:
-        passes = F.size("reasons") == 0
-        lake.table(ACCEPTED_ORDERS).replace(typed_orders(checked.where(passes).drop("reasons")))
-        quarantine = lake.store(QUARANTINED_ORDERS, checked.where(~passes))
+    checked = with_reasons(raw, read_register(spark, data_dir), run_date)
+    passes = F.size("reasons") == 0
+    outputs = {
+        ACCEPTED_ORDERS: typed_orders(checked.where(passes).drop("reasons").distinct()),
+        QUARANTINED_ORDERS: checked.where(~passes).distinct(),
+    }
+    _, quarantine = in_parallel(spark, [partial(lake.store, *output) for output in outputs.items()])
     return quarantine.select("pedido_id", "extraido_em", "reasons")

@@ -1,19 +1,23 @@
 """Scoring orders on the six dimensions of data quality."""
 
-from collections.abc import Mapping
+from functools import reduce
+from itertools import product, starmap
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES
+from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES, REQUIRED_ORDER_COLUMNS
 from jazida.functions.dates import utc_date
 from jazida.functions.money import cents
-from jazida.functions.text import normalize_code, recode
+from jazida.functions.text import normalize_code
 from jazida.operators.frames import as_rows, record, union_all
+from jazida.operators.lookup import Lookup
 from jazida.plans.change_log import last_changes
 from jazida.plans.silver import latest_versions
 from jazida.plans.staging import read_register
 from jazida.sources.raw import read_table
+from jazida.sources.workspace import materialize
 
 # The share of rows that must pass, by layer. Timeliness is reported without a threshold.
 THRESHOLDS = {
@@ -33,80 +37,66 @@ THRESHOLDS = {
     },
 }
 
-
-def score_orders(orders: DataFrame, register: DataFrame, changes: DataFrame) -> DataFrame:
-    """The share of order rows that pass each dimension. Nulls fail; without rows it is null."""
-    return _row_scores(orders, register).union(_order_scores(orders, changes))
+# Each dimension's score as the rows that pass over the rows that can be checked.
+_FRACTIONS = {
+    "accuracy": ("accurate", "in_source"),
+    "completeness": ("complete", "rows"),
+    "consistency": ("zeroifnull(registered) * rows", "rows"),
+    "timeliness": ("timely", "rows"),
+    "validity": ("valid", "rows"),
+    "uniqueness": ("rows", "rows"),
+}
+_CHECKS = ("complete", "valid", "timely", "in_source", "accurate")
 
 
-def _shares(counts: DataFrame, fractions: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    scores = [
-        record(dimension=name, score=F.try_divide(F.zeroifnull(passing), checked))
-        for name, (passing, checked) in fractions.items()
-    ]
-    return counts.agg(as_rows(scores))
+def _with_checks(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order row with the outcome of the checks that need no other order."""
+    complete = reduce(and_, map(F.isnotnull, REQUIRED_ORDER_COLUMNS))
+    amount, known_status = F.col("valor_total"), normalize_code("status").isin(*ORDER_STATUSES)
+    checks = {
+        "complete": complete,
+        "valid": known_status & amount.between(*AMOUNT_RANGE),
+        "timely": F.datediff(utc_date("extraido_em"), "data_pedido") <= 1,
+        "in_source": F.isnotnull("lsn"),
+        "accurate": cents(amount) == F.col("source_amount"),
+    }
+    source_amount = F.col("depois.valor_total").alias("source_amount")
+    source = materialize(last_changes(changes.select("pedido_id", "lsn", source_amount)))
+    return Lookup(source, ["pedido_id"]).join(orders).withColumns(checks)
 
 
-def _row_scores(orders: DataFrame, register: DataFrame) -> DataFrame:
-    """Completeness, validity, timeliness and consistency, counted per customer before the join."""
-    complete = F.lit(True)
-    for name in ("cliente_id", "data_pedido", "valor_total", "status"):
-        complete &= F.isnotnull(name)
-    known_status = normalize_code("status").isin(*ORDER_STATUSES)
-    per_customer = orders.groupBy("cliente_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(complete).alias("complete"),
-        F.count_if(known_status & F.col("valor_total").between(*AMOUNT_RANGE)).alias("valid"),
-        F.count_if(F.datediff(utc_date("extraido_em"), "data_pedido") <= 1).alias("timely"),
+def score_layers(orders: DataFrame, register: DataFrame, changes: DataFrame) -> DataFrame:
+    """The share of bronze and of silver rows that pass each dimension. Nulls fail."""
+    bronze = _with_checks(orders, changes)
+    layers = {"bronze": bronze, "silver": latest_versions(bronze)}
+    # Counting per customer first keeps the walk-in customer out of the join.
+    per_customer = (
+        union_all(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
+        .groupBy("layer", "cliente_id")
+        .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in _CHECKS))
     )
-    known = register.select("cliente_id", F.lit(True).alias("known")).distinct()
-    rows = F.sum("rows")
-    fractions = {
-        "completeness": (F.sum("complete"), rows),
-        "validity": (F.sum("valid"), rows),
-        "timeliness": (F.sum("timely"), rows),
-        "consistency": (F.sum(F.when(F.col("known"), F.col("rows"))), rows),
-    }
-    return _shares(per_customer.join(known, "cliente_id", "left"), fractions)
-
+    registered = register.select("cliente_id", F.lit(1).alias("registered")).distinct()
+    counts = per_customer.join(registered, "cliente_id", "left")
 
-def _order_scores(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Uniqueness, and accuracy against the source database's last amount.
+    def score(layer: str, dimension: str) -> Column:
+        passing, checked = _FRACTIONS[dimension]
+        # Silver has one row per order, so its size is the number of distinct ids in both layers.
+        passing_in = "silver" if dimension == "uniqueness" else layer
+        share = F.expr(
+            f"try_divide(sum(IF(layer = '{passing_in}', {passing}, 0)),"
+            f" sum(IF(layer = '{layer}', {checked}, 0)))"
+        )
+        threshold = THRESHOLDS[layer].get(dimension)
+        return record(layer=layer, dimension=dimension, score=share, threshold=threshold)
 
-    Rows and source amounts are grouped together rather than joined, so an order with very many
-    rows shrinks before each shuffle.
-    """
-    ours = orders.select("pedido_id", cents(F.col("valor_total")).alias("valor_total"))
-    source = last_changes(changes).select("pedido_id", "depois.valor_total")
-    per_amount = (
-        union_all([ours, source.withColumn("in_source", F.lit(True))])
-        .groupBy("pedido_id", "valor_total")
-        .agg(F.count_if(F.isnull("in_source")).alias("rows"), F.max("in_source").alias("in_source"))
-    )
-    agrees = F.col("in_source") & F.isnotnull("valor_total")
-    per_order = per_amount.groupBy("pedido_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.when(agrees, F.col("rows"))).alias("accurate"),
-        F.max("in_source").alias("in_source"),
-    )
-    fractions = {
-        "uniqueness": (F.count_if(F.col("rows") > 0), F.sum("rows")),
-        "accuracy": (F.sum("accurate"), F.sum(F.when(F.col("in_source"), F.col("rows")))),
-    }
-    return _shares(per_order, fractions)
+    scores = counts.agg(as_rows(starmap(score, product(layers, _FRACTIONS))))
+    return scores.withColumn("met", F.col("score") >= F.col("threshold"))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score bronze and silver orders on six dimensions against each layer's thresholds."""
-    bronze = read_table(spark, data_dir, "pedidos_vendas")
-    register, changes = read_register(spark, data_dir), read_table(spark, data_dir, "pedidos_cdc")
-    scores = union_all(
-        score_orders(orders, register, changes).select(
-            F.lit(layer).alias("layer"),
-            "dimension",
-            "score",
-            recode(F.col("dimension"), THRESHOLDS[layer]).alias("threshold"),
-        )
-        for layer, orders in {"bronze": bronze, "silver": latest_versions(bronze)}.items()
+    return score_layers(
+        read_table(spark, data_dir, "pedidos_vendas"),
+        read_register(spark, data_dir),
+        read_table(spark, data_dir, "pedidos_cdc"),
     )
-    return scores.withColumn("met", F.col("score") >= F.col("threshold"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from jazida.clock import RUN_DATE
 from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES
 from jazida.functions.cpf import is_masked
-from jazida.plans.gold import GOLD_KEY, GOLD_REVENUE, compute_gold
+from jazida.plans.gold import GOLD_KEY, GOLD_REVENUE, read_gold
 from jazida.plans.seeds import PRICE_LIST_KEYS
-from jazida.plans.silver import SILVER_ORDERS, conform_orders
+from jazida.plans.silver import SILVER_ORDERS, read_silver
 from jazida.plans.staging import masked_customers, read_orders, read_register
 from jazida.quality.assertions import gold_recency, keys_missing_in_gold
 from jazida.quality.results import record_run
@@ -115,15 +115,16 @@ def silver_test_suite(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run and record the tests of silver orders."""
-    results = run_rules(conform_orders(read_orders(spark, data_dir)), silver_rules(run_date))
-    recorded = record_run(Lakehouse(spark, output_dir), {SILVER_ORDERS.name: results})
-    return recorded.select(*_RESULT_COLUMNS)
+    lake = Lakehouse(spark, output_dir)
+    results = {SILVER_ORDERS.name: run_rules(read_silver(lake, data_dir), silver_rules(run_date))}
+    return record_run(lake, results).select(*_RESULT_COLUMNS)
 
 
 def gold_test_suite(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Run and record the tests of gold monthly revenue."""
-    with cached(compute_gold(spark, data_dir)) as gold:
+    lake = Lakehouse(spark, output_dir)
+    with cached(read_gold(lake, data_dir)) as gold:
         results = {GOLD_REVENUE.name: run_rules(gold, gold_rules())}
-        return record_run(Lakehouse(spark, output_dir), results).select(*_RESULT_COLUMNS)
+        return record_run(lake, results).select(*_RESULT_COLUMNS)

@@ -37,7 +37,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark)
-        self._tables: dict[TableSpec, VersionedTable] = {}
+        self._tables: dict[str, VersionedTable] = {}
 
     def folder(self, spec: TableSpec) -> str:
         """The folder of a table."""
@@ -45,15 +45,15 @@ class Lakehouse:
 
     def table(self, spec: TableSpec) -> VersionedTable:
         """Open a table, which need not exist yet."""
-        if spec not in self._tables:
-            self._tables[spec] = VersionedTable(
+        if spec.full_name not in self._tables:
+            self._tables[spec.full_name] = VersionedTable(
                 self.spark,
                 self.folder(spec),
                 spec.partition_by,
                 TIME_TRAVEL_DAYS[spec.layer],
                 spec.max_file_rows,
             )
-        return self._tables[spec]
+        return self._tables[spec.full_name]
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return what it then holds."""

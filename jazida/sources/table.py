@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jazida.errors import TableVersionError
+from jazida.operators.frames import union_all
 from jazida.operators.keyed import join_null_safe, unique_keys
 from jazida.sources.filesystem import OwnFolder, StoragePath
 from jazida.sources.versions import Version, VersionLog, write_folder
@@ -74,7 +75,11 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
-        wanted = self._readable(version)
+        if version is None:
+            version = self._log.newest_number()
+        elif version < self.get_property(_OLDEST_READABLE, 0):
+            raise TableVersionError(f"version {version} of {self.location} has been purged")
+        wanted = self._log.load(version)
         return self._scan(wanted.schema, wanted.paths)
 
     def files_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
@@ -102,34 +107,28 @@ class VersionedTable:
         self._data.make_folder()
         return self._publish(self.latest(), schema, set(), None)
 
-    def restore(self, version: int) -> Version:
-        """Undo the changes since an earlier version by publishing its files again."""
-        earlier = self._readable(version)
-        return self._publish(self.latest(), earlier.schema, earlier.paths, None)
-
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Make ``rows`` the whole table, creating it if it is missing."""
-        return self._publish(self.latest(), rows.schema, {self._write(rows)}, properties)
+        written = self._write(self._balanced(rows) if self.partition_by else rows)
+        return self._publish(self.latest(), rows.schema, {written}, properties)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Add rows, creating the table if it is missing."""
         if not self.exists():
             return self.replace(rows, properties)
-        return self.rewrite(set(), lambda _: rows, properties)
+        return self.rewrite(set(), lambda _: [rows], properties)
 
-    def replace_where(
-        self, condition: Column, rows: DataFrame, properties: Properties | None = None
-    ) -> Version:
+    def replace_where(self, condition: Column, rows: DataFrame) -> Version:
         """Put ``rows`` in the place of the stored rows that meet ``condition``."""
         if not self.exists():
-            return self.replace(rows, properties)
+            return self.replace(rows)
         touched = self.files_holding(lambda stored: stored.where(condition))
-        stays = ~condition.eqNullSafe(True)
-        return self.rewrite(touched, lambda old: _stack(old.where(stays), rows), properties)
+        return self.rewrite(touched, lambda old: [_unless(old, condition), rows])
 
     def delete_where(self, condition: Column, properties: Properties | None = None) -> Version:
         """Remove the rows that meet ``condition``."""
-        return self.replace_where(condition, self.read().limit(0), properties)
+        touched = self.files_holding(lambda stored: stored.where(condition))
+        return self.rewrite(touched, lambda old: [_unless(old, condition)], properties)
 
     def merge(
         self,
@@ -156,31 +155,31 @@ class VersionedTable:
             def matched(stored: DataFrame) -> DataFrame:
                 return join_null_safe(stored.where(F.lit(within)), incoming, keys, "semi")
 
-            def merged(old: DataFrame) -> DataFrame:
-                winners = resolve(_stack(matched(old), rows)) if resolve else rows
-                unmatched = join_null_safe(old, incoming, keys, "anti")
-                return _stack(unmatched, winners.where(F.lit(keep)))
+            def merged(old: DataFrame) -> list[DataFrame]:
+                winners = resolve(union_all([matched(old), rows])) if resolve else rows
+                return [join_null_safe(old, incoming, keys, "anti"), winners.where(F.lit(keep))]
 
             return self.rewrite(self.files_holding(matched), merged, properties)
 
     def rewrite(
         self,
         files: set[str],
-        change: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], Sequence[DataFrame]],
         properties: Properties | None = None,
     ) -> Version:
         """Retire some data files and store what ``change`` makes of their rows.
 
-        Columns that are new to the table are appended to its schema. Untouched files stay as
-        they are and read as null there.
+        Each part that it returns gets files of its own. A merge thus gathers the rows that change
+        in a few recent files, apart from those at rest, and the next merge finds them there.
+        New columns are appended to the table's schema and read as null in untouched files.
         """
         base = self.latest()
-        rows = change(self._scan(base.schema, files))
+        rows = union_all(map(self._balanced, change(self._scan(base.schema, files))))
         paths = set(base.paths)
         if files:
             opened = {write_folder(file) for file in files} & paths
             paths = (paths - opened | _input_files(self._scan(base.schema, opened))) - files
-        paths.add(self._write(rows, even_out=bool(files)))
+        paths.add(self._write(rows))
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]
         return self._publish(base, StructType(base.schema.fields + new_columns), paths, properties)
 
@@ -190,7 +189,7 @@ class VersionedTable:
         per_partition = Counter(map(_partition_of, small))
         scattered = {file for file in small if per_partition[_partition_of(file)] > 1}
         if scattered:
-            self.rewrite(scattered, lambda rows: rows)
+            self.rewrite(scattered, lambda rows: [rows])
         return len(scattered)
 
     def expired_files(self, now: datetime) -> list[str]:
@@ -224,13 +223,6 @@ class VersionedTable:
                 left_over.append(f"{self._data}/{file}")
         return left_over
 
-    def _readable(self, version: int | None) -> Version:
-        if version is None:
-            return self._log.load(self._log.newest_number())
-        if version < self.get_property(_OLDEST_READABLE, 0):
-            raise TableVersionError(f"version {version} of {self.location} has been purged")
-        return self._log.load(version)
-
     def _all_files(self) -> list[str]:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return sorted(_input_files(reader.load(str(self._data))))
@@ -241,10 +233,11 @@ class VersionedTable:
         rows = reader.parquet(*(f"{self._data}/{path}" for path in sorted(paths)))
         return rows.select(*("`" + name.replace("`", "``") + "`" for name in schema.names))
 
-    def _write(self, rows: DataFrame, even_out: bool = False) -> str:
-        if self.partition_by or even_out:
-            # Unlike repartition, rebalance splits a large partition value over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        # Unlike repartition, rebalance splits a large partition value over many tasks.
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _write(self, rows: DataFrame) -> str:
         folder = self._data.new_folder(f"{_WRITE}=")
         writer = rows.write.option("maxRecordsPerFile", self.max_file_rows)
         writer.parquet(str(folder), partitionBy=list(self.partition_by))
@@ -280,5 +273,5 @@ def _input_files(rows: DataFrame) -> set[str]:
     return {_relative(uri) for uri in rows.inputFiles()}
 
 
-def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second, allowMissingColumns=True)
+def _unless(rows: DataFrame, condition: Column) -> DataFrame:
+    return rows.where(~condition.eqNullSafe(True))

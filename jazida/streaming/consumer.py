@@ -37,8 +37,9 @@ class Consumer:
         if self.follow:
             query = writer.trigger(processingTime=f"{self.batch_timeout} seconds").start()
             try:
-                while query.isActive and not self.shutdown.is_set():
-                    query.awaitTermination(_POLL_SECONDS)
+                while not query.awaitTermination(_POLL_SECONDS):
+                    if self.shutdown.is_set():
+                        break
             finally:
                 query.stop()
         writer.trigger(availableNow=True).start().awaitTermination()

@@ -23,7 +23,7 @@ NEXT_OFFSETS = TableSpec("bronze", "eventos", "proximos_offsets")
 
 _OFFSET_TYPE = "struct<topic: string, partition_id: bigint, next_offset: bigint>"
 _MESSAGE_SCHEMA = (
-    "key string, value string, partition bigint, offset bigint, timestamp timestamp, headers string"
+    "key string, value {}, partition bigint, offset bigint, timestamp timestamp, headers string"
 )
 _READ_OPTIONS = {"timeZone": "UTC", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _WRITE_OPTIONS = {
@@ -38,22 +38,26 @@ def topics_folder(spark: SparkSession, root: str) -> StoragePath:
     return StoragePath(spark, f"{root}/topics")
 
 
-def read_topics(spark: SparkSession, root: str) -> DataFrame:
-    """All messages under a root, in the shape of ``fila_mensagens``."""
-    reader = spark.read.schema(_MESSAGE_SCHEMA).options(**_READ_OPTIONS)
+def read_topics(spark: SparkSession, root: str, value_type: str = "string") -> DataFrame:
+    """All messages under a root, in the shape of ``fila_mensagens``.
+
+    ``msg_value`` is JSON text, unless ``value_type`` names a struct to parse it into.
+    """
+    reader = spark.read.schema(_MESSAGE_SCHEMA.format(value_type)).options(**_READ_OPTIONS)
     return _as_log(reader.json(str(topics_folder(spark, root))))
 
 
 def stream_topics(spark: SparkSession, root: str, batch_files: int) -> DataFrame:
     """:func:`read_topics` as a stream of at most ``batch_files`` files per micro-batch."""
-    reader = spark.readStream.schema(_MESSAGE_SCHEMA).options(**_READ_OPTIONS)
+    reader = spark.readStream.schema(_MESSAGE_SCHEMA.format("string")).options(**_READ_OPTIONS)
     reader = reader.option("maxFilesPerTrigger", batch_files)
     return _as_log(reader.json(str(topics_folder(spark, root))))
 
 
 def _as_log(messages: DataFrame) -> DataFrame:
+    below_root = F.substring_index("_metadata.file_path", "/", -3)
     return messages.select(
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).alias("topic"),
+        F.substring_index(below_root, "/", 1).alias("topic"),
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("key").alias("msg_key"),
@@ -158,8 +162,7 @@ def topic_publish(
         pending = pending.where(~earlier)
     publish(lake, topic, pending, "cliente_id", order, partitions)
 
-    log = read_topics(spark, lake.root).where(F.col("topic") == topic)
-    value = F.from_json("msg_value", "pedido_id string, extraido_em timestamp")
-    return log.withColumn("value", value).select(
-        "value.*", "msg_key", F.col("partition_id").cast("int"), "msg_offset"
+    log = read_topics(spark, lake.root, "struct<pedido_id: string, extraido_em: timestamp>")
+    return log.where(F.col("topic") == topic).select(
+        "msg_value.*", "msg_key", F.col("partition_id").cast("int"), "msg_offset"
     )

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from jazida.operators import lookup, ordered, similarity
 from jazida.session import build_session
 from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.schemas import RAW_SCHEMAS
 from jazida.sources.versions import Version, VersionLog
 from tests.builders import write_table
+from tests.conditions import distant_time_zone, lowered_size_limits
 from tests.odd_tables import write_odd_tables
 
 TEST_SETTINGS = {
@@ -20,7 +20,9 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Inputs are tiny, so start-up costs matter more than throughput.
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+    ),
 }
 
 
@@ -72,20 +74,15 @@ def lake(spark, tmp_path) -> Lakehouse:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Lower the size limits, so that small tables take the paths meant for huge ones."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "MAX_SALTS", 3)
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
-    monkeypatch.setattr(similarity, "MAX_BLOCK_PAIRS", 150)
+def as_if_large():
+    with lowered_size_limits():
+        yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    """Give the session a time zone in which dates and even hours begin at other moments."""
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with distant_time_zone(spark):
+        yield
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ from jazida.monitoring.health import batch_health_report
 from jazida.plans.bronze import BRONZE_ORDERS, bronze_orders_load
 from jazida.plans.customer_history import CUSTOMER_HISTORY, apply_extracts
 from jazida.plans.daily_batch import BATCH_RUNS, daily_batch_build
-from jazida.plans.gold import GOLD_REVENUE, backfill_months, load_gold
+from jazida.plans.gold import GOLD_REVENUE, backfill_months, gold_refresh_differences, load_gold
 from jazida.plans.seeds import load_price_list
 from jazida.plans.silver import SILVER_ORDERS, conform_orders, load_silver
 from jazida.plans.staging import (
@@ -24,6 +24,7 @@ from jazida.plans.staging import (
     stage_customers,
     stage_orders,
 )
+from jazida.quality.assertions import late_data_gap
 from jazida.quality.results import TEST_RESULTS
 from jazida.sources.raw import read_table
 from tests.builders import at, customer, day, order, write_table
@@ -116,6 +117,14 @@ def test_gold_absorbs_late_orders_inside_the_watermark_and_deletes_nothing(gold_
     assert orders_per_month(gold) == {"2026-04": 1, "2026-05": 1, "2026-06": 1, "2026-08": 2}
 
 
+@pytest.mark.usefixtures("gold_and_newer_silver")
+def test_checks_look_at_the_stored_gold_table(spark, inbox, lake):
+    gap = late_data_gap(spark, inbox, output_dir=lake.root, first_load=None)
+    assert fetch(gap.select("ano_mes")) == [("2026-06",)]
+    differences = gold_refresh_differences(spark, inbox, output_dir=lake.root, first_load=None)
+    assert fetch(differences.select("ano_mes", "kind")) == [("2026-04", "missing"), ("2026-05", "stale")]
+
+
 def test_empty_gold_is_built_in_full(gold_and_newer_silver):
     gold, silver = gold_and_newer_silver
     gold.truncate(gold.read().schema)

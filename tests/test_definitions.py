@@ -1,26 +1,53 @@
 """Every job with an exact result must return what its SQL definition does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from jazida.definitions import definition_names, definition_sql
 from jazida.jobs import JOBS
 from tests.compare import assert_matches_sql, run_sql
+from tests.conditions import distant_time_zone, lowered_size_limits
+
+DEFINED_JOBS = sorted(JOBS.keys() & definition_names())
+
+pytestmark = pytest.mark.parametrize("name", DEFINED_JOBS)
+
+
+def compare_all(spark, data_dir: str) -> dict[str, Future]:
+    """Compare several jobs at a time, since on tiny tables one alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition_sql(name))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in DEFINED_JOBS}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, small_dir):
+    return compare_all(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, odd_dir):
+    with lowered_size_limits(), distant_time_zone(spark):
+        return compare_all(spark, odd_dir)
+
 
-each_defined_job = pytest.mark.parametrize("name", sorted(JOBS.keys() & definition_names()))
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir):
+    return compare_all(spark, empty_dir)
 
 
-@each_defined_job
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, definition_sql(name))
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
-@each_defined_job
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
-def test_on_odd_tables_with_salting_and_slicing(spark, odd_dir, name):
+def test_odd_tables_with_salting_and_slicing(on_odd_tables, odd_dir, name):
     assert run_sql(odd_dir, definition_sql(name)), "the odd tables give this job nothing to do"
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, definition_sql(name))
+    on_odd_tables[name].result()
 
 
-@each_defined_job
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, definition_sql(name))
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

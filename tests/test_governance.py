@@ -20,7 +20,9 @@ from jazida.governance.masking import (
 )
 from jazida.governance.retention import archive_of, bronze_retention_archive
 from jazida.governance.subject_requests import ERASURE_LOG, subject_access_export, subject_erasure
+from jazida.marts.star_schema import ORDER_FACTS, order_fact_customer_asof
 from jazida.plans.bronze import BRONZE_CUSTOMERS, BRONZE_ORDERS, open_bronze
+from jazida.plans.customer_history import CUSTOMER_HISTORY, customer_history_snapshot
 from jazida.sources.lakehouse import TableSpec
 from jazida.sources.raw import read_table
 from tests.builders import customer, day, order, write_table
@@ -99,16 +101,15 @@ def test_each_export_holds_its_own_customer_only(spark, people, lake):
     ask(people, ("C1", "ACESSO"), ("C2", "PORTABILIDADE"), ("C3", "CORRECAO"))
     subject_access_export(spark, people, output_dir=lake.root)
     for file_format, read in {"json": lambda lines: map(json.loads, lines), "csv": csv.DictReader}.items():
-        exported = {
-            file.parent.name: sorted(
-                (row["cliente_id"], row["record"]) for row in read(file.read_text().splitlines())
-            )
+        exported = sorted(
+            (file.parent.name, row["cliente_id"], row["record"])
             for file in Path(lake.root, "exports").rglob(f"*.{file_format}")
-        }
-        assert exported == {
-            "solicitacao_id=0": [("C1", "order"), ("C1", "order"), ("C1", "profile")],
-            "solicitacao_id=1": [("C2", "order"), ("C2", "profile")],
-        }
+            for row in read(file.read_text().splitlines())
+        )
+        assert exported == [
+            *(("solicitacao_id=0", "C1", record) for record in ("order", "order", "profile")),
+            *(("solicitacao_id=1", "C2", record) for record in ("order", "profile")),
+        ]
 
 
 def test_erased_values_remain_in_no_file_and_no_version(spark, people, lake):
@@ -129,6 +130,7 @@ def test_erasure_reaches_the_archive_and_names_the_files_left_to_delete(spark, p
     ask(people, ("C2", "ELIMINACAO"))
     bronze_retention_archive(spark, people, output_dir=lake.root)
     subject_erasure(spark, people, output_dir=lake.root)
+    bronze_retention_archive(spark, people, output_dir=lake.root)
     archive = lake.table(archive_of(BRONZE_CUSTOMERS))
     assert fetch(archive.read().select("cliente_id")) == [("C1",)]
     holding = [f for f in Path(lake.root).rglob("*.parquet") if "C2" in str(pq.ParquetFile(f).read())]
@@ -143,3 +145,13 @@ def test_archiving_neither_loses_nor_doubles_rows(spark, odd_dir, lake, crash_be
     for _ in range(2):
         accounts = bronze_retention_archive(spark, odd_dir, output_dir=lake.root)
         assert_matches_sql(accounts, odd_dir, definition_sql("bronze_retention_archive"))
+
+
+def test_erasure_reaches_derived_tables_but_keeps_financial_records(spark, people, lake):
+    write_table(people, "pedidos_vendas", [order("A", "2026-01-05")])
+    ask(people, ("C1", "ELIMINACAO"))
+    for job in (customer_history_snapshot, order_fact_customer_asof, subject_erasure):
+        job(spark, people, output_dir=lake.root)
+    assert lake.table(CUSTOMER_HISTORY).read().where("cliente_id = 'C1'").isEmpty()
+    facts = lake.table(ORDER_FACTS).read().select("valor_total", "nome", "email")
+    assert fetch(facts) == [(100, None, None)]

@@ -68,18 +68,16 @@ def test_a_crash_leaves_the_previous_version_and_can_be_retried(spark, table, cr
 def test_the_second_of_two_concurrent_writers_fails(spark, table):
     def overtaken(rows):
         VersionedTable(spark, table.location, ["part"]).delete_where(F.col("id") == 3)
-        return rows
+        return [rows]
 
     with pytest.raises(TableVersionError, match="another writer"):
         table.rewrite(set(), overtaken)
     assert fetch(table.read()) == ROWS[:3]
 
 
-def test_earlier_versions_can_be_read_and_restored(table):
+def test_earlier_versions_stay_readable(table):
     table.truncate(table.read().schema)
     assert (fetch(table.read()), fetch(table.read(1))) == ([], ROWS)
-    table.restore(1)
-    assert fetch(table.read()) == ROWS
 
 
 def test_files_expire_only_after_the_time_travel_window(table):
