@@ -58,7 +58,7 @@ def bronze_retention_archive(
     now: datetime = NOW,
     retention_days: int = BRONZE_RETENTION_DAYS,
 ) -> DataFrame:
-    """Archive the stored bronze rows loaded before the retention period and account for all rows."""
+    """Archive the stored bronze rows that are past retention, and account for all rows."""
     lake, cutoff = Lakehouse(spark, output_dir), now - timedelta(days=retention_days)
     load_times = {BRONZE_ORDERS: F.col("extraido_em"), BRONZE_CUSTOMERS: day_start("data_extracao")}
 

@@ -1,6 +1,9 @@
 -- Reads and bytes per month, role and schema.
 WITH reads AS (
-    SELECT *, bytes_lidos / list_unique(objetos_lidos) AS bytes, unnest(list_distinct(objetos_lidos)) AS objeto
+    SELECT
+        *,
+        bytes_lidos / list_unique(objetos_lidos) AS bytes,
+        unnest(list_distinct(objetos_lidos)) AS objeto
     FROM (SELECT DISTINCT * FROM historico_acessos)
 )
 SELECT

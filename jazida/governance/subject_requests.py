@@ -95,7 +95,7 @@ def affected_rows(removals: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def erase_subjects(table: VersionedTable, removals: DataFrame, keep_rows: bool = False) -> list[str]:
+def erase_subjects(table: VersionedTable, removals: DataFrame, keep_rows: bool) -> list[str]:
     """Erase or anonymize customers in a table and purge its earlier versions. Erasure prevails.
 
     With ``keep_rows``, as for financial records, erasure blanks the personal values too. Only files

@@ -39,7 +39,7 @@ def purchase_measures(purchases: DataFrame, today: date) -> DataFrame:
 
 
 def with_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Cluster the standardized logarithms of the measures. Segments are numbered by rising spend."""
+    """Cluster the standardized logarithms of the measures, numbering segments by rising spend."""
     logs = [log_scale(name) for name in MEASURES]
     moments = F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     count, means, spreads = customers.agg(F.count("*"), *moments).first()

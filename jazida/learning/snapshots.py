@@ -45,14 +45,14 @@ def customer_snapshots(purchases: DataFrame, days: list[date]) -> DataFrame:
             F.min(F.when(is_past, age)).alias("recency_days"),
             F.max(age).alias("tenure_days"),
             *(F.count_if(within).alias(f"{name}_purchases") for name, within in periods.items()),
-            *(total("valor_total", within).alias(f"{name}_spend") for name, within in periods.items()),
+            *(total("valor_total", span).alias(f"{name}_spend") for name, span in periods.items()),
         )
         .where("all_purchases > 0")
     )
 
 
 def training_and_scoring(purchases: DataFrame, scoring_day: date) -> tuple[DataFrame, DataFrame]:
-    """Snapshots with ``features``: earlier ones whose horizon ends by ``scoring_day``, and its own."""
+    """Snapshots with ``features``: those whose horizon ends by ``scoring_day``, and its own."""
     days = [scoring_day - timedelta(days=HORIZON_DAYS * n) for n in range(TRAINING_PERIODS + 1)]
     snapshots = materialize(customer_snapshots(purchases, days))
     history = snapshots.drop("cliente_id", "as_of", "next_purchases", "next_spend").columns

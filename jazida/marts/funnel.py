@@ -40,5 +40,5 @@ def funnel_by_day(messages: DataFrame) -> DataFrame:
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per creation day the streamed orders that were paid, shipped, delivered or cancelled."""
+    """Count per creation day the orders that were paid, shipped, delivered or cancelled."""
     return funnel_by_day(read_messages(spark, data_dir))

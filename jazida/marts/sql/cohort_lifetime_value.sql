@@ -2,7 +2,10 @@
 WITH
     dated AS (SELECT *, min(data_pedido) OVER (PARTITION BY cliente_id) AS began FROM $purchases),
     aged AS (
-        SELECT *, strftime(began, '%Y-%m') AS cohort, date_diff('month', began, data_pedido)::INT AS months_since
+        SELECT
+            *,
+            strftime(began, '%Y-%m') AS cohort,
+            date_diff('month', began, data_pedido)::INT AS months_since
         FROM dated
     ),
     sizes AS (SELECT cohort, count(DISTINCT cliente_id) AS cohort_size FROM aged GROUP BY ALL)

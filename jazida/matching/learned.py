@@ -89,7 +89,8 @@ def comparison_keys(register: DataFrame) -> DataFrame:
         "cpf": F.substring("cpf", 1, _CPF_BASE_DIGITS),
     }
     spelled = Lookup(materialize(spellings), ["nome"]).join(customers)
-    return spelled.select("cliente_id", *(F.array(loose[name], name).alias(name) for name in FIELDS))
+    keys = {name: F.array(loose[name], name) for name in FIELDS}
+    return spelled.withColumns(keys).select("cliente_id", *FIELDS)
 
 
 def pattern_keys(customers: DataFrame) -> DataFrame:
@@ -138,7 +139,8 @@ def fit(counts: np.ndarray) -> MatchModel:
 
 def score_links(links: DataFrame, customers: DataFrame, model: MatchModel) -> DataFrame:
     """Give each link its agreement on every field and its ``match_probability``."""
-    keys_of = Lookup(customers.select("cliente_id", F.struct(*FIELDS).alias("keys")), ["cliente_id"])
+    keys = customers.select("cliente_id", F.struct(*FIELDS).alias("keys"))
+    keys_of = Lookup(keys, ["cliente_id"])
     pairs = links.toDF("cliente_id_a", "cliente_id_b")
     for side in "ab":
         pairs = keys_of.join(pairs.withColumn("cliente_id", F.col(f"cliente_id_{side}")))

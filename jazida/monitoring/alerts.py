@@ -58,7 +58,7 @@ def rule_coverage(rules: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def incidents(results: DataFrame) -> DataFrame:
-    """Each test's stretches of errors, from the first to the next good result. Skips don't count."""
+    """Each test's stretches of errors, up to its next good result. Skips don't count."""
     decided = results.where(outcome() != SKIP).select("unique_id", "run_at", "run_id", "status")
     runs = unbroken_runs(decided, ["unique_id"], ["run_at", "run_id"], outcome() == ERROR)
     return runs.select(

@@ -48,7 +48,9 @@ def _small_star(edges: DataFrame, max_bytes: int) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-    per_node = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
+    per_node = ends.groupBy("node").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("n")
+    )
     return per_node.where("is_child = 1 AND n > 1").isEmpty()
 
 

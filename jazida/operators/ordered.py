@@ -183,7 +183,9 @@ def unbroken_runs(
     return runs.where("length > 0").drop("breaks_before")
 
 
-def with_percent_rank(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+def with_percent_rank(
+    rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """Add a column per scope: the percent rank of ``value`` among rows with equal scope columns.
 
     Null values get null and do not count. Only distinct values are ranked, so ties cost nothing.

@@ -84,7 +84,8 @@ def judge_loads(metrics: DataFrame, tolerated_spreads: float = TOLERATED_SPREADS
         .otherwise(F.abs(expected) * F.sqrt(one_row))
     )
     usual = _MAD_TO_SIGMA * _median(F.transform("history", lambda past: F.abs(past - expected)))
-    margin = tolerated_spreads * F.greatest(usual, by_chance, _MIN_RELATIVE_SPREAD * F.abs(expected))
+    spread = F.greatest(usual, by_chance, _MIN_RELATIVE_SPREAD * F.abs(expected))
+    margin = tolerated_spreads * spread
     lower = F.greatest(expected - margin, F.when(expected.isNotNull() & (kind != "amount"), 0.0))
     departs = ~observed.between(F.col("lower_bound"), F.col("upper_bound"))
     return (

@@ -26,7 +26,7 @@ def with_reasons(raw_orders: DataFrame, register: DataFrame, run_date: date) ->
     """Each raw row with the ``reasons`` against it; a null breaks only its null rule."""
     # The ids that the register lacks are far fewer than those it has.
     ordering = raw_orders.select("cliente_id").distinct()
-    unknown = materialize(ordering.join(register.select("cliente_id").distinct(), "cliente_id", "anti"))
+    unknown = materialize(ordering.join(register, "cliente_id", "anti"))
     orders = Lookup(unknown.withColumn("unknown", F.lit(True)), ["cliente_id"]).join(raw_orders)
     broken = {
         **{f"null_{name}": F.isnull(name) for name in REQUIRED_ORDER_COLUMNS},

@@ -231,7 +231,7 @@ def landing_hour_counts(
 def stream_event_validation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, consumer: Consumer = DRAIN
 ) -> DataFrame:
-    """Validate each message against its topic's schema: good ones land, bad ones are quarantined."""
+    """Validate each message against its topic's schema; land the good, quarantine the bad."""
     rows = with_verdicts(stream_messages(spark, data_dir, consumer.batch_size))
     lake = Lakehouse(spark, output_dir)
     tree = land(lake, VALIDATED_EVENTS, rows, F.col("verdict") == VALID, consumer)

@@ -58,7 +58,8 @@ def match_payments(orders: DataFrame, payments: DataFrame, hours: int = PAYMENT_
         ]
     ).withColumn("backwards", -F.unix_micros("moment"))
     side = F.col("side")
-    running = OrderedGroups(timeline, ["pedido_id"], ["backwards", "side", "event_id"]).with_running(
+    in_order = OrderedGroups(timeline, ["pedido_id"], ["backwards", "side", "event_id"])
+    running = in_order.with_running(
         sums={"payments": (side == 0).cast("int"), "paid": F.when(side == 0, F.col("amount"))},
         minimums={"paid_at": F.when(side == 0, F.col("event_ts"))},
     )

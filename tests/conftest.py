@@ -87,7 +87,7 @@ def far_from_utc(spark):
 
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
-    """Make the job die once, after it has written a version's files and before it publishes them."""
+    """Make the job die once, between writing a version's files and publishing them."""
     publish = VersionLog.publish
 
     def arm(table_folder: str, number: int) -> None:

@@ -30,7 +30,7 @@ _NAMES = [
     "Maria Aparecda Sousa",
     "Maria Aparecida Santos",
     "José Antunes Ribeiro",
-    "José Antunes Ribeiro",
+    "Jose\u0301 Antunes Ribeiro",
     "Jose Antunes Ribeiro \U0001f697",
     "Ana Lu",
     "",
@@ -38,6 +38,8 @@ _NAMES = [
 ]
 _CPFS = ["529.982.247-25", "52998224725", " 52998224724", "00000000000", "7", "", "-", None]
 _PRODUCT_WORDS = "filtro oleo ar bomba selado 10 mm Kit \U0001f527".split()
+_CATEGORIES = ["ELETRONICOS", " eletronicos\t", "Som-Video", "som video", "a.b`c", "", None]
+_OUTCOMES = ["pass", "Success", "warn", "FAIL", "error", "error", " fail", "skipped", None]
 _SKUS = ["SKU-1", "SKU-002", "SEM-NUMERO", "X" + "9" * 21, "SKU-9223372036854775807", "SKU-7\n"]
 _OBJECTS = [
     *(f"{layer}.{domain}.t" for layer in ("bronze", "silver", "gold") for domain in "ab"),
@@ -135,11 +137,12 @@ def _changes(random: Random) -> Iterator[dict]:
 
 def _products(random: Random) -> Iterator[dict]:
     for sku in [*_SKUS, *(f"P-{number}" for number in range(50))]:
-        words = random.choice([" ", "  ", "\t"]).join(random.sample(_PRODUCT_WORDS, random.randint(4, 6)))
+        space = random.choice([" ", "  ", "\t"])
+        words = space.join(random.sample(_PRODUCT_WORDS, random.randint(4, 6)))
         yield {"sku_produto": sku} | _pick(
             random,
-            nome_produto=[words, words, f" {words}\n", "Filtro DE ar", "ar de filtro", " ", None],
-            categoria=["ELETRONICOS", " eletronicos\t", "Som-Video", "som video", "a.b`c", "", None],
+            nome_produto=[words, words, f"\u00a0{words}\n", "Filtro DE ar", "ar de filtro", " ", None],
+            categoria=_CATEGORIES,
             fabricante=["Acme", " ", "\t", None],
             preco_unitario=[None, 0.0, 49.99, 50.0, 50.0, 50.0, 199.99, 200.0, 500.0, 1234.5],
         )
@@ -202,7 +205,8 @@ def _event(random: Random, number: int, topic: str) -> str:
         source=["loja", ""],
         correlation_id=["c-1", None],
     )
-    text = json.dumps(_spoiled(random, {"event_id": f"e{number}", "payload": _payload(random), **fields}))
+    whole = {"event_id": f"e{number}", "payload": _payload(random), **fields}
+    text = json.dumps(_spoiled(random, whole))
     return text.replace("_CRIADO", "\\u005fCRIADO") if number % 9 == 0 else text
 
 
@@ -243,7 +247,7 @@ def _results(random: Random) -> Iterator[dict]:
         for name in sorted({names[0], *random.sample(names, 3)}):
             yield {"run_id": run_id, "run_at": run_at, "unique_id": name} | _pick(
                 random,
-                status=["pass", "Success", "warn", "FAIL", "error", "error", " fail", "skipped", None],
+                status=_OUTCOMES,
                 message=["\n 3 linhas \t", "", None],
             )
 
@@ -251,7 +255,8 @@ def _results(random: Random) -> Iterator[dict]:
 def _alert_rules(_: Random) -> Iterator[dict]:
     for place, test_name in enumerate(["saldo", "datas", "saldo", "Saldo", "", "falta", None]):
         sources = None if test_name else ["pedidos_vendas", "sem_arquivos", None]
-        yield {"posicao": place, "alert_name": f"a{place}", "test_name": test_name, "sources": sources}
+        rule = {"posicao": place, "alert_name": f"a{place}"}
+        yield rule | {"test_name": test_name, "sources": sources}
 
 
 def _files(random: Random) -> Iterator[dict]:
@@ -259,7 +264,8 @@ def _files(random: Random) -> Iterator[dict]:
     ages = [timedelta(days=days) for days in (-1, 1, 2, 7, 30, 90, 730, 1825)]
     for number in range(120):
         names = random.sample(["cliente_id", "status", "nome", "Nome"], random.randint(0, 4))
-        columns = [{"nome": name, "tipo": random.choice(["string"] * 4 + ["int"])} for name in names]
+        types = ["string"] * 4 + ["int"]
+        columns = [{"nome": name, "tipo": random.choice(types)} for name in names]
         yield _pick(
             random,
             caminho=[f"{folder}f{number}" for folder in ("", "a/", "a/b/", f"u{number}/")],

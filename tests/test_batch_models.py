@@ -54,7 +54,8 @@ def test_staging_publishes_a_described_view_and_enforces_its_schema(spark, odd_d
     view = spark.table("stg_vendas__pedidos")
     assert view.columns[-1] == "_ingested_at"
     assert all(field.metadata["comment"] for field in view.schema)
-    for broken in (view.drop("status"), view.withColumn("status", F.lit(1)), view.select("*", F.lit(1))):
+    retyped, widened = (view.withColumn(name, F.lit(1)) for name in ("status", "extra"))
+    for broken in (view.drop("status"), retyped, widened):
         with pytest.raises(SchemaContractError):
             STAGED_ORDERS.enforce(broken)
 
@@ -122,7 +123,8 @@ def test_checks_look_at_the_stored_gold_table(spark, inbox, lake):
     gap = late_data_gap(spark, inbox, output_dir=lake.root, first_load=None)
     assert fetch(gap.select("ano_mes")) == [("2026-06",)]
     differences = gold_refresh_differences(spark, inbox, output_dir=lake.root, first_load=None)
-    assert fetch(differences.select("ano_mes", "kind")) == [("2026-04", "missing"), ("2026-05", "stale")]
+    kinds = fetch(differences.select("ano_mes", "kind"))
+    assert kinds == [("2026-04", "missing"), ("2026-05", "stale")]
 
 
 def test_empty_gold_is_built_in_full(gold_and_newer_silver):
@@ -154,11 +156,12 @@ def test_history_is_the_same_when_extracts_come_one_by_one_and_twice(spark, odd_
 def clean_inbox(inbox):
     """Fresh input that passes every test, with one return that makes net revenue negative."""
     returned = order("B", "2026-08-01", status="DEVOLVIDO")
+    stale_alert = {"posicao": 1, "alert_name": "parado", "test_name": "freshness"}
     files = [
         write_table(inbox, "pedidos_vendas", [order("A", "2026-09-04"), returned]),
         write_table(inbox, "clientes_cadastro", [customer("C1")]),
         write_table(inbox, "dim_produto", []),
-        write_table(inbox, "regras_alerta", [{"posicao": 1, "alert_name": "parado", "test_name": "freshness"}]),
+        write_table(inbox, "regras_alerta", [stale_alert]),
     ]
     for file in files:
         os.utime(file, (0, at("2026-09-05T12:00").timestamp()))

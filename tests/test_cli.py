@@ -19,7 +19,7 @@ def test_every_job_explains_itself(capsys, name):
 def test_options_are_typed_and_default_to_the_present():
     parser = build_parser(now=at("2030-01-02T03:04"))
     batch = parser.parse_args(["daily_batch_build", "--data-dir", "d", "--full-refresh"])
-    assert (batch.run_date, batch.full_refresh, batch.fail_on_error) == (day("2030-01-02"), True, True)
+    assert batch.run_date == day("2030-01-02") and batch.full_refresh and batch.fail_on_error
     options = "stream_bronze_landing --data-dir d --topics a b --batch-size 5 --follow"
     stream = parser.parse_args(options.split())
     assert (stream.topics, stream.batch_size, stream.follow) == (["a", "b"], 5, True)

@@ -50,8 +50,8 @@ def test_filler_cpfs_identify_nobody(spark):
 
 
 def test_text_normalization(spark):
-    assert_maps(spark, strip("x"), "string", {" \t a  b\r\n": "a  b", " \n": ""})
-    assert_maps(spark, fold_name("x"), "string", {" JOÃO  José": "joao jose"})
+    assert_maps(spark, strip("x"), "string", {"\u00a0\t a  b\r\n": "a  b", " \n": ""})
+    assert_maps(spark, fold_name("x"), "string", {" JOÃO  Jose\u0301": "joao jose"})
     assert_maps(spark, distinct_words("x"), "string", {" b\tA a ": ["a", "b"], " ": []})
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from jazida.clock import RUN_DATE
 from jazida.definitions import definition_sql
 from jazida.errors import JazidaError, TableVersionError
 from jazida.governance.access import register_views, visible_tables
@@ -41,9 +42,15 @@ def people(inbox):
     return inbox
 
 
+def stored_texts(lake):
+    """The content of every data file, whether or not a table version still refers to it."""
+    files = Path(lake.root).rglob("*.parquet")
+    return {file: str(pq.ParquetFile(file).read().to_pylist()) for file in files}
+
+
 def ask(data_dir, *requests):
     rows = (
-        {"solicitacao_id": number, "cliente_id": who, "tipo": kind, "recebida_em": day("2026-09-01")}
+        {"solicitacao_id": number, "cliente_id": who, "tipo": kind, "recebida_em": RUN_DATE}
         for number, (who, kind) in enumerate(requests)
     )
     write_table(data_dir, "solicitacoes_titular", rows)
@@ -78,7 +85,8 @@ def test_tokens_follow_the_value_and_the_secret(spark, people, monkeypatch):
 
     earlier, later, other, blank = first_run = tokens(secret="one")
     assert earlier == later and blank == (None, None)
-    assert len({*earlier, *other, *tokens(secret="two")[0], sha256(b"52998224725").hexdigest()}) == 7
+    unkeyed = sha256(b"52998224725").hexdigest()
+    assert len({*earlier, *other, *tokens(secret="two")[0], unkeyed}) == 7
     monkeypatch.setenv(SECRET_VARIABLE, "one")
     assert tokens() == first_run
     monkeypatch.delenv(SECRET_VARIABLE)
@@ -96,11 +104,13 @@ def test_the_secret_shows_in_no_plan(spark, people, capsys):
 
 
 def test_each_export_holds_its_own_customer_only(spark, people, lake):
-    orders = [order("A", "2026-01-01"), order("A", "2026-01-02"), order("B", None, "2026-01-01", cliente_id="C2")]
+    undated = order("B", None, "2026-01-01", cliente_id="C2")
+    orders = [order("A", "2026-01-01"), order("A", "2026-01-02"), undated]
     write_table(people, "pedidos_vendas", orders)
     ask(people, ("C1", "ACESSO"), ("C2", "PORTABILIDADE"), ("C3", "CORRECAO"))
     subject_access_export(spark, people, output_dir=lake.root)
-    for file_format, read in {"json": lambda lines: map(json.loads, lines), "csv": csv.DictReader}.items():
+    readers = {"json": lambda lines: map(json.loads, lines), "csv": csv.DictReader}
+    for file_format, read in readers.items():
         exported = sorted(
             (file.parent.name, row["cliente_id"], row["record"])
             for file in Path(lake.root, "exports").rglob(f"*.{file_format}")
@@ -113,9 +123,10 @@ def test_each_export_holds_its_own_customer_only(spark, people, lake):
 
 
 def test_erased_values_remain_in_no_file_and_no_version(spark, people, lake):
-    ask(people, ("C1", "ANONIMIZACAO"), ("C1", "ELIMINACAO"), ("C2", "ANONIMIZACAO"), (None, "ELIMINACAO"))
+    both = [("C1", "ANONIMIZACAO"), ("C1", "ELIMINACAO")]
+    ask(people, *both, ("C2", "ANONIMIZACAO"), (None, "ELIMINACAO"))
     remaining = fetch(subject_erasure(spark, people, output_dir=lake.root))
-    on_disk = str([pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")])
+    on_disk = " ".join(stored_texts(lake).values())
     assert "Pessoa C3" in on_disk
     assert not any(value in on_disk for value in ("C1", "Pessoa C2", "11144477735", "example.com"))
     with pytest.raises(TableVersionError):
@@ -125,7 +136,7 @@ def test_erased_values_remain_in_no_file_and_no_version(spark, people, lake):
     assert fetch(subject_erasure(spark, people, output_dir=lake.root)) == remaining
 
 
-def test_erasure_reaches_the_archive_and_names_the_files_left_to_delete(spark, people, lake, caplog):
+def test_erasure_reaches_the_archive_and_names_the_files_to_delete(spark, people, lake, caplog):
     write_table(people, "pedidos_vendas", [])
     ask(people, ("C2", "ELIMINACAO"))
     bronze_retention_archive(spark, people, output_dir=lake.root)
@@ -133,7 +144,7 @@ def test_erasure_reaches_the_archive_and_names_the_files_left_to_delete(spark, p
     bronze_retention_archive(spark, people, output_dir=lake.root)
     archive = lake.table(archive_of(BRONZE_CUSTOMERS))
     assert fetch(archive.read().select("cliente_id")) == [("C1",)]
-    holding = [f for f in Path(lake.root).rglob("*.parquet") if "C2" in str(pq.ParquetFile(f).read())]
+    holding = [file for file, text in stored_texts(lake).items() if "C2" in text]
     assert holding and all(str(file) in caplog.text for file in holding)
 
 

@@ -59,7 +59,8 @@ def test_churn_scores_rank_as_well_as_recency_and_are_calibrated(spark, medium_d
 def test_spend_forecasts_beat_both_baselines(spark, medium_dir, lake):
     forecasts = customer_value_model(spark, medium_dir, output_dir=lake.root)
     previous, actual, predicted = map(log_scale, columns_of(forecasts))
-    guesses = {"rmse": predicted, "previous_spend_rmse": previous, "best_constant_rmse": actual.mean()}
+    constant = actual.mean()
+    guesses = {"rmse": predicted, "previous_spend_rmse": previous, "best_constant_rmse": constant}
     errors = {name: np.sqrt(np.mean((guess - actual) ** 2)) for name, guess in guesses.items()}
     assert min(errors, key=errors.get) == "rmse"
     reported = dict(lake.table(MODEL_METRICS).read().select("metric", "value").collect())
@@ -70,7 +71,11 @@ def test_spend_forecasts_beat_both_baselines(spark, medium_dir, lake):
     ("job", "exact", "valid"),
     [
         (churn_model, "churned", "churn_probability BETWEEN 0 AND 1"),
-        (customer_value_model, "previous_spend, actual_spend", "predicted_spend BETWEEN 0 AND 1e18"),
+        (
+            customer_value_model,
+            "previous_spend, actual_spend",
+            "predicted_spend BETWEEN 0 AND 1e18",
+        ),
     ],
 )
 def test_outcomes_are_exact_on_odd_tables(spark, odd_dir, job, exact, valid):
@@ -79,7 +84,8 @@ def test_outcomes_are_exact_on_odd_tables(spark, odd_dir, job, exact, valid):
 
 
 @pytest.mark.parametrize(
-    ("predict", "column"), [(churn_scores, "churn_probability"), (spend_forecasts, "predicted_spend")]
+    ("predict", "column"),
+    [(churn_scores, "churn_probability"), (spend_forecasts, "predicted_spend")],
 )
 def test_predictions_do_not_depend_on_the_future(spark, small_dir, predict, column):
     def predictions(purchases):
@@ -115,7 +121,8 @@ def test_segment_measures_are_exact_on_odd_tables(spark, odd_dir):
 
 @pytest.mark.parametrize("job", [churn_model, customer_value_model, customer_segments])
 def test_models_cope_with_too_little_to_learn_from(spark, inbox, job):
-    arrivals = [[], [order("A", "2026-01-05")], [order(n, f"2026-0{n}-05", cliente_id="C2") for n in "14"]]
+    regular = [order(month, f"2026-{month}-05", cliente_id="C2") for month in ("01", "04")]
+    arrivals = [[], [order("A", "2026-01-05")], regular]
     for customers, rows in enumerate(arrivals):
         write_table(inbox, "pedidos_vendas", rows)
         assert job(spark, inbox).dropna().count() == customers
@@ -130,7 +137,8 @@ def made_up_register():
 
     def stranger():
         email = "balcao@example.com" if random.random() < 0.1 else f"{word()}@example.com"
-        return {"nome": f"{word()} {word()} {word()}", "cpf": f"{random.randrange(10**11):011d}", "email": email}
+        cpf = f"{random.randrange(10**11):011d}"
+        return {"nome": f"{word()} {word()} {word()}", "cpf": cpf, "email": email}
 
     for number in range(600):
         person = stranger() | ({"email": f"{word()}@example.com"} if number < 60 else {})
@@ -138,7 +146,8 @@ def made_up_register():
         if number < 60:
             kept = [["cpf"], ["email"], ["cpf", "email"], []][number // 15]
             mistyped = person["nome"].upper()[:-1]
-            yield customer(f"B{number:03d}", **stranger() | {"nome": mistyped} | {k: person[k] for k in kept})
+            second = stranger() | {"nome": mistyped} | {field: person[field] for field in kept}
+            yield customer(f"B{number:03d}", **second)
 
 
 def test_matching_merges_sure_duplicates_and_queues_doubtful_ones(spark, inbox, lake):
@@ -159,7 +168,8 @@ def test_pattern_counts_equal_those_of_comparing_all_pairs(spark, odd_dir):
     for place, one in enumerate(people):
         for other in people[:place]:
             pairs_per_field = (zip(mine, theirs) for mine, theirs in zip(one, other))
-            expected[tuple(sum(a is not None and a == b for a, b in pairs) for pairs in pairs_per_field)] += 1
+            levels = (sum(a is not None and a == b for a, b in pairs) for pairs in pairs_per_field)
+            expected[tuple(levels)] += 1
     counts = learned.pair_counts(shared_keys(learned.pattern_keys(keys)), len(people))
     assert counts.tolist() == list(expected.values())
 

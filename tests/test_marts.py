@@ -65,7 +65,8 @@ def test_active_customers_are_within_five_percent(spark, request, folder):
             strftime(m.began, '%Y-%m'), m.channel,
             count(DISTINCT a.cliente_id) FILTER (a.began = m.began), count(DISTINCT a.cliente_id)
         FROM (SELECT DISTINCT began, channel FROM active) AS m
-        JOIN active AS a ON a.channel = m.channel AND date_diff('month', a.began, m.began) IN (0, 1, 2)
+        JOIN active AS a
+            ON a.channel = m.channel AND date_diff('month', a.began, m.began) IN (0, 1, 2)
         GROUP BY ALL ORDER BY 1, 2
     """
     estimates = fetch(approx_active_customers(spark, data_dir))

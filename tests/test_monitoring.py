@@ -18,7 +18,8 @@ from tests.compare import fetch, run_sql
 
 @pytest.fixture
 def day_old_file(inbox):
-    file = {"camada": "bronze", "tabela": "t", "size_bytes": 1, "modified_at": at("2026-09-04T18:00")}
+    written = at("2026-09-04T18:00")
+    file = {"camada": "bronze", "tabela": "t", "size_bytes": 1, "modified_at": written}
     replaced = file | {"caminho": "old", "replaced_at": at("2026-09-04T20:00")}
     write_table(inbox, "arquivos_lake", [file | {"caminho": "new"}, replaced])
     write_table(inbox, "regras_alerta", [])
@@ -27,7 +28,8 @@ def day_old_file(inbox):
 
 def test_the_freshness_gate_fails_on_errors_only(spark, day_old_file):
     def status(**limits):
-        return bronze_freshness_gate(spark, day_old_file, fail_on_error=True, **limits).first().status
+        grades = bronze_freshness_gate(spark, day_old_file, fail_on_error=True, **limits)
+        return grades.first().status
 
     assert (status(warn_hours=30), status(), status(error_hours=30)) == ("OK", "WARN", "WARN")
     with pytest.raises(GateFailed):
@@ -45,7 +47,8 @@ def test_a_rule_for_a_missing_test_fails_the_check(spark, odd_dir):
 
 
 def test_the_health_report_is_written_before_it_signals_errors(spark, day_old_file, lake):
-    result = {"run_id": 1, "unique_id": "test.p.saldo", "status": "fail", "run_at": at("2026-09-05")}
+    started = at("2026-09-05")
+    result = {"run_id": 1, "unique_id": "test.p.saldo", "status": "fail", "run_at": started}
     write_table(day_old_file, "resultados_testes", [result])
     write_table(day_old_file, "pedidos_vendas", [])
     with pytest.raises(GateFailed):
@@ -73,7 +76,9 @@ def test_latency_quantiles_lie_within_half_a_percent_of_their_rank(spark, reques
             UNION ALL
             SELECT 'cdc', received_at, committed_at, 900 FROM (SELECT DISTINCT * FROM pedidos_cdc)
         )
-        SELECT feed, arrived::DATE, count(*), count(*) FILTER (seconds > target), list_sort(list(seconds))
+        SELECT
+            feed, arrived::DATE, count(*), count(*) FILTER (seconds > target),
+            list_sort(list(seconds))
         FROM (SELECT *, (epoch_us(arrived) - epoch_us(happened)) / 1e6 AS seconds FROM arrivals)
         GROUP BY ALL ORDER BY 1, 2
     """

@@ -36,7 +36,8 @@ def readings(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, readings, how):
     labels = frame(spark, "key string, label int", [("hot", 1), ("hot", 2), ("k3", 3), (None, 4)])
-    assert fetch(Lookup(labels, ["key"]).join(readings, how)) == fetch(readings.join(labels, "key", how))
+    joined = Lookup(labels, ["key"]).join(readings, how)
+    assert fetch(joined) == fetch(readings.join(labels, "key", how))
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark):
@@ -126,9 +127,10 @@ def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold):
     random = Random(4)
     sets = [set(random.sample(range(8), random.randint(1, 5))) for _ in range(90)]
     sets += [set(random.sample(range(20), random.randint(16, 19))) for _ in range(30)]
-    scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    every_pair = combinations(enumerate(sets), 2)
+    scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in every_pair)
     rows = frame(spark, "item int, elements array<int>", enumerate(map(sorted, sets)))
-    assert fetch(jaccard_pairs(rows, threshold)) == [pair for pair in scored if pair[2] >= threshold]
+    assert fetch(jaccard_pairs(rows, threshold)) == [row for row in scored if row[2] >= threshold]
 
 
 @pytest.mark.usefixtures("either_size")

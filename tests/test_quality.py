@@ -24,7 +24,7 @@ from tests.compare import fetch
 
 
 def test_rules_count_failures_and_apply_their_severity(spark):
-    table = frame(spark, "a int, b string", [(1, "x"), (1, "x"), (None, None), (None, None), (9, "")])
+    table = frame(spark, "a int, b string", [*[(1, "x"), (None, None)] * 2, (9, "")])
     declared = [
         *rules.not_null("b"),
         rules.unique("a"),
@@ -64,7 +64,8 @@ def test_negative_revenue_warns_and_a_late_data_gap_fails(spark, odd_dir, caplog
 def test_every_distinct_row_is_either_accepted_or_quarantined(spark, odd_dir, lake):
     orders_quarantine(spark, odd_dir, output_dir=lake.root)
     raw = read_table(spark, odd_dir, "pedidos_vendas").distinct()
-    accepted, quarantined = lake.table(ACCEPTED_ORDERS).read(), lake.table(QUARANTINED_ORDERS).read()
+    accepted = lake.table(ACCEPTED_ORDERS).read()
+    quarantined = lake.table(QUARANTINED_ORDERS).read()
     key = ["pedido_id", "extraido_em"]
     assert fetch(accepted.select(key).union(quarantined.select(key))) == fetch(raw.select(key))
     assert set(fetch(quarantined.select(raw.columns))) < set(fetch(raw))
@@ -82,7 +83,10 @@ def test_reconciliation_reports_the_totals_of_both_sides(spark, inbox, caplog):
     write_table(inbox, "pedidos_vendas", [order("A", "2026-06-30"), order("B", "2026-07-01")])
     write_table(inbox, "pedidos_cdc", [])
     assert source_reconciliation(spark, inbox).first()[:2] == ("B", "missing_in_source")
-    assert caplog.messages == ["source holds 0 orders worth 0.00", "bronze holds 1 orders worth 100.00"]
+    assert caplog.messages == [
+        "source holds 0 orders worth 0.00",
+        "bronze holds 1 orders worth 100.00",
+    ]
 
 
 def test_the_profile_keeps_its_error_bounds_among_many_rare_values(spark):
@@ -119,7 +123,8 @@ def daily_loads(faults: dict[int, dict | None]):
     for number in range(84):
         loaded = day("2026-03-02") + timedelta(days=number)
         fault = faults.get(number, {})
-        for row in range(0 if fault is None else random.randint(190, 210) // (1 + number % 7 // 6 * 3)):
+        size = random.randint(190, 210) // (4 if loaded.isoweekday() == 7 else 1)
+        for row in range(0 if fault is None else size):
             usual = {
                 "valor_total": random.uniform(50, 150),
                 "vendedor_id": random.choice(["V1"] * 9 + [None]),
@@ -128,7 +133,8 @@ def daily_loads(faults: dict[int, dict | None]):
 
 
 def test_learned_expectations_flag_the_faulty_loads_and_no_others(spark, inbox):
-    faults = {70: {"vendedor_id": None}, 71: {"vendedor_id": None}, 74: None, 78: {"valor_total": 9e4}}
+    no_seller = {"vendedor_id": None}
+    faults = {70: no_seller, 71: no_seller, 74: None, 78: {"valor_total": 9e4}}
     write_table(inbox, "pedidos_vendas", daily_loads(faults))
     judged = learned_quality_expectations(spark, inbox)
     number = F.datediff("load_date", F.lit(day("2026-03-02")))

@@ -24,7 +24,13 @@ from jazida.streaming.order_events import (
     landing_to_silver_orders,
     order_event_fields,
 )
-from jazida.streaming.topic_log import NEXT_OFFSETS, partition_for, publish, read_topics, topic_publish
+from jazida.streaming.topic_log import (
+    NEXT_OFFSETS,
+    partition_for,
+    publish,
+    read_topics,
+    topic_publish,
+)
 from tests.builders import at, deliver, event, frame, message, order, write_table
 from tests.compare import assert_matches_sql, fetch, run_sql
 
@@ -75,7 +81,7 @@ def test_tables_survive_a_crash_in_the_middle_of_a_batch(
         ("stream_event_validation", landing.VALIDATED_EVENTS),
     ],
 )
-def test_each_message_lands_once_even_if_a_batch_is_replayed(spark, odd_dir, inbox, lake, name, spec):
+def test_each_message_lands_once_despite_a_replayed_batch(spark, odd_dir, inbox, lake, name, spec):
     def run():
         return JOBS[name](spark, inbox, output_dir=lake.root, consumer=Consumer(batch_size=1))
 
@@ -97,7 +103,8 @@ def test_landing_layout_and_quarantine(spark, inbox, lake):
     write_table(inbox, "fila_mensagens", [message(0, late), message(1, "{")])
     landing.stream_bronze_landing(spark, inbox, output_dir=lake.root)
     folder = landing_folder(lake)
-    assert list(Path(folder).glob("zone=accepted/event_date=2026-09-02/event_hour=1/*.snappy.parquet"))
+    its_hour = Path(folder, "zone=accepted", "event_date=2026-09-02", "event_hour=1")
+    assert list(its_hour.glob("*.snappy.parquet"))
     assert landing.read_landing(spark, folder, landing.QUARANTINE).first().msg_value == "{"
     assert landing_to_silver_orders(spark, lake.root, landing_dir=folder).first().pedido_id == "1"
 
@@ -135,7 +142,9 @@ def test_a_stream_without_files_gives_an_empty_table(spark, inbox):
     assert landing.stream_bronze_landing(spark, inbox).isEmpty()
 
 
-def test_a_resumed_group_lands_its_backlog_once(spark, odd_dir, inbox, lake, crash_before_publishing):
+def test_a_resumed_group_lands_its_backlog_once(
+    spark, odd_dir, inbox, lake, crash_before_publishing
+):
     def run():
         consumer = Consumer(batch_size=1)
         return landing.resume_from_commits(spark, inbox, output_dir=lake.root, consumer=consumer)

@@ -56,7 +56,7 @@ def test_new_columns_widen_the_table_for_later_readers(spark, table):
     assert fetch(reopened) == [*((*row, None) for row in ROWS), (4, 40, "c", "new")]
 
 
-def test_a_crash_leaves_the_previous_version_and_can_be_retried(spark, table, crash_before_publishing):
+def test_a_crash_leaves_the_previous_version_and_can_be_retried(table, crash_before_publishing):
     crash_before_publishing(table.location, 2)
     with pytest.raises(OSError, match="simulated"):
         table.delete_where(F.col("id") == 3)
