@@ -4,23 +4,26 @@ The statements lie in the ``sql`` folder of each package, and the tests hold the
 Inside one, ``$name`` stands for the statement of that name as a subquery.
 """
 
+from functools import cache
 from pathlib import Path
 from string import Template
 
 _LIBRARY = Path(__file__).parent
 
 
-def _files(folder: Path) -> dict[str, Path]:
-    return {file.stem: file for file in sorted(folder.rglob("*.sql"))}
+@cache
+def _files(more_folders: tuple[Path, ...]) -> dict[str, Path]:
+    folders = (_LIBRARY, *more_folders)
+    return {file.stem: file for folder in folders for file in sorted(folder.rglob("*.sql"))}
 
 
-def definition_names(folder: Path = _LIBRARY) -> list[str]:
-    """The names of the statements below a folder."""
-    return list(_files(folder))
+def definition_names(*more_folders: Path) -> list[str]:
+    """The names of the statements in the library and below any further folders."""
+    return list(_files(more_folders))
 
 
-def definition_sql(name: str, folder: Path = _LIBRARY) -> str:
+def definition_sql(name: str, *more_folders: Path) -> str:
     """One statement, with those that it refers to filled in."""
-    template = Template(_files(folder)[name].read_text(encoding="utf-8"))
-    parts = {part: f"(\n{definition_sql(part, folder)})" for part in template.get_identifiers()}
-    return template.safe_substitute(parts)
+    template = Template(_files(more_folders)[name].read_text(encoding="utf-8"))
+    parts = {part: definition_sql(part, *more_folders) for part in template.get_identifiers()}
+    return template.substitute({part: f"(\n{sql})" for part, sql in parts.items()})

@@ -42,11 +42,10 @@ def cpf_verdict(cpf: Column | str) -> Column:
 
 def _check_digits_hold(bare: Column) -> Column:
     """Digits ten and eleven each check all digits before them, with weights falling to two."""
+    digits = [F.ascii(F.substring(bare, position, 1)) - ord("0") for position in range(1, 12)]
 
-    def holds(digits: Column, position: int) -> Column:
-        terms = F.transform(F.slice(digits, 1, position - 1), lambda d, i: d * (position - i))
-        weighted = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-        return weighted * 10 % 11 % 10 == F.element_at(digits, position)
+    def holds(position: int) -> Column:
+        weighted = sum(digit * weight for digit, weight in zip(digits, range(position, 1, -1)))
+        return weighted * 10 % 11 % 10 == digits[position - 1]
 
-    digits = F.split(bare, "").cast("array<int>")
-    return holds(digits, 10) & holds(digits, 11)
+    return holds(10) & holds(11)

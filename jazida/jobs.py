@@ -1,4 +1,4 @@
-"""The catalogue of jobs. Each takes a session and a data folder and returns its result."""
+"""The catalogue of jobs. Each takes a session and the folders it works on, and returns rows."""
 
 from collections.abc import Callable
 
@@ -53,7 +53,6 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         seeds.load_price_list,
         silver.silver_orders_full_refresh,
         silver.silver_orders_incremental,
-        silver.silver_schema_evolution,
         silver.silver_time_travel,
         gold.gold_monthly_revenue,
         gold.gold_revenue_incremental,

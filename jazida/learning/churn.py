@@ -1,6 +1,7 @@
 """Which customers will stop buying?"""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from jazida.learning.metrics import report_metrics
 from jazida.learning.snapshots import SCORING_DAY, training_and_scoring
 from jazida.marts.customers import read_purchases
+from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 
 CHURN_SCORES = TableSpec("gold", "cliente", "ml_churn")
@@ -44,13 +46,14 @@ def churn_scores(purchases: DataFrame, scoring_day: date) -> DataFrame:
 
 def holdout_quality(scores: DataFrame) -> dict[str, float]:
     """The area under the ROC curve of the model, and of ranking by days since the last purchase."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
 
     def area(column: str) -> float:
         pairs = scores.select(F.col(column).cast("double"), F.col("churned").cast("double"))
-        return evaluator.evaluate(pairs.toDF("score", "label"))
+        return BinaryClassificationEvaluator().evaluate(pairs.toDF("rawPrediction", "label"))
 
-    return {"auc": area("churn_probability"), "recency_baseline_auc": area("recency_days")}
+    rankings = [partial(area, "churn_probability"), partial(area, "recency_days")]
+    model, baseline = in_parallel(scores.sparkSession, rankings)
+    return {"auc": model, "recency_baseline_auc": baseline}
 
 
 def churn_model(

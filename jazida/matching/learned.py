@@ -41,7 +41,7 @@ MERGE_PROBABILITY = 0.95
 REVIEW_PROBABILITY = 0.2
 
 FIELDS = ("nome", "email", "cpf")
-LEVELS = ("different", "similar", "equal")
+DIFFERENT, SIMILAR, EQUAL = LEVELS = ("different", "similar", "equal")
 PATTERNS = tuple(product(range(len(LEVELS)), repeat=len(FIELDS)))
 
 _CPF_BASE_DIGITS = 9
@@ -175,12 +175,16 @@ def _agreeing_with_someone(customers: DataFrame) -> DataFrame:
 
 
 def decide(scored: DataFrame, merge_probability: float, review_probability: float) -> DataFrame:
-    """Keep the links to ``merge`` or to ``review``. One field alone never merges two customers."""
+    """Keep the links to ``merge`` or to ``review``.
+
+    One field alone never merges two customers. A shared CPF is always worth a review, since two
+    people cannot rightly have the same.
+    """
     probability = F.col("match_probability")
-    agreeing = sum((F.col(f"{name}_agreement") != LEVELS[0]).cast("int") for name in FIELDS)
+    agreeing = sum((F.col(f"{name}_agreement") != DIFFERENT).cast("int") for name in FIELDS)
     is_sure = (probability >= merge_probability) & (agreeing >= 2)
     decided = scored.withColumn("decision", F.when(is_sure, "merge").otherwise("review"))
-    return decided.where(probability >= review_probability)
+    return decided.where((probability >= review_probability) | (F.col("cpf_agreement") == EQUAL))
 
 
 def weight_table(spark: SparkSession, model: MatchModel) -> DataFrame:

@@ -1,7 +1,5 @@
 """Gold: certified revenue per month, sales channel and customer."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,6 @@ GOLD_COLUMNS = (*GOLD_KEY, *AMOUNTS, "qtd_pedidos")
 # An incremental run recomputes gold's latest month and this many before it.
 WATERMARK_MONTHS = 3
 
-# The day as of which jobs that need an earlier gold table build one.
-FIRST_LOAD = date(2026, 8, 1)
-
 
 def revenue_orders(orders: DataFrame) -> DataFrame:
     """The orders that count towards revenue. Open orders never do."""
@@ -58,17 +53,10 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
     return revenue_by(silver, *GOLD_KEY).withColumn("_gold_loaded_at", F.current_timestamp())
 
 
-def compute_gold(
-    spark: SparkSession, data_dir: str, extracted_before: date | None = None
-) -> DataFrame:
-    """Gold as a full refresh gives it, from all raw rows or those delivered before a day."""
-    return monthly_revenue(conform_orders(read_orders(spark, data_dir, extracted_before)))
-
-
-def read_gold(lake: Lakehouse, data_dir: str, first_load: date | None = None) -> DataFrame:
-    """The stored gold table or, while there is none, gold as built now or on ``first_load``."""
+def read_gold(lake: Lakehouse, data_dir: str) -> DataFrame:
+    """The stored gold table or, while there is none, what a full refresh would store."""
     gold = lake.table(GOLD_REVENUE)
-    return gold.read() if gold.exists() else compute_gold(lake.spark, data_dir, first_load)
+    return gold.read() if gold.exists() else monthly_revenue(read_silver(lake, data_dir))
 
 
 def watermark(gold: DataFrame, months: int = WATERMARK_MONTHS) -> DataFrame:
@@ -113,6 +101,7 @@ def lasting_differences(
 
     That run repairs everything inside the watermark except stale keys, and nothing outside it.
     """
+    stored = materialize(stored.select(*GOLD_KEY, "receita_liquida"))
     kind = first_label({"missing": F.isnull("old"), "stale": F.isnull("new")}, "changed")
     differing = differences(stored, refreshed, GOLD_KEY, ["receita_liquida"]).select(
         *GOLD_KEY,
@@ -140,57 +129,29 @@ def gold_revenue_incremental(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date | None = FIRST_LOAD,
     months: int = WATERMARK_MONTHS,
 ) -> DataFrame:
-    """Absorb late orders by recomputing gold's last months and merging them in.
-
-    A missing table is first built from what had been extracted before ``first_load``.
-    """
+    """Absorb late orders by recomputing gold's last months and merging them in."""
     lake = Lakehouse(spark, output_dir)
-    gold = _open_gold(lake, data_dir, first_load)
+    gold = lake.table(GOLD_REVENUE)
     load_gold(gold, read_silver(lake, data_dir), months)
     return gold.read().select(*GOLD_COLUMNS)
 
 
 def gold_month_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    first_load: date | None = FIRST_LOAD,
-    first_month: str = "2026-01",
-    last_month: str = "2026-07",
+    spark: SparkSession, data_dir: str, *, output_dir: str, first_month: str, last_month: str
 ) -> DataFrame:
-    """Restate closed months in gold, dropping the keys that no longer exist.
-
-    A missing table is first built from what had been extracted before ``first_load``.
-    """
+    """Restate a range of closed ``YYYY-MM`` months in gold, dropping keys that no longer exist."""
     lake = Lakehouse(spark, output_dir)
-    gold = _open_gold(lake, data_dir, first_load)
+    gold = lake.table(GOLD_REVENUE)
     backfill_months(gold, read_silver(lake, data_dir), first_month, last_month)
     return gold.read().select(*GOLD_COLUMNS)
 
 
 def gold_refresh_differences(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    first_load: date | None = FIRST_LOAD,
-    months: int = WATERMARK_MONTHS,
+    spark: SparkSession, data_dir: str, *, output_dir: str, months: int = WATERMARK_MONTHS
 ) -> DataFrame:
-    """Show where gold, kept incrementally, differs from a full refresh.
-
-    Without a stored table, gold is taken as it was built on ``first_load``.
-    """
-    stored = read_gold(Lakehouse(spark, output_dir), data_dir, first_load)
-    net_revenue = materialize(stored.select(*GOLD_KEY, "receita_liquida"))
-    return lasting_differences(net_revenue, compute_gold(spark, data_dir), months)
-
-
-def _open_gold(lake: Lakehouse, data_dir: str, first_load: date | None) -> VersionedTable:
-    gold = lake.table(GOLD_REVENUE)
-    if not gold.exists():
-        gold.replace(compute_gold(lake.spark, data_dir, first_load))
-    return gold
+    """Show where stored gold, kept incrementally, differs from a full refresh."""
+    stored = Lakehouse(spark, output_dir).table(GOLD_REVENUE).read()
+    refreshed = monthly_revenue(conform_orders(read_orders(spark, data_dir)))
+    return lasting_differences(stored, refreshed, months)

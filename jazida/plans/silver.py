@@ -1,6 +1,5 @@
 """Silver orders: one conformed row per order."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,18 +77,18 @@ def load_silver(
     lookback_days: int = LOOKBACK_DAYS,
     *,
     full_refresh: bool = False,
-    model: Callable[[DataFrame], DataFrame] = conform_orders,
 ) -> None:
     """Merge the orders dated in the last days into silver, or build it whole.
 
     It is built whole on request and when it is missing. Rows that arrive with an older order date
-    wait for the next full refresh.
+    wait for the next full refresh. A column that the model has gained is added to the stored
+    table, and is null in the rows that are not merged.
     """
     if full_refresh or not silver.exists():
-        silver.replace(model(orders))
+        silver.replace(conform_orders(orders))
     else:
         recent = orders.where(F.col("data_pedido") >= run_date - timedelta(days=lookback_days))
-        silver.merge(model(recent), ORDER_KEY)
+        silver.merge(conform_orders(recent), ORDER_KEY)
 
 
 def order_changes(old_silver: DataFrame, new_silver: DataFrame) -> DataFrame:
@@ -121,59 +120,19 @@ def silver_orders_incremental(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_load: date | None = date(2026, 9, 3),
     run_date: date = RUN_DATE,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Merge the last days of orders into silver by order id.
-
-    A missing table is first built from what had been extracted before ``first_load``.
-    """
+    """Merge the last days of orders into silver by order id; build it if it is missing."""
     silver = Lakehouse(spark, output_dir).table(SILVER_ORDERS)
-    if not silver.exists():
-        load_silver(silver, read_orders(spark, data_dir, first_load))
     load_silver(silver, read_orders(spark, data_dir), run_date, lookback_days)
     return silver.read().select(*SILVER_COLUMNS)
 
 
-def silver_schema_evolution(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    first_load: date | None = date(2026, 9, 3),
-    run_date: date = RUN_DATE,
-) -> DataFrame:
-    """Add the seller column to silver during a merge. Rows not merged read as null there.
-
-    A missing table is first built without sellers from what had been extracted before
-    ``first_load``.
-    """
-
-    def without_seller(orders: DataFrame) -> DataFrame:
-        return conform_orders(orders).drop("vendedor_id")
-
-    silver = Lakehouse(spark, output_dir).table(SILVER_ORDERS)
-    if not silver.exists():
-        load_silver(silver, read_orders(spark, data_dir, first_load), model=without_seller)
-    load_silver(silver, read_orders(spark, data_dir), run_date)
-    return silver.read().select("pedido_id", "data_pedido", "valor_total", "status", "vendedor_id")
-
-
 def silver_time_travel(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    first_load: date | None = date(2026, 9, 1),
+    spark: SparkSession, *, output_dir: str, version: int | None = None
 ) -> DataFrame:
-    """Refresh silver, read back the version that it replaced, and list what changed.
-
-    A missing table is first built from what had been extracted before ``first_load``.
-    """
+    """List what has changed in silver since an earlier version, by default the previous one."""
     silver = Lakehouse(spark, output_dir).table(SILVER_ORDERS)
-    if not silver.exists():
-        load_silver(silver, read_orders(spark, data_dir, first_load))
-    earlier = silver.latest().number
-    load_silver(silver, read_orders(spark, data_dir), full_refresh=True)
-    return order_changes(silver.read(earlier), silver.read())
+    current = silver.read()
+    return order_changes(silver.read(version or silver.latest().number - 1), current)

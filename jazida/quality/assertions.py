@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from jazida.clock import RUN_DATE
 from jazida.operators.frames import union_all
 from jazida.plans.gold import (
-    FIRST_LOAD,
     GOLD_KEY,
+    GOLD_REVENUE,
     WATERMARK_MONTHS,
     read_gold,
     revenue_orders,
@@ -61,6 +61,16 @@ def keys_missing_in_gold(
     return recent.select(*GOLD_KEY).distinct().join(gold, list(GOLD_KEY), "anti")
 
 
+def check_late_data(
+    silver: DataFrame, gold: DataFrame, months: int = WATERMARK_MONTHS, fail_on_error: bool = False
+) -> DataFrame:
+    """Report the keys missing in gold as errors, and return them."""
+    gold_keys = materialize(gold.select(*GOLD_KEY))
+    missing = materialize(keys_missing_in_gold(silver, gold_keys, months))
+    report_failures("recent silver keys missing in gold", missing.count(), ERROR, fail_on_error)
+    return missing
+
+
 def future_orders(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """List the silver orders dated after the run date."""
     return orders_after(read_orders(spark, data_dir), run_date)
@@ -75,36 +85,21 @@ def negative_net_revenue(
     return negative
 
 
-def gold_recency_check(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    first_load: date | None = FIRST_LOAD,
-) -> DataFrame:
-    """Check that gold has reached the latest month of silver.
-
-    Without a stored table, gold is taken as it was built on ``first_load``.
-    """
+def gold_recency_check(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
+    """Check that stored gold has reached the latest month of silver."""
     lake = Lakehouse(spark, output_dir)
-    return gold_recency(read_silver(lake, data_dir), read_gold(lake, data_dir, first_load))
+    return gold_recency(read_silver(lake, data_dir), lake.table(GOLD_REVENUE).read())
 
 
 def late_data_gap(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
-    first_load: date | None = FIRST_LOAD,
+    output_dir: str,
     months: int = WATERMARK_MONTHS,
     fail_on_error: bool = False,
 ) -> DataFrame:
-    """List the recent silver keys that gold lacks. Any is an error.
-
-    Without a stored table, gold is taken as it was built on ``first_load``.
-    """
+    """List the recent silver keys that stored gold lacks. Any is an error."""
     lake = Lakehouse(spark, output_dir)
-    gold_keys = materialize(read_gold(lake, data_dir, first_load).select(*GOLD_KEY))
-    missing = materialize(keys_missing_in_gold(read_silver(lake, data_dir), gold_keys, months))
-    report_failures("recent silver keys missing in gold", missing.count(), ERROR, fail_on_error)
-    return missing
+    gold = lake.table(GOLD_REVENUE).read()
+    return check_late_data(read_silver(lake, data_dir), gold, months, fail_on_error)

@@ -19,7 +19,7 @@ from jazida.errors import TableVersionError
 from jazida.operators.frames import union_all
 from jazida.operators.keyed import join_null_safe, unique_keys
 from jazida.sources.filesystem import OwnFolder, StoragePath
-from jazida.sources.versions import Version, VersionLog, write_folder
+from jazida.sources.versions import Version, VersionLog, enclosing_paths, is_held
 from jazida.sources.workspace import cached
 
 # Bounds what a merge must rewrite to change one row.
@@ -83,12 +83,9 @@ class VersionedTable:
         return self._scan(wanted.schema, wanted.paths)
 
     def files_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """The current data files with a row that ``pick`` keeps.
-
-        This collects one name per file, no more than Spark's own file index holds.
-        """
+        """The current data files with a row that ``pick`` keeps."""
         located = pick(self.read().withColumn("_file", F.col(_FILE_PATH)))
-        return {_relative(uri) for (uri,) in located.select("_file").distinct().collect()}
+        return _collect_files(located.select("_file").distinct(), "_file")
 
     def changes_since(self, version: int) -> DataFrame:
         """Rows with ``_sign`` 1 or -1 that add up to the difference from an earlier version.
@@ -175,11 +172,7 @@ class VersionedTable:
         """
         base = self.latest()
         rows = union_all(map(self._balanced, change(self._scan(base.schema, files))))
-        paths = set(base.paths)
-        if files:
-            opened = {write_folder(file) for file in files} & paths
-            paths = (paths - opened | _input_files(self._scan(base.schema, opened))) - files
-        paths.add(self._write(rows))
+        paths = self._paths_without(base, files) | {self._write(rows)}
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]
         return self._publish(base, StructType(base.schema.fields + new_columns), paths, properties)
 
@@ -193,16 +186,16 @@ class VersionedTable:
         return len(scattered)
 
     def expired_files(self, now: datetime) -> list[str]:
-        """Files needed only by versions replaced before the time-travel window; safe to delete."""
-        horizon = now - timedelta(days=self.time_travel_days)
-        history = [self._log.load(number + 1) for number in range(self._log.newest_number())]
-        lapsed = sum(successor.published_at < horizon for successor in history[1:])
-        return [
-            f"{self._data}/{file}"
-            for file in self._all_files()
-            if any(version.holds(file) for version in history[:lapsed])
-            and not any(version.holds(file) for version in history[lapsed:])
-        ]
+        """The files that no version within the time-travel window needs; safe to delete."""
+        horizon, needed = now - timedelta(days=self.time_travel_days), set()
+        for number in range(self._log.newest_number(), 0, -1):
+            version = self._log.load(number)
+            needed |= version.paths
+            if version.published_at < horizon:
+                break
+        # A younger file may belong to a change that is about to be published.
+        old_files = self._files_on_storage(F.col("modificationTime") < horizon)
+        return [f"{self._data}/{file}" for file in old_files if not is_held(file, needed)]
 
     def purge_history(self) -> list[str]:
         """Close all earlier versions to readers and remove their files as far as this run may.
@@ -213,8 +206,8 @@ class VersionedTable:
         base = self.latest()
         self._publish(base, base.schema, base.paths, {_OLDEST_READABLE: base.number})
         left_over = []
-        for file in self._all_files():
-            if base.holds(file):
+        for file in self._files_on_storage():
+            if is_held(file, base.paths):
                 continue
             folder, _, name = file.partition("/")
             if folder in self._own_writes:
@@ -223,9 +216,17 @@ class VersionedTable:
                 left_over.append(f"{self._data}/{file}")
         return left_over
 
-    def _all_files(self) -> list[str]:
+    def _paths_without(self, base: Version, retired: set[str]) -> set[str]:
+        """A version's paths less some files. Folders that lose none stay one entry each."""
+        broken = {path for file in retired for path in enclosing_paths(file)}
+        opened = (base.paths & broken) - retired
+        remaining = _input_files(self._scan(base.schema, opened)) - retired if opened else ()
+        intact = {min(set(enclosing_paths(file)) - broken, key=len) for file in remaining}
+        return intact | (base.paths - broken)
+
+    def _files_on_storage(self, condition: Column | bool = True) -> list[str]:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return sorted(_input_files(reader.load(str(self._data))))
+        return sorted(_collect_files(reader.load(str(self._data)).where(F.lit(condition))))
 
     def _scan(self, schema: StructType, paths: Collection[str]) -> DataFrame:
         on_storage = StructType([*schema.fields, StructField(_WRITE, StringType())])
@@ -273,5 +274,10 @@ def _input_files(rows: DataFrame) -> set[str]:
     return {_relative(uri) for uri in rows.inputFiles()}
 
 
+def _collect_files(rows: DataFrame, column: str = _FILE_PATH) -> set[str]:
+    """Collect one name per file, which is no more than Spark's own file index holds."""
+    return {_relative(uri) for (uri,) in rows.select(column).collect()}
+
+
 def _unless(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition.eqNullSafe(True))

@@ -1,24 +1,23 @@
 """The numbered manifests that say which Parquet files make up a table."""
 
 import json
-import re
+from collections.abc import Set
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql.types import StructType
 
 from jazida.errors import TableVersionError
 from jazida.sources.filesystem import StoragePath
 
-_MANIFEST_NAME = re.compile(r"(\d+)\.json")
-
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table.
 
-    ``paths`` are relative to the table's data folder. Each is the folder of one write or, once
-    part of that write has been replaced, one of its remaining files.
+    ``paths`` are relative to the table's data folder. Each is a folder whose files all belong to
+    the version or, in a folder that has lost some, one of the remaining files.
     """
 
     number: int
@@ -28,14 +27,15 @@ class Version:
     paths: frozenset[str]
     properties: dict
 
-    def holds(self, file: str) -> bool:
-        """Whether a data file belongs to this version."""
-        return file in self.paths or write_folder(file) in self.paths
+
+def enclosing_paths(file: str) -> list[str]:
+    """The paths that can stand for a data file in a version, from its top folder down to itself."""
+    return list(accumulate(file.split("/"), lambda folder, name: f"{folder}/{name}"))
 
 
-def write_folder(file: str) -> str:
-    """The folder of the write that produced a data file."""
-    return file.partition("/")[0]
+def is_held(file: str, paths: Set[str]) -> bool:
+    """Whether a data file is among some paths or below one of them."""
+    return not paths.isdisjoint(enclosing_paths(file))
 
 
 class VersionLog:
@@ -46,12 +46,17 @@ class VersionLog:
         self._newest_seen = 0
 
     def newest_number(self) -> int:
-        """The number of the current version; 0 before the first."""
-        if not self._newest_seen:
-            matches = map(_MANIFEST_NAME.fullmatch, self.folder.names())
-            self._newest_seen = max((int(match[1]) for match in matches if match), default=0)
-        while self._manifest(self._newest_seen + 1).exists():
-            self._newest_seen += 1
+        """The number of the current version; 0 before the first.
+
+        Numbers have no gaps, so a few probes find it without listing a long history.
+        """
+        step = 1
+        while step:
+            if self._manifest(self._newest_seen + step).exists():
+                self._newest_seen += step
+                step *= 2
+            else:
+                step //= 2
         return self._newest_seen
 
     def load(self, number: int) -> Version:

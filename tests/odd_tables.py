@@ -139,9 +139,10 @@ def _products(random: Random) -> Iterator[dict]:
     for sku in [*_SKUS, *(f"P-{number}" for number in range(50))]:
         space = random.choice([" ", "  ", "\t"])
         words = space.join(random.sample(_PRODUCT_WORDS, random.randint(4, 6)))
+        padded = f"\u00a0{words}\n"
         yield {"sku_produto": sku} | _pick(
             random,
-            nome_produto=[words, words, f"\u00a0{words}\n", "Filtro DE ar", "ar de filtro", " ", None],
+            nome_produto=[words, words, padded, "Filtro DE ar", "ar de filtro", " ", None],
             categoria=_CATEGORIES,
             fabricante=["Acme", " ", "\t", None],
             preco_unitario=[None, 0.0, 49.99, 50.0, 50.0, 50.0, 199.99, 200.0, 500.0, 1234.5],

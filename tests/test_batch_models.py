@@ -16,7 +16,13 @@ from jazida.plans.customer_history import CUSTOMER_HISTORY, apply_extracts
 from jazida.plans.daily_batch import BATCH_RUNS, daily_batch_build
 from jazida.plans.gold import GOLD_REVENUE, backfill_months, gold_refresh_differences, load_gold
 from jazida.plans.seeds import load_price_list
-from jazida.plans.silver import SILVER_ORDERS, conform_orders, load_silver
+from jazida.plans.silver import (
+    SILVER_ORDERS,
+    conform_orders,
+    load_silver,
+    silver_orders_incremental,
+    silver_time_travel,
+)
 from jazida.plans.staging import (
     STAGED_ORDERS,
     masked_customers,
@@ -24,7 +30,7 @@ from jazida.plans.staging import (
     stage_customers,
     stage_orders,
 )
-from jazida.quality.assertions import late_data_gap
+from jazida.quality.assertions import gold_recency_check, late_data_gap
 from jazida.quality.results import TEST_RESULTS
 from jazida.sources.raw import read_table
 from tests.builders import at, customer, day, order, write_table
@@ -95,6 +101,18 @@ def test_silver_takes_late_rows_only_within_the_lookback_or_on_refresh(spark, in
     assert silver.read().where("_valid_from IS NOT NULL AND _valid_to IS NULL").count() == 3
 
 
+def test_time_travel_lists_what_a_merge_changed(spark, inbox, lake):
+    first = [order("A", "2026-09-04"), order("B", "2026-09-04")]
+    for rows in (first, [order("B", "2026-09-05", status="CANCELADO"), order("C", "2026-09-05")]):
+        write_table(inbox, "pedidos_vendas", rows)
+        silver_orders_incremental(spark, inbox, output_dir=lake.root)
+    changes = silver_time_travel(spark, output_dir=lake.root)
+    assert fetch(changes.select("pedido_id", "change", "old_status", "new_status")) == [
+        ("B", "updated", "PAGO", "CANCELADO"),
+        ("C", "inserted", None, "PAGO"),
+    ]
+
+
 @pytest.fixture
 def gold_and_newer_silver(spark, inbox, lake):
     """Gold up to August. Since then an order has left May, and two late ones have come."""
@@ -120,13 +138,21 @@ def test_gold_absorbs_late_orders_inside_the_watermark_and_deletes_nothing(gold_
 
 @pytest.mark.usefixtures("gold_and_newer_silver")
 def test_checks_look_at_the_stored_gold_table(spark, inbox, lake):
-    gap = late_data_gap(spark, inbox, output_dir=lake.root, first_load=None)
+    gap = late_data_gap(spark, inbox, output_dir=lake.root)
     assert fetch(gap.select("ano_mes")) == [("2026-06",)]
-    differences = gold_refresh_differences(spark, inbox, output_dir=lake.root, first_load=None)
+    differences = gold_refresh_differences(spark, inbox, output_dir=lake.root)
     kinds = fetch(differences.select("ano_mes", "kind"))
     assert kinds == [("2026-04", "missing"), ("2026-05", "stale")]
 
 
+@pytest.mark.usefixtures("gold_and_newer_silver")
+def test_gold_is_behind_once_silver_reaches_a_later_month(spark, inbox, lake):
+    assert gold_recency_check(spark, inbox, output_dir=lake.root).first().status == "PASS"
+    write_table(inbox, "pedidos_vendas", [order("E", "2026-09-01")])
+    recency = gold_recency_check(spark, inbox, output_dir=lake.root)
+    assert fetch(recency) == [("2026-09", "2026-08", "ERROR")]
+
+
 def test_empty_gold_is_built_in_full(gold_and_newer_silver):
     gold, silver = gold_and_newer_silver
     gold.truncate(gold.read().schema)

@@ -13,7 +13,7 @@ def test_every_job_explains_itself(capsys, name):
     with pytest.raises(SystemExit, match="0"):
         main([name, "--help"])
     usage = capsys.readouterr().out
-    assert "--data-dir" in usage and "--secret" not in usage
+    assert "--show" in usage and "--secret" not in usage
 
 
 def test_options_are_typed_and_default_to_the_present():

@@ -35,6 +35,15 @@ def test_merge_rewrites_only_the_files_with_a_match(spark, table):
     assert fetch(table.changes_since(1)) == [(3, 30, "100%/é", -1), (3, 31, "100%/é", 1)]
 
 
+def test_untouched_partitions_stay_one_manifest_entry_each(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), ["part"], max_file_rows=1)
+    rows = [(number, 0, "ab"[number % 2]) for number in range(6)]
+    table.replace(frame(spark, SCHEMA, rows))
+    paths = table.delete_where(F.col("id") == 0).paths
+    assert [sum(f"part={part}" in path for path in paths) for part in "ab"] == [2, 1]
+    assert fetch(table.read()) == rows[1:]
+
+
 def test_merge_can_combine_rows_and_delete_keys(spark, table):
     def add_up(both):
         return both.groupBy("id", "part").agg(F.sum("value").cast("int").alias("value"))
