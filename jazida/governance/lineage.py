@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.governance.access import ACCESS_LOG
+from jazida.governance.access import ACCESS_LOG, domain_of, layer_of
 from jazida.operators.graph import shortest_paths
 from jazida.sources.raw import read_table
 
+BRONZE = "bronze."
 CUSTOMER_SOURCES = "bronze.cliente."
 
+# The share of a schema's tables that must be traceable to bronze.
+COVERAGE_TARGET = 0.9
+
 
 def feeding_edges(accesses: DataFrame) -> DataFrame:
     """One row from each ``node`` that a query read to the ``next`` one, which it wrote."""
@@ -18,15 +22,49 @@ def feeding_edges(accesses: DataFrame) -> DataFrame:
 
 def gold_sources(accesses: DataFrame) -> DataFrame:
     """Each gold table with every bronze table that feeds it, over the fewest steps."""
-    paths = shortest_paths(feeding_edges(accesses), F.col("node").startswith("bronze."))
-    return paths.where(F.col("node").startswith("gold.")).select(
-        F.col("node").alias("gold_object"),
+    node = F.col("node")
+    paths = shortest_paths(feeding_edges(accesses), F.when(node.startswith(BRONZE), node))
+    return paths.where(node.startswith("gold.")).select(
+        node.alias("gold_object"),
         F.col("origin").alias("bronze_object"),
         "hops",
         F.col("origin").startswith(CUSTOMER_SOURCES).alias("from_customer_data"),
     )
 
 
+def fed_by(accesses: DataFrame, prefix: str) -> DataFrame:
+    """Each ``objeto`` fed by the tables named with a prefix, and its ``hops`` from the nearest."""
+    origin = F.when(F.col("node").startswith(prefix), True)
+    paths = shortest_paths(feeding_edges(accesses), origin)
+    return paths.select(F.col("node").alias("objeto"), "hops")
+
+
+def traced_share(accesses: DataFrame, target: float = COVERAGE_TARGET) -> DataFrame:
+    """Per silver and gold schema, the share of its logged tables that lead back to bronze."""
+    named = accesses.select(F.explode("objetos_lidos")).union(accesses.select("objeto_escrito"))
+    layer, coverage = layer_of("objeto"), F.count("hops") / F.count("*")
+    return (
+        named.toDF("objeto")
+        .where(layer.isin("silver", "gold"))
+        .distinct()
+        .join(fed_by(accesses, BRONZE), "objeto", "left")
+        .groupBy(layer.alias("layer"), domain_of("objeto").alias("domain"))
+        .agg(
+            F.count("*").alias("table_count"),
+            F.count("hops").alias("traced"),
+            coverage.alias("coverage"),
+            (coverage >= target).alias("met"),
+        )
+    )
+
+
 def lineage_gold_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every gold table back to its bronze sources and mark where customer data flows."""
     return gold_sources(read_table(spark, data_dir, ACCESS_LOG))
+
+
+def lineage_coverage(
+    spark: SparkSession, data_dir: str, *, target: float = COVERAGE_TARGET
+) -> DataFrame:
+    """Measure per schema how many silver and gold tables can be traced back to bronze."""
+    return traced_share(read_table(spark, data_dir, ACCESS_LOG), target)

@@ -1,10 +1,6 @@
 -- The fewest feeding steps from each bronze table to each gold table.
 WITH RECURSIVE
-    edges AS (
-        SELECT DISTINCT unnest(objetos_lidos) AS feeder, objeto_escrito AS fed
-        FROM historico_acessos
-        WHERE objeto_escrito IS NOT NULL
-    ),
+    edges AS (FROM $feeding_edges),
     paths(origin, node, hops) USING KEY (origin, node) AS (
         SELECT feeder, fed, 1 FROM edges WHERE starts_with(feeder, 'bronze.')
         UNION ALL

@@ -4,7 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from jazida.governance import access, classification, lineage, masking, retention, subject_requests
+from jazida.governance import (
+    access,
+    audit,
+    classification,
+    lineage,
+    masking,
+    retention,
+    subject_requests,
+)
 from jazida.learning import churn, segments, value
 from jazida.marts import customers, funnel, inventory, products, revenue, star_schema
 from jazida.matching import entities, learned, near_duplicates
@@ -121,7 +129,11 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         access.access_rights_audit,
         access.access_rights_review,
         access.warehouse_usage,
+        audit.personal_data_access,
+        audit.bulk_read_alerts,
+        audit.access_log_integrity,
         lineage.lineage_gold_sources,
+        lineage.lineage_coverage,
         retention.bronze_retention_archive,
         subject_requests.subject_access_export,
         subject_requests.subject_erasure,
@@ -147,6 +159,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     ),
     "Matching and learning": (
         entities.customer_entity_resolution,
+        entities.customer_golden_records,
         near_duplicates.customer_name_matches,
         near_duplicates.product_near_duplicates,
         near_duplicates.product_entity_resolution,
@@ -165,4 +178,5 @@ GATES = (
     assertions.late_data_gap,
     freshness.bronze_freshness_gate,
     alerts.alert_rule_coverage,
+    audit.access_log_integrity,
 )

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.functions.cpf import identifying_digits
+from jazida.functions.cpf import identifying_digits, mask_cpf
 from jazida.functions.labels import present_labels
-from jazida.functions.text import normalize_email
+from jazida.functions.text import normalize_email, null_if_empty
 from jazida.operators.graph import connected_components
 from jazida.operators.lookup import Lookup
 from jazida.plans.staging import read_register
@@ -17,6 +17,7 @@ from jazida.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 CUSTOMER_ENTITIES = TableSpec("silver", "cliente", "slv_cliente__entidades")
+CUSTOMER_DIMENSION = TableSpec("gold", "cliente", "dim_cliente")
 
 
 def usable_email(email: Column | str) -> Column:
@@ -60,6 +61,24 @@ def resolve_entities(register: DataFrame) -> DataFrame:
     return with_entities(customers.select("cliente_id"), links)
 
 
+def golden_records(register: DataFrame, entities: DataFrame) -> DataFrame:
+    """One record per entity. Each attribute comes from the latest sign-up that has a usable one."""
+    usable = {
+        "nome": null_if_empty(F.trim("nome")),
+        "cpf": mask_cpf(identifying_digits("cpf")),
+        "email": usable_email("email"),
+    }
+
+    def latest(name: str) -> Column:
+        stamped = F.when(F.isnotnull(name), F.struct("data_cadastro", "cliente_id", name))
+        return F.max(stamped)[name].alias(name)
+
+    members = register.withColumns(usable).distinct().join(entities, "cliente_id")
+    return members.groupBy(F.col("entity_id").alias("cliente_id"), "entity_size").agg(
+        *map(latest, usable), F.min("data_cadastro").alias("data_cadastro")
+    )
+
+
 def store_entities(lake: Lakehouse, spec: TableSpec, entities: DataFrame) -> DataFrame:
     """Store a mapping to entities and log the match rate: the share of ids that are not alone."""
     stored = lake.store(spec, entities)
@@ -74,3 +93,12 @@ def customer_entity_resolution(
     """Store which customer ids belong to one person, and log the match rate."""
     entities = resolve_entities(read_register(spark, data_dir))
     return store_entities(Lakehouse(spark, output_dir), CUSTOMER_ENTITIES, entities)
+
+
+def customer_golden_records(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Build the customer dimension: one record per person, under the smallest of their ids."""
+    register = read_register(spark, data_dir)
+    records = golden_records(register, resolve_entities(register))
+    return Lakehouse(spark, output_dir).store(CUSTOMER_DIMENSION, records)

@@ -54,10 +54,12 @@ def _are_stars(edges: DataFrame) -> bool:
     return per_node.where("is_child = 1 AND n > 1").isEmpty()
 
 
-def shortest_paths(edges: DataFrame, is_origin: Column) -> DataFrame:
+def shortest_paths(edges: DataFrame, origin: Column) -> DataFrame:
     """The fewest ``hops`` from each ``origin`` to every ``node`` that it reaches.
 
-    ``edges`` has the columns ``node`` and ``next``, and ``is_origin`` is a condition on ``node``.
+    ``edges`` has the columns ``node`` and ``next``. ``origin`` gives the origin that a ``node``
+    stands for, or null; nodes with the same origin are searched from as one.
+
     A breadth-first search from all origins at once. Only pairs reached for the first time move on,
     so it ends in spite of cycles.
     """
@@ -65,7 +67,7 @@ def shortest_paths(edges: DataFrame, is_origin: Column) -> DataFrame:
     successors = Lookup(edges, ["node"])
     # Salting reads its input ahead of the join, so only broadcast hops are worth chaining.
     hops_per_pass = _CHAINED_HOPS if successors.is_broadcast else 1
-    paths = edges.where(is_origin).selectExpr("node", "next", "1", "true").toDF(*_PATH_COLUMNS)
+    paths = edges.select(origin, "next", F.lit(1), F.lit(True)).toDF(*_PATH_COLUMNS).dropna()
     while not paths.where("is_new").isEmpty():
         for _ in range(hops_per_pass):
             paths = _one_hop_further(paths, successors)

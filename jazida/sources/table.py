@@ -171,6 +171,8 @@ class VersionedTable:
         New columns are appended to the table's schema and read as null in untouched files.
         """
         base = self.latest()
+        if not all(is_held(file, base.paths) for file in files):
+            raise TableVersionError(f"another writer has rewritten files of {self.location}")
         rows = union_all(map(self._balanced, change(self._scan(base.schema, files))))
         paths = self._paths_without(base, files) | {self._write(rows)}
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]

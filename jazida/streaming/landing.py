@@ -5,7 +5,6 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from jazida.domain import TOPICS
 from jazida.errors import JazidaError
@@ -37,8 +36,6 @@ UNKNOWN_TYPE = "UNKNOWN"
 UNKNOWN_SOURCE = "unknown"
 DEFAULT_SOURCE = "streaming-api"
 
-MAX_FILE_MESSAGES = 2_000_000
-
 _RAW_COLUMNS = ("msg_key", "msg_value", "msg_ts", "headers")
 
 
@@ -47,21 +44,18 @@ def of_group(spec: TableSpec, group_id: str) -> TableSpec:
     return replace(spec, name=f"{spec.name}__{group_id}")
 
 
-def read_landing(
-    spark: SparkSession, folder: str, zone: str | None = ACCEPTED, schema: StructType | None = None
-) -> DataFrame:
-    """One zone of a landing tree, or both. Zone, date and hour come from the folder names."""
-    tree = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+def read_landing(spark: SparkSession, folder: str, zone: str | None = ACCEPTED) -> DataFrame:
+    """One zone of a landing tree, or both, with each event's ``payload`` as JSON text.
+
+    Zone, date and hour come from the folder names.
+    """
+    payload = F.get_json_object("msg_value", "$.payload")
+    tree = spark.read.parquet(folder).withColumn("payload", payload)
     return tree.where(F.col("zone") == zone) if zone else tree
 
 
 def land(
-    lake: Lakehouse,
-    spec: TableSpec,
-    stream: DataFrame,
-    accept: Column,
-    consumer: Consumer,
-    compression: str = "snappy",
+    lake: Lakehouse, spec: TableSpec, stream: DataFrame, accept: Column, consumer: Consumer
 ) -> DataFrame:
     """Write a stream to a tree ``zone=<accepted|quarantine>/<partitions>`` and return the tree.
 
@@ -81,10 +75,10 @@ def land(
         rows.hint("rebalance", *folders)
         .writeStream.format("parquet")
         .partitionBy(*folders)
-        .options(path=folder, compression=compression, maxRecordsPerFile=MAX_FILE_MESSAGES)
+        .options(path=folder, compression="snappy", maxRecordsPerFile=spec.max_file_rows)
     )
     consumer.run(writer, lake.checkpoint(consumer.group_id, spec))
-    return read_landing(lake.spark, folder, None, rows.schema)
+    return lake.spark.read.schema(rows.schema).parquet(folder)
 
 
 def with_ingest_metadata(messages: DataFrame) -> DataFrame:

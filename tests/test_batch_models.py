@@ -225,3 +225,11 @@ def test_errors_fail_the_batch_only_after_freshness_is_recorded(spark, clean_inb
     report = fetch(batch_health_report(spark, clean_inbox, output_dir=lake.root))
     assert {("counts", "ERROR", "2"), ("gold", "max_ano_mes", "2026-09")} < set(report)
     assert ("failing", "test.sources.clientes_cadastro.freshness", "parado") in report
+
+
+def test_files_without_extraction_times_can_be_built(spark, clean_inbox, lake, tmp_path):
+    for name in ("pedidos_vendas", "clientes_cadastro", "dim_produto"):
+        undated = read_table(spark, clean_inbox, name).drop("extraido_em", "data_extracao")
+        undated.write.parquet(str(tmp_path / name))
+    built = daily_batch_build(spark, str(tmp_path), output_dir=lake.root)
+    assert_matches_sql(built, clean_inbox, definition_sql("daily_batch_build"))

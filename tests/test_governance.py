@@ -10,8 +10,9 @@ import pytest
 
 from jazida.clock import RUN_DATE
 from jazida.definitions import definition_sql
-from jazida.errors import JazidaError, TableVersionError
+from jazida.errors import GateFailed, JazidaError, TableVersionError
 from jazida.governance.access import register_views, visible_tables
+from jazida.governance.audit import access_log_integrity, bulk_read_alerts
 from jazida.governance.masking import (
     SECRET_VARIABLE,
     customer_pseudonymization,
@@ -26,7 +27,7 @@ from jazida.plans.bronze import BRONZE_CUSTOMERS, BRONZE_ORDERS, open_bronze
 from jazida.plans.customer_history import CUSTOMER_HISTORY, customer_history_snapshot
 from jazida.sources.lakehouse import TableSpec
 from jazida.sources.raw import read_table
-from tests.builders import customer, order, write_table
+from tests.builders import at, customer, order, write_table
 from tests.compare import assert_matches_sql, fetch
 
 
@@ -166,3 +167,48 @@ def test_erasure_reaches_derived_tables_but_keeps_financial_records(spark, peopl
     assert lake.table(CUSTOMER_HISTORY).read().where("cliente_id = 'C1'").isEmpty()
     facts = lake.table(ORDER_FACTS).read().select("valor_total", "nome", "email")
     assert fetch(facts) == [(100, None, None)]
+
+
+def logged(query_id, moment, **values):
+    return {"query_id": query_id, "executed_at": at(moment), "usuario": "ana"} | values
+
+
+def test_a_sudden_bulk_read_raises_an_alert(spark, inbox):
+    volumes = [100, 100_000, *[100] * 7, 1_000, 1_001]
+    reads = (logged(n, f"2026-08-{n:02d}", bytes_lidos=size) for n, size in enumerate(volumes, 1))
+    write_table(inbox, "historico_acessos", reads)
+
+    def alerted(**limits):
+        alerts = bulk_read_alerts(spark, inbox, **limits).where("is_alert")
+        return fetch(alerts.select("bytes_read"))
+
+    assert alerted() == [(1_001,)]
+    assert alerted(max_daily_bytes=99_999) == [(1_001,), (100_000,)]
+
+
+@pytest.mark.usefixtures("far_from_utc")
+def test_a_digest_is_the_root_of_a_hash_tree_over_the_distinct_rows(spark, inbox):
+    def digest(*parts):
+        return sha256("".join(sorted(parts)).encode()).hexdigest()
+
+    def leaf(query_id):
+        return digest(f'{{"query_id":{query_id},"executed_at":60000000,"usuario":"ana"}}')
+
+    rows = [logged(query_id, "1970-01-01T00:01") for query_id in (70_000, 2, 1, 2)]
+    write_table(inbox, "historico_acessos", rows)
+    root = digest(digest(digest(digest(leaf(1), leaf(2)), digest(leaf(70_000)))))
+    assert access_log_integrity(spark, inbox).first()[1:] == (3, root, "new")
+
+
+def test_sealed_days_show_every_later_change_of_the_log(spark, lake, tmp_path_factory):
+    def check(*rows, **options):
+        data_dir = str(tmp_path_factory.mktemp("log"))
+        write_table(data_dir, "historico_acessos", rows)
+        days = access_log_integrity(spark, data_dir, output_dir=lake.root, **options)
+        return [row[-1] for row in fetch(days)]
+
+    first, second, third, unfinished = (logged(n, f"2026-09-0{n}") for n in (3, 4, 5, 6))
+    assert check(first, second, third, unfinished) == ["new", "new", "new"]
+    assert check(first, second | {"usuario": "rui"}) == ["intact", "altered", "missing"]
+    with pytest.raises(GateFailed):
+        check(first, second | {"usuario": "rui"}, third, fail_on_error=True)

@@ -95,7 +95,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 @pytest.mark.usefixtures("either_size")
 def test_shortest_paths_take_shortcuts_and_survive_cycles(spark):
     edges = [(n, n + 1) for n in range(9)] + [(1, 3), (5, 2), (4, 4), (0, 1), (None, 1)]
-    paths = shortest_paths(frame(spark, "node int, next int", edges), F.col("node") == 0)
+    origin = F.when(F.col("node") == 0, 0)
+    paths = shortest_paths(frame(spark, "node int, next int", edges), origin)
     assert fetch(paths) == [(0, 1, 1), (0, 2, 2), *((0, n, n - 1) for n in range(3, 10))]
 
 

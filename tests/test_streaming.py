@@ -105,6 +105,7 @@ def test_landing_layout_and_quarantine(spark, inbox, lake):
     folder = landing_folder(lake)
     its_hour = Path(folder, "zone=accepted", "event_date=2026-09-02", "event_hour=1")
     assert list(its_hour.glob("*.snappy.parquet"))
+    assert landing.read_landing(spark, folder).first().payload == '{"pedido_id":1,"status":"PAGO"}'
     assert landing.read_landing(spark, folder, landing.QUARANTINE).first().msg_value == "{"
     assert landing_to_silver_orders(spark, lake.root, landing_dir=folder).first().pedido_id == "1"
 
@@ -231,6 +232,17 @@ def test_published_events_can_be_consumed(spark, lake):
     assert fetch(log) == [("produtos", 0, '{"v":"1"}'), ("produtos", 1, '{"v":"1"}')]
 
 
+def test_topics_of_other_producers_with_one_file_per_message_can_be_landed(spark, inbox):
+    partition = Path(inbox, "topics", "clientes", "partition_2")
+    partition.mkdir(parents=True)
+    for offset in range(2):
+        value = json.loads(event(f"e{offset}", "CLIENTE_CRIADO", NOON))
+        stored = {"key": None, "value": value, "partition": 2, "offset": offset, "headers": {}}
+        (partition / f"{offset}.json").write_text(json.dumps(stored | {"timestamp": NOON[:-1]}))
+    landed = landing.stream_bronze_landing(spark, inbox).select("topic", "_partition", "_event_id")
+    assert fetch(landed) == [("clientes", 2, "msg_0"), ("clientes", 2, "msg_1")]
+
+
 @pytest.mark.parametrize("limit", [1, 25])
 def test_a_poll_fills_its_batch_across_holes(spark, odd_dir, limit):
     expected = f"FROM ({definition_sql('topic_poll')}) WHERE batch_position <= {limit}"

@@ -79,8 +79,11 @@ def test_the_second_of_two_concurrent_writers_fails(spark, table):
         VersionedTable(spark, table.location, ["part"]).delete_where(F.col("id") == 3)
         return [rows]
 
+    found_earlier = table.files_holding(lambda rows: rows)
     with pytest.raises(TableVersionError, match="another writer"):
         table.rewrite(set(), overtaken)
+    with pytest.raises(TableVersionError, match="another writer"):
+        table.rewrite(found_earlier, lambda rows: [rows])
     assert fetch(table.read()) == ROWS[:3]
 
 
