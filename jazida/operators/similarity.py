@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jazida.operators.frames import as_rows, record, union_all
+from jazida.operators.frames import as_rows, record, shuffle_partitions, union_all
 from jazida.operators.lookup import Lookup
 from jazida.sources.workspace import materialize, spill
 
@@ -34,7 +34,10 @@ def edit_distance_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
         "item", F.col("item").alias("rest"), as_rows(roles)
     )
     entries = entries.withColumn("block", F.length("item") - F.col("excess"))
-    pairs = _candidates(entries, lambda crowded: _by_segment(crowded, max_edits))
+    pairs = _candidates(
+        _by_segment(entries, max_edits),
+        split=lambda crowded: _by_segment(_without_shared_ends(crowded), max_edits),
+    )
     shorter_first = F.struct(F.length("item_a"), "item_a") < F.struct(F.length("item_b"), "item_b")
     distance = F.when(shorter_first, F.levenshtein("item_a", "item_b", max_edits))
     return pairs.withColumn("distance", distance).where("distance > 0").distinct()
@@ -68,6 +71,24 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off what all rests in a block begin and end with, which changes no distance."""
+
+    def shared_start(text: Column) -> Column:
+        # What the first and the last text in order have in common, all between them have too.
+        first, last = F.min(text), F.max(text)
+        lengths = F.sequence(F.lit(0), F.min(F.length(text)))
+        return F.array_max(F.filter(lengths, lambda n: F.left(first, n) == F.left(last, n)))
+
+    ends = entries.groupBy("block").agg(
+        shared_start(F.col("rest")).alias("head"),
+        shared_start(F.reverse("rest")).alias("tail"),
+        F.min(F.length("rest")).alias("shortest"),
+    )
+    middle = F.expr("substr(rest, head + 1, length(rest) - least(head + tail, shortest))")
+    return Lookup(materialize(ends), ["block"]).join(entries).withColumn("rest", middle)
+
+
 def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Each pair of items whose sets share at least ``threshold`` of their union, once.
 
@@ -88,7 +109,8 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         record(is_probe=True, spare=unshared_at_most(share)),
     ]
     at_start = {"block": F.lit(0), "position": F.lit(0), "depth": F.lit(0)}
-    candidates = _candidates(sets.select("*", as_rows(roles)).withColumns(at_start), _by_element)
+    entries = sets.select("*", as_rows(roles)).withColumns(at_start)
+    candidates = _candidates(_by_element(entries), split=_by_element)
     pairs = (
         _smaller_first(candidates, "item_a", "item_b")
         .distinct()
@@ -131,7 +153,6 @@ def _candidates(entries: DataFrame, split: Callable[[DataFrame], DataFrame]) ->
     indexed, probes = F.count_if(~F.col("is_probe")), F.count_if("is_probe")
     found = []
     while True:
-        entries = split(entries)
         blocks = entries.groupBy("block").agg(
             ((indexed + 1.0) * (probes + 1) > MAX_BLOCK_PAIRS).alias("is_crowded"),
             (F.least(indexed, probes) > 0).alias("has_pairs"),
@@ -144,17 +165,23 @@ def _candidates(entries: DataFrame, split: Callable[[DataFrame], DataFrame]) ->
         found.append(_meetings(graded.where(F.isnull("is_crowded"))))
         pending = spill(graded.where("has_pairs"))
         if not crowded.where("has_pairs AND NOT splits").isEmpty():
-            found.append(_meetings(pending.where("NOT splits"), spread_out=True))
-        entries = pending.where("splits")
+            found.append(_meetings(pending.where("NOT splits"), is_crowded=True))
+        entries = split(pending.where("splits"))
 
 
-def _meetings(entries: DataFrame, spread_out: bool = False) -> DataFrame:
+def _meetings(entries: DataFrame, is_crowded: bool = False) -> DataFrame:
     indexed = entries.where("NOT is_probe").select("block", F.col("item").alias("item_a"))
     probes = entries.where("is_probe").select("block", F.col("item").alias("item_b"))
-    if spread_out:
-        return Lookup(indexed, ["block"]).join(probes, "inner").drop("block")
+    if is_crowded:
+        return Lookup(indexed, ["block"]).join(_dealt_out(probes, "item_b"), "inner").drop("block")
     # Spark estimates exploded rows at the size of their source and might broadcast them.
-    return indexed.hint("merge").join(probes, "block").drop("block")
+    indexed = _dealt_out(indexed, "block").hint("merge")
+    return indexed.join(_dealt_out(probes, "block"), "block").drop("block")
+
+
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Use all tasks for rows that are about to multiply, however few bytes they have so far."""
+    return rows.repartition(shuffle_partitions(rows), key)
 
 
 def member_pairs(members: DataFrame, item_pairs: DataFrame, same_item: object) -> DataFrame:
@@ -169,10 +196,13 @@ def member_pairs(members: DataFrame, item_pairs: DataFrame, same_item: object) -
         shared.select("item", "item", F.lit(same_item))
     )
     holders = Lookup(members, ["item"])
-    for side in "ab":
-        held = holders.join(links.withColumn("item", F.col(f"item_{side}")), "inner")
-        links = held.withColumnRenamed("id", f"id_{side}")
-    once = links.where("item_a != item_b OR id_a < id_b")
+
+    def with_holders(rows: DataFrame, side: str) -> DataFrame:
+        held = holders.join(rows.withColumn("item", F.col(f"item_{side}")), "inner")
+        return held.withColumnRenamed("id", f"id_{side}")
+
+    one_sided = with_holders(materialize(links), "a")
+    once = with_holders(_dealt_out(one_sided, "id_a"), "b").where("item_a != item_b OR id_a < id_b")
     return _smaller_first(once.select("id_a", "id_b", score), "id_a", "id_b")
 
 
