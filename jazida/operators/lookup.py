@@ -68,6 +68,11 @@ class Lookup:
         return facts.withColumn("_salt", salt), self._rows.withColumn("_salt", every_salt)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, as measured, are few enough to be sent to every executor."""
+    return size_in_bytes(rows) <= BROADCAST_BYTES
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure, from the data itself, about how much memory the rows need in a hash table."""
     row_bytes = " + ".join([f"{_ROW_BYTES}L", *map(_field_bytes, rows.schema)])

@@ -42,12 +42,8 @@ def negative_revenue(gold: DataFrame) -> DataFrame:
 
 def gold_recency(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """One row with the latest revenue month of each table; ``ERROR`` if gold is behind."""
-    months = union_all(
-        [
-            revenue_orders(silver).select(F.col("ano_mes").alias("silver_ano_mes")),
-            gold.select(F.col("ano_mes").alias("gold_ano_mes")),
-        ]
-    )
+    in_silver = revenue_orders(silver).agg(F.max("ano_mes").alias("silver_ano_mes"))
+    months = union_all([in_silver, gold.agg(F.max("ano_mes").alias("gold_ano_mes"))])
     latest = months.agg(*(F.max(name).alias(name) for name in months.columns))
     behind = F.col("gold_ano_mes") < F.col("silver_ano_mes")
     return latest.withColumn("status", F.when(behind, ERROR).otherwise(PASS))

@@ -29,7 +29,7 @@ from jazida.quality.rules import (
     unique,
 )
 from jazida.sources.lakehouse import Lakehouse
-from jazida.sources.workspace import cached
+from jazida.sources.workspace import materialize
 
 _RESULT_COLUMNS = ("rule", "column_name", "failures", "status")
 
@@ -125,6 +125,5 @@ def gold_test_suite(
 ) -> DataFrame:
     """Run and record the tests of gold monthly revenue."""
     lake = Lakehouse(spark, output_dir)
-    with cached(read_gold(lake, data_dir)) as gold:
-        results = {GOLD_REVENUE.name: run_rules(gold, gold_rules())}
-        return record_run(lake, results).select(*_RESULT_COLUMNS)
+    results = {GOLD_REVENUE.name: run_rules(materialize(read_gold(lake, data_dir)), gold_rules())}
+    return record_run(lake, results).select(*_RESULT_COLUMNS)

@@ -18,9 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from jazida.errors import TableVersionError
 from jazida.operators.frames import union_all
 from jazida.operators.keyed import join_null_safe, unique_keys
+from jazida.operators.lookup import fits_broadcast
 from jazida.sources.filesystem import OwnFolder, StoragePath
 from jazida.sources.versions import Version, VersionLog, enclosing_paths, is_held
-from jazida.sources.workspace import cached
+from jazida.sources.workspace import materialize
 
 # Bounds what a merge must rewrite to change one row.
 MAX_FILE_ROWS = 4_000_000
@@ -87,15 +88,16 @@ class VersionedTable:
         located = pick(self.read().withColumn("_file", F.col(_FILE_PATH)))
         return _collect_files(located.select("_file").distinct(), "_file")
 
-    def changes_since(self, version: int) -> DataFrame:
-        """Rows with ``_sign`` 1 or -1 that add up to the difference from an earlier version.
+    def changes(self, since: int, until: int) -> DataFrame:
+        """Rows with ``_sign`` 1 or -1 that add up to the difference between two versions.
 
-        Only files added or retired since then are read. A row that merely moved to a new file
+        Only files added or retired in between are read. A row that merely moved to a new file
         appears with both signs. Version 0 is the empty table.
         """
-        schema = self.latest().schema
-        now = _input_files(self.read())
-        then = _input_files(self.read(version)) if version else set()
+        later = self.read(until)
+        if not since:
+            return later.withColumn(SIGN, F.lit(1))
+        schema, now, then = later.schema, _input_files(later), _input_files(self.read(since))
         added = self._scan(schema, now - then).withColumn(SIGN, F.lit(1))
         return added.union(self._scan(schema, then - now).withColumn(SIGN, F.lit(-1)))
 
@@ -113,19 +115,20 @@ class VersionedTable:
         """Add rows, creating the table if it is missing."""
         if not self.exists():
             return self.replace(rows, properties)
-        return self.rewrite(set(), lambda _: [rows], properties)
+        return self.rewrite(set(), lambda _: self._balanced(rows), properties)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> Version:
         """Put ``rows`` in the place of the stored rows that meet ``condition``."""
         if not self.exists():
             return self.replace(rows)
         touched = self.files_holding(lambda stored: stored.where(condition))
-        return self.rewrite(touched, lambda old: [_unless(old, condition), rows])
+        added = self._balanced(rows)
+        return self.rewrite(touched, lambda old: union_all([_unless(old, condition), added]))
 
     def delete_where(self, condition: Column, properties: Properties | None = None) -> Version:
         """Remove the rows that meet ``condition``."""
         touched = self.files_holding(lambda stored: stored.where(condition))
-        return self.rewrite(touched, lambda old: [_unless(old, condition)], properties)
+        return self.rewrite(touched, lambda old: _unless(old, condition), properties)
 
     def merge(
         self,
@@ -143,37 +146,41 @@ class VersionedTable:
         the function gets the stored and the incoming rows together and returns one per key.
         A winning row that fails ``keep`` deletes its key. ``within`` promises where in the table
         any matches lie, so the search can skip the rest.
+
+        Changed rows get files of their own. While the incoming keys can be broadcast, stored rows
+        are never shuffled, so those last changed at the same time stay together and come to rest.
         """
         if not self.exists():
             return self.replace(rows.where(F.lit(keep)), properties)
-        with cached(rows):
-            incoming = unique_keys(rows, keys)
+        rows = materialize(rows)
+        is_small = fits_broadcast(unique_keys(rows, keys))
+        incoming = F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys)
 
-            def matched(stored: DataFrame) -> DataFrame:
-                return join_null_safe(stored.where(F.lit(within)), incoming, keys, "semi")
+        def matched(stored: DataFrame) -> DataFrame:
+            return join_null_safe(stored.where(F.lit(within)), incoming, keys, "semi")
 
-            def merged(old: DataFrame) -> list[DataFrame]:
-                winners = resolve(union_all([matched(old), rows])) if resolve else rows
-                return [join_null_safe(old, incoming, keys, "anti"), winners.where(F.lit(keep))]
+        def merged(old: DataFrame) -> DataFrame:
+            winners = resolve(union_all([matched(old), rows])) if resolve else rows
+            changed = self._balanced(winners.where(F.lit(keep)))
+            others = join_null_safe(old, incoming, keys, "anti")
+            return union_all([others if is_small else self._balanced(others), changed])
 
-            return self.rewrite(self.files_holding(matched), merged, properties)
+        return self.rewrite(self.files_holding(matched), merged, properties)
 
     def rewrite(
         self,
         files: set[str],
-        change: Callable[[DataFrame], Sequence[DataFrame]],
+        change: Callable[[DataFrame], DataFrame],
         properties: Properties | None = None,
     ) -> Version:
         """Retire some data files and store what ``change`` makes of their rows.
 
-        Each part that it returns gets files of its own. A merge thus gathers the rows that change
-        in a few recent files, apart from those at rest, and the next merge finds them there.
         New columns are appended to the table's schema and read as null in untouched files.
         """
         base = self.latest()
         if not all(is_held(file, base.paths) for file in files):
             raise TableVersionError(f"another writer has rewritten files of {self.location}")
-        rows = union_all(map(self._balanced, change(self._scan(base.schema, files))))
+        rows = change(self._scan(base.schema, files))
         paths = self._paths_without(base, files) | {self._write(rows)}
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]
         return self._publish(base, StructType(base.schema.fields + new_columns), paths, properties)
@@ -184,7 +191,7 @@ class VersionedTable:
         per_partition = Counter(map(_partition_of, small))
         scattered = {file for file in small if per_partition[_partition_of(file)] > 1}
         if scattered:
-            self.rewrite(scattered, lambda rows: [rows])
+            self.rewrite(scattered, self._balanced)
         return len(scattered)
 
     def expired_files(self, now: datetime) -> list[str]:

@@ -1,8 +1,6 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,13 +47,3 @@ def spill(rows: DataFrame) -> DataFrame:
     location = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame cached while several actions use it. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

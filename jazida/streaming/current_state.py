@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from jazida.domain import PRODUCT_CREATED, PRODUCT_DEACTIVATED, STOCK_UPDATED
 from jazida.functions.cpf import mask_cpf
+from jazida.functions.dates import month_key
 from jazida.plans.change_log import DELETE, last_changes
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import stream_table
 from jazida.streaming.consumer import DRAIN, Consumer
 from jazida.streaming.events import stream_messages, typed_events
 
-ORDER_REPLICA = TableSpec("silver", "vendas", "pedidos_replica")
+# Orders change while they are recent, so with a folder per month most files stay at rest.
+ORDER_REPLICA = TableSpec("silver", "vendas", "pedidos_replica", partition_by=("ano_mes",))
 CUSTOMER_STATE = TableSpec("silver", "cliente", "clientes_atuais")
 PRODUCT_STATE = TableSpec("silver", "produto", "produtos_atuais")
 
@@ -96,12 +98,13 @@ def stream_cdc_apply(
     """
 
     def after_images(changes: DataFrame) -> DataFrame:
-        return changes.select("pedido_id", "lsn", "op", "depois.*")
+        month = month_key(F.coalesce("depois.data_pedido", "antes.data_pedido"))
+        return changes.select("pedido_id", "lsn", "op", "depois.*", month.alias("ano_mes"))
 
     lake = Lakehouse(spark, output_dir)
     log = stream_table(spark, data_dir, "pedidos_cdc", consumer.batch_size)
     state = _keep_state(lake, ORDER_REPLICA, "pedido_id", log, after_images, last_changes, consumer)
-    return state.where(F.col("op") != DELETE).drop("op")
+    return state.where(F.col("op") != DELETE).drop("op", "ano_mes")
 
 
 def stream_customer_upsert(

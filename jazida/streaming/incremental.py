@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jazida.functions.dates import utc_date
 from jazida.sources.table import SIGN, VersionedTable
-from jazida.sources.workspace import cached
+from jazida.sources.workspace import materialize
 
 EVENT_DATE = "event_date"
 
@@ -32,12 +32,11 @@ def append_unseen(table: VersionedTable, events: DataFrame) -> None:
     A retry carries the time of the original, so only the days in the batch are searched.
     """
     events = events.dropDuplicates(["event_id"]).withColumn(EVENT_DATE, utc_date("event_ts"))
-    if not table.exists():
-        table.append(events)
-        return
-    with cached(events):
+    if table.exists():
+        events = materialize(events)
         seen = table.read().where(F.col(EVENT_DATE).isin(event_days(events)))
-        table.append(events.join(seen, "event_id", "anti"))
+        events = events.join(seen, "event_id", "anti")
+    table.append(events)
 
 
 def event_days(events: DataFrame) -> list[date]:
@@ -45,18 +44,13 @@ def event_days(events: DataFrame) -> list[date]:
     return [day for (day,) in events.select(EVENT_DATE).distinct().collect()]
 
 
-def catch_up(
-    target: VersionedTable,
-    source: VersionedTable,
-    derive: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    **merge_options,
-) -> None:
-    """Merge into ``target`` what ``derive`` makes of the source's changes since the last time."""
+def pending_changes(target: VersionedTable, source: VersionedTable) -> tuple[DataFrame, dict]:
+    """The signed changes of ``source`` that ``target`` has not absorbed yet.
+
+    With them come the properties that mark them as absorbed, to be published with their effect.
+    """
     seen, newest = target.get_property(_SOURCE_VERSION, 0), source.latest().number
-    if seen < newest:
-        rows = derive(source.changes_since(seen))
-        target.merge(rows, keys, properties={_SOURCE_VERSION: newest}, **merge_options)
+    return source.changes(seen, newest), {_SOURCE_VERSION: newest}
 
 
 def maintain_totals(
@@ -78,11 +72,11 @@ def maintain_totals(
         ]
         return signed.groupBy(*keys).agg(*sums)
 
-    catch_up(
-        totals,
-        source,
-        lambda changes: add_up(aggregate(changes, SIGN, *keys)),
+    changes, absorbed = pending_changes(totals, source)
+    totals.merge(
+        add_up(aggregate(changes, SIGN, *keys)),
         keys,
         resolve=lambda both: add_up(both.withColumn(SIGN, F.lit(1))),
         keep=F.col(row_count) > 0,
+        properties=absorbed,
     )

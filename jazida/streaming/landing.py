@@ -19,7 +19,7 @@ from jazida.sources.table import SIGN
 from jazida.sources.workspace import materialize
 from jazida.streaming.consumer import DRAIN, Consumer
 from jazida.streaming.events import VALID, parse_messages, stream_messages, verdict
-from jazida.streaming.incremental import append_once, catch_up
+from jazida.streaming.incremental import append_once, pending_changes
 from jazida.streaming.offsets import group_positions
 from jazida.streaming.topic_log import PARTITION_KEY
 
@@ -173,14 +173,13 @@ def land_backlog(
             F.max("next_offset").alias("next_offset"),
         )
 
-    def advance(changes: DataFrame) -> DataFrame:
-        step = {"messages_landed": F.col(SIGN), "next_offset": F.col("msg_offset") + 1}
-        return add_up(changes.withColumns(step))
-
     def handle(batch: DataFrame, batch_name: str) -> None:
         unread = start_lookup.join(batch).where(F.col("msg_offset") >= start)
         append_once(landed, unread.drop("committed_offset"), batch_name)
-        catch_up(lake.table(progress), landed, advance, PARTITION_KEY, resolve=add_up)
+        new, absorbed = pending_changes(lake.table(progress), landed)
+        step = {"messages_landed": F.col(SIGN), "next_offset": F.col("msg_offset") + 1}
+        advances = add_up(new.withColumns(step))
+        lake.table(progress).merge(advances, PARTITION_KEY, resolve=add_up, properties=absorbed)
 
     reached = consumer.feed(lake, progress, messages, handle)
     start_offset = F.zeroifnull(F.max("committed_offset"))

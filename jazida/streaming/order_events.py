@@ -8,7 +8,7 @@ from jazida.functions.dates import utc_date
 from jazida.functions.text import recode
 from jazida.plans.silver import ORDER_KEY, SILVER_COLUMNS
 from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.workspace import cached
+from jazida.sources.workspace import materialize
 from jazida.streaming.events import read_messages, typed_events
 from jazida.streaming.landing import read_landing
 
@@ -93,9 +93,9 @@ def landing_to_silver_orders(
     """
     lake = Lakehouse(spark, output_dir)
     messages = read_landing(spark, landing_dir) if landing_dir else read_messages(spark, data_dir)
+    orders = materialize(streamed_orders(messages))
+    lake.table(UNUSABLE_ORDERS).replace(orders.dropna(subset="reason"))
     silver = lake.table(STREAMED_ORDERS)
-    with cached(streamed_orders(messages)) as orders:
-        lake.table(UNUSABLE_ORDERS).replace(orders.dropna(subset="reason"))
-        is_complete = F.isnotnull("data_pedido") & F.isnotnull("status")
-        silver.merge(orders.select(*SILVER_COLUMNS), ORDER_KEY, keep=is_complete)
+    is_complete = F.isnotnull("data_pedido") & F.isnotnull("status")
+    silver.merge(orders.select(*SILVER_COLUMNS), ORDER_KEY, keep=is_complete)
     return silver.read()

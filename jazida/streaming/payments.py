@@ -1,6 +1,6 @@
 """Matching streamed orders with the payments approved soon after them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from math import ceil
 
@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.domain import APPROVED, ORDER_CREATED, PAYMENT_RECEIVED
-from jazida.functions.dates import add_hours
+from jazida.functions.dates import add_hours, utc_date
 from jazida.functions.labels import first_label
 from jazida.functions.money import cents
 from jazida.operators.frames import as_rows, record, union_all
+from jazida.operators.lookup import Lookup
 from jazida.operators.ordered import OrderedGroups
 from jazida.sources.lakehouse import Lakehouse, TableSpec
+from jazida.sources.table import VersionedTable
 from jazida.sources.workspace import materialize
 from jazida.streaming.consumer import DRAIN, Consumer
 from jazida.streaming.events import stream_messages, typed_events
-from jazida.streaming.incremental import EVENT_DATE, append_unseen, catch_up, event_days
+from jazida.streaming.incremental import EVENT_DATE, append_unseen, event_days, pending_changes
 
 BILLING_EVENTS = TableSpec("silver", "vendas", "eventos_cobranca", partition_by=(EVENT_DATE,))
-PAYMENT_MATCHES = TableSpec("gold", "vendas", "gld_vendas__pagamentos")
+PAYMENT_MATCHES = TableSpec("gold", "vendas", "gld_vendas__pagamentos", partition_by=(EVENT_DATE,))
 PAYMENT_HOURS = 24
 
 
@@ -79,18 +81,22 @@ def match_payments(orders: DataFrame, payments: DataFrame, hours: int = PAYMENT_
     )
 
 
-def affected_matches(stored: DataFrame, new: DataFrame, hours: int) -> DataFrame:
-    """Match again the orders that new events can concern, reading only the days around them."""
-    reach = range(ceil(hours / 24) + 1)
-    order_days = _shifted(event_days(new), [-days for days in reach])
-    day = F.col(EVENT_DATE)
-    nearby = stored.where(day.isin(_shifted(order_days, reach)))
-    concerned = materialize(nearby.join(new.select("pedido_id").distinct(), "pedido_id", "semi"))
-    orders = concerned.where(_is_order() & day.isin(order_days))
-    return match_payments(orders, concerned.where(~_is_order()), hours)
+def update_matches(matches: VersionedTable, events: VersionedTable, hours: int) -> None:
+    """Match again the orders that new events can concern, touching only the days around them."""
+    new, absorbed = pending_changes(matches, events)
+    concerned, in_reach = new, F.lit(True)
+    if matches.exists():
+        day, reach = F.col(EVENT_DATE), range(ceil(hours / 24) + 1)
+        order_days = _shifted(event_days(new), [-days for days in reach])
+        nearby = events.read().where(day.isin(_shifted(order_days, reach)))
+        numbers = Lookup(new.select("pedido_id").distinct(), ["pedido_id"])
+        concerned, in_reach = materialize(numbers.join(nearby, "semi")), day.isin(order_days)
+    orders, payments = concerned.where(_is_order() & in_reach), concerned.where(~_is_order())
+    rows = match_payments(orders, payments, hours).withColumn(EVENT_DATE, utc_date("created_at"))
+    matches.merge(rows, ["event_id"], within=in_reach, properties=absorbed)
 
 
-def _shifted(days: Iterable[date], shifts: Iterable[int]) -> list[date]:
+def _shifted(days: Iterable[date], shifts: Collection[int]) -> list[date]:
     return sorted({day + timedelta(days=shift) for day in days for shift in shifts})
 
 
@@ -106,14 +112,9 @@ def stream_payment_matching(
     lake = Lakehouse(spark, output_dir)
     events, matches = lake.table(BILLING_EVENTS), lake.table(PAYMENT_MATCHES)
 
-    def rematch(new: DataFrame) -> DataFrame:
-        if matches.exists():
-            return affected_matches(events.read(), new, hours)
-        return match_payments(new.where(_is_order()), new.where(~_is_order()), hours)
-
     def handle(batch: DataFrame, _: str) -> None:
         append_unseen(events, billing_events(batch))
-        catch_up(matches, events, rematch, ["event_id"])
+        update_matches(matches, events, hours)
 
     messages = stream_messages(spark, data_dir, consumer.batch_size)
-    return consumer.feed(lake, PAYMENT_MATCHES, messages, handle)
+    return consumer.feed(lake, PAYMENT_MATCHES, messages, handle).drop(EVENT_DATE)

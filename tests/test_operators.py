@@ -15,12 +15,6 @@ from tests.builders import frame
 from tests.compare import fetch
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 @pytest.fixture
 def readings(spark):
     random = Random(1)

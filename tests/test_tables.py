@@ -23,6 +23,7 @@ def table(spark, tmp_path):
     return stored
 
 
+@pytest.mark.usefixtures("either_size")
 def test_merge_replaces_inserts_and_matches_null_keys(spark, table):
     table.merge(frame(spark, SCHEMA, [(None, 5, None), (1, 11, "c"), (4, 40, "c")]), ["id"])
     assert fetch(table.read()) == [(None, 5, None), (1, 11, "c"), *ROWS[2:], (4, 40, "c")]
@@ -32,7 +33,7 @@ def test_merge_rewrites_only_the_files_with_a_match(spark, table):
     before = set(table.read().inputFiles())
     table.merge(frame(spark, SCHEMA, [(3, 31, "100%/é")]), ["id"])
     assert len(before - set(table.read().inputFiles())) == 1
-    assert fetch(table.changes_since(1)) == [(3, 30, "100%/é", -1), (3, 31, "100%/é", 1)]
+    assert fetch(table.changes(1, 2)) == [(3, 30, "100%/é", -1), (3, 31, "100%/é", 1)]
 
 
 def test_untouched_partitions_stay_one_manifest_entry_each(spark, tmp_path):
@@ -44,6 +45,7 @@ def test_untouched_partitions_stay_one_manifest_entry_each(spark, tmp_path):
     assert fetch(table.read()) == rows[1:]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_merge_can_combine_rows_and_delete_keys(spark, table):
     def add_up(both):
         return both.groupBy("id", "part").agg(F.sum("value").cast("int").alias("value"))
@@ -77,13 +79,13 @@ def test_a_crash_leaves_the_previous_version_and_can_be_retried(table, crash_bef
 def test_the_second_of_two_concurrent_writers_fails(spark, table):
     def overtaken(rows):
         VersionedTable(spark, table.location, ["part"]).delete_where(F.col("id") == 3)
-        return [rows]
+        return rows
 
     found_earlier = table.files_holding(lambda rows: rows)
     with pytest.raises(TableVersionError, match="another writer"):
         table.rewrite(set(), overtaken)
     with pytest.raises(TableVersionError, match="another writer"):
-        table.rewrite(found_earlier, lambda rows: [rows])
+        table.rewrite(found_earlier, lambda rows: rows)
     assert fetch(table.read()) == ROWS[:3]
 
 
