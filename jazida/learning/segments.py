@@ -42,8 +42,10 @@ def with_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster the standardized logarithms of the measures, numbering segments by rising spend."""
     logs = [log_scale(name) for name in MEASURES]
     moments = F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    count, means, spreads = customers.agg(F.count("*"), *moments).first()
-    if not any(spreads):
+    sizes = F.count("*"), F.approx_count_distinct(F.xxhash64(*logs))
+    count, distinct, means, spreads = customers.agg(*sizes, *moments).first()
+    segments = min(segments, distinct)
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
     standardized = {
         f"{name}_score": (value - mean) / (spread or 1.0)
@@ -52,9 +54,10 @@ def with_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = with_feature_vector(customers, standardized)
     variance = count * sum(map(bool, spreads))
 
-    fits = []
+    # A seeding step per segment finds enough centres even among very few points.
+    k_means, fits = KMeans(k=segments, initSteps=segments, maxIter=_MAX_PASSES, tol=_TOLERANCE), []
     for seed in range(MAX_STARTS):
-        fits.append(KMeans(k=segments, seed=seed, maxIter=_MAX_PASSES, tol=_TOLERANCE).fit(points))
+        fits.append(k_means.setSeed(seed).fit(points))
         if fits[-1].summary.trainingCost <= GOOD_FIT * variance:
             break
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -30,8 +30,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None):
         self._keys = list(keys)
         self._rows = rows
-        self.max_bytes = size_in_bytes(rows) if max_bytes is None else max_bytes
-        self.is_broadcast = self.max_bytes <= BROADCAST_BYTES
+        size = size_in_bytes(rows) if max_bytes is None else max_bytes
+        self.is_broadcast = size <= BROADCAST_BYTES
 
     def join(
         self,
@@ -62,8 +62,8 @@ class Lookup:
         is_hot = hash_is_among(self._keys, hot_hashes)
         hot_salts = min(8 * shuffle_partitions(facts), MAX_SALTS)
         salts = F.when(is_hot, hot_salts).otherwise(1).cast("bigint")
-        # The salt comes from the row's content, so a retried task sends it to the same place.
-        salt = F.pmod(F.xxhash64(*facts.columns), salts)
+        # The input partition parts even exact copies, and a retried task gets the same salt again.
+        salt = F.spark_partition_id() % salts
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         return facts.withColumn("_salt", salt), self._rows.withColumn("_salt", every_salt)
 

@@ -34,6 +34,17 @@ def test_lookup_equals_a_plain_join(spark, readings, how):
     assert fetch(joined) == fetch(readings.join(labels, "key", how))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_spreads_even_exact_copies_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = session.range(9_000, numPartitions=6).select((F.col("id") % 1).alias("id"))
+    joined = Lookup(session.range(5), ["id"]).join(copies, "inner")
+    per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 9_000 and len(per_task) > 1
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     wide = spark.range(40).select("id", F.repeat(F.lit("x"), 1_000_000).alias("text"))
     assert size_in_bytes(wide) > 40_000_000

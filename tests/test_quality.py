@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jazida.errors import GateFailed
+from jazida.plans.gold import gold_monthly_revenue
 from jazida.quality import rules
 from jazida.quality.assertions import late_data_gap, negative_net_revenue
 from jazida.quality.cpf_checks import cpf_check_digits
@@ -54,10 +55,13 @@ def test_each_suite_adds_a_run_to_the_history(spark, odd_dir, lake):
     assert [results for _, results in fetch(runs)] == [9, 11]
 
 
-def test_negative_revenue_warns_and_a_late_data_gap_fails(spark, odd_dir, caplog):
-    negative_net_revenue(spark, odd_dir)
+def test_negative_revenue_warns_and_a_late_data_gap_fails(spark, inbox, lake, caplog):
+    write_table(inbox, "pedidos_vendas", [order("A", "2026-08-01", status="DEVOLVIDO")])
+    gold_monthly_revenue(spark, inbox, output_dir=lake.root)
+    write_table(inbox, "pedidos_vendas", [order("B", "2026-07-01")])
+    negative_net_revenue(spark, inbox, output_dir=lake.root)
     with pytest.raises(GateFailed):
-        late_data_gap(spark, odd_dir, fail_on_error=True)
+        late_data_gap(spark, inbox, output_dir=lake.root, fail_on_error=True)
     assert [entry.levelname for entry in caplog.records] == ["WARNING", "ERROR"]
 
 
