@@ -16,6 +16,7 @@ from jazida.sources.raw import read_table
 
 CUSTOMERS = "clientes_cadastro"
 PSEUDONYMS = TableSpec("silver", "cliente", "slv_cliente__pseudonimos")
+TOKEN_COLUMNS = ("cpf_token", "email_token")
 SECRET_VARIABLE = "JAZIDA_TOKEN_SECRET"
 
 
@@ -63,12 +64,10 @@ def serve(
 def pseudonymize(extracts: DataFrame, secret: str) -> DataFrame:
     """Customer records with keyed tokens for the CPF's digits and the normalized email address."""
     key = token_key(extracts.sparkSession, secret)
-    return extracts.select(
-        "cliente_id",
-        "data_extracao",
-        keyed_token(null_if_empty(ascii_digits("cpf")), key).alias("cpf_token"),
-        keyed_token(null_if_empty(normalize_email("email")), key).alias("email_token"),
-    ).distinct()
+    values = ascii_digits("cpf"), normalize_email("email")
+    tokens = [keyed_token(null_if_empty(value), key) for value in values]
+    named = (token.alias(name) for name, token in zip(TOKEN_COLUMNS, tokens))
+    return extracts.select("cliente_id", "data_extracao", *named).distinct()
 
 
 def customer_role_masking(

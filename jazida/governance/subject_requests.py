@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jazida.clock import RUN_DATE
 from jazida.domain import ANONYMIZATION, ERASURE, EXPORT_REQUESTS
 from jazida.functions.dates import month_key
-from jazida.governance.masking import CUSTOMERS, PERSONAL_DATA
+from jazida.governance.masking import CUSTOMERS, PERSONAL_DATA, TOKEN_COLUMNS
 from jazida.operators.frames import shuffle_partitions, union_all
 from jazida.operators.keyed import latest_per_key
 from jazida.operators.lookup import Lookup
@@ -115,9 +115,10 @@ def erase_subjects(table: VersionedTable, removals: DataFrame, keep_rows: bool)
 
 
 def personal_columns(rows: DataFrame) -> list[str]:
-    """The columns in which a table holds personal data of registered customers."""
-    is_registered = ("cliente_id", "string") in rows.dtypes
-    return [name for name in PERSONAL_DATA[CUSTOMERS] if is_registered and name in rows.columns]
+    """The columns in which a table holds personal data of registered customers, or their tokens."""
+    if ("cliente_id", "string") not in rows.dtypes:
+        return []
+    return [name for name in (*PERSONAL_DATA[CUSTOMERS], *TOKEN_COLUMNS) if name in rows.columns]
 
 
 def deadline_record(requests: DataFrame, today: date, days: int = DEADLINE_DAYS) -> DataFrame:

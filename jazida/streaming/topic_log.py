@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.clock import midnight
+from jazida.clock import RUN_DATE, midnight
 from jazida.functions.text import recode
 from jazida.operators.frames import constant_rows, record, union_all
 from jazida.operators.ordered import OrderedGroups
@@ -126,11 +126,24 @@ def publish(
     writer.json(str(folder), mode="append")
 
 
+def _end_offsets(lake: Lakehouse, topic: str) -> dict[int, int]:
+    """Where each partition of a topic ends. Only a topic that others began has to be scanned."""
+
+    def of_topic(offsets: DataFrame) -> dict[int, int]:
+        return dict(offsets.where(F.col("topic") == topic).drop("topic").collect())
+
+    table = lake.table(NEXT_OFFSETS)
+    recorded = of_topic(table.read()) if table.exists() else {}
+    if recorded or not (topics_folder(lake.spark, lake.root) / topic).names():
+        return recorded
+    found = spill(next_offsets(read_topics(lake.spark, lake.root)))
+    raise_next_offsets(lake, found)
+    return of_topic(found)
+
+
 def _reserve_offsets(lake: Lakehouse, topic: str, sizes: Mapping[int, int]) -> dict[int, int]:
     """Advance each partition by the size of its batch and give the offset where that starts."""
-    table, starts = lake.table(NEXT_OFFSETS), dict.fromkeys(sizes, 0)
-    if table.exists():
-        starts |= dict(table.read().where(F.col("topic") == topic).drop("topic").collect())
+    starts = dict.fromkeys(sizes, 0) | _end_offsets(lake, topic)
     ends = (
         record(topic=topic, partition_id=partition, next_offset=starts[partition] + size)
         for partition, size in sizes.items()
@@ -146,15 +159,18 @@ def topic_publish(
     output_dir: str | None = None,
     topic: str = "pedidos_vendas",
     partitions: int = PARTITIONS,
-    batch_starts: tuple[date, ...] = (date(2026, 9, 1),),
+    extracted_since: date | None = None,
+    batch_starts: tuple[date, ...] = (RUN_DATE.replace(day=1),),
 ) -> DataFrame:
     """Publish each distinct order row to a topic, keyed by customer, and return the topic's log.
 
-    Rows go out in the order of their extraction, and each day in ``batch_starts`` opens a new
-    batch.
+    Rows go out in the order of their extraction, from ``extracted_since`` on if earlier ones have
+    been published before. Each day in ``batch_starts`` opens a new batch.
     """
     lake = Lakehouse(spark, output_dir)
     pending = read_table(spark, data_dir, "pedidos_vendas").distinct()
+    if extracted_since:
+        pending = pending.where(F.col("extraido_em") >= midnight(extracted_since))
     order = ["extraido_em", "pedido_id"]
     for day in sorted(batch_starts):
         earlier = F.col("extraido_em") < midnight(day)

@@ -14,6 +14,7 @@ from jazida.errors import GateFailed, JazidaError, TableVersionError
 from jazida.governance.access import register_views, visible_tables
 from jazida.governance.audit import access_log_integrity, bulk_read_alerts
 from jazida.governance.masking import (
+    PSEUDONYMS,
     SECRET_VARIABLE,
     customer_pseudonymization,
     customer_role_masking,
@@ -162,9 +163,11 @@ def test_archiving_neither_loses_nor_doubles_rows(spark, odd_dir, lake, crash_be
 def test_erasure_reaches_derived_tables_but_keeps_financial_records(spark, people, lake):
     write_table(people, "pedidos_vendas", [order("A", "2026-01-05")])
     ask(people, ("C1", "ELIMINACAO"))
+    customer_pseudonymization(spark, people, output_dir=lake.root, secret="one")
     for job in (customer_history_snapshot, order_fact_customer_asof, subject_erasure):
         job(spark, people, output_dir=lake.root)
-    assert lake.table(CUSTOMER_HISTORY).read().where("cliente_id = 'C1'").isEmpty()
+    for spec in (CUSTOMER_HISTORY, PSEUDONYMS):
+        assert fetch(lake.table(spec).read().select("cliente_id")) == [("C2",), ("C3",)]
     facts = lake.table(ORDER_FACTS).read().select("valor_total", "nome", "email")
     assert fetch(facts) == [(100, None, None)]
 

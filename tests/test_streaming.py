@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jazida.definitions import definition_sql
 from jazida.errors import JazidaError
 from jazida.jobs import JOBS
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
 from jazida.streaming import current_state, landing, live_totals, payments
 from jazida.streaming.consumer import DRAIN, Consumer
@@ -31,7 +32,7 @@ from jazida.streaming.topic_log import (
     read_topics,
     topic_publish,
 )
-from tests.builders import at, deliver, event, frame, message, order, write_table
+from tests.builders import at, day, deliver, event, frame, message, order, write_table
 from tests.compare import assert_matches_sql, fetch, run_sql
 
 NOON = "2026-09-05T12:00:00Z"
@@ -100,6 +101,7 @@ def test_each_message_lands_once_despite_a_replayed_batch(spark, odd_dir, inbox,
 
 def test_landing_layout_and_quarantine(spark, inbox, lake):
     late = event("e1", "PEDIDO_CRIADO", "2026-09-01T22:30:00-03:00", pedido_id=1, status="PAGO")
+    # The cut-off second message is made up for the test.
     write_table(inbox, "fila_mensagens", [message(0, late), message(1, "{")])
     landing.stream_bronze_landing(spark, inbox, output_dir=lake.root)
     folder = landing_folder(lake)
@@ -182,7 +184,7 @@ def test_a_new_version_withdraws_the_revenue_of_the_old_one(spark, inbox, lake):
 
 def test_an_order_that_loses_its_usable_status_moves_to_quarantine(spark, inbox, lake):
     def silver_after(*values):
-        write_table(inbox, "fila_mensagens", [message(at, value) for at, value in values])
+        write_table(inbox, "fila_mensagens", [message(*numbered) for numbered in values])
         return landing_to_silver_orders(spark, inbox, output_dir=lake.root).count()
 
     assert silver_after((0, event("e1", "PEDIDO_CRIADO", NOON, pedido_id=1, status="PAGO"))) == 1
@@ -232,7 +234,7 @@ def test_published_events_can_be_consumed(spark, lake):
     assert fetch(log) == [("produtos", 0, '{"v":"1"}'), ("produtos", 1, '{"v":"1"}')]
 
 
-def test_topics_of_other_producers_with_one_file_per_message_can_be_landed(spark, inbox):
+def test_a_topic_that_another_producer_began_can_be_landed_and_continued(spark, inbox):
     partition = Path(inbox, "topics", "clientes", "partition_2")
     partition.mkdir(parents=True)
     for offset in range(2):
@@ -242,6 +244,22 @@ def test_topics_of_other_producers_with_one_file_per_message_can_be_landed(spark
     landed = landing.stream_bronze_landing(spark, inbox).select("topic", "_partition", "_event_id")
     assert fetch(landed) == [("clientes", 2, "msg_0"), ("clientes", 2, "msg_1")]
 
+    publish(Lakehouse(spark, inbox), "clientes", spark.range(40), "id", ["id"])
+    offsets = fetch(read_topics(spark, inbox).where("partition_id = 2").select("msg_offset"))
+    assert len(offsets) > 2 and offsets == [(offset,) for offset in range(len(offsets))]
+
+
+def test_a_later_publication_can_leave_out_the_earlier_extracts(spark, inbox, lake):
+    for number in ("01", "02"):
+        write_table(inbox, "pedidos_vendas", [order(number, f"2026-09-{number}")])
+        since = day(f"2026-09-{number}")
+        log = topic_publish(spark, inbox, output_dir=lake.root, extracted_since=since)
+    assert fetch(log.select("pedido_id", "msg_offset")) == [("01", 0), ("02", 1)]
+
+
+def test_publishing_nothing_gives_an_empty_log(spark, empty_dir):
+    assert topic_publish(spark, empty_dir).isEmpty()
+
 
 @pytest.mark.parametrize("limit", [1, 25])
 def test_a_poll_fills_its_batch_across_holes(spark, odd_dir, limit):
