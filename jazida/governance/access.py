@@ -94,21 +94,22 @@ def use_of_rights(accesses: DataFrame, since: datetime) -> DataFrame:
 
 
 def usage_by_schema(accesses: DataFrame) -> DataFrame:
-    """Table reads and bytes per month, role and schema. A query's bytes are shared out evenly."""
-    tables = F.array_distinct(F.array_compact("objetos_lidos")).alias("tables")
+    """Table reads and bytes per month, role and schema.
+
+    A query's bytes are shared out evenly in whole bytes, its first tables taking the remainder.
+    """
+    tables = F.sort_array(F.array_distinct(F.array_compact("objetos_lidos"))).alias("tables")
     queries = accesses.select("query_id", "executed_at", "papel", "bytes_lidos", tables).distinct()
+    share = F.expr("(bytes_lidos + size(tables) - 1 - place) div size(tables)")
     return (
-        queries.withColumn("objeto", F.explode("tables"))
+        queries.select("*", F.posexplode("tables").alias("place", "objeto"))
         .groupBy(
             month_key(utc_date("executed_at")).alias("ano_mes"),
             "papel",
             layer_of("objeto").alias("layer"),
             domain_of("objeto").alias("domain"),
         )
-        .agg(
-            F.count("*").alias("table_reads"),
-            F.zeroifnull(F.sum(F.col("bytes_lidos") / F.size("tables"))).alias("bytes_read"),
-        )
+        .agg(F.count("*").alias("table_reads"), F.zeroifnull(F.sum(share)).alias("bytes_read"))
     )
 
 
