@@ -73,6 +73,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The lookup side of a join without hot keys: broadcast if it fits, else shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure, from the data itself, about how much memory the rows need in a hash table."""
     row_bytes = " + ".join([f"{_ROW_BYTES}L", *map(_field_bytes, rows.schema)])

@@ -43,11 +43,15 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_bytes` does."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all; never replace one."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
@@ -67,6 +71,10 @@ class OwnFolder(StoragePath):
         if not self._system.delete((self / name)._path, False):
             raise OSError(f"could not remove {self / name}")
 
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the Spark application ends."""
         self.make_folder()

@@ -1,14 +1,20 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jazida.errors import JazidaError
-from jazida.sources.filesystem import StoragePath
+from jazida.sources.filesystem import OwnFolder, StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -26,9 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the Spark application."""
+    return str(_own_scratch(spark))
+
+
+def _own_scratch(spark: SparkSession) -> OwnFolder:
     folder = StoragePath(spark, shared_folder(spark)).new_folder("jazida-")
     folder.remove_at_exit()
-    return str(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +53,25 @@ def spill(rows: DataFrame) -> DataFrame:
     Readers can then skip columns, and Spark knows the true size. Loops need the latter: a
     checkpoint inherits its plan's size estimate, which repeated self-joins inflate without limit.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    return _through_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`spill` whose tables are removed when the block ends.
+
+    Inside the block, each query's shuffle files are released as soon as it has finished, so a job
+    of many steps needs the disk of its largest step only.
+    """
+    folder, released = _own_scratch(spark), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield lambda rows: _through_parquet(rows, str(folder.new_folder("rows-")))
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released)
+        folder.remove()
+
+
+def _through_parquet(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -22,11 +22,10 @@ def connect(data_dir: str | Path):
     """A DuckDB connection with a view of each raw table in a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in RAW_SCHEMAS:
+    for name in {entry.stem for entry in Path(data_dir).iterdir()} & {*RAW_SCHEMAS, "documents"}:
         folder = Path(data_dir, name)
         files = folder / "*.parquet" if folder.exists() else folder.with_suffix(".parquet")
-        if folder.exists() or files.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 
