@@ -7,11 +7,16 @@ can be compared.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jazida.llm import credentials, pii_patterns
 from jazida.llm.bpe import Vocabulary, round_trip
 from jazida.llm.corpus import read_documents
 from jazida.llm.language_id import fit_language_model, identify_languages
+from jazida.llm.line_dedup import drop_similar_lines
 from jazida.llm.mixing import draw_copies
+from jazida.llm.ngram_join import similarity_classes
+from jazida.llm.pii import find_personal_data, fit_to_corpus
 from jazida.llm.quality_rules import judge_documents
+from jazida.llm.spans import summarize_spans
 from jazida.llm.substring_dedup import remove_repeated_passages
 from jazida.operators.frames import spread
 
@@ -30,6 +35,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the lines that nearly repeat an earlier line of the corpus."""
+    return drop_similar_lines(read_documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every text."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(spread(docs), fit_to_corpus(docs))
+    return summarize_spans(found, pii_patterns.PATTERN_KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the secrets and linked credential parts in every text."""
+    found = credentials.find_secrets(spread(read_documents(spark, data_dir)))
+    return summarize_spans(found, credentials.PATTERN_KINDS)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict those of all."""
     docs = read_documents(spark, data_dir)
