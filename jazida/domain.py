@@ -27,8 +27,10 @@ PRODUCT_UPDATED = "PRODUTO_ATUALIZADO"
 PRODUCT_DEACTIVATED = "PRODUTO_DESATIVADO"
 STOCK_UPDATED = "ESTOQUE_ATUALIZADO"
 
-# The status of a payment that went through.
+# The statuses of a payment that went through, was paid back, or is still open.
 APPROVED = "APROVADO"
+REFUNDED = "ESTORNADO"
+PENDING = "PENDENTE"
 
 # The event types that each topic may carry.
 EVENT_TYPES = {
@@ -43,6 +45,7 @@ INGESTION_GROUP = "bronze-ingestion"
 
 # Types of privacy request: those answered with an export, and those that change what is kept.
 EXPORT_REQUESTS = ("ACESSO", "PORTABILIDADE")
+CORRECTION = "CORRECAO"
 ANONYMIZATION = "ANONIMIZACAO"
 ERASURE = "ELIMINACAO"
 CONSENT_WITHDRAWN = "REVOGACAO"

@@ -15,6 +15,11 @@ def cents(amount: Column) -> Column:
     return amount.cast(MONEY)
 
 
+def finite_or_zero(number: str) -> Column:
+    """A floating-point column, with zero for null, infinity and what is not a number."""
+    return F.when(F.abs(number) < float("inf"), F.col(number)).otherwise(0.0)
+
+
 def total(amount: str, where: Column | None = None) -> Column:
     """Aggregate: the sum of a money column where a condition holds; zero, not null, if nowhere.
 

@@ -3,11 +3,81 @@
 import logging
 from datetime import UTC, datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from jazida.errors import JazidaError
+from jazida.operators.lookup import broadcast_if_small
 from jazida.sources.lakehouse import Lakehouse
+from jazida.sources.table import VersionedTable
+from jazida.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# Files are planned this full, since their size is known only once they are written.
+_PLANNED_FILL = 0.75
+_MAX_ATTEMPTS = 4
+
+
+def folder_sizes(table: VersionedTable) -> DataFrame:
+    """Per partition, its live ``files``, their ``bytes`` and the size of the ``largest``."""
+    size = F.col("_metadata.file_size").alias("_size")
+    files = table.read().select(*table.partition_by, "_metadata.file_path", size).distinct()
+    return files.groupBy(*table.partition_by).agg(
+        F.count("*").alias("files"), F.sum("_size").alias("bytes"), F.max("_size").alias("largest")
+    )
+
+
+def compact_to_size(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite each partition with a file above the target, or with more files than half-full ones.
+
+    Small files compress badly and mislead the plan, so the result is measured and mended if need be.
+    """
+    too_many = F.col("files") > F.ceil(2 * F.col("bytes") / target_bytes)
+    planned = F.ceil(F.col("bytes") / (_PLANNED_FILL * target_bytes)).alias("_files")
+    for _ in range(_MAX_ATTEMPTS):
+        unfit = folder_sizes(table).where(too_many | (F.col("largest") > target_bytes))
+        plan = materialize(unfit.select(_folder_key(table), planned))
+        (files,) = plan.agg(F.sum("_files")).first()
+        if not files:
+            return
+        # One row per partition, of which the manifest has as many.
+        so_far = F.sum("_files").over(Window.partitionBy(F.lit(0)).orderBy("_key"))
+        numbered = materialize(plan.withColumn("_files_before", so_far - F.col("_files")))
+        _rewrite_as_planned(table, broadcast_if_small(numbered), files)
+    log.warning("%s may have files far from %d bytes", table.location, target_bytes)
+
+
+def _folder_key(table: VersionedTable) -> Column:
+    return F.struct(F.lit(0), *table.partition_by).alias("_key")
+
+
+def _rewrite_as_planned(table: VersionedTable, plan: DataFrame, files: int) -> None:
+    def planned(rows: DataFrame) -> DataFrame:
+        return rows.select("*", _folder_key(table)).join(plan, "_key")
+
+    def dealt_out(rows: DataFrame) -> DataFrame:
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        task = (F.col("_files_before") + F.pmod("_place", "_files")).cast("int")
+        placed = planned(rows.withColumn("_place", place))
+        return placed.repartitionById(files, task).drop("_place", *plan.columns)
+
+    table.rewrite(table.folders_holding(planned), dealt_out)
+
+
+def compact_table(
+    spark: SparkSession, *, output_dir: str, table: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite a stored table, named ``layer.domain.table``, into files of up to a target size."""
+    lake = Lakehouse(spark, output_dir)
+    stored = {spec.full_name: spec for spec in lake.stored_tables()}
+    if table not in stored:
+        raise JazidaError(f"there is no table {table} in {output_dir}")
+    compact_to_size(lake.table(stored[table]), target_bytes)
+    return folder_sizes(lake.table(stored[table]))
 
 
 def maintain_tables(lake: Lakehouse, now: datetime | None = None) -> list[str]:

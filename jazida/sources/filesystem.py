@@ -66,14 +66,11 @@ class StoragePath:
 class OwnFolder(StoragePath):
     """A folder that this run named itself: the only kind in which it may remove anything."""
 
-    def remove_file(self, name: str) -> None:
-        """Remove one file below the folder."""
-        if not self._system.delete((self / name)._path, False):
-            raise OSError(f"could not remove {self / name}")
-
-    def remove(self) -> None:
-        """Remove the folder with all that is in it."""
-        self._system.delete(self._path, True)
+    def remove(self, name: str = "") -> None:
+        """Remove a file or folder below this folder or, without a name, all of it."""
+        target = self / name
+        if target.exists() and not self._system.delete(target._path, True):
+            raise OSError(f"could not remove {target}")
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the Spark application ends."""

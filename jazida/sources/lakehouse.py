@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jazida.domain import TIME_TRAVEL_DAYS
 from jazida.sources.filesystem import StoragePath
-from jazida.sources.table import MAX_FILE_ROWS, VersionedTable
+from jazida.sources.table import LAYOUT, MAX_FILE_ROWS, VersionedTable
 from jazida.sources.workspace import scratch_folder
 
+ARCHIVE_SUFFIX = "_arquivo"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -20,12 +22,18 @@ class TableSpec:
     name: str
     partition_by: tuple[str, ...] = ()
     max_file_rows: int = MAX_FILE_ROWS
+    sort_key: str | None = None
 
     @property
     def full_name(self) -> str:
         """The name by which access rights refer to the table."""
         return f"{self.layer}.{self.domain}.{self.name}"
 
+    @property
+    def archive(self) -> "TableSpec":
+        """The table for rows past retention: the same columns, in fewer folders and files."""
+        return TableSpec(self.layer, self.domain, self.name + ARCHIVE_SUFFIX, self.partition_by[:1])
+
 
 class Lakehouse:
     """The tables under one root folder.
@@ -52,6 +60,7 @@ class Lakehouse:
                 spec.partition_by,
                 TIME_TRAVEL_DAYS[spec.layer],
                 spec.max_file_rows,
+                spec.sort_key,
             )
         return self._tables[spec.full_name]
 
@@ -70,7 +79,7 @@ class Lakehouse:
         return f"{self.root}/{area}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
     def stored_tables(self) -> list[TableSpec]:
-        """The versioned tables found under the root."""
+        """The versioned tables found under the root, each with the layout it was written in."""
         root = StoragePath(self.spark, self.root)
         found = [
             TableSpec(layer, domain, name)
@@ -78,9 +87,9 @@ class Lakehouse:
             for domain in (root / layer).names()
             for name in (root / layer / domain).names()
         ]
-        versions = {spec: self.table(spec).latest() for spec in found}
+        versions = {spec: VersionedTable(self.spark, self.folder(spec)).latest() for spec in found}
         return [
-            replace(spec, partition_by=version.partition_by)
+            replace(spec, partition_by=version.partition_by, **version.properties.get(LAYOUT, {}))
             for spec, version in versions.items()
             if version
         ]

@@ -66,9 +66,15 @@ RAW_SCHEMAS = {
         "query_id bigint, executed_at timestamp, usuario string, papel string,"
         " objetos_lidos array<string>, objeto_escrito string, bytes_lidos bigint"
     ),
-    # Invoice lines, as far as finance uses them.
+    # The values that customers have sent with their correction requests.
+    "correcoes_titular": (
+        "correcao_id bigint, solicitacao_id bigint, campo string, valor_novo string"
+    ),
+    # Invoice lines, as far as finance and purchasing use them.
     "lineitem": (
-        "l_extendedprice double, l_discount double, l_tax double, l_returnflag string,"
-        " l_shipdate timestamp_ntz"
+        "l_partkey bigint, l_suppkey bigint, l_quantity double, l_extendedprice double,"
+        " l_discount double, l_tax double, l_returnflag string, l_shipdate timestamp_ntz"
     ),
+    # Suppliers.
+    "supplier": "s_suppkey bigint, s_name string",
 }

@@ -7,7 +7,7 @@ writer at a time.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence, Set
 from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
 
@@ -19,6 +19,7 @@ from jazida.errors import TableVersionError
 from jazida.operators.frames import union_all
 from jazida.operators.keyed import join_null_safe, unique_keys
 from jazida.operators.lookup import fits_broadcast
+from jazida.operators.ranges import covering_ranges
 from jazida.sources.filesystem import OwnFolder, StoragePath
 from jazida.sources.versions import Version, VersionLog, enclosing_paths, is_held
 from jazida.sources.workspace import materialize
@@ -27,6 +28,7 @@ from jazida.sources.workspace import materialize
 MAX_FILE_ROWS = 4_000_000
 
 SIGN = "_sign"
+LAYOUT = "layout"
 
 _WRITE = "_write"
 _FILE_PATH = "_metadata.file_path"
@@ -40,7 +42,8 @@ class VersionedTable:
     """A stored table with atomic replace, append and merge, and readable earlier versions.
 
     ``properties`` are small JSON values published together with a change, such as the last
-    micro-batch applied. They carry over to later versions.
+    micro-batch applied. They carry over to later versions. Files are sorted by ``sort_key``, if
+    there is one, so that a search for a few of its values reads only their pages.
     """
 
     def __init__(
@@ -50,12 +53,14 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         time_travel_days: int = 7,
         max_file_rows: int = MAX_FILE_ROWS,
+        sort_key: str | None = None,
     ):
         self.spark = spark
         self.location = location
         self.partition_by = tuple(partition_by)
         self.time_travel_days = time_travel_days
         self.max_file_rows = max_file_rows
+        self.sort_key = sort_key
         self._data = StoragePath(spark, f"{location}/data")
         self._log = VersionLog(StoragePath(spark, f"{location}/versions"))
         self._own_writes: dict[str, OwnFolder] = {}
@@ -88,6 +93,16 @@ class VersionedTable:
         located = pick(self.read().withColumn("_file", F.col(_FILE_PATH)))
         return _collect_files(located.select("_file").distinct(), "_file")
 
+    def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Like :meth:`files_holding`, with one name per write and partition instead of per file."""
+        files = pick(self.read().withColumn("_file", F.col(_FILE_PATH))).select("_file").distinct()
+        folder = F.regexp_replace("_file", "/[^/]*$", "").alias("_folder")
+        return _collect_files(files.select(folder).distinct(), "_folder")
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of ``wanted`` in all of its columns."""
+        return self._search(wanted, fits_broadcast(wanted))(self.read())
+
     def changes(self, since: int, until: int) -> DataFrame:
         """Rows with ``_sign`` 1 or -1 that add up to the difference between two versions.
 
@@ -118,16 +133,22 @@ class VersionedTable:
         return self.rewrite(set(), lambda _: self._balanced(rows), properties)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> Version:
-        """Put ``rows`` in the place of the stored rows that meet ``condition``."""
+        """Put ``rows`` in the place of the stored rows that meet ``condition``.
+
+        This is meant for conditions that cover partitions, and retires their folders whole.
+        """
         if not self.exists():
             return self.replace(rows)
-        touched = self.files_holding(lambda stored: stored.where(condition))
+        touched = self.folders_holding(lambda stored: stored.where(condition))
         added = self._balanced(rows)
         return self.rewrite(touched, lambda old: union_all([_unless(old, condition), added]))
 
-    def delete_where(self, condition: Column, properties: Properties | None = None) -> Version:
-        """Remove the rows that meet ``condition``."""
-        touched = self.files_holding(lambda stored: stored.where(condition))
+    def delete_where(
+        self, condition: Column, properties: Properties | None = None, by_folder: bool = False
+    ) -> Version:
+        """Remove the rows that meet ``condition``; ``by_folder`` if it covers partitions."""
+        holding = self.folders_holding if by_folder else self.files_holding
+        touched = holding(lambda stored: stored.where(condition))
         return self.rewrite(touched, lambda old: _unless(old, condition), properties)
 
     def merge(
@@ -155,9 +176,10 @@ class VersionedTable:
         rows = materialize(rows)
         is_small = fits_broadcast(unique_keys(rows, keys))
         incoming = F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys)
+        search = self._search(rows.select(*keys), is_small)
 
         def matched(stored: DataFrame) -> DataFrame:
-            return join_null_safe(stored.where(F.lit(within)), incoming, keys, "semi")
+            return search(stored.where(F.lit(within)))
 
         def merged(old: DataFrame) -> DataFrame:
             winners = resolve(union_all([matched(old), rows])) if resolve else rows
@@ -173,7 +195,7 @@ class VersionedTable:
         change: Callable[[DataFrame], DataFrame],
         properties: Properties | None = None,
     ) -> Version:
-        """Retire some data files and store what ``change`` makes of their rows.
+        """Retire some data files or folders and store what ``change`` makes of their rows.
 
         New columns are appended to the table's schema and read as null in untouched files.
         """
@@ -181,7 +203,7 @@ class VersionedTable:
         if not all(is_held(file, base.paths) for file in files):
             raise TableVersionError(f"another writer has rewritten files of {self.location}")
         rows = change(self._scan(base.schema, files))
-        paths = self._paths_without(base, files) | {self._write(rows)}
+        paths = {*self._except(base.paths, files), self._write(rows)}
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]
         return self._publish(base, StructType(base.schema.fields + new_columns), paths, properties)
 
@@ -209,33 +231,47 @@ class VersionedTable:
     def purge_history(self) -> list[str]:
         """Close all earlier versions to readers and remove their files as far as this run may.
 
-        The library deletes only what it has written in the same run. Superseded files from other
-        runs are returned, for whoever administers the storage to delete.
+        The library deletes only what it has written in the same run. The superseded folders and
+        files of other runs are returned, for whoever administers the storage to delete.
         """
         base = self.latest()
         self._publish(base, base.schema, base.paths, {_OLDEST_READABLE: base.number})
         left_over = []
-        for file in self._files_on_storage():
-            if is_held(file, base.paths):
-                continue
-            folder, _, name = file.partition("/")
+        for path in self._except(self._data.names(), base.paths):
+            folder, _, name = path.partition("/")
             if folder in self._own_writes:
-                self._own_writes[folder].remove_file(name)
-            else:
-                left_over.append(f"{self._data}/{file}")
+                self._own_writes[folder].remove(name)
+            elif path.endswith(".parquet") or self._children(path):
+                left_over.append(f"{self._data}/{path}")
         return left_over
 
-    def _paths_without(self, base: Version, retired: set[str]) -> set[str]:
-        """A version's paths less some files. Folders that lose none stay one entry each."""
-        broken = {path for file in retired for path in enclosing_paths(file)}
-        opened = (base.paths & broken) - retired
-        remaining = _input_files(self._scan(base.schema, opened)) - retired if opened else ()
-        intact = {min(set(enclosing_paths(file)) - broken, key=len) for file in remaining}
-        return intact | (base.paths - broken)
-
-    def _files_on_storage(self, condition: Column | bool = True) -> list[str]:
+    def _search(self, wanted: DataFrame, is_small: bool) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps the rows with wanted keys, skipping data if those are few."""
+        keys, in_range = wanted.columns, F.lit(True)
+        if is_small and self.sort_key in keys:
+            bounds = {self.sort_key: (self.sort_key, self.sort_key)}
+            in_range = covering_ranges(wanted, bounds) | F.isnull(self.sort_key)
+        lookup = F.broadcast(wanted) if is_small else wanted
+        return lambda stored: join_null_safe(stored.where(in_range), lookup, keys, "semi")
+
+    def _except(self, paths: Collection[str], excluded: Set[str]) -> Iterator[str]:
+        """The fewest paths for all below ``paths`` that is not excluded; few folders are opened."""
+        opened = {folder for path in excluded for folder in enclosing_paths(path)[:-1]}
+        pending = list(paths)
+        while pending:
+            path = pending.pop()
+            if path in opened:
+                pending += self._children(path)
+            elif path not in excluded:
+                yield path
+
+    def _children(self, folder: str) -> list[str]:
+        names = (self._data / folder).names()
+        return [f"{folder}/{name}" for name in names if "=" in name or name.endswith(".parquet")]
+
+    def _files_on_storage(self, condition: Column) -> list[str]:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return sorted(_collect_files(reader.load(str(self._data)).where(F.lit(condition))))
+        return sorted(_collect_files(reader.load(str(self._data)).where(condition)))
 
     def _scan(self, schema: StructType, paths: Collection[str]) -> DataFrame:
         on_storage = StructType([*schema.fields, StructField(_WRITE, StringType())])
@@ -249,6 +285,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._data.new_folder(f"{_WRITE}=")
+        if self.sort_key:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.sort_key)
         writer = rows.write.option("maxRecordsPerFile", self.max_file_rows)
         writer.parquet(str(folder), partitionBy=list(self.partition_by))
         name = _relative(str(folder))
@@ -263,7 +301,8 @@ class VersionedTable:
         properties: Properties | None,
     ) -> Version:
         number, inherited = (base.number, base.properties) if base else (0, {})
-        properties = {**inherited, **(properties or {})}
+        layout = {"max_file_rows": self.max_file_rows, "sort_key": self.sort_key}
+        properties = {**inherited, LAYOUT: layout, **(properties or {})}
         version = Version(
             number + 1, datetime.now(UTC), schema, self.partition_by, frozenset(paths), properties
         )

@@ -3,7 +3,10 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from jazida.errors import JazidaError
@@ -15,19 +18,21 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_checkpointing_to_scratch: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise JazidaError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="jazida-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+    return spark.conf.get(CHECKPOINT_SETTING, None) or _folder_of(spark.sparkContext)
+
+
+@cache
+def _folder_of(context: SparkContext) -> str:
+    if folder := context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise JazidaError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="jazida-")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -42,8 +47,14 @@ def _own_scratch(spark: SparkSession) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared folder and cut its lineage."""
-    shared_folder(rows.sparkSession)
+    """Compute a DataFrame once and cut its lineage.
+
+    Checkpoints may hold personal data, so they go to a scratch folder and end with the application.
+    """
+    context = rows.sparkSession.sparkContext
+    if context not in _checkpointing_to_scratch:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession))
+        _checkpointing_to_scratch.add(context)
     return rows.checkpoint()
 
 

@@ -3,12 +3,14 @@
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jazida.errors import TableVersionError
+from jazida.monitoring.maintenance import compact_to_size, folder_sizes
 from jazida.sources.table import VersionedTable
-from jazida.sources.workspace import materialize, shared_folder, spill
+from jazida.sources.workspace import materialize, shared_folder, spill, working_tables
 from tests.builders import frame
 from tests.compare import fetch
 
@@ -107,7 +109,8 @@ def test_purging_deletes_only_what_this_run_wrote(spark, table):
     later_run.delete_where(F.col("id") == 1)
     later_run.delete_where(F.col("id") == 2)
     (left_over,) = later_run.purge_history()
-    assert [str(file) for file in Path(table.location).rglob("part=a b/*.parquet")] == [left_over]
+    remaining = Path(table.location).rglob("part=a b/*.parquet")
+    assert [str(file.parent) for file in remaining] == [left_over]
     with pytest.raises(TableVersionError, match="purged"):
         later_run.read(1)
 
@@ -120,6 +123,42 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     assert table.compact(small_bytes=10**6) == 0
 
 
+def test_compaction_to_a_size_gathers_and_splits_files_once(spark, tmp_path):
+    table, target = VersionedTable(spark, str(tmp_path / "table"), ["part"]), 200_000
+    for part, rows, files in [("scattered", 9_000, 40), (None, 9_000, 1), ("fine", 500, 1)]:
+        made = spark.range(rows, numPartitions=files).withColumn("part", F.lit(part).cast("string"))
+        made = made.withColumn("value", F.sha2(F.col("id").cast("string"), 256))
+        if not table.exists():
+            table.truncate(made.schema)
+        table.rewrite(set(), lambda _: made)
+    before, (fine,) = fetch(table.read()), table.files_holding(lambda r: r.where("part = 'fine'"))
+    compact_to_size(table, target)
+    for _, files, size, largest in fetch(folder_sizes(table)):
+        assert largest <= target and files <= -(-2 * size // target)
+    assert fetch(table.read()) == before and fine in table.files_holding(lambda rows: rows)
+    version = table.latest().number
+    compact_to_size(table, target)
+    assert table.latest().number == version
+
+
+def test_a_search_for_few_keys_pushes_their_ranges_into_the_scan(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path / "table"), sort_key="id")
+    table.replace(spark.range(20_000).orderBy(F.xxhash64("id")))
+    wanted = [(key,) for key in range(7, 20_000, 200)]
+    found = table.matching(frame(spark, "id bigint", wanted))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,7)" in capsys.readouterr().out and fetch(found) == wanted
+    stored = pq.read_table(table.read().inputFiles()[0])["id"].to_pylist()
+    assert stored == sorted(stored)
+
+
+def test_working_tables_are_removed_when_their_block_ends(spark):
+    with working_tables(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
+
+
 @pytest.mark.parametrize("cut_lineage", [materialize, spill])
 def test_intermediate_results_are_computed_once(spark, cut_lineage):
     rows = cut_lineage(spark.range(3).select(F.current_timestamp().alias("now")))
