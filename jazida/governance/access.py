@@ -9,9 +9,11 @@ from jazida.clock import NOW
 from jazida.functions.dates import month_key, utc_date
 from jazida.functions.labels import present_labels
 from jazida.governance.masking import serve
+from jazida.marts.audience import for_marketing
 from jazida.operators.frames import constant_rows, record
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
+from jazida.streaming.current_state import read_state
 
 ACCESS_LOG = "historico_acessos"
 
@@ -59,7 +61,8 @@ def visible_tables(lake: Lakehouse, role: str) -> list[TableSpec]:
 def register_views(lake: Lakehouse, role: str) -> None:
     """Offer SQL users each table that a role may read, under its name and with its masks."""
     for spec in visible_tables(lake, role):
-        serve(lake.table(spec).read(), spec.name, role).createOrReplaceTempView(f"`{spec.name}`")
+        rows = for_marketing(lake, spec, read_state(lake, spec))
+        serve(rows, spec.name, role).createOrReplaceTempView(f"`{spec.name}`")
 
 
 def forbidden_reads(accesses: DataFrame) -> DataFrame:

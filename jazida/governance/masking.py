@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from jazida.errors import JazidaError
 from jazida.functions.text import ascii_digits, hide_digits, normalize_email, null_if_empty
 from jazida.functions.tokens import keyed_token, token_key
-from jazida.plans.staging import read_register
-from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.raw import read_table
+from jazida.governance.personal_data import TOKEN_COLUMNS, tag_personal_data
+from jazida.plans.staging import read_extracts, read_register
+from jazida.sources.lakehouse import ARCHIVE_SUFFIX, Lakehouse, TableSpec
 
 CUSTOMERS = "clientes_cadastro"
 PSEUDONYMS = TableSpec("silver", "cliente", "slv_cliente__pseudonimos")
-TOKEN_COLUMNS = ("cpf_token", "email_token")
 SECRET_VARIABLE = "JAZIDA_TOKEN_SECRET"
 
 
@@ -32,18 +31,20 @@ class MaskingPolicy:
         return F.when(role.isin(*self.exempt_roles), value).otherwise(self.mask(value))
 
 
-# Masking policies, and the classification of personal data, by table and column.
-POLICIES = {CUSTOMERS: {"cpf": MaskingPolicy(hide_digits, exempt_roles=("AUDITOR",))}}
-PERSONAL_DATA = {CUSTOMERS: {"cpf": "restrito", "email": "confidencial", "nome": "confidencial"}}
+def _hide_cpf_field(event: Column) -> Column:
+    return F.regexp_replace(event, r'("cpf"\s*:\s*)("[^"]*"?|[0-9]+)', '$1"***"')
 
 
-def tag_personal_data(rows: DataFrame, classifications: Mapping[str, str]) -> DataFrame:
-    """Mark columns as personal data in their metadata, which views and stored tables keep."""
-    for name, classification in classifications.items():
-        if name in rows.columns:
-            tags = {"pii": True, "classification": classification}
-            rows = rows.withMetadata(name, rows.schema[name].metadata | tags)
-    return rows
+ANY_TABLE = "*"
+
+# Masking policies by table and column. Those for any table hold unless a table has its own, so that
+# an archive or a new table can never show a CPF by oversight.
+POLICIES = {
+    ANY_TABLE: {
+        "cpf": MaskingPolicy(hide_digits, exempt_roles=("AUDITOR",)),
+        "msg_value": MaskingPolicy(_hide_cpf_field, exempt_roles=("AUDITOR",)),
+    }
+}
 
 
 def serve(
@@ -52,13 +53,15 @@ def serve(
     role: Column | str | None,
     policies: Mapping[str, Mapping[str, MaskingPolicy]] = POLICIES,
 ) -> DataFrame:
-    """A table's rows as a role may see them, with its personal data tagged."""
+    """A table's rows as a role may see them, tagged. An archive has its source's policies."""
+    source = table.removesuffix(ARCHIVE_SUFFIX)
+    applying = {**policies.get(ANY_TABLE, {}), **policies.get(source, {})}
     masked = {
         name: policy.apply(F.col(name), F.lit(role))
-        for name, policy in policies.get(table, {}).items()
+        for name, policy in applying.items()
         if name in rows.columns
     }
-    return tag_personal_data(rows.withColumns(masked), PERSONAL_DATA.get(table, {}))
+    return tag_personal_data(rows.withColumns(masked))
 
 
 def pseudonymize(extracts: DataFrame, secret: str) -> DataFrame:
@@ -71,13 +74,17 @@ def pseudonymize(extracts: DataFrame, secret: str) -> DataFrame:
 
 
 def customer_role_masking(
-    spark: SparkSession, data_dir: str, *, roles: tuple[str, ...] = ("AUDITOR", "BI_READER")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    roles: tuple[str, ...] = ("AUDITOR", "BI_READER"),
 ) -> DataFrame:
     """Publish a view ``clientes_<role>`` per role: auditors see the CPF, all others only stars.
 
     The result shows what each role is served.
     """
-    register = read_register(spark, data_dir)
+    register = read_register(spark, data_dir, output_dir)
     customers = register.select("cliente_id", "nome", "cpf", "email").distinct()
     for role in roles:
         serve(customers, CUSTOMERS, role).createOrReplaceTempView(f"`clientes_{role.lower()}`")
@@ -95,5 +102,5 @@ def customer_pseudonymization(
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise JazidaError(f"tokens need a secret: pass one or set {SECRET_VARIABLE}")
-    tokens = pseudonymize(read_table(spark, data_dir, CUSTOMERS), secret)
-    return Lakehouse(spark, output_dir).store(PSEUDONYMS, tokens)
+    lake = Lakehouse(spark, output_dir)
+    return lake.store(PSEUDONYMS, pseudonymize(read_extracts(lake, data_dir), secret))

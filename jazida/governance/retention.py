@@ -1,53 +1,64 @@
-"""Moving raw rows that have outlived bronze's retention to an archive."""
+"""Moving rows that have outlived their layer's retention to an archive.
 
-from dataclasses import replace
-from datetime import datetime, timedelta
+Rows are always written to the archive before they are removed from their table, and writing them
+again replaces them. A job that is stopped or repeated therefore neither loses nor doubles any.
+"""
+
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.clock import NOW
-from jazida.functions.dates import day_start, month_key, utc_date
+from jazida.clock import NOW, RUN_DATE
 from jazida.operators.frames import union_all
-from jazida.plans.bronze import BRONZE_CUSTOMERS, BRONZE_ORDERS, open_bronze
+from jazida.plans.bronze import (
+    BRONZE_CUSTOMERS,
+    BRONZE_ORDERS,
+    KEPT_FROM,
+    kept_from,
+    loaded_from,
+    open_bronze,
+)
+from jazida.plans.gold import GOLD_KEY, GOLD_REVENUE
+from jazida.plans.silver import ORDER_KEY, SILVER_ORDERS
 from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.table import MAX_FILE_ROWS, VersionedTable
 
 BRONZE_RETENTION_DAYS = 90
-
-_MOVE = "_move"
-_MOVES_DONE = "moves_to_archive"
-
-
-def archive_of(spec: TableSpec) -> TableSpec:
-    """The archive that belongs to a bronze table."""
-    return replace(spec, name=f"{spec.name}_arquivo", max_file_rows=MAX_FILE_ROWS)
-
-
-def move_to_archive(table: VersionedTable, archive: VersionedTable, expired: Column) -> None:
-    """Add a table's expired rows to its archive, and only then remove them.
-
-    Archived rows carry the number of their move, which counts as done once the removal is
-    published. After a stop in between, the same move is made again and replaces its own rows.
-    """
-    move = table.get_property(_MOVES_DONE, 0) + 1
-    moving = table.read().where(expired).withColumn(_MOVE, F.lit(move))
-    archive.replace_where(F.col(_MOVE) == move, moving)
-    table.delete_where(expired, {_MOVES_DONE: move})
-
-
-def row_accounts(kept: DataFrame, archived: DataFrame, loaded_at: Column) -> DataFrame:
-    """Per load month, the rows that a table and its archive hold."""
-    month = F.trunc(utc_date(loaded_at), "month").alias("month")
-    rows = union_all([kept.select(month, F.lit(True).alias("is_kept")), archived.select(month)])
-    counts = rows.groupBy("month").agg(
-        month_key("month").alias("load_month"),
+SILVER_RETENTION_DAYS = 730
+GOLD_RETENTION_DAYS = 1_825
+
+
+def archive_bronze(lake: Lakehouse, spec: TableSpec, first_kept: date) -> None:
+    """Move the folders of the load dates before ``first_kept`` to a bronze table's archive."""
+    table, archive = lake.table(spec), lake.table(spec.archive)
+    moved_until = kept_from(table)
+    if moved_until and first_kept <= moved_until:
+        return
+    expired = F.col("load_date") < first_kept
+    # Whatever the archive holds beyond the last finished move is left from a stopped one.
+    unfinished = loaded_from(moved_until) if moved_until else F.lit(True)
+    archive.replace_where(unfinished, table.read().where(expired))
+    table.delete_where(expired, {KEPT_FROM: first_kept.isoformat()}, by_folder=True)
+
+
+def archive_by_key(lake: Lakehouse, spec: TableSpec, keys: Sequence[str], expired: Column) -> None:
+    """Move a keyed table's expired rows to its archive, where they replace those of equal key."""
+    table = lake.table(spec)
+    lake.table(spec.archive).merge(table.read().where(expired), keys)
+    table.delete_where(expired, by_folder=True)
+
+
+def row_accounts(lake: Lakehouse, spec: TableSpec) -> DataFrame:
+    """Per month folder, the rows that a table and its archive hold."""
+    kept = lake.table(spec).read().withColumn("is_kept", F.lit(True))
+    months = union_all([kept, lake.table(spec.archive).read()]).groupBy(spec.partition_by[0])
+    return months.agg(
         F.count("is_kept").alias("kept_rows"),
         F.count_if(F.isnull("is_kept")).alias("archived_rows"),
     )
-    return counts.drop("month")
 
 
 def bronze_retention_archive(
@@ -58,14 +69,42 @@ def bronze_retention_archive(
     now: datetime = NOW,
     retention_days: int = BRONZE_RETENTION_DAYS,
 ) -> DataFrame:
-    """Archive the stored bronze rows that are past retention, and account for all rows."""
-    lake, cutoff = Lakehouse(spark, output_dir), now - timedelta(days=retention_days)
-    load_times = {BRONZE_ORDERS: F.col("extraido_em"), BRONZE_CUSTOMERS: day_start("data_extracao")}
+    """Archive the bronze load dates that are wholly past retention, and account for all rows."""
+    lake = Lakehouse(spark, output_dir)
+    first_kept = now.astimezone(UTC).date() - timedelta(days=retention_days)
 
-    def enforce(spec: TableSpec, loaded_at: Column) -> DataFrame:
-        table, archive = open_bronze(lake, spec, data_dir), lake.table(archive_of(spec))
-        move_to_archive(table, archive, loaded_at < cutoff)
-        counts = row_accounts(table.read(), archive.read(), loaded_at)
-        return counts.select(F.lit(spec.name).alias("table_name"), "*")
+    def enforce(spec: TableSpec) -> DataFrame:
+        open_bronze(lake, spec, data_dir)
+        archive_bronze(lake, spec, first_kept)
+        return row_accounts(lake, spec).select(F.lit(spec.name).alias("table_name"), "*")
 
-    return union_all(in_parallel(spark, [partial(enforce, *table) for table in load_times.items()]))
+    tables = (BRONZE_ORDERS, BRONZE_CUSTOMERS)
+    return union_all(in_parallel(spark, [partial(enforce, spec) for spec in tables]))
+
+
+def long_term_retention(
+    spark: SparkSession,
+    *,
+    output_dir: str,
+    run_date: date = RUN_DATE,
+    silver_days: int = SILVER_RETENTION_DAYS,
+    gold_days: int = GOLD_RETENTION_DAYS,
+) -> DataFrame:
+    """Archive the stored silver orders and gold months past retention, and account for all rows.
+
+    An order expires by its date and a gold month by its last day. Rows without a date stay.
+    """
+    lake, month = Lakehouse(spark, output_dir), F.col("ano_mes")
+    silver_from, gold_from = (run_date - timedelta(days=days) for days in (silver_days, gold_days))
+    old_orders = (month <= f"{silver_from:%Y-%m}") & (F.col("data_pedido") < silver_from)
+    expiry = {
+        SILVER_ORDERS: (ORDER_KEY, old_orders),
+        GOLD_REVENUE: (GOLD_KEY, month < f"{gold_from:%Y-%m}"),
+    }
+
+    def enforce(spec: TableSpec) -> DataFrame:
+        archive_by_key(lake, spec, *expiry[spec])
+        labels = F.lit(run_date).alias("run_date"), F.lit(spec.layer).alias("layer")
+        return row_accounts(lake, spec).select(*labels, "*")
+
+    return union_all(in_parallel(spark, [partial(enforce, spec) for spec in expiry]))

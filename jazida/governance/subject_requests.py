@@ -1,4 +1,4 @@
-"""The privacy requests of customers: access, portability, erasure and their deadlines."""
+"""The privacy requests of customers for access and portability, and the deadlines of all."""
 
 import logging
 from datetime import date
@@ -8,24 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.clock import RUN_DATE
-from jazida.domain import ANONYMIZATION, ERASURE, EXPORT_REQUESTS
+from jazida.domain import EXPORT_REQUESTS
 from jazida.functions.dates import month_key
-from jazida.governance.masking import CUSTOMERS, PERSONAL_DATA, TOKEN_COLUMNS
 from jazida.operators.frames import shuffle_partitions, union_all
 from jazida.operators.keyed import latest_per_key
 from jazida.operators.lookup import Lookup
-from jazida.plans.bronze import BRONZE_CUSTOMERS, open_bronze
+from jazida.plans.staging import read_extracts
 from jazida.session import in_parallel
 from jazida.sources.csv_files import CSV_DIALECT
-from jazida.sources.lakehouse import Lakehouse, TableSpec
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
-from jazida.sources.table import VersionedTable
 from jazida.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 REQUESTS = "solicitacoes_titular"
-ERASURE_LOG = TableSpec("gold", "privacidade", "registro_eliminacoes")
 DEADLINE_DAYS = 15
 
 _REQUEST_KEY = ("solicitacao_id", "cliente_id")
@@ -82,45 +79,6 @@ def export_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def removal_requests(requests: DataFrame) -> DataFrame:
-    """The requests for erasure or anonymization. They apply whether open or completed."""
-    return requests.where(F.col("tipo").isin(ERASURE, ANONYMIZATION)).select(*_REQUEST_KEY, "tipo")
-
-
-def affected_rows(removals: DataFrame, customers: DataFrame) -> DataFrame:
-    """The number of stored rows that each request concerns, with nothing that names the person."""
-    per_customer = customers.groupBy("cliente_id").count()
-    return removals.join(per_customer, "cliente_id", "left").select(
-        "solicitacao_id", "tipo", F.zeroifnull("count").alias("rows_affected")
-    )
-
-
-def erase_subjects(table: VersionedTable, removals: DataFrame, keep_rows: bool) -> list[str]:
-    """Erase or anonymize customers in a table and purge its earlier versions. Erasure prevails.
-
-    With ``keep_rows``, as for financial records, erasure blanks the personal values too. Only files
-    that hold a subject are rewritten. Returns the superseded files of earlier runs, which no
-    reader can reach any more but which the storage's administrator must delete.
-    """
-    wishes = removals.groupBy("cliente_id").agg(F.bool_or(F.col("tipo") == ERASURE).alias("erase"))
-    subjects = Lookup(wishes, ["cliente_id"])
-
-    def cleaned(rows: DataFrame) -> DataFrame:
-        blanked = {name: F.when(F.isnull("erase"), F.col(name)) for name in personal_columns(rows)}
-        remaining = subjects.join(rows).where(~F.col("erase").eqNullSafe(True) | keep_rows)
-        return remaining.withColumns(blanked).drop("erase")
-
-    table.rewrite(table.files_holding(lambda rows: subjects.join(rows, "semi")), cleaned)
-    return table.purge_history()
-
-
-def personal_columns(rows: DataFrame) -> list[str]:
-    """The columns in which a table holds personal data of registered customers, or their tokens."""
-    if ("cliente_id", "string") not in rows.dtypes:
-        return []
-    return [name for name in (*PERSONAL_DATA[CUSTOMERS], *TOKEN_COLUMNS) if name in rows.columns]
-
-
 def deadline_record(requests: DataFrame, today: date, days: int = DEADLINE_DAYS) -> DataFrame:
     """Per month and type, the requests done or still open, in time or late."""
     took = F.datediff("concluida_em", "recebida_em")
@@ -139,36 +97,15 @@ def subject_access_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export, as JSON and CSV, what is held about each customer with an open request for it."""
-    tables = (read_table(spark, data_dir, name) for name in (REQUESTS, CUSTOMERS, "pedidos_vendas"))
-    records = materialize(subject_records(*tables))
-    folder = Lakehouse(spark, output_dir).delivery_folder("exports", "subjects")
+    lake = Lakehouse(spark, output_dir)
+    requests, orders = (read_table(spark, data_dir, name) for name in (REQUESTS, "pedidos_vendas"))
+    records = materialize(subject_records(requests, read_extracts(lake, data_dir), orders))
+    folder = lake.delivery_folder("exports", "subjects")
     write_exports(records, folder)
     log.info("subject exports written to %s", folder)
     return export_summary(records)
 
 
-def subject_erasure(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Carry out erasure and anonymization requests and return the customer extracts afterwards.
-
-    Every stored table with a customer's name, CPF or email is treated, archives included.
-    """
-    lake = Lakehouse(spark, output_dir)
-    removals = removal_requests(read_table(spark, data_dir, REQUESTS))
-    extracts = open_bronze(lake, BRONZE_CUSTOMERS, data_dir)
-    for spec in lake.stored_tables():
-        table = lake.table(spec)
-        rows = table.read()
-        if not personal_columns(rows):
-            continue
-        stamps = {"table_name": F.lit(spec.full_name), "logged_at": F.current_timestamp()}
-        lake.table(ERASURE_LOG).append(affected_rows(removals, rows).withColumns(stamps))
-        for file in erase_subjects(table, removals, spec.domain != BRONZE_CUSTOMERS.domain):
-            log.warning("delete this superseded file to complete the erasure: %s", file)
-    return extracts.read()
-
-
 def subject_request_deadlines(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = DEADLINE_DAYS
 ) -> DataFrame:

@@ -148,7 +148,7 @@ def active_customers(orders: DataFrame) -> DataFrame:
 def customer_360(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build the gold customer table: one profile per registered customer, without the CPF."""
     profiles = customer_profiles(
-        read_register(spark, data_dir),
+        read_register(spark, data_dir, output_dir),
         read_current_orders(spark, data_dir),
         read_table(spark, data_dir, "solicitacoes_titular"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jazida.functions.dates import date_key, month_key
 from jazida.operators.lookup import Lookup
 from jazida.plans.silver import latest_versions
-from jazida.plans.staging import read_orders
+from jazida.plans.staging import read_extracts, read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
 from jazida.sources.workspace import materialize
@@ -83,6 +83,6 @@ def order_fact_customer_asof(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Build the order fact table, with each customer as they were known on the order date."""
-    extracts = read_table(spark, data_dir, "clientes_cadastro")
-    facts = order_facts(read_orders(spark, data_dir), extracts)
-    return Lakehouse(spark, output_dir).store(ORDER_FACTS, facts)
+    lake = Lakehouse(spark, output_dir)
+    facts = order_facts(read_orders(spark, data_dir), read_extracts(lake, data_dir))
+    return lake.store(ORDER_FACTS, facts)

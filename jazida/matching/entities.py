@@ -79,6 +79,12 @@ def golden_records(register: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def build_customer_dimension(lake: Lakehouse, data_dir: str) -> DataFrame:
+    """Replace the stored golden records with those of the current register."""
+    register = read_register(lake.spark, data_dir, lake.root)
+    return lake.store(CUSTOMER_DIMENSION, golden_records(register, resolve_entities(register)))
+
+
 def store_entities(lake: Lakehouse, spec: TableSpec, entities: DataFrame) -> DataFrame:
     """Store a mapping to entities and log the match rate: the share of ids that are not alone."""
     stored = lake.store(spec, entities)
@@ -91,7 +97,7 @@ def customer_entity_resolution(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store which customer ids belong to one person, and log the match rate."""
-    entities = resolve_entities(read_register(spark, data_dir))
+    entities = resolve_entities(read_register(spark, data_dir, output_dir))
     return store_entities(Lakehouse(spark, output_dir), CUSTOMER_ENTITIES, entities)
 
 
@@ -99,6 +105,4 @@ def customer_golden_records(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Build the customer dimension: one record per person, under the smallest of their ids."""
-    register = read_register(spark, data_dir)
-    records = golden_records(register, resolve_entities(register))
-    return Lakehouse(spark, output_dir).store(CUSTOMER_DIMENSION, records)
+    return build_customer_dimension(Lakehouse(spark, output_dir), data_dir)

@@ -1,56 +1,87 @@
-"""Bronze: raw rows kept exactly as they were delivered."""
+"""Bronze: raw rows kept exactly as they were delivered, in a folder per load date."""
 
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.functions.dates import utc_date
+from jazida.functions.dates import month_key, utc_date
 from jazida.functions.money import total
+from jazida.governance.personal_data import tag_personal_data, with_directives
 from jazida.plans.staging import typed_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
 from jazida.sources.table import VersionedTable
 
 BRONZE_FILE_ROWS = 50_000
-BRONZE_ORDERS = TableSpec("bronze", "vendas", "pedidos_vendas", max_file_rows=BRONZE_FILE_ROWS)
-BRONZE_CUSTOMERS = TableSpec(
-    "bronze", "cliente", "clientes_cadastro", max_file_rows=BRONZE_FILE_ROWS
-)
+LOAD_FOLDERS = ("load_month", "load_date")
+BRONZE_ORDERS = TableSpec("bronze", "vendas", "pedidos_vendas", LOAD_FOLDERS, BRONZE_FILE_ROWS)
+BRONZE_CUSTOMERS = replace(BRONZE_ORDERS, domain="cliente", name="clientes_cadastro")
 
+# The property of a bronze table that gives the first load date not moved to its archive.
+KEPT_FROM = "kept_from"
 
-def load_bronze(bronze: VersionedTable, raw: DataFrame) -> None:
-    """Make a bronze table an unchanged copy of raw rows. Empty input writes no data file."""
-    if raw.isEmpty():
-        bronze.truncate(raw.schema)
+
+def kept_from(bronze: VersionedTable) -> date | None:
+    """The day before which a table's rows belong to its archive, if it has ever been archived."""
+    recorded = bronze.get_property(KEPT_FROM)
+    return recorded and date.fromisoformat(recorded)
+
+
+def loaded_from(day: date) -> Column:
+    """Whether a row was loaded on a day or later, put so that archives skip their months too."""
+    return (F.col("load_month") >= f"{day:%Y-%m}") & (F.col("load_date") >= day)
+
+
+def load_bronze(lake: Lakehouse, spec: TableSpec, raw: DataFrame, *, anew: bool = False) -> None:
+    """Store the load dates of which the raw files, which only ever grow, have more rows.
+
+    A date that has been archived is completed in the archive and never returns to bronze, and
+    customers are loaded without what they have had erased or corrected. With ``anew``, all other
+    dates are written again. Empty input writes no data file.
+    """
+    if spec.name == BRONZE_CUSTOMERS.name:
+        raw, day = tag_personal_data(with_directives(lake, raw)), F.col("data_extracao")
     else:
-        bronze.replace(raw)
+        day = utc_date("extraido_em")
+    bronze = lake.table(spec)
+    rows = raw.withColumns({"load_month": month_key(day), "load_date": day})
+    if first_kept := kept_from(bronze):
+        _add_missing_days(lake.table(spec.archive), rows.where(~loaded_from(first_kept)))
+        rows = rows.where(loaded_from(first_kept))
+    if bronze.exists() and not anew:
+        _add_missing_days(bronze, rows)
+    elif rows.isEmpty():
+        bronze.truncate(rows.schema)
+    else:
+        bronze.replace(rows)
+
+
+def _add_missing_days(table: VersionedTable, rows: DataFrame) -> None:
+    # One count per calendar day.
+    held, due = (dict(side.groupBy("load_date").count().collect()) for side in (table.read(), rows))
+    if days := [day for day, count in due.items() if count > held.get(day, 0)]:
+        is_missing = F.col("load_date").isin(days)
+        table.replace_where(is_missing, rows.where(is_missing))
 
 
 def open_bronze(lake: Lakehouse, spec: TableSpec, data_dir: str) -> VersionedTable:
-    """A bronze table, loaded from the raw files if the lakehouse does not hold it yet."""
-    bronze = lake.table(spec)
-    if not bronze.exists():
-        load_bronze(bronze, read_table(lake.spark, data_dir, spec.name))
-    return bronze
+    """A bronze table, after loading whatever it lacks of the raw files."""
+    load_bronze(lake, spec, read_table(lake.spark, data_dir, spec.name))
+    return lake.table(spec)
 
 
 def control_totals(landed_orders: DataFrame) -> DataFrame:
     """Rows, orders and amount per load date, and the size of the largest file holding the date."""
-    load_date = utc_date("extraido_em").alias("load_date")
-    totals = typed_orders(landed_orders).groupBy(load_date).agg(
+    totals = typed_orders(landed_orders).groupBy("load_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("pedido_id").alias("order_count"),
         total("valor_total").alias("valor_total"),
     )
-    file_sizes = (
-        landed_orders.groupBy(load_date, F.col("_metadata.file_path").alias("file"))
-        .count()
-        .withColumn("file_rows", F.sum("count").over(Window.partitionBy("file")))
-        .groupBy("load_date")
-        .agg(F.max("file_rows").alias("max_file_rows"))
-    )
-    return totals.join(file_sizes, "load_date")
+    files = landed_orders.groupBy("load_date", "_metadata.file_path").count()
+    largest = files.groupBy("load_date").agg(F.max("count").alias("max_file_rows"))
+    return totals.join(largest, "load_date")
 
 
 def bronze_orders_load(
@@ -61,7 +92,6 @@ def bronze_orders_load(
     max_file_rows: int = BRONZE_FILE_ROWS,
 ) -> DataFrame:
     """Land the raw orders unchanged in bronze and give control totals of the folder as written."""
-    spec = replace(BRONZE_ORDERS, max_file_rows=max_file_rows)
-    bronze = Lakehouse(spark, output_dir).table(spec)
-    load_bronze(bronze, read_table(spark, data_dir, spec.name))
-    return control_totals(bronze.read())
+    lake, spec = Lakehouse(spark, output_dir), replace(BRONZE_ORDERS, max_file_rows=max_file_rows)
+    load_bronze(lake, spec, read_table(spark, data_dir, spec.name), anew=True)
+    return control_totals(lake.table(spec).read())

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jazida.governance.personal_data import tag_personal_data
 from jazida.operators.history import versions_from_sightings
-from jazida.plans.staging import masked_customers
+from jazida.plans.staging import masked_customers, read_extracts
 from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.raw import read_table
 from jazida.sources.table import VersionedTable
 
 CUSTOMER_HISTORY = TableSpec("silver", "cliente", "slv_clientes_snapshot")
@@ -48,13 +48,15 @@ def apply_extracts(history: VersionedTable, staged_extracts: DataFrame) -> None:
 
 
 def _versions(sightings: DataFrame, days: list[date]) -> DataFrame:
-    return versions_from_sightings(sightings, "cliente_id", TRACKED_COLUMNS, days)
+    versions = versions_from_sightings(sightings, "cliente_id", TRACKED_COLUMNS, days)
+    return tag_personal_data(versions)
 
 
 def customer_history_snapshot(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the customer history up to date with all extracts. It holds only masked CPFs."""
-    history = Lakehouse(spark, output_dir).table(CUSTOMER_HISTORY)
-    apply_extracts(history, masked_customers(read_table(spark, data_dir, "clientes_cadastro")))
+    lake = Lakehouse(spark, output_dir)
+    history = lake.table(CUSTOMER_HISTORY)
+    apply_extracts(history, masked_customers(read_extracts(lake, data_dir)))
     return history.read()

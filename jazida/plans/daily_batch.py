@@ -16,7 +16,7 @@ from jazida.operators.frames import constant_rows, record, union_all
 from jazida.plans.customer_history import CUSTOMER_HISTORY, apply_extracts
 from jazida.plans.gold import GOLD_REVENUE, load_gold
 from jazida.plans.seeds import PRICE_LIST, read_price_list
-from jazida.plans.silver import SILVER_ORDERS, load_silver
+from jazida.plans.silver import SILVER_ORDERS, load_silver, with_archived_orders
 from jazida.plans.staging import (
     STAGED_CUSTOMERS,
     STAGED_ORDERS,
@@ -35,6 +35,9 @@ from jazida.sources.raw import list_raw_files
 
 BATCH_RUNS = TableSpec("gold", "qualidade", "execucoes")
 
+# What the freshness results have in the place of a model.
+SOURCES = "sources"
+
 _STORED_MODELS = (PRICE_LIST, SILVER_ORDERS, CUSTOMER_HISTORY, GOLD_REVENUE)
 _LAYERS = {
     STAGED_ORDERS.name: "bronze",
@@ -57,7 +60,7 @@ def build_models(lake: Lakehouse, data_dir: str, run_date: date, full_refresh: b
     spark = lake.spark
     orders = read_orders(spark, data_dir)
     # An extract that carries no date is taken to be of the day of the run.
-    customers = masked_customers(read_register(spark, data_dir)).withColumn(
+    customers = masked_customers(read_register(spark, data_dir, lake.root)).withColumn(
         "data_extracao", F.coalesce("data_extracao", F.lit(run_date))
     )
     tables = [lake.table(spec) for spec in _STORED_MODELS]
@@ -65,9 +68,9 @@ def build_models(lake: Lakehouse, data_dir: str, run_date: date, full_refresh: b
 
     def load_orders() -> None:
         load_silver(silver, orders, run_date, full_refresh=full_refresh)
-        load_gold(gold, silver.read(), full_refresh=full_refresh)
+        load_gold(gold, with_archived_orders(lake, silver.read()), full_refresh=full_refresh)
 
-    load_prices = partial(price_list.replace, read_price_list(spark, data_dir))
+    load_prices = partial(price_list.replace, read_price_list(spark, data_dir).replace("", None))
     in_parallel(spark, [load_orders, partial(apply_extracts, history, customers), load_prices])
     return {
         STAGED_ORDERS.name: publish_staging(STAGED_ORDERS, orders),
@@ -76,30 +79,30 @@ def build_models(lake: Lakehouse, data_dir: str, run_date: date, full_refresh: b
     }
 
 
-def check_models(models: Models, run_date: date) -> dict[str, DataFrame]:
-    """The results of all declared tests, and of those on the load times, by model."""
-    rules = {
-        STAGED_ORDERS.name: [
-            *suites.staged_order_rules(models[STAGED_CUSTOMERS.name]),
-            *not_null("_ingested_at"),
-        ],
-        STAGED_CUSTOMERS.name: [
-            *suites.staged_customer_rules(),
-            suites.cpf_masked_rule(),
-            *not_null("_ingested_at"),
-        ],
-        PRICE_LIST.name: suites.price_list_rules(),
-        SILVER_ORDERS.name: [
-            *suites.silver_rules(run_date),
-            *not_null("_valid_from"),
-            unique("pedido_sk", "_valid_from"),
-        ],
-        GOLD_REVENUE.name: [
-            *suites.gold_rules(),
-            *suites.gold_coverage_rules(models[SILVER_ORDERS.name]),
-        ],
-    }
-    return {name: run_rules(models[name], declared) for name, declared in rules.items()}
+def check_models(models: Models, delivered_customers: DataFrame, run_date: date) -> list[DataFrame]:
+    """The results of all declared tests, and of those on the load times.
+
+    Customers are tested as they were delivered, so that an erasure makes no test fail.
+    """
+    orders, silver = models[STAGED_ORDERS.name], models[SILVER_ORDERS.name]
+    validity = [*not_null("_valid_from"), unique("pedido_sk", "_valid_from")]
+    coverage = suites.gold_coverage_rules(silver)
+    return [
+        run_rules(
+            orders,
+            [*suites.staged_order_rules(delivered_customers), *not_null("_ingested_at")],
+            "orders",
+        ),
+        run_rules(delivered_customers, suites.staged_customer_rules(), "customers"),
+        run_rules(
+            models[STAGED_CUSTOMERS.name],
+            [suites.cpf_masked_rule(), *not_null("_ingested_at")],
+            "customers",
+        ),
+        run_rules(models[PRICE_LIST.name], suites.price_list_rules(), "seed"),
+        run_rules(silver, [*suites.silver_rules(run_date), *validity], "silver"),
+        run_rules(models[GOLD_REVENUE.name], [*suites.gold_rules(), *coverage], "gold"),
+    ]
 
 
 def check_sources(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
@@ -111,6 +114,8 @@ def check_sources(spark: SparkSession, data_dir: str, run_date: date) -> DataFra
     )
     fresh = F.col("status") == FRESH
     return grades.select(
+        F.lit(SOURCES).alias("model"),
+        F.format_string("freshness_%s", "tabela").alias("test_name"),
         F.lit("freshness").alias("rule"),
         F.col("tabela").alias("column_name"),
         (~fresh).cast("bigint").alias("failures"),
@@ -134,6 +139,21 @@ def close_run(lake: Lakehouse, results: DataFrame, run_date: date, fail_on_error
     report_failures("tests that fail", counts.errors, ERROR, fail_on_error)
 
 
+def run_batch(
+    lake: Lakehouse,
+    data_dir: str,
+    run_date: date,
+    full_refresh: bool = False,
+    fail_on_error: bool = False,
+) -> tuple[Models, DataFrame]:
+    """Build and test the models. Returns them, and the results as they were stored."""
+    models = build_models(lake, data_dir, run_date, full_refresh)
+    tests = check_models(models, read_register(lake.spark, data_dir), run_date)
+    results = record_run(lake, *tests, check_sources(lake.spark, data_dir, run_date))
+    close_run(lake, results, run_date, fail_on_error)
+    return models, results
+
+
 def daily_batch_build(
     spark: SparkSession,
     data_dir: str,
@@ -148,9 +168,7 @@ def daily_batch_build(
     Tests and the freshness check are all recorded before any failure is signalled.
     """
     lake = Lakehouse(spark, output_dir)
-    models = build_models(lake, data_dir, run_date, full_refresh)
-    results = check_models(models, run_date) | {"sources": check_sources(spark, data_dir, run_date)}
-    close_run(lake, record_run(lake, results), run_date, fail_on_error)
+    models, _ = run_batch(lake, data_dir, run_date, full_refresh, fail_on_error)
     return union_all(
         models[name].agg(
             F.lit(name).alias("table_name"),

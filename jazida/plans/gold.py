@@ -8,7 +8,7 @@ from jazida.functions.dates import month_key
 from jazida.functions.labels import first_label
 from jazida.functions.money import cents, total
 from jazida.operators.keyed import differences
-from jazida.plans.silver import conform_orders, read_silver
+from jazida.plans.silver import conform_orders, read_silver, with_archived_orders
 from jazida.plans.staging import read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.table import VersionedTable
@@ -53,10 +53,14 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
     return revenue_by(silver, *GOLD_KEY).withColumn("_gold_loaded_at", F.current_timestamp())
 
 
+def _all_orders(lake: Lakehouse, data_dir: str) -> DataFrame:
+    return with_archived_orders(lake, read_silver(lake, data_dir))
+
+
 def read_gold(lake: Lakehouse, data_dir: str) -> DataFrame:
     """The stored gold table or, while there is none, what a full refresh would store."""
     gold = lake.table(GOLD_REVENUE)
-    return gold.read() if gold.exists() else monthly_revenue(read_silver(lake, data_dir))
+    return gold.read() if gold.exists() else monthly_revenue(_all_orders(lake, data_dir))
 
 
 def watermark(gold: DataFrame, months: int = WATERMARK_MONTHS) -> DataFrame:
@@ -120,7 +124,7 @@ def gold_monthly_revenue(
     """Build the certified table of gross and net revenue per month, channel and customer."""
     lake = Lakehouse(spark, output_dir)
     gold = lake.table(GOLD_REVENUE)
-    load_gold(gold, read_silver(lake, data_dir), full_refresh=True)
+    load_gold(gold, _all_orders(lake, data_dir), full_refresh=True)
     return gold.read().select(*GOLD_COLUMNS)
 
 
@@ -134,7 +138,7 @@ def gold_revenue_incremental(
     """Absorb late orders by recomputing gold's last months and merging them in."""
     lake = Lakehouse(spark, output_dir)
     gold = lake.table(GOLD_REVENUE)
-    load_gold(gold, read_silver(lake, data_dir), months)
+    load_gold(gold, _all_orders(lake, data_dir), months)
     return gold.read().select(*GOLD_COLUMNS)
 
 
@@ -144,7 +148,7 @@ def gold_month_backfill(
     """Restate a range of closed ``YYYY-MM`` months in gold, dropping keys that no longer exist."""
     lake = Lakehouse(spark, output_dir)
     gold = lake.table(GOLD_REVENUE)
-    backfill_months(gold, read_silver(lake, data_dir), first_month, last_month)
+    backfill_months(gold, _all_orders(lake, data_dir), first_month, last_month)
     return gold.read().select(*GOLD_COLUMNS)
 
 

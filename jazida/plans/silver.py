@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from jazida.clock import RUN_DATE
 from jazida.domain import NO_SELLER, UNKNOWN
 from jazida.functions.dates import month_key
+from jazida.operators.frames import union_all
 from jazida.operators.keyed import differences, latest_per_key
 from jazida.plans.staging import read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.table import VersionedTable
 
 # Changes mostly concern recent orders, so with a folder per month a merge rewrites few files.
-SILVER_ORDERS = TableSpec("silver", "vendas", "slv_vendas__pedidos", partition_by=("ano_mes",))
+SILVER_ORDERS = TableSpec(
+    "silver", "vendas", "slv_vendas__pedidos", partition_by=("ano_mes",), sort_key="pedido_id"
+)
 SILVER_COLUMNS = (
     "pedido_sk",
     "pedido_id",
@@ -70,6 +73,14 @@ def read_silver(lake: Lakehouse, data_dir: str) -> DataFrame:
     return silver.read() if silver.exists() else conform_orders(read_orders(lake.spark, data_dir))
 
 
+def with_archived_orders(lake: Lakehouse, silver: DataFrame) -> DataFrame:
+    """Silver with the orders that it has archived. Gold is kept longer, and is built from both."""
+    archive = lake.table(SILVER_ORDERS.archive)
+    if not archive.exists():
+        return silver
+    return union_all([silver, archive.read().join(silver, list(ORDER_KEY), "anti")])
+
+
 def load_silver(
     silver: VersionedTable,
     orders: DataFrame,

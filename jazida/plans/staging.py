@@ -9,7 +9,9 @@ from jazida.clock import midnight
 from jazida.functions.cpf import mask_cpf
 from jazida.functions.money import MONEY, cents
 from jazida.functions.text import normalize_code
+from jazida.governance.personal_data import with_directives
 from jazida.sources.contracts import ColumnSpec, SchemaContract
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
 
 _INGESTED_AT = ColumnSpec("_ingested_at", "timestamp", "When the row was read from bronze.")
@@ -64,9 +66,18 @@ def newest_extract(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("data_extracao").eqNullSafe(newest))
 
 
-def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current customer register, unmasked: the raw rows of the newest extract."""
-    return newest_extract(read_table(spark, data_dir, "clientes_cadastro"))
+def read_extracts(lake: Lakehouse, data_dir: str) -> DataFrame:
+    """All customer extracts, unmasked, after the erasures and corrections that a lakehouse knows."""
+    return with_directives(lake, read_table(lake.spark, data_dir, "clientes_cadastro"))
+
+
+def read_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The current customer register, unmasked: the rows of the newest extract.
+
+    The erasures and corrections known to the lakehouse in ``output_dir`` are applied.
+    """
+    register = newest_extract(read_table(spark, data_dir, "clientes_cadastro"))
+    return with_directives(Lakehouse(spark, output_dir), register) if output_dir else register
 
 
 def masked_customers(raw_customers: DataFrame, unmask: bool = False) -> DataFrame:
@@ -85,7 +96,9 @@ def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_staging(STAGED_ORDERS, read_orders(spark, data_dir)).drop(_INGESTED_AT.name)
 
 
-def stage_customers(spark: SparkSession, data_dir: str, *, unmask: bool = False) -> DataFrame:
+def stage_customers(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, unmask: bool = False
+) -> DataFrame:
     """Publish the view ``stg_cliente__cadastro``: the newest extract with the CPF masked."""
-    customers = masked_customers(read_register(spark, data_dir), unmask)
+    customers = masked_customers(read_register(spark, data_dir, output_dir), unmask)
     return publish_staging(STAGED_CUSTOMERS, customers).drop(_INGESTED_AT.name)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jazida.clock import RUN_DATE
 from jazida.sources.schemas import RAW_SCHEMAS
 
 
@@ -78,6 +79,15 @@ def customer(cliente_id: str, extracted: str = "2026-09-05", **values) -> dict:
     } | values
 
 
+def ask(data_dir: str, *requests: tuple[str | None, str], first_number: int = 0) -> None:
+    """Deliver privacy requests, each a customer and a type."""
+    rows = (
+        {"solicitacao_id": number, "cliente_id": who, "tipo": kind, "recebida_em": RUN_DATE}
+        for number, (who, kind) in enumerate(requests, first_number)
+    )
+    write_table(data_dir, "solicitacoes_titular", rows)
+
+
 def event(event_id: str, event_type: str, event_ts: str, **payload) -> str:
     """An event as JSON text."""
     envelope = {"event_id": event_id, "event_type": event_type, "event_ts": event_ts}

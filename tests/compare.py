@@ -5,8 +5,10 @@ from math import isclose
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.schemas import RAW_SCHEMAS
 
 # DuckDB's names of the Spark types that are not simply written in upper case.
@@ -39,6 +41,12 @@ def fetch(rows: DataFrame) -> list[tuple]:
     return _in_order(rows.collect())
 
 
+def stored_texts(lake: Lakehouse) -> dict[Path, str]:
+    """The content of every data file, whether or not a table version still refers to it."""
+    files = Path(lake.root).rglob("*.parquet")
+    return {file: str(pq.ParquetFile(file).read().to_pylist()) for file in files}
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The result must have the statement's columns, types and rows, in any order of rows."""
     connection = connect(data_dir)

@@ -4,15 +4,15 @@ import csv
 import json
 from hashlib import sha256
 from pathlib import Path
+from shutil import rmtree
 
-import pyarrow.parquet as pq
 import pytest
 
-from jazida.clock import RUN_DATE
 from jazida.definitions import definition_sql
 from jazida.errors import GateFailed, JazidaError, TableVersionError
 from jazida.governance.access import register_views, visible_tables
 from jazida.governance.audit import access_log_integrity, bulk_read_alerts
+from jazida.governance.erasure import ERASURE_LOG, PENDING_DELETIONS, subject_erasure
 from jazida.governance.masking import (
     PSEUDONYMS,
     SECRET_VARIABLE,
@@ -21,15 +21,15 @@ from jazida.governance.masking import (
     pseudonymize,
     serve,
 )
-from jazida.governance.retention import archive_of, bronze_retention_archive
-from jazida.governance.subject_requests import ERASURE_LOG, subject_access_export, subject_erasure
+from jazida.governance.retention import bronze_retention_archive
+from jazida.governance.subject_requests import subject_access_export
 from jazida.marts.star_schema import ORDER_FACTS, order_fact_customer_asof
 from jazida.plans.bronze import BRONZE_CUSTOMERS, BRONZE_ORDERS, open_bronze
 from jazida.plans.customer_history import CUSTOMER_HISTORY, customer_history_snapshot
 from jazida.sources.lakehouse import TableSpec
 from jazida.sources.raw import read_table
-from tests.builders import at, customer, order, write_table
-from tests.compare import assert_matches_sql, fetch
+from tests.builders import ask, at, customer, order, write_table
+from tests.compare import assert_matches_sql, fetch, stored_texts
 
 
 @pytest.fixture
@@ -44,20 +44,6 @@ def people(inbox):
     return inbox
 
 
-def stored_texts(lake):
-    """The content of every data file, whether or not a table version still refers to it."""
-    files = Path(lake.root).rglob("*.parquet")
-    return {file: str(pq.ParquetFile(file).read().to_pylist()) for file in files}
-
-
-def ask(data_dir, *requests):
-    rows = (
-        {"solicitacao_id": number, "cliente_id": who, "tipo": kind, "recebida_em": RUN_DATE}
-        for number, (who, kind) in enumerate(requests)
-    )
-    write_table(data_dir, "solicitacoes_titular", rows)
-
-
 @pytest.mark.parametrize("role", ["BI_READER", "auditor", "VISITANTE", None])
 def test_every_role_but_the_auditor_gets_the_mask(spark, people, role):
     served = serve(read_table(spark, people, "clientes_cadastro"), "clientes_cadastro", role)
@@ -138,23 +124,31 @@ def test_erased_values_remain_in_no_file_and_no_version(spark, people, lake):
     assert fetch(subject_erasure(spark, people, output_dir=lake.root)) == remaining
 
 
-def test_erasure_reaches_the_archive_and_names_the_files_to_delete(spark, people, lake, caplog):
+def test_erasure_reaches_the_archive_and_names_the_files_to_delete(spark, people, lake):
     write_table(people, "pedidos_vendas", [])
     ask(people, ("C2", "ELIMINACAO"))
     bronze_retention_archive(spark, people, output_dir=lake.root)
     subject_erasure(spark, people, output_dir=lake.root)
     bronze_retention_archive(spark, people, output_dir=lake.root)
-    archive = lake.table(archive_of(BRONZE_CUSTOMERS))
+    archive = lake.table(BRONZE_CUSTOMERS.archive)
     assert fetch(archive.read().select("cliente_id")) == [("C1",)]
     holding = [file for file, text in stored_texts(lake).items() if "C2" in text]
-    assert holding and all(str(file) in caplog.text for file in holding)
+    pending = [path for (path,) in fetch(lake.table(PENDING_DELETIONS).read())]
+    assert holding and all(any(map(file.is_relative_to, pending)) for file in holding)
+
+    with pytest.raises(GateFailed, match="erasure incomplete"):
+        subject_erasure(spark, people, output_dir=lake.root, fail_on_error=True)
+    for path in pending:
+        rmtree(path)
+    remaining = subject_erasure(spark, people, output_dir=lake.root, fail_on_error=True)
+    assert fetch(remaining.select("cliente_id")) == [("C1",), ("C1",), ("C3",)]
 
 
 def test_archiving_neither_loses_nor_doubles_rows(spark, odd_dir, lake, crash_before_publishing):
     crash_before_publishing(lake.folder(BRONZE_ORDERS), 2)
     with pytest.raises(OSError, match="simulated"):
         bronze_retention_archive(spark, odd_dir, output_dir=lake.root)
-    assert not lake.table(archive_of(BRONZE_ORDERS)).read().isEmpty()
+    assert not lake.table(BRONZE_ORDERS.archive).read().isEmpty()
     for _ in range(2):
         accounts = bronze_retention_archive(spark, odd_dir, output_dir=lake.root)
         assert_matches_sql(accounts, odd_dir, definition_sql("bronze_retention_archive"))
