@@ -11,7 +11,6 @@ from jazida.domain import INGESTION_GROUP
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 
 _QUERY_ID = "sql.streaming.queryId"
-_POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -20,9 +19,9 @@ BatchHandler = Callable[[DataFrame, str], None]
 class Consumer:
     """The settings of a streaming job. Each ``group_id`` keeps its own progress.
 
-    A micro-batch holds at most ``batch_size`` files. By default the job takes what has arrived and
-    ends. With ``follow`` it goes on, taking what is waiting every ``batch_timeout`` seconds, until
-    ``shutdown`` is set.
+    A micro-batch holds at most ``batch_size`` files, and full batches follow each other at once. By
+    default the job takes what has arrived and ends. With ``follow`` it looks again every
+    ``batch_timeout`` seconds, until ``shutdown`` is set.
     """
 
     group_id: str = INGESTION_GROUP
@@ -34,15 +33,11 @@ class Consumer:
     def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
         """Run a stream. Whatever is pending at shutdown is flushed before this returns."""
         writer = writer.option("checkpointLocation", checkpoint)
-        if self.follow:
-            query = writer.trigger(processingTime=f"{self.batch_timeout} seconds").start()
-            try:
-                while not query.awaitTermination(_POLL_SECONDS):
-                    if self.shutdown.is_set():
-                        break
-            finally:
-                query.stop()
-        writer.trigger(availableNow=True).start().awaitTermination()
+        is_last = False
+        while not is_last:
+            is_last = not self.follow or self.shutdown.is_set()
+            writer.trigger(availableNow=True).start().awaitTermination()
+            self.shutdown.wait(0 if is_last else self.batch_timeout)
 
     def feed(
         self, lake: Lakehouse, target: TableSpec, stream: DataFrame, handle: BatchHandler

@@ -1,7 +1,8 @@
 """Tables that hold the current state of orders, customers and products.
 
-Each state is a fold that gives the same result in any order and with any repeats. The function
-that reduces a micro-batch therefore also merges it into the table, and a replay is harmless.
+Each state is a fold that gives the same result in any order and with any repeats. A micro-batch is
+therefore merged by appending its own fold, whatever the size of the table, and a replay is harmless.
+Readers fold once more, which :func:`read_state` does for them.
 """
 
 from collections.abc import Callable
@@ -11,15 +12,14 @@ from pyspark.sql import functions as F
 
 from jazida.domain import PRODUCT_CREATED, PRODUCT_DEACTIVATED, STOCK_UPDATED
 from jazida.functions.cpf import mask_cpf
-from jazida.functions.dates import month_key
 from jazida.plans.change_log import DELETE, last_changes
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import stream_table
 from jazida.streaming.consumer import DRAIN, Consumer
 from jazida.streaming.events import stream_messages, typed_events
+from jazida.streaming.incremental import append_folded
 
-# Orders change while they are recent, so with a folder per month most files stay at rest.
-ORDER_REPLICA = TableSpec("silver", "vendas", "pedidos_replica", partition_by=("ano_mes",))
+ORDER_REPLICA = TableSpec("silver", "vendas", "pedidos_replica")
 CUSTOMER_STATE = TableSpec("silver", "cliente", "clientes_atuais")
 PRODUCT_STATE = TableSpec("silver", "produto", "produtos_atuais")
 
@@ -32,7 +32,7 @@ def _stamped(value: Column) -> Column:
 
 
 def customer_facts(messages: DataFrame) -> DataFrame:
-    """What each customer event says. The CPF is masked before any shuffle or write."""
+    """What each customer event says. The CPF is masked before anything is stored."""
     fields = ["cliente_id", "nome", "email", "cpf", "ativo", "campos_alterados"]
     events = typed_events(messages, "clientes", fields).dropna(subset="cliente_id")
     profile = F.struct("nome", "email", mask_cpf("cpf").alias("cpf"), "ativo")
@@ -74,19 +74,27 @@ def fold_products(facts: DataFrame) -> DataFrame:
     return facts.groupBy("produto_id").agg(*(F.max(name).alias(name) for name in attributes))
 
 
+_FOLDS = {
+    ORDER_REPLICA.full_name: last_changes,
+    CUSTOMER_STATE.full_name: fold_customers,
+    PRODUCT_STATE.full_name: fold_products,
+}
+
+
+def read_state(lake: Lakehouse, spec: TableSpec) -> DataFrame:
+    """A stored table as its readers mean it: for the tables of this module, one row per key."""
+    rows = lake.table(spec).read()
+    return _FOLDS[spec.full_name](rows) if spec.full_name in _FOLDS else rows
+
+
 def _keep_state(
-    lake: Lakehouse,
-    spec: TableSpec,
-    key: str,
-    stream: DataFrame,
-    facts: Transform,
-    fold: Transform,
-    consumer: Consumer,
+    lake: Lakehouse, spec: TableSpec, stream: DataFrame, facts: Transform, consumer: Consumer
 ) -> DataFrame:
     def handle(batch: DataFrame, _: str) -> None:
-        lake.table(spec).merge(fold(facts(batch)), [key], resolve=fold)
+        append_folded(lake.table(spec), facts(batch), _FOLDS[spec.full_name])
 
-    return consumer.feed(lake, spec, stream, handle)
+    consumer.feed(lake, spec, stream, handle)
+    return read_state(lake, spec)
 
 
 def stream_cdc_apply(
@@ -98,23 +106,19 @@ def stream_cdc_apply(
     """
 
     def after_images(changes: DataFrame) -> DataFrame:
-        month = month_key(F.coalesce("depois.data_pedido", "antes.data_pedido"))
-        return changes.select("pedido_id", "lsn", "op", "depois.*", month.alias("ano_mes"))
+        return changes.select("pedido_id", "lsn", "op", "depois.*")
 
-    lake = Lakehouse(spark, output_dir)
     log = stream_table(spark, data_dir, "pedidos_cdc", consumer.batch_size)
-    state = _keep_state(lake, ORDER_REPLICA, "pedido_id", log, after_images, last_changes, consumer)
-    return state.where(F.col("op") != DELETE).drop("op", "ano_mes")
+    state = _keep_state(Lakehouse(spark, output_dir), ORDER_REPLICA, log, after_images, consumer)
+    return state.where(F.col("op") != DELETE).drop("op")
 
 
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, consumer: Consumer = DRAIN
 ) -> DataFrame:
     """Keep a current customer table from streamed customer events, with the CPF masked."""
-    lake, log = Lakehouse(spark, output_dir), stream_messages(spark, data_dir, consumer.batch_size)
-    state = _keep_state(
-        lake, CUSTOMER_STATE, "cliente_id", log, customer_facts, fold_customers, consumer
-    )
+    log = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
+    state = _keep_state(Lakehouse(spark, output_dir), CUSTOMER_STATE, log, customer_facts, consumer)
     updated_at = F.col("profile.event_ts").alias("updated_at")
     return state.select("cliente_id", "profile.value.*", updated_at, "changed_fields")
 
@@ -123,9 +127,7 @@ def stream_product_state(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, consumer: Consumer = DRAIN
 ) -> DataFrame:
     """Keep each product's current price, stock and active flag from streamed product events."""
-    lake, log = Lakehouse(spark, output_dir), stream_messages(spark, data_dir, consumer.batch_size)
-    state = _keep_state(
-        lake, PRODUCT_STATE, "produto_id", log, product_facts, fold_products, consumer
-    )
+    log = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
+    state = _keep_state(Lakehouse(spark, output_dir), PRODUCT_STATE, log, product_facts, consumer)
     values = {name: F.col(f"{name}.value") for name in ("sku_produto", "preco_unitario", "estoque")}
     return state.withColumns({**values, "ativo": F.coalesce("ativo.value", F.lit(True))})

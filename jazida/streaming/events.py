@@ -23,7 +23,7 @@ from jazida.functions.labels import first_label
 from jazida.functions.text import recode
 from jazida.operators.frames import as_rows, record, spread
 from jazida.sources.raw import read_table, stream_table
-from jazida.streaming.topic_log import read_topics, stream_topics, topics_folder
+from jazida.streaming.topic_log import is_retained, read_topics, stream_topics, topics_folder
 
 VALID = "valid"
 
@@ -64,18 +64,27 @@ PAYLOAD_FIELDS = {
 }
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log of a data folder: its JSON topics if it has any, else ``fila_mensagens``."""
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages stored in a data folder: its JSON topics if any, else ``fila_mensagens``."""
     if topics_folder(spark, data_dir).exists():
         return read_topics(spark, data_dir)
     return read_table(spark, data_dir, "fila_mensagens")
 
 
-def stream_messages(spark: SparkSession, data_dir: str, batch_files: int) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The messages of a data folder that no cleanup there or in ``output_dir`` has removed."""
+    return read_log(spark, data_dir).where(is_retained(spark, data_dir, output_dir))
+
+
+def stream_messages(
+    spark: SparkSession, data_dir: str, batch_files: int, output_dir: str | None = None
+) -> DataFrame:
     """:func:`read_messages` as a stream of at most ``batch_files`` files per micro-batch."""
     if topics_folder(spark, data_dir).exists():
-        return stream_topics(spark, data_dir, batch_files)
-    return stream_table(spark, data_dir, "fila_mensagens", batch_files)
+        log = stream_topics(spark, data_dir, batch_files)
+    else:
+        log = stream_table(spark, data_dir, "fila_mensagens", batch_files)
+    return log.where(is_retained(spark, data_dir, output_dir))
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = (*ENVELOPE_FIELDS,)) -> DataFrame:

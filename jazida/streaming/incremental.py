@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jazida.functions.dates import utc_date
+from jazida.monitoring.maintenance import SMALL_FILE_BYTES
 from jazida.sources.table import SIGN, VersionedTable
 from jazida.sources.workspace import materialize
 
@@ -18,6 +19,10 @@ EVENT_DATE = "event_date"
 
 _LAST_BATCH = "last_batch"
 _SOURCE_VERSION = "source_version"
+_FOLDED_ROWS = "folded_rows"
+
+# After so many micro-batches, their files are gathered or the whole table is folded.
+TIDY_EVERY = 64
 
 
 def append_once(table: VersionedTable, rows: DataFrame, batch_name: str) -> None:
@@ -26,6 +31,24 @@ def append_once(table: VersionedTable, rows: DataFrame, batch_name: str) -> None
         table.append(rows, {_LAST_BATCH: batch_name})
 
 
+def append_folded(
+    table: VersionedTable, facts: DataFrame, fold: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge facts into a table whose state is ``fold`` of its rows, writing only the batch.
+
+    ``fold`` must ignore order and repeats. The table is rewritten only once it has doubled, so that
+    costs a constant share of all that is appended, and readers fold at most twice the rows.
+    """
+    number = table.append(fold(facts)).number
+    if number % TIDY_EVERY:
+        return
+    if table.read().count() > 2 * table.get_property(_FOLDED_ROWS, 0):
+        state = materialize(fold(table.read()))
+        table.replace(state, {_FOLDED_ROWS: state.count()})
+    else:
+        table.compact(SMALL_FILE_BYTES)
+
+
 def append_unseen(table: VersionedTable, events: DataFrame) -> None:
     """Append the events whose id a table with folders by ``event_date`` does not hold yet.
 

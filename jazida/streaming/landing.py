@@ -54,6 +54,13 @@ def read_landing(spark: SparkSession, folder: str, zone: str | None = ACCEPTED)
     return tree.where(F.col("zone") == zone) if zone else tree
 
 
+def stream_landing(spark: SparkSession, folder: str, batch_files: int) -> DataFrame:
+    """Follow the accepted messages of a landing tree, at most ``batch_files`` per micro-batch."""
+    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    tree = reader.option("maxFilesPerTrigger", batch_files).parquet(folder)
+    return tree.where(F.col("zone") == ACCEPTED)
+
+
 def land(
     lake: Lakehouse, spec: TableSpec, stream: DataFrame, accept: Column, consumer: Consumer
 ) -> DataFrame:
@@ -203,7 +210,7 @@ def stream_bronze_landing(
     consumer: Consumer = DRAIN,
 ) -> DataFrame:
     """Consume the event topics in micro-batches and land them in bronze by event date and hour."""
-    messages = stream_messages(spark, data_dir, consumer.batch_size)
+    messages = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
     landed = land_topics(Lakehouse(spark, output_dir), messages, topics, consumer)
     return landed.drop(*_RAW_COLUMNS, "_ingested_at")
 
@@ -217,7 +224,7 @@ def landing_hour_counts(
 ) -> DataFrame:
     """Bring a group's landing tree of all topics up to date and count what it holds per hour."""
     consumer = Consumer(group_id)
-    messages = stream_messages(spark, data_dir, consumer.batch_size)
+    messages = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
     return hourly_counts(land_topics(Lakehouse(spark, output_dir), messages, None, consumer))
 
 
@@ -225,7 +232,7 @@ def stream_event_validation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, consumer: Consumer = DRAIN
 ) -> DataFrame:
     """Validate each message against its topic's schema; land the good, quarantine the bad."""
-    rows = with_verdicts(stream_messages(spark, data_dir, consumer.batch_size))
+    rows = with_verdicts(stream_messages(spark, data_dir, consumer.batch_size, output_dir))
     lake = Lakehouse(spark, output_dir)
     tree = land(lake, VALIDATED_EVENTS, rows, F.col("verdict") == VALID, consumer)
     return tree.select(*PARTITION_KEY, "msg_offset", "verdict", "event_id", "source")
@@ -235,6 +242,6 @@ def resume_from_commits(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, consumer: Consumer = DRAIN
 ) -> DataFrame:
     """Resume a stalled consumer group from its committed offsets and land its backlog."""
-    messages = stream_messages(spark, data_dir, consumer.batch_size)
+    messages = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
     commits = read_table(spark, data_dir, "commits_consumidor")
     return land_backlog(Lakehouse(spark, output_dir), messages, commits, consumer)

@@ -70,5 +70,5 @@ def stream_hourly_category_sales(
         append_unseen(orders, categorized_orders(batch, categories))
         maintain_totals(sales, orders, sales_by, ["hour_start", "categoria"], "order_count")
 
-    messages = stream_messages(spark, data_dir, consumer.batch_size)
+    messages = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
     return consumer.feed(lake, HOURLY_SALES, messages, handle)

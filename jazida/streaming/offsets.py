@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jazida.clock import NOW
@@ -10,24 +10,32 @@ from jazida.domain import INGESTION_GROUP
 from jazida.operators.frames import union_all
 from jazida.operators.lookup import Lookup
 from jazida.operators.ordered import OrderedGroups
-from jazida.sources.lakehouse import Lakehouse, TableSpec
+from jazida.operators.ranges import MAX_RANGES, any_of, covering_ranges
+from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
 from jazida.sources.workspace import materialize
-from jazida.streaming.events import read_messages
-from jazida.streaming.topic_log import PARTITION_KEY, next_offsets, raise_next_offsets
+from jazida.streaming.events import read_log, read_messages
+from jazida.streaming.topic_log import (
+    KEPT_SINCE,
+    PARTITION_KEY,
+    RETAINED_MESSAGES,
+    is_retained,
+    kept_since,
+    next_offsets,
+    raise_next_offsets,
+)
 
-RETAINED_MESSAGES = TableSpec("bronze", "eventos", "fila_mensagens")
 RETENTION_HOURS = 24.0
 POLL_MESSAGES = 1_000
+READER_KEY = ("group_id", *PARTITION_KEY)
 
-_READER_KEY = ("group_id", *PARTITION_KEY)
 _BLOCK_BITS = 12
 
 
 def positions(commits: DataFrame) -> DataFrame:
     """Each group's ``committed_offset`` per partition: the latest commit, even if it rewinds."""
     latest = F.max_by("committed_offset", "committed_at").alias("committed_offset")
-    return commits.groupBy(*_READER_KEY).agg(latest)
+    return commits.groupBy(*READER_KEY).agg(latest)
 
 
 def group_positions(commits: DataFrame, group_id: str) -> DataFrame:
@@ -45,8 +53,8 @@ def lag_by_partition(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     followed = committed.select("group_id", "topic").distinct().join(ends, "topic")
     position = F.zeroifnull("committed_offset")
-    return followed.join(committed, list(_READER_KEY), "left").select(
-        *_READER_KEY,
+    return followed.join(committed, list(READER_KEY), "left").select(
+        *READER_KEY,
         "end_offset",
         position.alias("committed_offset"),
         F.greatest(F.col("end_offset") - position, F.lit(0)).alias("lag"),
@@ -57,36 +65,58 @@ def next_batches(messages: DataFrame, commits: DataFrame, limit: int = POLL_MESS
     """For each group and partition, the first ``limit`` messages from its position on.
 
     Counts per block of offsets show which few blocks hold them, so the log is neither sorted nor
-    repeated for every group.
+    repeated for every group. The counts skip what all groups have read, and only the offsets of
+    those blocks are then read with their values.
     """
     offset, position = F.col("msg_offset"), F.zeroifnull("committed_offset")
+    committed = materialize(positions(commits))
+    messages = messages.where(_may_be_unread(committed))
     blocked = messages.withColumn("block", F.shiftright(offset, _BLOCK_BITS))
     blocks = blocked.groupBy(*PARTITION_KEY, "block").agg(
         F.count("*").alias("messages"), F.min(offset).alias("first"), F.max(offset).alias("last")
     )
-    committed = positions(commits)
-    by_block = Window.partitionBy(*_READER_KEY).orderBy("block")
+    by_block = Window.partitionBy(*READER_KEY).orderBy("block")
     # A block that straddles the position is only known to hold one unread message.
     unread = F.when(F.col("first") >= position, F.col("messages")).otherwise(1)
-    needed = (
+    needed = materialize(
         blocks.join(committed.select("group_id", "topic").distinct(), "topic")
-        .join(committed, list(_READER_KEY), "left")
+        .join(committed, list(READER_KEY), "left")
         .where(F.col("last") >= position)
         .withColumn("place", F.row_number().over(by_block))
         .where(F.col("place") <= limit)
         .withColumn("unread_before", F.sum(unread).over(by_block) - unread)
         .where(F.col("unread_before") < limit)
-        .select(*_READER_KEY, "block", "committed_offset")
+        .select(*READER_KEY, "block", "committed_offset", "first", "last")
     )
-    wanted = Lookup(materialize(needed), [*PARTITION_KEY, "block"])
-    place = F.row_number().over(Window.partitionBy(*_READER_KEY).orderBy(offset))
+    wanted = Lookup(needed, [*PARTITION_KEY, "block"])
+    if wanted.is_broadcast:
+        bounds = {name: (name, name) for name in PARTITION_KEY} | {"msg_offset": ("first", "last")}
+        blocked = blocked.where(covering_ranges(needed, bounds))
+    place = F.row_number().over(Window.partitionBy(*READER_KEY).orderBy(offset))
     return (
         wanted.join(blocked, "inner", offset >= position)
-        .select(*_READER_KEY, offset, place.alias("batch_position"), "msg_key", "msg_value")
+        .select(*READER_KEY, offset, place.alias("batch_position"), "msg_key", "msg_value")
         .where(F.col("batch_position") <= limit)
     )
 
 
+def _may_be_unread(committed: DataFrame) -> Column:
+    """A filter of constants against the longest stretches that all their followers have read."""
+    followers = committed.groupBy("topic").agg(F.count_distinct("group_id").alias("groups"))
+    read_by_all = (
+        committed.groupBy(*PARTITION_KEY)
+        .agg(F.count("*").alias("groups"), F.min("committed_offset").alias("position"))
+        .join(followers, ["topic", "groups"])
+        .orderBy(F.desc("position"))
+    )
+    return ~any_of(
+        (F.col("topic") == row.topic)
+        & (F.col("partition_id") == row.partition_id)
+        & (F.col("msg_offset") < row.position)
+        for row in read_by_all.take(MAX_RANGES)
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing between neighbouring messages of a partition."""
     narrow = messages.select(*PARTITION_KEY, "msg_offset", "msg_ts")
@@ -103,34 +133,39 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def retention_summary(messages: DataFrame, read_up_to: DataFrame, cutoff: datetime) -> DataFrame:
+def retention_summary(
+    messages: DataFrame, read_up_to: DataFrame, cutoff: datetime, was_there: Column
+) -> DataFrame:
     """Per partition, what dropping the messages before ``cutoff`` removes and keeps."""
     offset, expired = F.col("msg_offset"), F.col("msg_ts") < cutoff
+    removed = expired & was_there
     positioned = Lookup(read_up_to, PARTITION_KEY).join(messages)
     return positioned.groupBy(*PARTITION_KEY).agg(
-        F.count_if(expired).alias("removed"),
+        F.count_if(removed).alias("removed"),
         F.count_if(~expired).alias("kept"),
         F.min(F.when(~expired, offset)).alias("first_kept_offset"),
         (F.max(offset) + 1).alias("next_offset"),
-        F.count_if(expired & (offset >= F.zeroifnull("committed_offset"))).alias("removed_unread"),
+        F.count_if(removed & (offset >= F.zeroifnull("committed_offset"))).alias("removed_unread"),
     )
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each consumer group is behind the end of every partition."""
     commits = read_table(spark, data_dir, "commits_consumidor")
-    return lag_by_partition(read_messages(spark, data_dir), commits)
+    return lag_by_partition(read_log(spark, data_dir), commits)
 
 
-def topic_poll(spark: SparkSession, data_dir: str, *, limit: int = POLL_MESSAGES) -> DataFrame:
+def topic_poll(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, limit: int = POLL_MESSAGES
+) -> DataFrame:
     """Fetch each consumer group's next batch of messages from every partition that it follows."""
     commits = read_table(spark, data_dir, "commits_consumidor")
-    return next_batches(read_messages(spark, data_dir), commits, limit)
+    return next_batches(read_messages(spark, data_dir, output_dir), commits, limit)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of offsets missing from the log, which stand for lost messages."""
-    return offset_gaps(read_messages(spark, data_dir))
+    return offset_gaps(read_log(spark, data_dir))
 
 
 def topic_retention_cleanup(
@@ -142,14 +177,18 @@ def topic_retention_cleanup(
     retention_hours: float = RETENTION_HOURS,
     group_id: str = INGESTION_GROUP,
 ) -> DataFrame:
-    """Store the log without its expired messages, and show what a group loses unread.
+    """Remove the expired messages from the log, and show what a group loses unread.
 
-    Offsets stay as they are, and a partition keeps its next offset even when it is emptied.
+    The trimmed log is stored with its cutoff, which polls and streams on this lakehouse obey from
+    their next start. Offsets stay as they are, and an emptied partition keeps its next offset.
     """
-    lake = Lakehouse(spark, output_dir)
-    messages, cutoff = read_messages(spark, data_dir), now - timedelta(hours=retention_hours)
+    lake, messages = Lakehouse(spark, output_dir), read_log(spark, data_dir)
+    cutoff = now - timedelta(hours=retention_hours)
+    cutoff = max(cutoff, kept_since(spark, data_dir, output_dir) or cutoff)
     read_up_to = group_positions(read_table(spark, data_dir, "commits_consumidor"), group_id)
-    summary = materialize(retention_summary(messages, read_up_to, cutoff))
+    was_there = is_retained(spark, data_dir, output_dir)
+    summary = materialize(retention_summary(messages, read_up_to, cutoff, was_there))
     raise_next_offsets(lake, summary)
-    lake.table(RETAINED_MESSAGES).replace(messages.where(F.col("msg_ts") >= cutoff))
+    kept = messages.where(F.col("msg_ts") >= cutoff)
+    lake.table(RETAINED_MESSAGES).replace(kept, {KEPT_SINCE: cutoff.isoformat()})
     return summary

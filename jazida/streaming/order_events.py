@@ -9,14 +9,17 @@ from jazida.functions.text import recode
 from jazida.plans.silver import ORDER_KEY, SILVER_COLUMNS
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.workspace import materialize
-from jazida.streaming.events import read_messages, typed_events
-from jazida.streaming.landing import read_landing
+from jazida.streaming.consumer import DRAIN, Consumer
+from jazida.streaming.events import read_messages, stream_messages, typed_events
+from jazida.streaming.incremental import append_folded
+from jazida.streaming.landing import stream_landing
 
 ORDER_EVENTS_VIEW = "stg_vendas__eventos"
 
 # Streamed orders are numbered apart from those in the extracts, so they have their own tables.
-STREAMED_ORDERS = TableSpec("silver", "vendas", "slv_vendas__pedidos_eventos")
-UNUSABLE_ORDERS = TableSpec("bronze", "vendas", "pedidos_eventos_quarentena")
+STREAMED_ORDERS = TableSpec("silver", "vendas", "slv_vendas__pedidos_eventos", sort_key="pedido_id")
+UNUSABLE_ORDERS = TableSpec("bronze", "vendas", "pedidos_eventos_quarentena", sort_key="pedido_id")
+ORDER_MILESTONES = TableSpec("bronze", "vendas", "pedidos_eventos_marcos", sort_key="pedido_id")
 
 # The silver status for each status of the order service.
 SILVER_STATUSES = {
@@ -41,21 +44,29 @@ _ORDER_FIELDS = (
 )
 
 
-def streamed_orders(messages: DataFrame) -> DataFrame:
-    """One silver row per order number, from its first creation and its last change of status.
-
-    ``reason`` says why an order is not fit for silver, and is null if it is.
-    """
+def order_milestones(messages: DataFrame) -> DataFrame:
+    """What each event says of its order: that it was ``created``, or its status ``changed``."""
     fields = ["pedido_id", "cliente_id", "valor_total", "status", "status_novo"]
     types = [ORDER_CREATED, ORDER_UPDATED, ORDER_CANCELLED]
     events = typed_events(messages, "pedidos", fields, types).dropna(subset="pedido_id")
     creates = F.col("event_type") == ORDER_CREATED
     creation = F.struct("event_ts", "event_id", "cliente_id", "valor_total", "status")
     change = F.struct("event_ts", "event_id", "status_novo")
-    per_order = events.groupBy(F.col("pedido_id").cast("string").alias("pedido_id")).agg(
-        F.min(F.when(creates, creation)).alias("created"),
-        F.max(F.when(~creates & F.isnotnull("status_novo"), change)).alias("changed"),
+    return events.select(
+        F.col("pedido_id").cast("string"),
+        F.when(creates, creation).alias("created"),
+        F.when(~creates & F.isnotnull("status_novo"), change).alias("changed"),
     )
+
+
+def fold_milestones(milestones: DataFrame) -> DataFrame:
+    """Per order, its first creation and its last change of status."""
+    ends = F.min("created").alias("created"), F.max("changed").alias("changed")
+    return milestones.groupBy("pedido_id").agg(*ends)
+
+
+def streamed_orders(per_order: DataFrame) -> DataFrame:
+    """Folded milestones as silver rows, with the ``reason`` why one is not fit for silver."""
     reported = F.coalesce("changed.status_novo", "created.status")
     status = recode(reported, SILVER_STATUSES)
     reason = F.when(F.isnull("created"), "no_creation").when(status.isNull(), "unusable_status")
@@ -86,16 +97,27 @@ def landing_to_silver_orders(
     *,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    consumer: Consumer = DRAIN,
 ) -> DataFrame:
     """Merge streamed orders into their silver table and quarantine those that are incomplete.
 
-    Reads the landing tree in ``landing_dir`` or, without one, the message log itself.
+    Follows the landing tree in ``landing_dir`` or, without one, the message log itself. Only new
+    files are parsed, and only the orders that they mention are merged.
     """
     lake = Lakehouse(spark, output_dir)
-    messages = read_landing(spark, landing_dir) if landing_dir else read_messages(spark, data_dir)
-    orders = materialize(streamed_orders(messages))
-    lake.table(UNUSABLE_ORDERS).replace(orders.dropna(subset="reason"))
-    silver = lake.table(STREAMED_ORDERS)
-    is_complete = F.isnotnull("data_pedido") & F.isnotnull("status")
-    silver.merge(orders.select(*SILVER_COLUMNS), ORDER_KEY, keep=is_complete)
-    return silver.read()
+    milestones = lake.table(ORDER_MILESTONES)
+
+    def handle(batch: DataFrame, _: str) -> None:
+        news = materialize(fold_milestones(order_milestones(batch)))
+        append_folded(milestones, news, fold_milestones)
+        known = fold_milestones(milestones.matching(news.select(*ORDER_KEY)))
+        orders = materialize(streamed_orders(known))
+        lake.table(UNUSABLE_ORDERS).merge(orders, ORDER_KEY, keep=F.isnotnull("reason"))
+        is_fit = F.isnotnull("data_pedido") & F.isnotnull("status")
+        lake.table(STREAMED_ORDERS).merge(orders.select(*SILVER_COLUMNS), ORDER_KEY, keep=is_fit)
+
+    if landing_dir:
+        messages = stream_landing(spark, landing_dir, consumer.batch_size)
+    else:
+        messages = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
+    return consumer.feed(lake, STREAMED_ORDERS, messages, handle)

@@ -116,5 +116,5 @@ def stream_payment_matching(
         append_unseen(events, billing_events(batch))
         update_matches(matches, events, hours)
 
-    messages = stream_messages(spark, data_dir, consumer.batch_size)
+    messages = stream_messages(spark, data_dir, consumer.batch_size, output_dir)
     return consumer.feed(lake, PAYMENT_MATCHES, messages, handle).drop(EVENT_DATE)

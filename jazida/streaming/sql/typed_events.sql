@@ -12,10 +12,15 @@ SELECT
     if(json_type(p, 'quantidade') LIKE '%BIGINT', p ->> 'quantidade', NULL)::BIGINT AS quantidade,
     if(json_type(p, 'quantidade_nova') LIKE '%BIGINT', p ->> 'quantidade_nova', NULL)::BIGINT
         AS quantidade_nova,
+    if(json_type(p, 'quantidade_anterior') LIKE '%BIGINT', p ->> 'quantidade_anterior', NULL)::BIGINT
+        AS quantidade_anterior,
     try_cast(json_extract(p, 'valor_total') || '' AS DECIMAL(18, 2)) AS valor_total,
     try_cast(json_extract(p, 'valor') || '' AS DECIMAL(18, 2)) AS valor,
     try_cast(json_extract(p, 'preco_unitario') || '' AS DECIMAL(18, 2)) AS preco_unitario,
     if(json_type(p, 'sku_produto') = 'VARCHAR', p ->> 'sku_produto', NULL) AS sku_produto,
+    if(json_type(p, 'nome_produto') = 'VARCHAR', p ->> 'nome_produto', NULL) AS nome_produto,
+    if(json_type(p, 'categoria') = 'VARCHAR', p ->> 'categoria', NULL) AS categoria,
+    if(json_type(p, 'fabricante') = 'VARCHAR', p ->> 'fabricante', NULL) AS fabricante,
     if(json_type(p, 'status') = 'VARCHAR', p ->> 'status', NULL) AS status,
     if(json_type(p, 'status_anterior') = 'VARCHAR', p ->> 'status_anterior', NULL) AS status_anterior,
     if(json_type(p, 'status_novo') = 'VARCHAR', p ->> 'status_novo', NULL) AS status_novo,

@@ -1,7 +1,7 @@
 """Topics as folders of JSON messages: ``<root>/topics/<topic>/partition_id=<n>/``."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ PARTITIONS = 4
 # Kept apart from the messages, so that offsets go on rising after retention empties a partition.
 NEXT_OFFSETS = TableSpec("bronze", "eventos", "proximos_offsets")
 
+# The log as the last cleanup left it. Its property ``KEPT_SINCE`` binds all readers of the topics.
+RETAINED_MESSAGES = TableSpec("bronze", "eventos", "fila_mensagens")
+KEPT_SINCE = "kept_since"
+
 _OFFSET_TYPE = "struct<topic: string, partition_id: bigint, next_offset: bigint>"
 _MESSAGE_SCHEMA = (
     "key string, value {}, partition bigint, offset bigint, timestamp timestamp, headers string"
@@ -67,6 +71,19 @@ def _as_log(messages: DataFrame) -> DataFrame:
     )
 
 
+def kept_since(spark: SparkSession, *roots: str | None) -> datetime | None:
+    """The latest cutoff of a cleanup in any of some lakehouses."""
+    tables = (Lakehouse(spark, root).table(RETAINED_MESSAGES) for root in set(roots) - {None})
+    cutoffs = filter(None, (table.get_property(KEPT_SINCE) for table in tables))
+    return max(map(datetime.fromisoformat, cutoffs), default=None)
+
+
+def is_retained(spark: SparkSession, *roots: str | None) -> Column:
+    """Whether a message has survived the cleanups in some lakehouses."""
+    cutoff = kept_since(spark, *roots)
+    return F.col("msg_ts") >= cutoff if cutoff else F.lit(True)
+
+
 def partition_for(key: Column | str, partitions: int) -> Column:
     """The partition of a key, the same in every run. Messages without a key go to the first."""
     return F.when(F.isnull(key), 0).otherwise(F.pmod(F.xxhash64(key), partitions))

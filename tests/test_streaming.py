@@ -17,16 +17,18 @@ from jazida.errors import JazidaError
 from jazida.jobs import JOBS
 from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
-from jazida.streaming import current_state, landing, live_totals, payments
+from jazida.streaming import current_state, incremental, landing, live_totals, payments
 from jazida.streaming.consumer import DRAIN, Consumer
-from jazida.streaming.offsets import RETAINED_MESSAGES, topic_poll, topic_retention_cleanup
+from jazida.streaming.offsets import topic_poll, topic_retention_cleanup
 from jazida.streaming.order_events import (
+    ORDER_MILESTONES,
     UNUSABLE_ORDERS,
     landing_to_silver_orders,
     order_event_fields,
 )
 from jazida.streaming.topic_log import (
     NEXT_OFFSETS,
+    RETAINED_MESSAGES,
     partition_for,
     publish,
     read_topics,
@@ -172,6 +174,46 @@ def test_a_resumed_group_lands_its_backlog_once(
     assert fetch(positions) == sorted(run_sql(odd_dir, ends))
 
 
+@pytest.mark.parametrize(
+    ("name", "spec", "topic", "kind"),
+    [
+        ("stream_customer_upsert", current_state.CUSTOMER_STATE, "clientes", "CLIENTE_CRIADO"),
+        ("stream_product_state", current_state.PRODUCT_STATE, "produtos", "PRODUTO_CRIADO"),
+        ("landing_to_silver_orders", ORDER_MILESTONES, "pedidos", "PEDIDO_CRIADO"),
+    ],
+)
+def test_twenty_updates_write_twenty_rows_of_state(spark, inbox, lake, name, spec, topic, kind):
+    for batch, keys in enumerate([range(2_000), range(0, 2_000, 100)]):
+        payloads = ({f"{topic[:-1]}_id": key, "status": "PAGO"} for key in keys)
+        values = (event(f"e{batch}-{n}", kind, NOON, **fields) for n, fields in enumerate(payloads))
+        write_table(inbox, "fila_mensagens", (message(0, value, topic) for value in values))
+        assert JOBS[name](spark, inbox, output_dir=lake.root).count() == 2_000
+    assert lake.table(spec).changes(1, 2).count() == 20
+
+
+def test_a_table_that_has_doubled_is_folded_again(spark, odd_dir, inbox, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "TIDY_EVERY", 2)
+    deliver_in_parts(odd_dir, inbox, "pedidos_cdc", parts=4)
+    options = {"output_dir": lake.root, "consumer": Consumer(batch_size=1)}
+    replica = current_state.stream_cdc_apply(spark, inbox, **options)
+    assert_matches_sql(replica, odd_dir, definition_sql("stream_cdc_apply"))
+    folded = lake.table(current_state.ORDER_REPLICA).read(2)
+    assert folded.count() == folded.select("pedido_id").distinct().count()
+
+
+def test_a_follower_works_off_a_backlog_without_waiting(spark, inbox, lake):
+    consumer = Consumer(follow=True, batch_size=1, batch_timeout=86_400)
+    for offset in range(3):
+        write_table(inbox, "fila_mensagens", [message(offset, event(f"e{offset}", "x", NOON))])
+    last_batch = Path(lake.checkpoint(consumer.group_id, landing.LANDED_EVENTS), "commits", "2")
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output_dir": lake.root, "consumer": consumer}
+        pool.submit(landing.stream_bronze_landing, spark, inbox, **options)
+        caught_up = any(time.sleep(0.1) or last_batch.exists() for _ in range(600))
+        consumer.shutdown.set()
+    assert caught_up
+
+
 def test_a_new_version_withdraws_the_revenue_of_the_old_one(spark, inbox, lake):
     def revenue_after(row):
         write_table(inbox, "pedidos_vendas", [row])
@@ -267,6 +309,32 @@ def test_a_poll_fills_its_batch_across_holes(spark, odd_dir, limit):
     assert_matches_sql(topic_poll(spark, odd_dir, limit=limit), odd_dir, expected)
 
 
+def test_a_poll_pushes_its_offsets_into_the_scan(spark, inbox, capsys):
+    write_table(inbox, "fila_mensagens", (message(offset, "{}") for offset in range(0, 90_000, 9)))
+    commit = {"group_id": "g", "committed_offset": 50_000, "committed_at": at("2026-09-05")}
+    write_table(inbox, "commits_consumidor", [message(0, None) | commit])
+    polled = topic_poll(spark, inbox, limit=1)
+    polled.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(msg_offset,49158)" in plan
+    assert "LessThanOrEqual(msg_offset,53244)" in plan
+    assert polled.first().msg_offset == 50_004
+
+
+def test_expired_messages_reach_no_reader_and_are_removed_once(spark, inbox, lake):
+    def cleanup():
+        return fetch(topic_retention_cleanup(spark, inbox, output_dir=lake.root).drop("topic"))
+
+    value = event("e1", "x", NOON)
+    expired = message(0, value, msg_ts=at("2026-09-04"))
+    write_table(inbox, "fila_mensagens", [expired, message(1, value)])
+    commit = {"group_id": "g", "committed_offset": 0, "committed_at": at("2026-09-05")}
+    write_table(inbox, "commits_consumidor", [expired | commit])
+    assert (cleanup(), cleanup()) == ([(0, 1, 1, 1, 2, 1)], [(0, 0, 1, 1, 2, 0)])
+    assert fetch(topic_poll(spark, inbox, output_dir=lake.root).select("msg_offset")) == [(1,)]
+    assert landing.stream_bronze_landing(spark, inbox, output_dir=lake.root).count() == 1
+
+
 def test_offsets_go_on_after_retention_has_emptied_a_partition(spark, inbox, lake):
     old = message(41, "{}", msg_ts=at("2026-09-05T09:59:59"))
     kept = message(7, "{}", partition_id=1, msg_ts=at("2026-09-05T10:00"))
