@@ -14,6 +14,7 @@ from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.workspace import materialize
 
 SEGMENT_CENTRES = TableSpec("gold", "cliente", "ml_segmentos")
+SEGMENT_MEMBERS = TableSpec("gold", "cliente", "ml_segmentos_clientes")
 SEGMENTS = 5
 MEASURES = ("recency_days", "purchases", "spend")
 
@@ -82,8 +83,9 @@ def customer_segments(
     run_date: date = RUN_DATE,
     segments: int = SEGMENTS,
 ) -> DataFrame:
-    """Cluster customers by recency, frequency and spend, and store each segment's centre."""
+    """Cluster customers by recency, frequency and spend, and store members and centres."""
+    lake = Lakehouse(spark, output_dir)
     customers = materialize(purchase_measures(read_purchases(spark, data_dir), run_date))
-    segmented = with_segments(customers, segments)
-    Lakehouse(spark, output_dir).table(SEGMENT_CENTRES).replace(segment_centres(segmented))
+    segmented = lake.store(SEGMENT_MEMBERS, with_segments(customers, segments))
+    lake.table(SEGMENT_CENTRES).replace(segment_centres(segmented))
     return segmented

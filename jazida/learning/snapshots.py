@@ -1,6 +1,6 @@
 """Training data: what was known about each customer on a day, and what they did next."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from jazida.sources.workspace import materialize
 # The models are scored on this day, the last whose outcomes are all known by the run date.
 SCORING_DAY = date(2026, 6, 1)
 HORIZON_DAYS = 90
-TRAINING_PERIODS = 2
 
 _LOOKBACK_DAYS = (30, HORIZON_DAYS, 180)
 
@@ -28,17 +27,21 @@ def with_feature_vector(rows: DataFrame, features: dict[str, Column]) -> DataFra
     return assembler.transform(rows.withColumns(features)).drop(*features)
 
 
-def customer_snapshots(purchases: DataFrame, days: list[date]) -> DataFrame:
+def customer_snapshots(purchases: DataFrame, last_day: date) -> DataFrame:
     """Per day in ``as_of`` and customer who had bought before it: history and ``next`` spending.
 
-    Only the two ``next_`` columns see purchases from that day on.
+    The days go back from ``last_day`` in steps of the horizon, as far as there are purchases. Only
+    the two ``next_`` columns see purchases from such a day on.
     """
+    furthest = F.ceil(F.datediff(F.lit(last_day), "data_pedido") / HORIZON_DAYS).cast("int")
+    steps_back = F.explode(F.sequence(F.lit(0), F.greatest(furthest, F.lit(0))))
     age = F.datediff("as_of", "data_pedido")
     is_past, is_next = age > 0, age.between(1 - HORIZON_DAYS, 0)
     periods = {"all": is_past, "next": is_next}
     periods |= {f"last_{span}d": age.between(1, span) for span in _LOOKBACK_DAYS}
     return (
-        purchases.withColumn("as_of", F.explode(F.lit(days)))
+        purchases.withColumn("steps", steps_back)
+        .withColumn("as_of", F.date_sub(F.lit(last_day), F.col("steps") * HORIZON_DAYS))
         .where(is_past | is_next)
         .groupBy("cliente_id", "as_of")
         .agg(
@@ -52,9 +55,8 @@ def customer_snapshots(purchases: DataFrame, days: list[date]) -> DataFrame:
 
 
 def training_and_scoring(purchases: DataFrame, scoring_day: date) -> tuple[DataFrame, DataFrame]:
-    """Snapshots with ``features``: those whose horizon ends by ``scoring_day``, and its own."""
-    days = [scoring_day - timedelta(days=HORIZON_DAYS * n) for n in range(TRAINING_PERIODS + 1)]
-    snapshots = materialize(customer_snapshots(purchases, days))
+    """Snapshots with ``features``: all whose horizon ends by ``scoring_day``, and its own."""
+    snapshots = materialize(customer_snapshots(purchases, scoring_day))
     history = snapshots.drop("cliente_id", "as_of", "next_purchases", "next_spend").columns
     pace = F.col("all_purchases") / (F.col("tenure_days") + _LOOKBACK_DAYS[0])
     features = {f"log_{name}": log_scale(name) for name in history} | {

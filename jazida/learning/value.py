@@ -1,6 +1,7 @@
 """How much will each customer spend next?"""
 
 from datetime import date
+from math import log
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,9 @@ SPEND_FORECASTS = TableSpec("gold", "cliente", "ml_valor")
 
 _RIDGE = 0.01
 
+# The logarithm of the greatest amount that a money column can hold. It keeps forecasts finite.
+_LOG_MAX_MONEY = log(1e16)
+
 
 def spend_forecasts(purchases: DataFrame, scoring_day: date) -> DataFrame:
     """Each customer's predicted spend in the horizon that opens on ``scoring_day``.
@@ -30,13 +34,12 @@ def spend_forecasts(purchases: DataFrame, scoring_day: date) -> DataFrame:
         scored = scoring.withColumn("prediction", log_scale(previous))
     else:
         scored = GeneralizedLinearRegression(regParam=_RIDGE).fit(training).transform(scoring)
-    # A line extrapolates without limit, so no forecast exceeds what has been seen before.
-    ceiling = F.greatest(F.lit(highest), log_scale(previous))
+    finite = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LOG_MAX_MONEY))
     return scored.select(
         "cliente_id",
         previous.alias("previous_spend"),
         F.col("next_spend").alias("actual_spend"),
-        F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), ceiling)).alias("predicted_spend"),
+        F.expm1(finite).alias("predicted_spend"),
     )
 
 

@@ -1,12 +1,9 @@
 """Probabilistic customer matching after Fellegi and Sunter, learned without labels.
 
-Two customers agree on name, email and CPF not at all, loosely or exactly, which gives 27 patterns.
-Agreeing always means having an equal key, so the sizes of the groups with equal keys tell how many
-of all possible pairs show each pattern. The model is fitted to those 27 exact counts. No pairs are
-listed, except that each member of a group is linked to the group's first.
+The levels at which two customers agree on name, email and CPF make a pattern. The model is fitted
+to the exact number of pairs that show each pattern, out of all pairs in the register.
 """
 
-import logging
 from itertools import product
 from typing import NamedTuple
 
@@ -14,25 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.functions.cpf import identifying_digits
-from jazida.functions.text import fold_name, null_if_empty
-from jazida.matching.entities import (
-    anchor_links,
-    shared_keys,
-    store_entities,
-    usable_email,
-    with_entities,
-)
-from jazida.matching.near_duplicates import MAX_EDITS, MIN_NAME_LENGTH
+from jazida.matching.agreement import FIELDS, MAX_HOLDERS, Agreement, Comparison
+from jazida.matching.entities import store_entities, with_entities
 from jazida.operators.frames import constant_rows, record
-from jazida.operators.lookup import Lookup
-from jazida.operators.similarity import edit_distance_pairs
 from jazida.plans.staging import read_register
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 MATCH_WEIGHTS = TableSpec("silver", "cliente", "slv_cliente__pesos_pareamento")
 MERGED_CUSTOMERS = TableSpec("silver", "cliente", "slv_cliente__unificados")
 REVIEW_QUEUE = TableSpec("silver", "cliente", "slv_cliente__fila_revisao")
@@ -40,11 +25,10 @@ REVIEW_QUEUE = TableSpec("silver", "cliente", "slv_cliente__fila_revisao")
 MERGE_PROBABILITY = 0.95
 REVIEW_PROBABILITY = 0.2
 
-FIELDS = ("nome", "email", "cpf")
-DIFFERENT, SIMILAR, EQUAL = LEVELS = ("different", "similar", "equal")
+LEVELS = tuple(level.name.lower() for level in Agreement)
+DIFFERENT, EQUAL = LEVELS[Agreement.DIFFERENT], LEVELS[Agreement.EQUAL]
 PATTERNS = tuple(product(range(len(LEVELS)), repeat=len(FIELDS)))
 
-_CPF_BASE_DIGITS = 9
 _EM_STEPS = 500
 _PSEUDO_PAIRS = 0.5
 
@@ -64,61 +48,6 @@ class MatchModel(NamedTuple):
         return same / (same + other)
 
 
-def comparison_keys(register: DataFrame) -> DataFrame:
-    """Per customer and field, an array of the key for loose and the key for exact agreement.
-
-    Loosely equal are names with the same first spelling within a typing slip, addresses with the
-    same mailbox at any provider, and CPFs that differ in their check digits only.
-    """
-    cleaned = register.select(
-        "cliente_id",
-        null_if_empty(fold_name("nome")).alias("nome"),
-        usable_email("email").alias("email"),
-        identifying_digits("cpf").alias("cpf"),
-    )
-    customers = materialize(cleaned.distinct())
-    long_names = customers.select("nome").where(F.length("nome") >= MIN_NAME_LENGTH)
-    spellings = (
-        edit_distance_pairs(long_names, MAX_EDITS)
-        .groupBy(F.greatest("item_a", "item_b").alias("nome"))
-        .agg(F.min(F.least("item_a", "item_b")).alias("first_spelling"))
-    )
-    loose = {
-        "nome": F.coalesce("first_spelling", "nome"),
-        "email": F.substring_index("email", "@", 1),
-        "cpf": F.substring("cpf", 1, _CPF_BASE_DIGITS),
-    }
-    spelled = Lookup(materialize(spellings), ["nome"]).join(customers)
-    keys = {name: F.array(loose[name], name) for name in FIELDS}
-    return spelled.withColumns(keys).select("cliente_id", *FIELDS)
-
-
-def pattern_keys(customers: DataFrame) -> DataFrame:
-    """Per customer and pattern, a ``key`` shared with all who agree at least that closely."""
-    level_table = ", ".join(f"array{pattern}" for pattern in PATTERNS)
-    wanted = customers.selectExpr("*", f"posexplode(array({level_table})) AS (pattern, levels)")
-    levels = [F.col("levels")[at] for at in range(len(FIELDS))]
-    parts = {
-        name: F.when(level == 0, "").otherwise(F.element_at(name, level))
-        for name, level in zip(FIELDS, levels)
-    }
-    key = record(pattern=F.col("pattern"), digest=F.xxhash64(*FIELDS))
-    complete = wanted.where("pattern > 0").withColumns(parts).dropna()
-    return complete.select("cliente_id", key.alias("key"))
-
-
-def pair_counts(groups: DataFrame, customers: int) -> np.ndarray:
-    """How many of all pairs of customers show exactly each of ``PATTERNS``."""
-    holders = F.col("holders")
-    per_pattern = groups.groupBy("key.pattern").agg(F.sum(holders / 2 * (holders - 1)))
-    at_least = dict(per_pattern.collect()) | {0: customers / 2 * (customers - 1)}
-    counts = np.array([at_least.get(number, 0.0) for number in range(len(PATTERNS))])
-    counts = counts.reshape([len(LEVELS)] * len(FIELDS))
-    for axis in range(len(FIELDS)):
-        counts = -np.diff(counts, axis=axis, append=0)
-    return counts.clip(min=0).ravel()
-
-
 def fit(counts: np.ndarray) -> MatchModel:
     """Split the counted pairs into duplicates and strangers by expectation maximization."""
     has_level = np.array(PATTERNS)[:, :, None] == np.arange(len(LEVELS))
@@ -131,47 +60,28 @@ def fit(counts: np.ndarray) -> MatchModel:
     probabilities = np.count_nonzero(PATTERNS, axis=1) >= 2
     for _ in range(_EM_STEPS):
         duplicates = counts * probabilities
-        share = duplicates.sum() / (counts.sum() + _PSEUDO_PAIRS)
+        share = (duplicates.sum() + _PSEUDO_PAIRS) / (counts.sum() + 2 * _PSEUDO_PAIRS)
         model = MatchModel(share, level_shares(duplicates), level_shares(counts - duplicates))
         probabilities = model.probabilities()
     return model
 
 
-def score_links(links: DataFrame, customers: DataFrame, model: MatchModel) -> DataFrame:
-    """Give each link its agreement on every field and its ``match_probability``."""
-    keys = customers.select("cliente_id", F.struct(*FIELDS).alias("keys"))
-    keys_of = Lookup(keys, ["cliente_id"])
-    pairs = links.toDF("cliente_id_a", "cliente_id_b")
-    for side in "ab":
-        pairs = keys_of.join(pairs.withColumn("cliente_id", F.col(f"cliente_id_{side}")))
-        pairs = pairs.withColumnRenamed("keys", side)
-    pattern, agreements = F.lit(0), []
-    for name in FIELDS:
-        a, b = F.col("a")[name], F.col("b")[name]
-        level = F.when(a[1] == b[1], 2).when(a[0] == b[0], 1).otherwise(0)
-        pattern = pattern * len(LEVELS) + level
-        agreements.append(F.lit(list(LEVELS))[level].alias(f"{name}_agreement"))
-    probability = F.lit(model.probabilities().tolist())[pattern].alias("match_probability")
-    return pairs.select("cliente_id_a", "cliente_id_b", *agreements, probability)
-
-
-def learn_matches(register: DataFrame) -> tuple[MatchModel, DataFrame]:
-    """Fit the model to a register and score the links between customers who agree on anything."""
-    customers = materialize(comparison_keys(register))
-    # Whoever agrees with nobody even loosely adds only to the pairs that differ in everything.
-    involved = materialize(_agreeing_with_someone(customers))
-    holders = pattern_keys(involved)
-    groups = shared_keys(holders)
-    model = fit(pair_counts(groups, customers.count()))
-    links = materialize(anchor_links(holders, groups).distinct())
-    return model, score_links(links, involved, model)
-
-
-def _agreeing_with_someone(customers: DataFrame) -> DataFrame:
-    loose_keys = F.array(*(F.xxhash64(F.lit(name), F.col(name)[0]) for name in FIELDS))
-    holders = customers.withColumn("key", F.explode(loose_keys))
-    shared = holders.groupBy("key").count().where("count > 1").select("key")
-    return Lookup(materialize(shared), ["key"]).join(holders, "semi").drop("key").distinct()
+def learn_matches(
+    comparison: Comparison, review_probability: float
+) -> tuple[MatchModel, DataFrame]:
+    """Fit the model, and give each pair that may matter its agreements and ``match_probability``."""
+    counts = comparison.pattern_counts()
+    model = fit(counts.ravel())
+    probabilities = model.probabilities()
+    name_alone = probabilities.reshape(counts.shape)[:, 0, 0]
+    namesakes = comparison.namesakes(np.flatnonzero(name_alone >= review_probability).tolist())
+    pattern = sum(F.col(name) * len(LEVELS) ** place for place, name in enumerate(FIELDS[::-1]))
+    return model, comparison.identified.union(namesakes).select(
+        "cliente_id_a",
+        "cliente_id_b",
+        *(F.lit(list(LEVELS))[F.col(name)].alias(f"{name}_agreement") for name in FIELDS),
+        F.lit(probabilities.tolist())[pattern].alias("match_probability"),
+    )
 
 
 def decide(scored: DataFrame, merge_probability: float, review_probability: float) -> DataFrame:
@@ -205,13 +115,15 @@ def learned_customer_matching(
     output_dir: str | None = None,
     merge_probability: float = MERGE_PROBABILITY,
     review_probability: float = REVIEW_PROBABILITY,
+    max_holders: int = MAX_HOLDERS,
 ) -> DataFrame:
     """Learn a match score, merge sure duplicates into one customer and queue doubtful pairs.
 
-    Stores the weights, every customer's merged id and the queue, and returns the decided links.
+    Stores the weights, every customer's merged id and the queue, and returns the decided links. An
+    email or CPF that more than ``max_holders`` different records share counts as a placeholder.
     """
-    lake, register = Lakehouse(spark, output_dir), read_register(spark, data_dir)
-    model, scored = learn_matches(register)
+    lake, register = Lakehouse(spark, output_dir), read_register(spark, data_dir, output_dir)
+    model, scored = learn_matches(Comparison(register, max_holders), review_probability)
     lake.table(MATCH_WEIGHTS).replace(weight_table(spark, model))
     links = materialize(decide(scored, merge_probability, review_probability))
     sure = links.where("decision = 'merge'").select("cliente_id_a", "cliente_id_b")

@@ -1,8 +1,11 @@
 """Learned models are held to their accuracy on data that they have not seen."""
 
+from collections import Counter
+from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +14,11 @@ from jazida.definitions import definition_sql
 from jazida.learning.churn import churn_model, churn_scores
 from jazida.learning.metrics import MODEL_METRICS
 from jazida.learning.segments import SEGMENT_CENTRES, customer_segments
-from jazida.learning.snapshots import SCORING_DAY
+from jazida.learning.snapshots import SCORING_DAY, training_and_scoring
 from jazida.learning.value import customer_value_model, spend_forecasts
 from jazida.marts.customers import read_purchases
 from jazida.matching import learned
-from jazida.matching.entities import shared_keys
+from jazida.matching.agreement import MAX_EDITS, Agreement, Comparison
 from jazida.plans.staging import read_register
 from tests.builders import customer, order, write_table
 from tests.compare import assert_matches_sql, fetch, run_sql
@@ -96,6 +99,13 @@ def test_predictions_do_not_depend_on_the_future(spark, small_dir, predict, colu
     assert predictions(purchases) == pytest.approx(predictions(past))
 
 
+def test_models_learn_from_every_complete_period(spark, inbox):
+    write_table(inbox, "pedidos_vendas", [order("A", "2025-01-01")])
+    training, _ = training_and_scoring(read_purchases(spark, inbox), SCORING_DAY)
+    days_back = training.select(F.datediff(F.lit(SCORING_DAY), "as_of"))
+    assert fetch(days_back) == [(90,), (180,), (270,), (360,), (450,)]
+
+
 def test_segments_are_tight_and_their_centres_are_stored(spark, medium_dir, lake):
     segmented = customer_segments(spark, medium_dir, output_dir=lake.root)
     *measures, segment = columns_of(segmented)
@@ -150,9 +160,11 @@ def made_up_register():
             yield customer(f"B{number:03d}", **second)
 
 
-def test_matching_merges_sure_duplicates_and_queues_doubtful_ones(spark, inbox, lake):
+def test_matching_merges_sure_duplicates_and_queues_doubtful_ones(spark, inbox, lake, caplog):
     write_table(inbox, "clientes_cadastro", made_up_register())
-    links = learned.learned_customer_matching(spark, inbox, output_dir=lake.root)
+    with caplog.at_level("INFO", "jazida"):
+        links = learned.learned_customer_matching(spark, inbox, output_dir=lake.root)
+    assert "match rate of slv_cliente__unificados: 13.6%" in caplog.text
     assert fetch(links.select("cliente_id_a", "cliente_id_b", "decision")) == [
         (f"A{n:03d}", f"B{n:03d}", "merge" if n < 45 else "review") for n in range(60)
     ]
@@ -161,17 +173,64 @@ def test_matching_merges_sure_duplicates_and_queues_doubtful_ones(spark, inbox,
     assert lake.table(learned.REVIEW_QUEUE).read().count() == 15
 
 
-def test_pattern_counts_equal_those_of_comparing_all_pairs(spark, odd_dir):
-    keys = learned.comparison_keys(read_register(spark, odd_dir))
-    people = keys.select(*learned.FIELDS).collect()
-    expected = dict.fromkeys(learned.PATTERNS, 0)
-    for place, one in enumerate(people):
-        for other in people[:place]:
-            pairs_per_field = (zip(mine, theirs) for mine, theirs in zip(one, other))
-            levels = (sum(a is not None and a == b for a, b in pairs) for pairs in pairs_per_field)
-            expected[tuple(levels)] += 1
-    counts = learned.pair_counts(shared_keys(learned.pattern_keys(keys)), len(people))
-    assert counts.tolist() == list(expected.values())
+def test_matching_judges_each_pair_by_its_own_whole_values(spark, inbox):
+    records = {
+        "S1": ("Joao Pereira", "joao.pereira@example.com", None),
+        "S2": ("Joao Pereora", "joao.peraira@example.com", None),
+        "T1": ("Rita Exemplo", None, "52998224725"),
+        "T2": ("Rita Exemplo", None, "12998224725"),
+        "M1": ("Maria Aparecida Sauza Lama", None, "11144477735"),
+        "M2": ("Maria Aparecida Souza Lima", None, "11144477735"),
+        "M3": ("Maria Aparecida Souza Limo", None, "11144477735"),
+    }
+    slips = (customer(key, **dict(zip(learned.FIELDS, row))) for key, row in records.items())
+    write_table(inbox, "clientes_cadastro", [*made_up_register(), *slips])
+    links = learned.learned_customer_matching(spark, inbox).where("cliente_id_a > 'C'")
+    assert [row[:5] for row in fetch(links)] == [
+        ("M1", "M2", "similar", "different", "equal"),
+        ("M2", "M3", "similar", "different", "equal"),
+        ("S1", "S2", "similar", "similar", "different"),
+        ("T1", "T2", "equal", "different", "similar"),
+    ]
+
+
+def test_every_doubtful_pair_of_a_group_is_queued(spark, inbox):
+    names = {"C1": "Ana Exemplo", "C2": "Bruno Modelo", "C3": "Carla Amostra"}
+    rows = (customer(key, nome=name, email=None) for key, name in names.items())
+    write_table(inbox, "clientes_cadastro", rows)
+    queued = learned.learned_customer_matching(spark, inbox).where("decision = 'review'")
+    assert [row[:2] for row in fetch(queued)] == list(combinations(names, 2))
+
+
+def test_pattern_counts_equal_those_of_comparing_all_pairs(spark, inbox, as_if_large):
+    random, max_holders = Random(2), 6
+    pools = {
+        "nome": ["ana lu", "ana li", *["maria souza"] * 3, "maria sousa", "mario sousa", None],
+        "email": [*["loja@example.com"] * 4, *(f"cliente{n}@example.com" for n in (1, 2, 34)), None],
+        "cpf": [*(f"{n:02d}998224725" for n in (52, 53, 63, 77, 88, 99)), None, None],
+    }
+    people = {tuple(map(random.choice, pools.values())) for _ in range(40)}
+    rows = (customer(f"C{n}", **dict(zip(pools, person))) for n, person in enumerate(people))
+    write_table(inbox, "clientes_cadastro", rows)
+    holders = Counter(value for person in people for value in person)
+    distances = {
+        pair: duckdb.execute("SELECT levenshtein(?, ?)", pair).fetchone()[0]
+        for pool in pools.values()
+        for pair in product(set(pool) - {None}, repeat=2)
+    }
+
+    def level(name, *pair):
+        if distances.get(pair, 9) > MAX_EDITS[name]:
+            return Agreement.DIFFERENT
+        if max(map(holders.get, pair)) > max_holders:
+            return Agreement.WIDESPREAD if name == "nome" else Agreement.DIFFERENT
+        if 8 * distances[pair] > min(map(len, pair)):
+            return Agreement.LOOSE
+        return Agreement.SIMILAR if distances[pair] else Agreement.EQUAL
+
+    expected = Counter(tuple(map(level, pools, *pair)) for pair in combinations(people, 2))
+    counts = Comparison(read_register(spark, inbox), max_holders).pattern_counts()
+    assert {pattern: n for pattern, n in np.ndenumerate(counts) if n} == expected
 
 
 def test_matching_an_empty_register_finds_nothing(spark, empty_dir):
