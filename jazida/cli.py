@@ -75,7 +75,6 @@ def _as_of(now: datetime) -> dict[str, object]:
         "run_date": today,
         "cutoff": today,
         "scoring_day": today - timedelta(days=HORIZON_DAYS),
-        "first_load": None,
         "batch_starts": (),
     }
 

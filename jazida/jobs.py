@@ -8,21 +8,46 @@ from jazida.governance import (
     access,
     audit,
     classification,
+    correction,
+    coverage,
+    erasure,
     lineage,
     masking,
     retention,
     subject_requests,
 )
 from jazida.learning import churn, segments, value
-from jazida.marts import customers, funnel, inventory, products, revenue, star_schema
+from jazida.marts import (
+    audience,
+    cash_flow,
+    customers,
+    funnel,
+    inventory,
+    product_dimension,
+    products,
+    revenue,
+    star_schema,
+    suppliers,
+)
 from jazida.matching import entities, learned, near_duplicates
-from jazida.monitoring import alerts, freshness, health, latency, storage
+from jazida.monitoring import (
+    alerts,
+    freshness,
+    health,
+    latency,
+    maintenance,
+    stalls,
+    storage,
+    timeliness,
+)
 from jazida.plans import (
     bronze,
     change_log,
     customer_history,
     daily_batch,
+    data_vault,
     gold,
+    operations,
     seeds,
     silver,
     staging,
@@ -39,6 +64,7 @@ from jazida.quality import (
     reconciliation,
     scorecard,
     suites,
+    transitions,
 )
 from jazida.streaming import (
     current_state,
@@ -55,6 +81,8 @@ Job = Callable[..., DataFrame]
 JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "Batch models": (
         daily_batch.daily_batch_build,
+        operations.daily_operations,
+        operations.daily_operations_cycle,
         bronze.bronze_orders_load,
         staging.stage_orders,
         staging.stage_customers,
@@ -68,6 +96,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         gold.gold_refresh_differences,
         customer_history.customer_history_snapshot,
         change_log.cdc_order_history,
+        data_vault.load_data_vault,
     ),
     "Topics and streams": (
         topic_log.topic_publish,
@@ -108,6 +137,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         payloads.payload_field_drift,
         profile.approx_order_profile,
         expectations.learned_quality_expectations,
+        transitions.order_status_transitions,
     ),
     "Monitoring": (
         freshness.bronze_freshness_gate,
@@ -118,12 +148,16 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         alerts.quality_incident_durations,
         latency.late_arrival_profile,
         latency.ingest_latency_quantiles,
+        stalls.consumer_stalls,
+        timeliness.sla_error_budget,
         storage.compaction_plan,
+        maintenance.compact_table,
         storage.table_version_expiry,
         storage.storage_tier_report,
     ),
     "Governance": (
         masking.customer_role_masking,
+        coverage.pii_policy_coverage,
         masking.customer_pseudonymization,
         classification.pii_column_scan,
         access.access_rights_audit,
@@ -135,8 +169,10 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         lineage.lineage_gold_sources,
         lineage.lineage_coverage,
         retention.bronze_retention_archive,
+        retention.long_term_retention,
         subject_requests.subject_access_export,
-        subject_requests.subject_erasure,
+        erasure.subject_erasure,
+        correction.subject_correction,
         subject_requests.subject_request_deadlines,
     ),
     "Marts and features": (
@@ -144,9 +180,12 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         revenue.revenue_dashboard_totals,
         revenue.daily_revenue_outliers,
         revenue.net_revenue_daily,
+        cash_flow.daily_cash_flow,
         star_schema.date_dimension,
+        product_dimension.product_dimension,
         star_schema.order_fact_customer_asof,
         customers.customer_360,
+        audience.marketing_audience,
         customers.churn_features,
         customers.cohort_lifetime_value,
         customers.approx_active_customers,
@@ -156,6 +195,8 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         funnel.order_funnel,
         inventory.stockout_periods,
         inventory.stock_cover,
+        inventory.stock_turnover,
+        suppliers.supplier_scorecard,
     ),
     "Matching and learning": (
         entities.customer_entity_resolution,
@@ -179,4 +220,6 @@ GATES = (
     freshness.bronze_freshness_gate,
     alerts.alert_rule_coverage,
     audit.access_log_integrity,
+    erasure.subject_erasure,
+    operations.daily_operations,
 )

@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.clock import RUN_DATE
+from jazida.clock import RUN_DATE, midnight
 from jazida.domain import ORDER_CREATED, STOCK_UPDATED
-from jazida.functions.dates import utc_date
+from jazida.functions.dates import HOUR_SECONDS, utc_date
+from jazida.operators.frames import as_rows, record
 from jazida.operators.keyed import latest_per_key
-from jazida.operators.ordered import unbroken_runs
+from jazida.operators.ordered import OrderedGroups, unbroken_runs
 from jazida.sources.workspace import materialize
 from jazida.streaming.events import read_messages, typed_events
 
@@ -37,17 +38,62 @@ def stockouts(messages: DataFrame) -> DataFrame:
     )
 
 
-def days_of_cover(messages: DataFrame, last_day: date, sales_days: int = SALES_DAYS) -> DataFrame:
-    """Per SKU, for how many days its latest stock lasts at the pace of its recent sales."""
-    stock = latest_per_key(stock_updates(messages, "sku_produto"), ["sku_produto"], _EVENT_ORDER)
-    first_day = last_day - timedelta(days=sales_days - 1)
-    sales = (
+def units_sold(messages: DataFrame, last_day: date, days: int) -> DataFrame:
+    """Per SKU, the ``units`` ordered in the last days, whether or not they were cancelled later."""
+    return (
         typed_events(messages, "pedidos", ["sku_produto", "quantidade"], [ORDER_CREATED])
-        .where(utc_date("event_ts").between(first_day, last_day))
+        .where(utc_date("event_ts").between(last_day - timedelta(days=days - 1), last_day))
         .distinct()
         .groupBy("sku_produto")
         .agg(F.sum("quantidade").alias("units"))
     )
+
+
+def stock_levels(messages: DataFrame) -> DataFrame:
+    """Each SKU's ``stock`` from ``start`` to ``end``, which are null before and after all readings.
+
+    Until the first reading, the stock is what that reading says it was. It is never below zero.
+    """
+    fields = ["sku_produto", "quantidade_nova", "quantidade_anterior"]
+    readings = typed_events(messages, "produtos", fields, [STOCK_UPDATED]).dropna(subset=fields[:2])
+    in_order = OrderedGroups(materialize(readings.distinct()), ["sku_produto"], _EVENT_ORDER)
+    moment, new = F.col("event_ts"), F.col("quantidade_nova")
+    opening = F.when(F.isnull("previous"), F.coalesce("quantidade_anterior", new))
+    levels = [
+        record(start=F.lit(None).cast("timestamp"), end=moment, stock=opening),
+        record(start=moment, end=F.col("following.event_ts"), stock=new),
+    ]
+    linked = in_order.with_neighbours(previous=["event_ts"], following=["event_ts"])
+    known = linked.select("sku_produto", as_rows(levels)).dropna(subset="stock")
+    return known.withColumn("stock", F.greatest("stock", F.lit(0)))
+
+
+def turnover(messages: DataFrame, last_day: date, days: int = SALES_DAYS) -> DataFrame:
+    """Per SKU, the units sold in the last days against its time-weighted and its closing stock."""
+    closes = F.lit(midnight(last_day + timedelta(days=1)))
+    opens = F.lit(midnight(last_day - timedelta(days=days - 1)))
+    overlap = F.unix_micros(F.least("end", closes)) - F.unix_micros(F.greatest("start", opens))
+    hours = F.greatest(overlap, F.lit(0)) / (HOUR_SECONDS * 1e6)
+    held = stock_levels(messages).where(hours > 0).groupBy("sku_produto").agg(
+        (F.sum(hours * F.col("stock")) / (24 * days)).alias("mean_stock"),
+        F.max_by("stock", F.greatest("start", opens)).alias("closing"),
+        F.sum(F.when(F.col("stock") == 0, hours).otherwise(0.0)).alias("stockout_hours"),
+    )
+    units = F.zeroifnull("units")
+    return held.join(units_sold(messages, last_day, days), "sku_produto", "left").select(
+        "sku_produto",
+        units.alias("units_sold"),
+        "mean_stock",
+        F.try_divide(units, "mean_stock").alias("turnover"),
+        F.when(units > 0, F.col("closing") / units * days).alias("cover_days"),
+        "stockout_hours",
+    )
+
+
+def days_of_cover(messages: DataFrame, last_day: date, sales_days: int = SALES_DAYS) -> DataFrame:
+    """Per SKU, for how many days its latest stock lasts at the pace of its recent sales."""
+    stock = latest_per_key(stock_updates(messages, "sku_produto"), ["sku_produto"], _EVENT_ORDER)
+    sales = units_sold(messages, last_day, sales_days)
     quantity, units = F.col("quantidade_nova"), F.col("units")
     return stock.join(sales, "sku_produto", "left").select(
         "sku_produto",
@@ -67,3 +113,10 @@ def stock_cover(
 ) -> DataFrame:
     """Compare each product's latest stock with its last week of sales to give days of cover."""
     return days_of_cover(read_messages(spark, data_dir), run_date, sales_days)
+
+
+def stock_turnover(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = SALES_DAYS
+) -> DataFrame:
+    """Give each SKU's weekly turnover, with its days of cover and its time out of stock."""
+    return turnover(read_messages(spark, data_dir), run_date, days)

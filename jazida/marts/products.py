@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.errors import JazidaError
 from jazida.functions.products import (
     category_flag_name,
     price_bucket,
@@ -23,7 +22,6 @@ log = logging.getLogger(__name__)
 CATALOGUE = "stg_dim_produto"
 PRODUCT_FEATURES = TableSpec("gold", "produto", "ftr_dim_produto")
 
-MAX_FLAG_COLUMNS = 2_000
 PREVIEW_ROWS = 5
 
 _FEATURE_FUNCTIONS_QUERY = """
@@ -55,10 +53,8 @@ def summarize(products: DataFrame) -> CatalogueSummary:
     mean = F.avg(price.cast("decimal(27,15)")).cast("double")
     statistics = products.agg(F.count("*"), F.min(price), F.max(price), mean).first()
     names = products.select(category_flag_name("categoria")).dropna().distinct()
-    flags = sorted(name for (name,) in names.take(MAX_FLAG_COLUMNS + 1))
-    if len(flags) > MAX_FLAG_COLUMNS:
-        raise JazidaError(f"more than {MAX_FLAG_COLUMNS} categories are too many to be columns")
-    return CatalogueSummary(*statistics, flags)
+    # One name per column of the feature table.
+    return CatalogueSummary(*statistics, sorted(name for (name,) in names.collect()))
 
 
 def product_features(products: DataFrame, summary: CatalogueSummary) -> DataFrame:

@@ -1,10 +1,10 @@
 """Revenue reports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jazida.domain import SALE_STATUSES
-from jazida.functions.money import total
+from jazida.functions.money import finite_or_zero, total
 from jazida.functions.text import recode
 from jazida.plans.gold import GOLD_KEY, read_gold, revenue_by
 from jazida.plans.silver import read_current_orders
@@ -77,11 +77,7 @@ def revenue_outliers(orders: DataFrame, z_limit: float = OUTLIER_Z_SCORE) -> Dat
 
 def glossary_net_revenue(invoice_lines: DataFrame) -> DataFrame:
     """Per shipping day, what was invoiced less returns, discounts and taxes."""
-
-    def finite(name: str) -> Column:
-        return F.when(F.abs(name) < float("inf"), F.col(name)).otherwise(0.0)
-
-    price, discount, tax = map(finite, ("l_extendedprice", "l_discount", "l_tax"))
+    price, discount, tax = map(finite_or_zero, ("l_extendedprice", "l_discount", "l_tax"))
     returned = F.col("l_returnflag") == _RETURN_FLAG
     kept = F.when(returned, 0.0).otherwise(price)
     daily = invoice_lines.groupBy(F.col("l_shipdate").cast("date").alias("dia")).agg(

@@ -1,26 +1,36 @@
 """The health report of the latest run."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jazida.clock import RUN_DATE
 from jazida.functions.dates import utc_text
 from jazida.functions.text import recode
-from jazida.monitoring.alerts import alerts_raised
+from jazida.monitoring.alerts import NO_ALERT, alerts_raised
 from jazida.monitoring.freshness import WATCHED_SOURCES, live_bronze_files
 from jazida.operators.frames import as_rows, constant_rows, record, union_all
+from jazida.plans.daily_batch import SOURCES, run_batch
 from jazida.plans.gold import GOLD_REVENUE, revenue_orders
 from jazida.plans.silver import read_current_orders
 from jazida.quality.gates import report_failures
-from jazida.quality.results import OUTCOMES, TEST_RESULTS, outcome
-from jazida.quality.rules import ERROR
+from jazida.quality.results import OUTCOMES, outcome
+from jazida.quality.rules import ERROR, PASS
 from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import list_raw_files, read_table
 from jazida.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# The alerts on the daily batch's own tests, as ``test=alert``.
+BATCH_ALERTS = (
+    "assert_gold_recency=gold_recency_lag",
+    "assert_late_data_covered=late_data_gap",
+    "assert_revenue_not_negative=revenue_negative",
+)
+
 _HEADINGS = {
     "counts": "Results of the latest run",
     "failing": "Tests that warn or fail, with their alerts",
@@ -97,14 +107,30 @@ def health_report(
 
 
 def batch_health_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str, fail_on_error: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    alerts: tuple[str, ...] = BATCH_ALERTS,
+    fail_on_error: bool = False,
 ) -> DataFrame:
-    """Report on the lakehouse itself: its latest recorded test run, its gold and its raw files."""
+    """Run the daily batch and list its data tests by name, with the alerts that they raise.
+
+    The written report also covers the checks of load times and of freshness.
+    """
     lake = Lakehouse(spark, output_dir)
-    items = health_items(
-        results=lake.table(TEST_RESULTS).read(),
-        rules=read_table(spark, data_dir, "regras_alerta"),
-        gold=lake.table(GOLD_REVENUE).read(),
-        files=list_raw_files(spark, data_dir, WATCHED_SOURCES),
+    models, results = run_batch(lake, data_dir, run_date)
+    alert = recode(F.col("test_name"), dict(pair.split("=") for pair in alerts)).cast("string")
+    rules = results.select("test_name", alert.alias("alert_name"), F.lit(0).alias("posicao"))
+    files = list_raw_files(spark, data_dir, WATCHED_SOURCES)
+    items = health_items(results, rules, models[GOLD_REVENUE.name], files)
+    publish_report(lake, items, fail_on_error)
+    is_data_test = (F.col("model") != SOURCES) & ~F.col("column_name").rlike("(^|,)_")
+    return results.where(is_data_test).select(
+        "test_name",
+        "failures",
+        "status",
+        F.coalesce(alert, F.lit(NO_ALERT)).alias("alert_name"),
+        (alert.isNotNull() & (F.col("status") != PASS)).alias("fired"),
     )
-    return publish_report(lake, items, fail_on_error)

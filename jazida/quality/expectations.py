@@ -5,9 +5,12 @@ values, and its spread is their median absolute deviation, so that one bad load
 check to accept the next.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jazida.clock import RUN_DATE
 from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES
 from jazida.functions.dates import utc_date
 from jazida.functions.labels import first_label
@@ -37,10 +40,10 @@ _MAD_TO_SIGMA = 1.4826
 _MIN_RELATIVE_SPREAD = 0.02
 
 
-def load_metrics(orders: DataFrame) -> DataFrame:
+def load_metrics(orders: DataFrame, run_date: date) -> DataFrame:
     """Per load date and metric, the ``observed`` value and the ``rows`` behind it.
 
-    A day without a load, between the first and the last, has zero rows.
+    A day without a load, from the first load through ``run_date``, has zero rows.
     """
     load_date, amount = utc_date("extraido_em"), F.col("valor_total")
     rates = {f"null_rate_{name}": F.isnull(name) for name in _NULLABLE} | {
@@ -56,7 +59,8 @@ def load_metrics(orders: DataFrame) -> DataFrame:
             *(quantiles[at].alias(name) for at, name in enumerate(_AMOUNT_QUANTILES)),
         )
     )
-    every_day = loads.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    last_day = F.greatest(F.max("day"), F.unix_date(F.lit(run_date)))
+    every_day = loads.agg(F.explode(F.sequence(F.min("day"), last_day)).alias("day"))
     metrics = [
         record(metric="row_count", kind="count", observed=F.col("rows").cast("double")),
         *(record(metric=name, kind="rate", observed=F.col(name)) for name in rates),
@@ -108,10 +112,11 @@ def learned_quality_expectations(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    run_date: date = RUN_DATE,
     tolerated_spreads: float = TOLERATED_SPREADS,
 ) -> DataFrame:
     """Learn the normal volume, null rates and amounts of order loads, and warn of departures."""
-    metrics = load_metrics(read_table(spark, data_dir, "pedidos_vendas"))
+    metrics = load_metrics(read_table(spark, data_dir, "pedidos_vendas"), run_date)
     judged = judge_loads(metrics, tolerated_spreads)
     stored = Lakehouse(spark, output_dir).store(LOAD_EXPECTATIONS, judged)
     departures = stored.where(F.col("status") == WARN).count()

@@ -1,6 +1,5 @@
 """The stored history of test results, which alerts and the health report read."""
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,22 +29,20 @@ def short_name(unique_id: Column | str = "unique_id") -> Column:
     return F.substring_index(unique_id, ".", -1)
 
 
-def record_run(lake: Lakehouse, results_by_model: Mapping[str, DataFrame]) -> DataFrame:
+def record_run(lake: Lakehouse, *results_of_models: DataFrame) -> DataFrame:
     """Append the results of ``run_rules`` to the history as one run and return them as stored."""
-    run_at = F.lit(datetime.now(UTC))
-    results = union_all(
-        results.withColumn("model", F.lit(model)) for model, results in results_by_model.items()
-    )
+    run_at, results = F.lit(datetime.now(UTC)), union_all(results_of_models)
     failures = F.col("failures")
     history = lake.table(TEST_RESULTS)
     history.append(
         results.hint("rebalance").select(
             F.unix_micros(run_at).alias("run_id"),
-            F.concat_ws(".", F.lit("test"), "model", "column_name", "rule").alias("unique_id"),
+            F.concat_ws(".", F.lit("test"), "model", "test_name").alias("unique_id"),
             "status",
             F.when(failures > 0, F.format_string("%d failing", failures)).alias("message"),
             run_at.alias("run_at"),
             "model",
+            "test_name",
             "rule",
             "column_name",
             "failures",

@@ -18,6 +18,7 @@ class Rule:
 
     ``failures`` is an aggregate over the table or, if ``source`` is given, over what that function
     makes of the table. An ``ERROR`` rule that fails marks the run as failed; ``WARN`` only reports.
+    A test without a ``title`` is named after its rule, its model and its columns.
     """
 
     name: str
@@ -25,6 +26,11 @@ class Rule:
     failures: Column
     source: Callable[[DataFrame], DataFrame] | None = None
     severity: str = ERROR
+    title: str | None = None
+
+    def titled(self, title: str) -> "Rule":
+        """The same rule under a name of its own."""
+        return replace(self, title=title)
 
     def as_warning(self) -> "Rule":
         """The same rule, reporting without failing the run."""
@@ -91,14 +97,18 @@ def relationships(column: str, parent: DataFrame) -> Rule:
     return Rule("relationships", column, F.zeroifnull(F.sum("count")), orphans)
 
 
-def run_rules(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def run_rules(table: DataFrame, rules: Sequence[Rule], model: str | None = None) -> DataFrame:
     """One row per rule: ``rule``, ``column_name``, ``failures`` and ``status``.
 
+    With the name of the ``model``, rows also have that and a ``test_name`` that no other test has.
     All rules that look at rows one by one share a single scan.
     """
     by_source: dict[Callable | None, list[Column]] = {}
     for rule in rules:
         labels = {"rule": rule.name, "column_name": rule.column_name}
+        if model:
+            usual_name = f"{rule.name}_{model}_{rule.column_name.replace(',', '_')}"
+            labels |= {"model": model, "test_name": rule.title or usual_name}
         result = record(**labels, failures=rule.failures, status=rule.severity)
         by_source.setdefault(rule.source, []).append(result)
     counted = union_all(

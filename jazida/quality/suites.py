@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from jazida.clock import RUN_DATE
 from jazida.domain import AMOUNT_RANGE, ORDER_STATUSES
 from jazida.functions.cpf import is_masked
-from jazida.plans.gold import GOLD_KEY, GOLD_REVENUE, read_gold
+from jazida.plans.gold import GOLD_KEY, read_gold
 from jazida.plans.seeds import PRICE_LIST_KEYS
-from jazida.plans.silver import SILVER_ORDERS, read_silver
+from jazida.plans.silver import read_silver
 from jazida.plans.staging import masked_customers, read_orders, read_register
 from jazida.quality.assertions import gold_recency, keys_missing_in_gold
 from jazida.quality.results import record_run
@@ -53,7 +53,7 @@ def staged_customer_rules() -> list[Rule]:
 
 def cpf_masked_rule() -> Rule:
     """No readable CPF may get past staging."""
-    return no_row("cpf_masked", "cpf", ~is_masked(F.col("cpf")))
+    return no_row("cpf_masked", "cpf", ~is_masked(F.col("cpf"))).titled("assert_cpf_masked")
 
 
 def price_list_rules() -> list[Rule]:
@@ -64,11 +64,12 @@ def price_list_rules() -> list[Rule]:
 
 def silver_rules(run_date: date) -> list[Rule]:
     """The tests of silver orders."""
+    not_future = no_row("not_future", "data_pedido", F.col("data_pedido") > run_date)
     return [
         *not_null("pedido_sk", "pedido_id", "cliente_sk", "data_pedido", "valor_total", "status"),
         unique("pedido_sk"),
         accepted_values("status", ORDER_STATUSES),
-        no_row("not_future", "data_pedido", F.col("data_pedido") > run_date),
+        not_future.titled("assert_no_future_orders"),
     ]
 
 
@@ -78,7 +79,7 @@ def gold_rules() -> list[Rule]:
         *not_null(*GOLD_KEY, "receita_bruta", "receita_liquida", "qtd_pedidos"),
         matches("ano_mes", r"\d{4}-\d{2}"),
         minimum("receita_bruta", 0),
-        minimum("receita_liquida", 0).as_warning(),
+        minimum("receita_liquida", 0).as_warning().titled("assert_revenue_not_negative"),
         minimum("qtd_pedidos", 1),
         unique(*GOLD_KEY),
     ]
@@ -93,10 +94,9 @@ def gold_coverage_rules(silver: DataFrame) -> list[Rule]:
     def uncovered(gold: DataFrame) -> DataFrame:
         return keys_missing_in_gold(silver, gold)
 
-    return [
-        returns_nothing("gold_recency", "ano_mes", lagging),
-        returns_nothing("late_data_covered", ",".join(GOLD_KEY), uncovered),
-    ]
+    recent = returns_nothing("gold_recency", "ano_mes", lagging)
+    covered = returns_nothing("late_data_covered", ",".join(GOLD_KEY), uncovered)
+    return [recent.titled("assert_gold_recency"), covered.titled("assert_late_data_covered")]
 
 
 def staging_test_suite(
@@ -104,11 +104,11 @@ def staging_test_suite(
 ) -> DataFrame:
     """Run and record the tests of staged orders and customers."""
     customers = masked_customers(read_register(spark, data_dir))
-    results = {
-        "orders": run_rules(read_orders(spark, data_dir), staged_order_rules(customers)),
-        "customers": run_rules(customers, staged_customer_rules()),
-    }
-    return record_run(Lakehouse(spark, output_dir), results).select("model", *_RESULT_COLUMNS)
+    results = (
+        run_rules(read_orders(spark, data_dir), staged_order_rules(customers), "orders"),
+        run_rules(customers, staged_customer_rules(), "customers"),
+    )
+    return record_run(Lakehouse(spark, output_dir), *results).select("model", *_RESULT_COLUMNS)
 
 
 def silver_test_suite(
@@ -116,7 +116,7 @@ def silver_test_suite(
 ) -> DataFrame:
     """Run and record the tests of silver orders."""
     lake = Lakehouse(spark, output_dir)
-    results = {SILVER_ORDERS.name: run_rules(read_silver(lake, data_dir), silver_rules(run_date))}
+    results = run_rules(read_silver(lake, data_dir), silver_rules(run_date), "silver")
     return record_run(lake, results).select(*_RESULT_COLUMNS)
 
 
@@ -125,5 +125,5 @@ def gold_test_suite(
 ) -> DataFrame:
     """Run and record the tests of gold monthly revenue."""
     lake = Lakehouse(spark, output_dir)
-    results = {GOLD_REVENUE.name: run_rules(materialize(read_gold(lake, data_dir)), gold_rules())}
+    results = run_rules(materialize(read_gold(lake, data_dir)), gold_rules(), "gold")
     return record_run(lake, results).select(*_RESULT_COLUMNS)

@@ -63,7 +63,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "arquivos_lake": (_files, False),
         "solicitacoes_titular": (_requests, False),
         "historico_acessos": (_accesses, True),
+        "correcoes_titular": (_corrections, False),
         "lineitem": (_invoice_lines, True),
+        "supplier": (_suppliers, False),
     }
     for name, (draw, may_repeat) in tables.items():
         random = Random(seed)
@@ -180,6 +182,10 @@ def _payload(random: Random) -> dict:
         campos_alterados=[[], ["nome"], ["email", None, "cpf"]],
         preco_unitario=[1.005, 50],
         quantidade_nova=[-1, 0, 0, 3, 40],
+        quantidade_anterior=[-2, 0, 9, None],
+        nome_produto=[" Filtro ", "", None],
+        categoria=_CATEGORIES,
+        fabricante=["Acme", " ", None],
     )
     ids = {"pedido_id": 40, "cliente_id": 15, "produto_id": 8}
     return _spoiled(random, values | {name: _skewed(random, size) for name, size in ids.items()})
@@ -290,6 +296,21 @@ def _requests(random: Random) -> Iterator[dict]:
             tipo=kinds,
             concluida_em=[*done, None, None, None, None],
         )
+    for number in range(60, 80):
+        yield {"solicitacao_id": number, "tipo": "CORRECAO"} | _pick(
+            random,
+            cliente_id=[*[f"C{random.randrange(20, 32)}"] * 9, "C0", None],
+            recebida_em=_DAYS[:2],
+        )
+
+
+def _corrections(random: Random) -> Iterator[dict]:
+    for number in range(90):
+        yield {"correcao_id": number, "solicitacao_id": random.randrange(55, 83)} | _pick(
+            random,
+            campo=[*["nome", "cpf", "email"] * 3, "Nome", " cpf", "data_cadastro", None],
+            valor_novo=[f"novo {number}", f" {number} ", "", None],
+        )
 
 
 def _accesses(random: Random) -> Iterator[dict]:
@@ -309,9 +330,17 @@ def _invoice_lines(random: Random) -> Iterator[dict]:
     for _ in range(60):
         yield _pick(
             random,
+            l_partkey=[1, 1, 2, 3, None],
+            l_suppkey=[*[_skewed(random, 9)] * 9, None],
+            l_quantity=[*oddities, -1.0, *[1.0, 5.0] * 5],
             l_extendedprice=[*oddities, *[100.0, 19.9] * 4],
             l_discount=[*oddities, *[0.1] * 4],
             l_tax=[*oddities, *[0.08] * 4],
             l_returnflag=["R", "r", "N", None],
             l_shipdate=[None, _moment(random).replace(tzinfo=None)],
         )
+
+
+def _suppliers(random: Random) -> Iterator[dict]:
+    for number in (*range(7), 99):
+        yield {"s_suppkey": number} | _pick(random, s_name=["Acme", "", None])

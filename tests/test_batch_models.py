@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from jazida.definitions import definition_sql
 from jazida.errors import GateFailed, SchemaContractError
-from jazida.monitoring.health import batch_health_report
-from jazida.plans.bronze import BRONZE_ORDERS, bronze_orders_load
+from jazida.monitoring.health import BATCH_ALERTS, batch_health_report
+from jazida.plans.bronze import BRONZE_ORDERS, LOAD_FOLDERS, bronze_orders_load
 from jazida.plans.customer_history import CUSTOMER_HISTORY, apply_extracts
 from jazida.plans.daily_batch import BATCH_RUNS, daily_batch_build
 from jazida.plans.gold import GOLD_REVENUE, backfill_months, gold_refresh_differences, load_gold
@@ -39,12 +39,12 @@ from tests.compare import assert_matches_sql, fetch, run_sql
 
 def test_bronze_holds_the_raw_rows_in_capped_files(spark, odd_dir, lake):
     bronze_orders_load(spark, odd_dir, output_dir=lake.root)
-    totals = bronze_orders_load(spark, odd_dir, output_dir=lake.root, max_file_rows=100)
+    totals = bronze_orders_load(spark, odd_dir, output_dir=lake.root, max_file_rows=10)
     stored = lake.table(BRONZE_ORDERS).read()
-    assert fetch(stored) == fetch(read_table(spark, odd_dir, "pedidos_vendas"))
-    assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) == 100
+    assert fetch(stored.drop(*LOAD_FOLDERS)) == fetch(read_table(spark, odd_dir, "pedidos_vendas"))
+    assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) == 10
     expected = f"""
-        SELECT extraido_em::DATE, count(*), count(DISTINCT pedido_id), sum(valor_total), 100
+        SELECT extraido_em::DATE, count(*), count(DISTINCT pedido_id), sum(valor_total), 10
         FROM ({definition_sql("typed_orders")}) GROUP BY 1 ORDER BY 1
     """
     assert fetch(totals) == run_sql(odd_dir, expected)
@@ -182,12 +182,10 @@ def test_history_is_the_same_when_extracts_come_one_by_one_and_twice(spark, odd_
 def clean_inbox(inbox):
     """Fresh input that passes every test, with one return that makes net revenue negative."""
     returned = order("B", "2026-08-01", status="DEVOLVIDO")
-    stale_alert = {"posicao": 1, "alert_name": "parado", "test_name": "freshness"}
     files = [
         write_table(inbox, "pedidos_vendas", [order("A", "2026-09-04"), returned]),
         write_table(inbox, "clientes_cadastro", [customer("C1")]),
         write_table(inbox, "dim_produto", []),
-        write_table(inbox, "regras_alerta", [stale_alert]),
     ]
     for file in files:
         os.utime(file, (0, at("2026-09-05T12:00").timestamp()))
@@ -222,9 +220,21 @@ def test_errors_fail_the_batch_only_after_freshness_is_recorded(spark, clean_inb
         ("freshness", "clientes_cadastro"),
         ("relationships", "cliente_id"),
     ]
-    report = fetch(batch_health_report(spark, clean_inbox, output_dir=lake.root))
-    assert {("counts", "ERROR", "2"), ("gold", "max_ano_mes", "2026-09")} < set(report)
-    assert ("failing", "test.sources.clientes_cadastro.freshness", "parado") in report
+
+
+def test_an_alert_fires_for_its_own_test_alone(spark, clean_inbox, lake):
+    alerts = (*BATCH_ALERTS, "freshness_clientes_cadastro=parado")
+    options = {"output_dir": lake.root, "run_date": day("2026-09-09"), "alerts": alerts}
+    tests = batch_health_report(spark, clean_inbox, **options)
+    fired = fetch(tests.where("fired").select("test_name", "alert_name"))
+    assert fired == [("assert_revenue_not_negative", "revenue_negative")]
+    (report,) = Path(lake.root, "reports").rglob("*.txt")
+    assert {
+        "- ERROR: 2",
+        "- max_ano_mes: 2026-09",
+        "- test.sources.freshness_clientes_cadastro: parado",
+        "- test.sources.freshness_pedidos_vendas: n/a",
+    } < set(report.read_text().splitlines())
 
 
 def test_files_without_extraction_times_can_be_built(spark, clean_inbox, lake, tmp_path):

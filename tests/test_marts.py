@@ -4,8 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from jazida.errors import JazidaError
-from jazida.marts import products
 from jazida.marts.customers import approx_active_customers, churn_features
 from jazida.marts.products import PRODUCT_FEATURES, product_feature_table
 from tests.builders import day, order, write_table
@@ -37,10 +35,14 @@ def test_equal_prices_are_not_above_their_mean_and_a_dry_run_writes_nothing(spar
     assert not Path(lake.root).exists()
 
 
-def test_too_many_categories_are_refused_rather_than_cut(spark, catalogue, monkeypatch):
-    monkeypatch.setattr(products, "MAX_FLAG_COLUMNS", 1)
-    with pytest.raises(JazidaError, match="too many"):
-        product_feature_table(spark, catalogue)
+def test_thousands_of_categories_each_get_their_column(spark, inbox, lake, caplog):
+    rows = ({"sku_produto": f"S{number}", "categoria": f"c{number}"} for number in range(2_001))
+    write_table(inbox, "stg_dim_produto", rows)
+    with caplog.at_level("INFO", "jazida"):
+        product_feature_table(spark, inbox, output_dir=lake.root)
+    stored = lake.table(PRODUCT_FEATURES).latest().schema
+    assert sum(name.startswith("is_") for name in stored.names) == 2_001
+    assert "read 2001 products and wrote 2001" in caplog.text and "Row(sku_produto=" in caplog.text
 
 
 def test_churn_features_know_nothing_extracted_after_the_cutoff(spark, inbox):

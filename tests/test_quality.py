@@ -136,11 +136,11 @@ def daily_loads(faults: dict[int, dict | None]):
             yield order(f"P{number}-{row}", loaded.isoformat(), **usual | fault)
 
 
-def test_learned_expectations_flag_the_faulty_loads_and_no_others(spark, inbox):
+def test_learned_expectations_flag_faulty_loads_and_a_stopped_feed_only(spark, inbox):
     no_seller = {"vendedor_id": None}
     faults = {70: no_seller, 71: no_seller, 74: None, 78: {"valor_total": 9e4}}
     write_table(inbox, "pedidos_vendas", daily_loads(faults))
-    judged = learned_quality_expectations(spark, inbox)
+    judged = learned_quality_expectations(spark, inbox, run_date=day("2026-05-26"))
     number = F.datediff("load_date", F.lit(day("2026-03-02")))
     assert fetch(judged.where("status = 'WARN'").select(number, "metric")) == [
         (70, "null_rate_vendedor_id"),
@@ -149,6 +149,8 @@ def test_learned_expectations_flag_the_faulty_loads_and_no_others(spark, inbox):
         (78, "amount_p05"),
         (78, "amount_p50"),
         (78, "amount_p95"),
+        (84, "row_count"),
+        (85, "row_count"),
     ]
     assert fetch(judged.where(number < 7).select("status").distinct()) == [("LEARNING",)]
 
