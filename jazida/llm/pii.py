@@ -78,8 +78,11 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     def scan(text: str) -> tuple[list[Span]]:
         certain = sorted(pattern_spans(text))
         covered_to = [0, *accumulate((span.end for span in certain), max)]
-        added = [s for s in model.spans(text) if covered_to[bisect_left(certain, (s.end,))] <= s.start]
-        return (sorted(certain + added),)
+
+        def is_new(span: Span) -> bool:
+            return covered_to[bisect_left(certain, (span.end,))] <= span.start
+
+        return (sorted([*certain, *filter(is_new, model.spans(text))]),)
 
     return map_texts(docs, scan, f"spans array<{SPAN}>")
 
@@ -95,14 +98,15 @@ def fit_to_corpus(
 
 def fit_pii_model(examples: Iterable[Example]) -> PiiModel:
     """Train on passages with all their spans. A span that no candidate matches teaches nothing."""
-    runs = []
+    runs, uses = [], Counter()
     for text, spans in examples:
         marked = {(span.start, span.end): span.kind for span in spans}
         for tokens in _candidate_runs(text):
-            candidates = list(_candidates(text, tokens))
-            kinds = {(a, b): marked.get((tokens[a][0], tokens[b - 1][1])) for (a, b), _ in candidates}
-            runs.append((len(tokens), candidates, {s: kind for s, kind in kinds.items() if kind}))
-    uses = Counter(f for _, found, _ in runs for f in {f for _, own in found for f in enumerate(own)})
+            found = list(_candidates(text, tokens))
+            places = {(tokens[a][0], tokens[b - 1][1]): (a, b) for (a, b), _ in found}
+            entities = {places[place]: kind for place, kind in marked.items() if place in places}
+            runs.append((len(tokens), found, entities))
+            uses.update({feature for _, features in found for feature in enumerate(features)})
     known = sorted((f for f, n in uses.items() if n >= _MIN_FEATURE_EXAMPLES), key=repr)
     ids = {feature: number for number, feature in enumerate(known, start=1)}
     kinds = sorted({kind for _, _, entities in runs for kind in entities.values()})
@@ -146,9 +150,9 @@ def _candidates(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[tupl
     for first, (start, _) in enumerate(tokens):
         if text[start].isalnum() or text[start] in "+(":
             for after, (_, end) in enumerate(tokens[first : first + MAX_TOKENS], start=first + 1):
-                if end - start > MAX_ENTITY_CHARS or text.count(" ", start, end) >= MAX_ENTITY_WORDS:
+                if end - start > MAX_ENTITY_CHARS:
                     break
-                if text[end - 1].isalnum():
+                if text[end - 1].isalnum() and text.count(" ", start, end) < MAX_ENTITY_WORDS:
                     yield (first, after), _describe(text, start, end)
 
 

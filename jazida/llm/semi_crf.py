@@ -17,7 +17,7 @@ _IMPOSSIBLE = -1e9
 
 
 class Lattice(NamedTuple):
-    """A number of ``tokens``, the candidate ``spans`` as rows (start, end), and their feature ids."""
+    """A number of ``tokens``, candidate ``spans`` as rows (start, end), and their feature ids."""
 
     tokens: int
     spans: np.ndarray
@@ -85,7 +85,7 @@ def train(
 
 
 def gradient(weights: Weights, examples: Sequence[tuple[Lattice, Entities]]) -> Weights:
-    """The gradient of the log-likelihood: counts in the true labellings less the expected counts."""
+    """The gradient of the log-likelihood: counts in the true labellings less expected counts."""
     lattices = [lattice for lattice, _ in examples]
     # Outside tokens fill the lattices to one length, and close each of them.
     length = max(lattice.tokens for lattice in lattices) + 1
@@ -119,8 +119,8 @@ def _expectations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: the chance of each span and label, and the expected transition counts.
 
-    ``shape`` is the length and number of the lattices. The backward pass lets the probability 1 flow
-    from their ends, dividing it in the proportions in which the forward pass summed.
+    ``shape`` is the length and number of the lattices. The backward pass lets the probability 1
+    flow from their ends, dividing it in the proportions in which the forward pass summed.
     """
     length, count = shape
     forward, entering = np.full((2, length + 1, count, len(transitions)), _IMPOSSIBLE)
@@ -132,7 +132,7 @@ def _expectations(
         np.logaddexp.at(forward[end], owners[own], entering[starts[own], owners[own]] + scores[own])
         forward[end, :, OUTSIDE] = entering[end - 1, :, OUTSIDE]
 
-    chances, steps, begun = np.zeros_like(scores), np.zeros_like(transitions), np.zeros_like(forward)
+    chances, steps, begun = map(np.zeros_like, (scores, transitions, forward))
     begun[length - 1, :, OUTSIDE] = 1
     for end in range(length - 1, -1, -1):
         shares = np.exp(forward[end, :, :, None] + transitions - entering[end, :, None])
@@ -140,7 +140,8 @@ def _expectations(
         steps += stepped.sum(axis=0)
         ended, own = stepped.sum(axis=2), ending[end]
         origin, lattice = (starts[own], owners[own]), owners[own]
-        chances[own] = ended[lattice] * np.exp(entering[origin] + scores[own] - forward[end, lattice])
+        by_span = np.exp(entering[origin] + scores[own] - forward[end, lattice])
+        chances[own] = ended[lattice] * by_span
         np.add.at(begun, origin, chances[own])
         begun[end - 1, :, OUTSIDE] += ended[:, OUTSIDE]
     return chances, steps

@@ -19,7 +19,7 @@ class Span(NamedTuple):
 
 
 def summarize_spans(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
-    """Per row, ``n_<kind>`` and ``base_sha256`` of the patterns' findings, and all ``spans`` as text.
+    """Per row, ``n_<kind>`` and ``base_sha256`` of the patterns' findings, and all ``spans``.
 
     Spans are written ``kind:start:end`` and joined by commas, in the order of their start and then
     of ``pattern_kinds``, with other kinds last.

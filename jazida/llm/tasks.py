@@ -5,6 +5,7 @@ from functools import cache
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -34,7 +35,7 @@ def ship_library(context: SparkContext) -> None:
         for module in _LIBRARY.rglob("*.py"):
             archive.writestr(str(module.relative_to(_LIBRARY.parent)), module.read_bytes())
     spark = SparkSession.active()
-    target = StoragePath(spark, scratch_folder(spark)) / "jazida-workers.zip"
+    target = StoragePath(spark, scratch_folder(spark)) / f"jazida-{uuid4().hex}.zip"
     target.create_bytes(content.getvalue())
     context.addPyFile(str(target))
 

@@ -6,7 +6,7 @@ import pytest
 from jazida.llm import gru
 from jazida.llm.language_id import fit_language_model, identify_languages
 from jazida.llm.queries import document_languages
-from tests.llm.texts import corpus, in_order, prose, sample_documents
+from tests.llm.texts import corpus, prose, sample_documents
 
 
 def greek(n_words: int, seed: int) -> str:
@@ -66,7 +66,7 @@ def test_training_ignores_order_and_ids(spark, training_rows, model):
 def test_without_labels_everything_is_undetermined(spark):
     untrained = fit_language_model(corpus(spark, []))
     assert identify_languages(corpus(spark, []), untrained).isEmpty()
-    assert in_order(identify_languages(corpus(spark, ["a"]), untrained).collect()) == [(0, "und", 0)]
+    assert identify_languages(corpus(spark, ["a"]), untrained).collect() == [(0, "und", 0)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):

@@ -108,7 +108,8 @@ def test_patterns_on_odd_long_and_repeated_rows(spark, model):
     draw = random.Random(1)
     pieces = [*"@.-_ (é", "a@b.c", "+1", "255.", "256", "0007.", "4111", "1111", "4111111111111111"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=30)) for _ in range(150))]
-    rows = [*enumerate(texts), (None, f"{prose(200_000, 2)} a@b.c"), *[(500, "1.2.3.4.5.6.7.8")] * 2]
+    repeated = [(500, "1.2.3.4.5.6.7.8")] * 2
+    rows = [*enumerate(texts), (None, f"{prose(200_000, 2)} a@b.c"), *repeated]
     summary = summarize_spans(find_personal_data(corpus(spark, rows), model), PATTERN_KINDS)
     wanted = [(doc_id, *plain_summary(text)) for doc_id, text in rows]
     assert in_order(row[:-1] for row in summary.collect()) == in_order(wanted)
@@ -127,5 +128,6 @@ def test_no_documents(spark):
 def test_report_on_the_sample_corpus_leaves_clean_documents_alone(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents(medium_dir)}
     rows = personal_data_spans(spark, medium_dir).collect()
-    assert {row.doc_id: row[1:-1] for row in rows} == {i: plain_summary(t) for i, t in texts.items()}
+    wanted = [(doc_id, *plain_summary(text)) for doc_id, text in texts.items()]
+    assert in_order(row[:-1] for row in rows) == in_order(wanted)
     assert all(re.search("[0-9]{3}|@", texts[row.doc_id]) or row.n_ip for row in rows if row.spans)
