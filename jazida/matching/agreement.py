@@ -84,7 +84,8 @@ class Comparison:
         for level, pairs in self._values["nome"].groupBy("level").sum("pairs").collect():
             counts[level, 0, 0] = pairs
         counts[0, 0, 0] = profiles * (profiles - 1) / 2 - counts.sum()
-        for *levels, is_twin, pairs in self.identified.groupBy(*FIELDS, "is_twin").count().collect():
+        listed = self.identified.groupBy(*FIELDS, "is_twin").count()
+        for *levels, is_twin, pairs in listed.collect():
             counts[tuple(levels)] += pairs
             counts[levels[0], 0, 0] -= 0 if is_twin else pairs
         return counts
@@ -102,7 +103,7 @@ class Comparison:
         )
 
     def _agreeing_values(self, name: str, holders: DataFrame) -> DataFrame:
-        """Each two values that agree, or one with itself: the ``level`` and the profile ``pairs``."""
+        """Each two values that agree, or one with itself: their ``level`` and ``pairs``."""
         near = edit_distance_pairs(holders.select(name), MAX_EDITS[name]).drop("distance")
         pairs = materialize(near.union(holders.where("count > 1").select(name, name)))
         counted = Lookup(holders, [name])
@@ -117,9 +118,11 @@ class Comparison:
     def _links(self, name: str, values: DataFrame) -> DataFrame:
         """The ids ``a`` < ``b`` of the profiles that hold some pairs of values."""
         telling = values.where(F.col("level") > Agreement.WIDESPREAD.value)
-        held = self._profiles.where(F.col(f"{name}_holders") <= self._max_holders).select(name, "id")
-        both = telling.join(held.toDF("item_a", "a"), "item_a").join(held.toDF("item_b", "b"), "item_b")
-        once = both.where("item_a != item_b OR a < b")
+        held = self._profiles.where(F.col(f"{name}_holders") <= self._max_holders)
+        for side in "ab":
+            ids = held.select(name, "id").toDF(f"item_{side}", side)
+            telling = telling.join(ids, f"item_{side}")
+        once = telling.where("item_a != item_b OR a < b")
         return once.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
     def _compared(self, links: DataFrame) -> DataFrame:

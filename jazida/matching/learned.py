@@ -69,7 +69,7 @@ def fit(counts: np.ndarray) -> MatchModel:
 def learn_matches(
     comparison: Comparison, review_probability: float
 ) -> tuple[MatchModel, DataFrame]:
-    """Fit the model, and give each pair that may matter its agreements and ``match_probability``."""
+    """Fit the model, and give each pair that may matter its agreements and its probability."""
     counts = comparison.pattern_counts()
     model = fit(counts.ravel())
     probabilities = model.probabilities()

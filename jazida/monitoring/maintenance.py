@@ -34,7 +34,7 @@ def folder_sizes(table: VersionedTable) -> DataFrame:
 def compact_to_size(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition with a file above the target, or with more files than half-full ones.
 
-    Small files compress badly and mislead the plan, so the result is measured and mended if need be.
+    Small files compress badly and mislead the plan, so the result is measured and may be mended.
     """
     too_many = F.col("files") > F.ceil(2 * F.col("bytes") / target_bytes)
     planned = F.ceil(F.col("bytes") / (_PLANNED_FILL * target_bytes)).alias("_files")

@@ -67,7 +67,7 @@ def newest_extract(customers: DataFrame) -> DataFrame:
 
 
 def read_extracts(lake: Lakehouse, data_dir: str) -> DataFrame:
-    """All customer extracts, unmasked, after the erasures and corrections that a lakehouse knows."""
+    """All customer extracts, unmasked, after a lakehouse's erasures and corrections."""
     return with_directives(lake, read_table(lake.spark, data_dir, "clientes_cadastro"))
 
 

@@ -1,7 +1,7 @@
 """Tables that hold the current state of orders, customers and products.
 
 Each state is a fold that gives the same result in any order and with any repeats. A micro-batch is
-therefore merged by appending its own fold, whatever the size of the table, and a replay is harmless.
+therefore merged by appending its own fold, whatever the table's size, and a replay is harmless.
 Readers fold once more, which :func:`read_state` does for them.
 """
 

@@ -206,7 +206,7 @@ def test_pattern_counts_equal_those_of_comparing_all_pairs(spark, inbox, as_if_l
     random, max_holders = Random(2), 6
     pools = {
         "nome": ["ana lu", "ana li", *["maria souza"] * 3, "maria sousa", "mario sousa", None],
-        "email": [*["loja@example.com"] * 4, *(f"cliente{n}@example.com" for n in (1, 2, 34)), None],
+        "email": [*["loja@example.com"] * 4, *(f"conta{n}@example.com" for n in (1, 2, 34)), None],
         "cpf": [*(f"{n:02d}998224725" for n in (52, 53, 63, 77, 88, 99)), None, None],
     }
     people = {tuple(map(random.choice, pools.values())) for _ in range(40)}

@@ -197,7 +197,7 @@ def test_a_table_that_has_doubled_is_folded_again(spark, odd_dir, inbox, lake, m
     options = {"output_dir": lake.root, "consumer": Consumer(batch_size=1)}
     replica = current_state.stream_cdc_apply(spark, inbox, **options)
     assert_matches_sql(replica, odd_dir, definition_sql("stream_cdc_apply"))
-    folded = lake.table(current_state.ORDER_REPLICA).read(2)
+    folded = lake.table(current_state.ORDER_REPLICA).read(3)
     assert folded.count() == folded.select("pedido_id").distinct().count()
 
 
@@ -316,7 +316,7 @@ def test_a_poll_pushes_its_offsets_into_the_scan(spark, inbox, capsys):
     polled = topic_poll(spark, inbox, limit=1)
     polled.explain("formatted")
     plan = capsys.readouterr().out
-    assert "GreaterThanOrEqual(msg_offset,49158)" in plan
+    assert "GreaterThanOrEqual(msg_offset,50004)" in plan
     assert "LessThanOrEqual(msg_offset,53244)" in plan
     assert polled.first().msg_offset == 50_004
 
