@@ -5,9 +5,9 @@ This is an exact set-similarity join in built-in Spark functions:
 1. Words are ordered by rarity. Two similar lines must share one of their rarest words, the
    *prefix*. Of lines with equal sets only the first goes on.
 2. Lines meet on their prefix words under the length and positional filters of Xiao et al. (2008)
-   and the bitmap filter of Sandes et al. (2017). A semi join sets aside those that pass with nobody.
-3. Each remaining line is verified against its predecessor under every prefix word. That settles a
-   group of near copies in linear time, however large it is.
+   and the bitmap filter of Sandes et al. (2017). A semi join keeps those that pass with another.
+3. Where many of the remaining lines share a word, each is verified against its predecessor. That
+   settles a group of near copies in linear time, however large it is.
 4. The lines still standing are verified against all earlier lines that pass the filters.
 """
 
@@ -19,22 +19,29 @@ from pyspark.sql import functions as F
 
 from jazida.llm.corpus import DOCUMENT_KEY, WORD, document_key, let, rows_with_text, whole_row
 from jazida.operators.frames import shuffle_partitions
-from jazida.operators.lookup import broadcast_if_small
+from jazida.operators.lookup import Lookup, broadcast_if_small
+from jazida.operators.ranges import any_of
 from jazida.sources.workspace import Store, spill, working_tables
 
-# Words are counted in at most so many hash buckets, so the table that every task gets stays within
-# 16 MB. Words that share a bucket seem more common than they are, which costs time but no match.
-MAX_COUNT_BUCKETS = 2**22
+# Words are counted in a hash bucket per two documents, up to a table of 16 MB that every task gets.
+# Words that share a bucket seem more common than they are, which costs time but no match.
+MAX_BUCKET_BITS = 21
 
 # A word is hot if its lines could overfill a task, and never with fewer occurrences than these.
 MIN_HOT_COUNT = 1_000
 
-# A word's rank is a level, which rises by one per factor of 1.41 in its count, above its hash.
-_LEVEL_BITS = 7
-_HASH_BITS = 56
-_PREFIX_HASH_BITS = 32
+# More suspects than these under one word are first tried against their predecessors.
+MAX_PAIRED_LINES = 16
 
+# A word's rank is its hash with the top byte replaced by a level, twice the logarithm of its count.
+# The top 40 bits of a rank are its token.
+_LEVEL_SHIFT = 56
+_TOKEN_SHIFT = 24
+
+_LINE = [*DOCUMENT_KEY, "line_no"]
 _BITMAPS = ("bitmap_0", "bitmap_1")
+_OTHER_SPACES = "\t\x0b\x0c\r"
+_LINES_PER_SALT = 512
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -52,7 +59,7 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     with working_tables(docs.sparkSession) as store:
         first = _unmatched_lines(docs, Fraction(threshold).limit_denominator(10**6), store)
-        per_document = first.select("line.*").groupBy(*DOCUMENT_KEY)
+        per_document = first.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
         kept = spill(per_document.agg(F.collect_list("line_no").alias("kept")))
     rows = docs.select(whole_row(), *document_key())
     marked = rows.join(broadcast_if_small(kept), DOCUMENT_KEY, "left")
@@ -64,125 +71,147 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _unmatched_lines(docs: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Every ``line`` with a word that matches no earlier one."""
     lines = _lines(docs)
-    buckets = min(4 * docs.count() + 1_024, MAX_COUNT_BUCKETS)
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
-    counts = store(lines.select(F.explode(_words("content")).alias("word")).groupBy(bucket).count())
-    hot_from = _first_hot_token(counts, threshold)
-    sets = store(_distinct_sets(lines, _level_table(counts, buckets), buckets, threshold))
-
-    suspects = store(_suspects(sets, threshold, hot_from, store))
-    wanted = broadcast_if_small(suspects.select("line"))
-    contents = store(lines.join(wanted, "line", "semi").distinct())
-    entries = _entries(suspects, threshold, "line")
-    matched = store(_verified(_predecessors(entries, threshold, hot_from), contents, threshold))
-    standing = entries.join(broadcast_if_small(matched), "line", "anti").alias("a")
-    is_earlier = F.expr("a.token = b.token AND b.line < a.line")
-    pairs = standing.join(entries.alias("b"), is_earlier & _passes_filters(threshold))
-    matched = matched.union(store(_verified(pairs, contents, threshold)))
-    return sets.select("line").join(broadcast_if_small(matched), "line", "anti")
+    bucket_bits = min(int(log2(docs.count() + 2**14)), MAX_BUCKET_BITS)
+    words = lines.select(F.explode(F.split("content", " ")).alias("word"))
+    counts = store(words.groupBy(_bucket(F.xxhash64("word"), bucket_bits).alias("bucket")).count())
+    sets = store(_distinct_sets(_ranked(lines, counts, bucket_bits), threshold))
+
+    suspects = store(_suspects(sets, threshold, _first_hot_token(counts, threshold), store))
+    wanted = broadcast_if_small(suspects.select("line.*", "set_hash"))
+    contents = store(lines.join(wanted, _LINE).select(_line(), "set_hash", "content").distinct())
+    entries = _entries(suspects, threshold)
+    matched = store(_verified(_predecessors(entries, threshold, store), contents, threshold))
+
+    standing = _entries(suspects.join(broadcast_if_small(matched), "line", "anti"), threshold)
+    meet = F.expr("b.doc_order <= a.doc_order") & _passes_filters(threshold)
+    pairs = standing.alias("a").join(entries.alias("b"), meet)
+    matched = matched.union(store(_verified(pairs, contents, threshold))).select("line.*")
+    return sets.select("line.*").join(broadcast_if_small(matched), _LINE, "anti")
+
+
+def _line() -> Column:
+    """The place of a line in the corpus, as one value that can be ordered."""
+    return F.struct(*_LINE).alias("line")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The ``content`` of every line, and as ``line`` its place in the corpus."""
-    pieces = F.posexplode(F.split("text", "\n")).alias("line_no", "content")
-    lines = docs.select(*document_key(), "text").select(*DOCUMENT_KEY, pieces)
-    return lines.select(F.struct(*DOCUMENT_KEY, "line_no").alias("line"), "content")
+    """The ``content`` of every line, with spaces only: splitting at one character is quickest."""
+    text = F.col("text")
+    respaced = F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")
+    spaced = F.when(any_of(map(text.contains, _OTHER_SPACES)), respaced).otherwise(text)
+    pieces = F.posexplode(F.split(spaced, "\n")).alias("line_no", "content")
+    return docs.select(*document_key(), text).select(*DOCUMENT_KEY, pieces)
+
 
+def _bucket(word_hash: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - bits)
 
-def _words(content: str) -> Column:
-    """The words of a line. Splitting at one character is quicker than matching each word."""
-    return F.array_remove(F.split(F.regexp_replace(content, r"[\x09-\x0D]", " "), " "), "")
 
+def _ranked(lines: DataFrame, counts: DataFrame, bits: int) -> DataFrame:
+    """Each ``line`` that has a word, with the sorted ``ranks`` of its distinct words.
 
-def _level_table(counts: DataFrame, buckets: int) -> Column:
-    """The level of each bucket, in the low bits of one array that tasks index without a join."""
-    every_bucket = counts.sparkSession.range(buckets).toDF("bucket").join(counts, "bucket", "left")
+    Tasks look ranks up in one array, which holds for each bucket the bits to flip in a hash.
+    """
+    buckets = counts.sparkSession.range(2**bits).toDF("bucket").join(counts, "bucket", "left")
     level = F.floor(2 * F.log2(F.coalesce("count", F.lit(1))))
-    slot = (F.shiftleft("bucket", _LEVEL_BITS) + level).cast("int")
-    return every_bucket.agg(F.sort_array(F.collect_list(slot))).scalar()
+    slot = F.shiftleft("bucket", 8) + level.bitwiseXOR(F.shiftright("bucket", bits - 8))
+    in_order = F.sort_array(F.collect_list(slot))
+    flips = buckets.agg(F.transform(in_order, lambda own: F.shiftleft(own, _LEVEL_SHIFT))).scalar()
+
+    def rank(word_hash: Column) -> Column:
+        # An array that is known to hold no null is sorted as plain numbers.
+        return F.zeroifnull(word_hash.bitwiseXOR(F.col("flips")[_bucket(word_hash, bits)]))
+
+    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    # Behind a generator this is compiled, where as part of the next expression it is interpreted.
+    hashed = lines.select(_line(), F.explode(F.array(distinct)).alias("hashes"))
+    ranks = F.sort_array(F.transform("hashes", rank)).alias("ranks")
+    return hashed.where(F.size("hashes") > 0).withColumn("flips", flips).select("line", ranks)
 
 
 def _first_hot_token(counts: DataFrame, threshold: Fraction) -> int:
-    """The prefix token from which on words occur more often than a task has prefix entries."""
+    """The token from which on words occur more often than a task has prefix entries."""
     entries = (counts.agg(F.sum("count")).first()[0] or 0) * (1 - threshold)
     hot_count = max(entries / shuffle_partitions(counts), MIN_HOT_COUNT)
-    return int(2 * log2(hot_count)) << _PREFIX_HASH_BITS
-
+    return int(2 * log2(hot_count)) << (_LEVEL_SHIFT - _TOKEN_SHIFT)
 
-def _distinct_sets(lines: DataFrame, levels: Column, buckets: int, threshold: Fraction) -> DataFrame:
-    """The first ``line`` of each set of words, with its ``size``, ``prefix``, hash and bitmaps."""
 
-    def rank(word: Column) -> Column:
-        slot = F.get("levels", F.pmod(word, F.lit(buckets)).cast("int"))
-        level = slot.bitwiseAND(2**_LEVEL_BITS - 1).cast("bigint")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+def _distinct_sets(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The first ``line`` of each set of words, with its ``size``, ``prefix``, hash and bitmaps.
 
-    hashes = F.array_distinct(F.transform(_words("content"), lambda word: F.xxhash64(word)))
-    ranks = F.sort_array(F.transform(hashes, rank)).alias("ranks")
-    worded = lines.where(F.col("content").rlike(WORD))
-    ranked = worded.withColumn("levels", levels).select("line", ranks)
+    Each word flips one of 128 bits, so two sets differ in at least as many words as bits.
+    """
     top, bottom = threshold.as_integer_ratio()
     prefix = f"slice(ranks, 1, int(size(ranks) * {bottom - top}L DIV {bottom}) + 1)"
-    # Each word flips one of 128 bits, so two bitmaps differ in no more bits than their sets differ.
-    flip = "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(shiftright({}, 6) & 1, int(rank & 63)))"
+
+    def bitmap(half: int) -> str:
+        flips = ", ".join(f"shiftleft({bit // 64 == half:d}L, {bit})" for bit in range(128))
+        return f"aggregate(ranks, 0L, (bits, rank) -> bits ^ array({flips})[rank & 127])"
+
     sets = ranked.selectExpr(
         "line",
         "xxhash64(ranks) AS set_hash",
         "size(ranks) AS size",
-        f"transform({prefix}, rank -> shiftright(rank, {_HASH_BITS - _PREFIX_HASH_BITS})) AS prefix",
-        *(f"{flip.format(half)} AS {name}" for name, half in zip(_BITMAPS, ("~rank", "rank"))),
+        f"transform({prefix}, rank -> shiftright(rank, {_TOKEN_SHIFT})) AS prefix",
+        *(f"{bitmap(half)} AS {name}" for half, name in enumerate(_BITMAPS)),
     )
-    same_set = Window.partitionBy("set_hash", "size", *_BITMAPS, "prefix").orderBy("line")
+    same_set = Window.partitionBy("set_hash", *_BITMAPS, F.col("prefix")[0]).orderBy("line")
     return sets.withColumn("copy", F.row_number().over(same_set)).where("copy = 1").drop("copy")
 
 
-def _entries(sets: DataFrame, threshold: Fraction, identity: str) -> DataFrame:
-    """A row per prefix ``token``. With that as the first shared one, no set above ``reach`` fits."""
+def _entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per prefix ``token``. If that is the first shared one, no size above ``reach`` fits."""
     top, bottom = threshold.as_integer_ratio()
     reach = F.expr(f"(size - place) * {top + bottom}L DIV {top} - size").alias("reach")
-    tokens = sets.select("*", F.posexplode("prefix").alias("place", "token"))
-    return tokens.select("token", identity, *_BITMAPS, "size", reach)
+    tokens = sets.select("*", "line.doc_order", F.posexplode("prefix").alias("place", "token"))
+    return tokens.select("token", "set_hash", *_BITMAPS, "size", reach, "doc_order")
 
 
 def _passes_filters(threshold: Fraction) -> Column:
-    """The length, positional and bitmap filters on the entries ``a`` and ``b``."""
+    """The prefix, length, positional and bitmap filters on the entries ``a`` and ``b``."""
     top, bottom = threshold.as_integer_ratio()
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAPS)
     return F.expr(
-        "b.size <= a.reach AND a.size <= b.reach"
+        "a.token = b.token AND b.size <= a.reach AND a.size <= b.reach"
         f" AND ({differing}) * {bottom + top}L <= (a.size + b.size) * {bottom - top}L"
+        " AND a.set_hash != b.set_hash"
     )
 
 
 def _suspects(sets: DataFrame, threshold: Fraction, hot_from: int, store: Store) -> DataFrame:
     """The sets that pass the filters with another one. Those with a hot token are not tried."""
-    entries = _entries(sets, threshold, "set_hash").where(F.col("token") < hot_from)
-    is_other = F.expr("a.token = b.token AND a.set_hash != b.set_hash") & _passes_filters(threshold)
-    passed = entries.alias("a").join(entries.alias("b"), is_other, "semi")
+    entries = _entries(sets, threshold).where(F.col("token") < hot_from)
+    passed = entries.alias("a").join(entries.alias("b"), _passes_filters(threshold), "semi")
     hashes = store(passed.select("set_hash", F.lit(True).alias("passed")).distinct())
     marked = sets.join(broadcast_if_small(hashes), "set_hash", "left")
     return marked.where(F.col("passed") | (F.element_at("prefix", -1) >= hot_from)).drop("passed")
 
 
-def _predecessors(entries: DataFrame, threshold: Fraction, hot_from: int) -> DataFrame:
-    """Pair each entry ``a`` with the one before it, ``b``. A hot token is dealt out to all tasks."""
-    salts = F.when(F.col("token") >= hot_from, shuffle_partitions(entries)).otherwise(1)
-    block = Window.partitionBy("token", F.pmod(F.xxhash64("line"), salts)).orderBy("line")
-    pairs = entries.select(F.struct("*").alias("a"), F.lag(F.struct("*")).over(block).alias("b"))
-    return pairs.where(_passes_filters(threshold))
+def _predecessors(entries: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """Pair each entry ``a`` of a crowded token with the one before it, ``b``, in salted blocks."""
+    crowded = store(entries.groupBy("token").count().where(F.col("count") > MAX_PAIRED_LINES))
+    salt = F.pmod(F.xxhash64("token", "set_hash"), F.ceil(F.col("count") / _LINES_PER_SALT))
+    block = Window.partitionBy("token", salt).orderBy("doc_order", "set_hash")
+    entry = F.struct(*entries.columns)
+    pairs = Lookup(crowded, ["token"]).join(entries, "inner")
+    return pairs.select(entry.alias("a"), F.lag(entry).over(block).alias("b")).where(
+        _passes_filters(threshold)
+    )
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines ``a`` that reach the threshold with a line ``b``, judged on the words themselves."""
-    candidates = pairs.select("a.line", F.col("b.line").alias("earlier")).distinct()
-    compared = candidates.join(contents.toDF("earlier", "other"), "earlier").join(contents, "line")
-    own, other = (F.array_distinct(_words(name)).alias(name) for name in ("content", "other"))
+    """The later ``line`` of each pair that reaches the threshold on its actual words."""
+    compared = pairs.selectExpr("a.set_hash AS hash_a", "b.set_hash AS hash_b").distinct()
+    for side in "ab":
+        own = contents.toDF(f"line_{side}", f"hash_{side}", side)
+        compared = compared.join(own, f"hash_{side}")
+    words = (F.array_except(F.split(side, " "), F.array(F.lit(""))).alias(side) for side in "ab")
+    # The generator keeps the filter from splitting the lines anew for each use.
+    split = compared.select("line_a", "line_b", F.inline(F.array(F.struct(*words))))
     top, bottom = threshold.as_integer_ratio()
-    similar = compared.select("line", own, other).where(
-        f"size(array_intersect(content, other)) * {top + bottom}L"
-        f" >= (size(content) + size(other)) * {top}L"
-    )
-    return similar.select("line").distinct()
+    is_similar = f"size(array_intersect(a, b)) * {top + bottom}L >= (size(a) + size(b)) * {top}L"
+    return split.where(is_similar).select(F.greatest("line_a", "line_b").alias("line")).distinct()
 
 
 def _only_lines(text: Column, numbers: Column) -> Column:

@@ -54,7 +54,8 @@ def test_lines_around_the_threshold(spark, monkeypatch, threshold, hot_count):
     def variant():
         words = draw.choice(stems).split()
         kept = [word for word in words if draw.random() < 0.5 + threshold / 2]
-        return " ".join(kept + prose(draw.randint(0, len(words) // 6 + 1), draw.random(), 90).split())
+        added = prose(draw.randint(0, len(words) // 6 + 1), draw.random(), vocabulary=90)
+        return " ".join(kept + added.split())
 
     docs = corpus(spark, ["\n".join(variant() for _ in range(8)) for _ in range(80)])
     result = drop_similar_lines(docs, threshold)
@@ -82,10 +83,10 @@ def test_odd_long_and_repeated_rows_and_a_hot_group(spark, monkeypatch, as_if_la
     assert [row.text for row in kept if row.doc_id == 402] == ["a b c d\n \nc d e\n"]
 
 
-def test_the_table_of_levels_is_not_copied_into_rows(spark):
+def test_the_table_of_ranks_is_not_copied_into_rows(spark):
     counts = spark.createDataFrame([(3, 8)], "bucket bigint, count bigint")
-    lines, levels = line_dedup._lines(corpus(spark, ["a"])), line_dedup._level_table(counts, 8)
-    assert "AS levels" not in plan_of(line_dedup._distinct_sets(lines, levels, 8, Fraction(4, 5)))
+    ranked = line_dedup._ranked(line_dedup._lines(corpus(spark, ["a"])), counts, bits=8)
+    assert "AS flips" not in plan_of(ranked)
 
 
 def test_no_documents(spark):
