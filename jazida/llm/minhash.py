@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from jazida.llm.rolling_hash import hash_windows
 
-# N-grams per step of counting what sets share; with 4,096 sets a step takes 32 MB.
+# N-grams per step of counting what sets share; with 1,024 sets a step takes 8 MB.
 _GRAMS_PER_STEP = 2_048
 
 
@@ -32,7 +32,7 @@ class Banding(NamedTuple):
 
 
 def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
-    """The distinct hashed n-grams of each text. A text of fewer words has itself as its only one."""
+    """The distinct hashed n-grams of each text. A text of fewer words is its own only one."""
     text, _, (hashes,) = hash_windows(texts, n, keep_short=True)
     borders = np.searchsorted(text, np.arange(len(texts) + 1))
     ordered = (np.sort(hashes[start:end]) for start, end in pairwise(borders))

@@ -6,6 +6,7 @@ into blocks, and each two blocks form a tile, which is all that a task holds at
 a count and one edge per text, never its pairs, so the output is linear even among near copies.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -17,18 +18,21 @@ from pyspark.sql import functions as F
 from jazida.llm.corpus import doc_order, whole_row
 from jazida.llm.minhash import Banding, band_hashes, gram_sets, jaccard_matrix
 from jazida.llm.tasks import map_chunks
+from jazida.operators.frames import union_all
 from jazida.operators.graph import connected_components
 from jazida.operators.keyed import latest_per_key
-from jazida.operators.lookup import Lookup, broadcast_if_small
+from jazida.operators.lookup import Lookup
 from jazida.sources.workspace import Store, spill, working_tables
 
 # A block has about so many texts and n-grams at most.
-BLOCK_TEXTS = 2_048
+BLOCK_TEXTS = 512
 BLOCK_GRAMS = 1_000_000
 
 _BUCKET = ["band", "band_hash"]
 _TILE = [*_BUCKET, "low", "high"]
 
+Compare = Callable[[DataFrame, Column, Column, Column], DataFrame]
+
 
 class Similarity(NamedTuple):
     """Texts are linked if their sets of ``n`` consecutive words reach the ``threshold``.
@@ -44,14 +48,14 @@ class Similarity(NamedTuple):
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: ``doc_id``, its ``class_id`` and the number of other rows it links, ``n_links``.
+    """For each row: ``doc_id``, its ``class_id`` and, as ``n_links``, the other rows it links.
 
     A class is a connected group of links, named by its smallest id that is not null. Equal texts
-    and repeated rows are all linked. A text of fewer than ``n`` words links only those with the same
-    words. A null, empty or blank text links nothing. Texts of any length are compared whole.
+    and repeated rows are all linked. A text of fewer than ``n`` words links only those with the
+    same words. A null, empty or blank text links nothing. Texts of any length are compared whole.
     """
     rows = docs.select("doc_id", _digest())
-    classed = Lookup(_linked_texts(docs, similarity), ["digest"]).join(rows)
+    classed = Lookup(_linked_texts(docs, similarity, _all_links), ["digest"]).join(rows)
     return classed.select(
         "doc_id",
         F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
@@ -62,10 +66,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each class that :func:`similarity_classes` finds.
 
-    It is the one with the smallest id. A tie is settled by the rows' content.
+    It is the one with the smallest id, and a tie is settled by the rows' content. Links need not be
+    counted for this, so a large group of near copies costs only linear time.
     """
     rows = docs.select(whole_row(), doc_order().alias("doc_order"), _digest())
-    classed = Lookup(_linked_texts(docs, similarity), ["digest"]).join(rows)
+    classed = Lookup(_linked_texts(docs, similarity, _connecting_links), ["digest"]).join(rows)
     leading = classed.where("doc_order = leader.doc_order AND digest = leader.digest")
     content = F.xxhash64(F.col("row").cast("string"))
     leaders = latest_per_key(leading.withColumn("content", content), ["digest"], ["content"])
@@ -76,27 +81,32 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest")
 
 
-def _linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``digest`` of each text whose rows have links, with ``n_links`` and its class's leader."""
+def _linked_texts(docs: DataFrame, similarity: Similarity, search: Callable) -> DataFrame:
+    """The ``digest`` of each text with links, their number and the ``leader`` of its class."""
     with working_tables(docs.sparkSession) as store:
         texts = store(_distinct_texts(docs, similarity))
-        found = store(_compare_in_tiles(docs, texts, _shared_buckets(texts, store), similarity))
-        links = found.groupBy("digest").agg(F.sum("links").alias("links"))
-        components = connected_components(found.select("digest", "parent"))
+        compare = partial(_compare_in_tiles, docs, texts, similarity, store)
+        found = search(_bucket_members(texts, store), compare, store)
+        copies = texts.select("digest", "first", (F.col("copies") - 1).alias("links"))
+        facts = union_all([copies, found.drop("parent"), _roots(found)]).groupBy("digest")
         linked = store(
-            texts.join(links, "digest", "left")
-            .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
-            .where("n_links > 0")
-            .join(components.toDF("digest", "root"), "digest", "left")
-            .select("digest", "n_links", "first", F.coalesce("root", "digest").alias("root"))
+            facts.agg(
+                F.sum("links").alias("n_links"),
+                F.max("first").alias("first"),
+                F.coalesce(F.max("root"), "digest").alias("root"),
+            ).where("n_links > 0")
         )
         leader = F.min(F.struct("first.*", "digest")).alias("leader")
         leaders = Lookup(store(linked.groupBy("root").agg(leader)), ["root"])
         return spill(leaders.join(linked).select("digest", "n_links", "leader"))
 
 
+def _roots(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("digest", "parent")).toDF("digest", "root")
+
+
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with a word: its ``copies``, its ``first`` id, its ``n_grams`` and its ``bands``."""
+    """Each text with a word: its ``copies``, its ``first`` id, ``n_grams`` and ``bands``."""
     banding = Banding.for_recall(similarity.threshold, similarity.recall, similarity.max_hashes)
 
     def sign(texts: pa.Array) -> tuple[np.ndarray, list]:
@@ -115,7 +125,16 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _shared_buckets(texts: DataFrame, store: Store) -> DataFrame:
+def _blocks(texts: Column, grams: Column) -> Column:
+    return F.least(F.ceil(F.greatest(texts / BLOCK_TEXTS, grams / BLOCK_GRAMS)), texts)
+
+
+def _block_among(blocks: str) -> Column:
+    """A text's block, drawn anew in each band so that it meets other texts there."""
+    return F.pmod(F.xxhash64("digest", "band"), blocks)
+
+
+def _bucket_members(texts: DataFrame, store: Store) -> DataFrame:
     """The members of each bucket of several texts, and the number of ``blocks`` that it needs.
 
     A bucket with the same members as one of an earlier band has no new pair and is left out.
@@ -126,34 +145,74 @@ def _shared_buckets(texts: DataFrame, store: Store) -> DataFrame:
         F.sum("n_grams").alias("grams"),
         F.bit_xor(F.xxhash64("digest")).alias("members"),
     )
-    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("grams") / BLOCK_GRAMS))
     needed = (
         buckets.where("texts > 1")
         .groupBy("members", "texts", "grams")
         .agg(F.min("band").alias("band"), F.min_by("band_hash", "band").alias("band_hash"))
-        .select(*_BUCKET, F.least(blocks, "texts").alias("blocks"))
+        .select(*_BUCKET, _blocks(F.col("texts"), F.col("grams")).alias("blocks"))
     )
-    return store(Lookup(store(needed), _BUCKET).join(postings.drop("n_grams"), "inner"))
+    return Lookup(store(needed), _BUCKET).join(postings, "inner")
+
+
+def _all_links(members: DataFrame, compare: Compare, _: Store) -> DataFrame:
+    """Compare every block of a bucket with every block."""
+    return compare(members, _block_among("blocks"), F.lit(0), F.col("blocks") - 1)
+
+
+def _connecting_links(members: DataFrame, compare: Compare, store: Store) -> DataFrame:
+    """Find enough links to connect each class.
+
+    Comparing within blocks connects most of a crowded bucket. Only the outsiders to its largest
+    class can then add anything, so they fill the first blocks, and only those meet all others.
+    """
+    own_block = _block_among("blocks")
+    found, crowded = compare(members, own_block, own_block, own_block), members.where("blocks > 1")
+    if crowded.isEmpty():
+        return found
+    rooted = crowded.join(_roots(found), "digest", "left")
+    classed = store(rooted.withColumn("root", F.coalesce("root", "digest")))
+    sizes = F.count("*").alias("texts"), F.sum("n_grams").alias("grams")
+    largest = F.max(F.struct("texts", "grams", "root"))
+    outer = _blocks(F.sum("texts") - largest["texts"], F.sum("grams") - largest["grams"])
+    classes = classed.groupBy(*_BUCKET, "root").agg(*sizes).groupBy(*_BUCKET)
+    mixed = classes.agg(largest["root"].alias("main"), outer.alias("outside")).where("outside > 0")
+    inner = F.when(F.col("root") == F.col("main"), F.col("outside") + own_block)
+    last = F.col("outside") + F.when(inner.isNull(), F.col("blocks")).otherwise(0) - 1
+    undecided = Lookup(store(mixed), _BUCKET).join(classed, "inner")
+    block = F.coalesce(inner, _block_among("outside"))
+    return found.union(compare(undecided, block, F.lit(0), last))
 
 
 def _compare_in_tiles(
-    docs: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity
+    docs: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    store: Store,
+    members: DataFrame,
+    block: Column,
+    first_partner: Column,
+    last_partner: Column,
 ) -> DataFrame:
-    """Per tile and text with a link there: the rows that it ``links``, and a ``parent`` text."""
-    wanted = members.select("digest").distinct()
-    rows = Lookup(wanted, ["digest"]).join(docs.select(_digest(), "text"), "semi")
-
-    def pack(contents: pa.Array) -> tuple[None, list]:
-        return None, [[grams.tobytes() for grams in gram_sets(contents, similarity.n)]]
-
-    sets = map_chunks(rows.dropDuplicates(["digest"]), pack, "grams binary", ["digest"])
-    details = texts.select("digest", "copies", "bands").join(broadcast_if_small(wanted), "digest")
-    placed = sets.join(details, "digest").join(members, "digest")
-    block = F.pmod(F.xxhash64("digest", "band"), "blocks").alias("block")
-    tiles = placed.select("*", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    """Have the ``block`` of each bucket member meet a range of blocks.
+
+    Gives, per tile and text with a link there, the rows that it ``links`` and a ``parent`` text.
+    """
+    bounds = first_partner.alias("first"), last_partner.alias("last")
+    places = F.collect_list(F.struct(*_BUCKET, block.alias("block"), *bounds)).alias("places")
+    details = texts.select("digest", "copies", "bands")
+    wanted = store(members.groupBy("digest").agg(places).join(details, "digest"))
+    rows = Lookup(wanted.select("digest"), ["digest"]).join(docs.select(_digest(), "text"), "semi")
+    contents = rows.dropDuplicates(["digest"]).join(wanted, "digest")
+
+    def pack(chunk: pa.Array) -> tuple[None, list]:
+        return None, [[grams.tobytes() for grams in gram_sets(chunk, similarity.n)]]
+
+    sets = map_chunks(contents, pack, "grams binary", wanted.columns)
+    placed = sets.select("*", F.inline("places"))
+    tiles = placed.withColumn("partner", F.explode(F.sequence("first", "last"))).select(
         *_BUCKET,
-        F.least("block", "col").alias("low"),
-        F.greatest("block", "col").alias("high"),
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
         *("block", "digest", "copies", "grams"),
         F.slice("bands", 1, F.col("band")).alias("earlier_bands"),
     )
@@ -161,7 +220,8 @@ def _compare_in_tiles(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, similarity.threshold)
 
-    return tiles.groupBy(*_TILE).applyInArrow(compare, "digest binary, parent binary, links bigint")
+    schema = "digest binary, parent binary, links bigint"
+    return store(tiles.groupBy(*_TILE).applyInArrow(compare, schema))
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

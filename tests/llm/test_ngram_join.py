@@ -70,6 +70,13 @@ def test_odd_long_and_repeated_rows_in_small_tiles(spark, monkeypatch, as_if_lar
     assert in_order(found) == in_order(by_comparing_all(rows))
 
 
+def test_classes_stay_whole_when_blocks_alone_cannot_connect_them(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 1)
+    rows = list(enumerate(text for _, text in awkward_rows()))
+    kept = drop_near_duplicates(corpus(spark, rows)).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[1] for row in by_comparing_all(rows)})
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(200, 1)
     staying = [(0, None), (1, None), (2, text), (5, prose(9, 2)), (None, "no id")]
