@@ -48,8 +48,9 @@ def load_bronze(lake: Lakehouse, spec: TableSpec, raw: DataFrame, *, anew: bool
     bronze = lake.table(spec)
     rows = raw.withColumns({"load_month": month_key(day), "load_date": day})
     if first_kept := kept_from(bronze):
-        _add_missing_days(lake.table(spec.archive), rows.where(~loaded_from(first_kept)))
-        rows = rows.where(loaded_from(first_kept))
+        is_archived = (F.col("load_date") < first_kept).eqNullSafe(True)
+        _add_missing_days(lake.table(spec.archive), rows.where(is_archived))
+        rows = rows.where(~is_archived)
     if bronze.exists() and not anew:
         _add_missing_days(bronze, rows)
     elif rows.isEmpty():

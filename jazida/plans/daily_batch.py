@@ -28,7 +28,7 @@ from jazida.plans.staging import (
 from jazida.quality import suites
 from jazida.quality.gates import report_failures
 from jazida.quality.results import record_run
-from jazida.quality.rules import ERROR, PASS, WARN, not_null, run_rules, unique
+from jazida.quality.rules import ERROR, PASS, WARN, not_null, run_rules
 from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import list_raw_files
@@ -85,7 +85,6 @@ def check_models(models: Models, delivered_customers: DataFrame, run_date: date)
     Customers are tested as they were delivered, so that an erasure makes no test fail.
     """
     orders, silver = models[STAGED_ORDERS.name], models[SILVER_ORDERS.name]
-    validity = [*not_null("_valid_from"), unique("pedido_sk", "_valid_from")]
     coverage = suites.gold_coverage_rules(silver)
     return [
         run_rules(
@@ -100,7 +99,7 @@ def check_models(models: Models, delivered_customers: DataFrame, run_date: date)
             "customers",
         ),
         run_rules(models[PRICE_LIST.name], suites.price_list_rules(), "seed"),
-        run_rules(silver, [*suites.silver_rules(run_date), *validity], "silver"),
+        run_rules(silver, suites.silver_rules(run_date, with_load_time=True), "silver"),
         run_rules(models[GOLD_REVENUE.name], [*suites.gold_rules(), *coverage], "gold"),
     ]
 

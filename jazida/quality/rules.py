@@ -86,6 +86,19 @@ def unique(*columns: str) -> Rule:
     return returns_nothing("unique", ",".join(columns), repeated)
 
 
+def unique_alone_and_with(column: str, other: str) -> list[Rule]:
+    """``unique(column)`` and ``unique(column, other)``, counted in one scan."""
+
+    def per_value(table: DataFrame) -> DataFrame:
+        pairs = table.groupBy(column, other).count().groupBy(column)
+        return pairs.agg(F.expr("sum(count) AS rows"), F.expr("count_if(count > 1) AS repeated"))
+
+    return [
+        Rule("unique", column, F.count_if(F.isnotnull(column) & (F.col("rows") > 1)), per_value),
+        Rule("unique", f"{column},{other}", F.zeroifnull(F.sum("repeated")), per_value),
+    ]
+
+
 def relationships(column: str, parent: DataFrame) -> Rule:
     """Each value occurs in the parent's column of the same name. Counts the rows that do not."""
 

@@ -27,6 +27,7 @@ from jazida.quality.rules import (
     returns_nothing,
     run_rules,
     unique,
+    unique_alone_and_with,
 )
 from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.workspace import materialize
@@ -38,8 +39,7 @@ def staged_order_rules(staged_customers: DataFrame) -> list[Rule]:
     """The tests of staged orders."""
     return [
         *not_null("pedido_id", "cliente_id", "data_pedido", "valor_total", "status"),
-        unique("pedido_id"),
-        unique("pedido_id", "data_pedido"),
+        *unique_alone_and_with("pedido_id", "data_pedido"),
         relationships("cliente_id", staged_customers),
         between("valor_total", *AMOUNT_RANGE),
         accepted_values("status", ORDER_STATUSES),
@@ -62,12 +62,13 @@ def price_list_rules() -> list[Rule]:
     return [*required, *map(unique, PRICE_LIST_KEYS)]
 
 
-def silver_rules(run_date: date) -> list[Rule]:
-    """The tests of silver orders."""
+def silver_rules(run_date: date, with_load_time: bool = False) -> list[Rule]:
+    """The tests of silver orders and, on request, of the time from which each is valid."""
+    timed = [*unique_alone_and_with("pedido_sk", "_valid_from"), *not_null("_valid_from")]
     not_future = no_row("not_future", "data_pedido", F.col("data_pedido") > run_date)
     return [
         *not_null("pedido_sk", "pedido_id", "cliente_sk", "data_pedido", "valor_total", "status"),
-        unique("pedido_sk"),
+        *(timed if with_load_time else [unique("pedido_sk")]),
         accepted_values("status", ORDER_STATUSES),
         not_future.titled("assert_no_future_orders"),
     ]

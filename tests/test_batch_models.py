@@ -1,6 +1,7 @@
 """What the batch models store, and how they behave from one run to the next."""
 
 import os
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,7 +15,13 @@ from jazida.monitoring.health import BATCH_ALERTS, batch_health_report
 from jazida.plans.bronze import BRONZE_ORDERS, LOAD_FOLDERS, bronze_orders_load
 from jazida.plans.customer_history import CUSTOMER_HISTORY, apply_extracts
 from jazida.plans.daily_batch import BATCH_RUNS, daily_batch_build
-from jazida.plans.gold import GOLD_REVENUE, backfill_months, gold_refresh_differences, load_gold
+from jazida.plans.gold import (
+    GOLD_REVENUE,
+    backfill_months,
+    gold_monthly_revenue,
+    gold_refresh_differences,
+    load_gold,
+)
 from jazida.plans.seeds import load_price_list
 from jazida.plans.silver import (
     SILVER_ORDERS,
@@ -153,6 +160,13 @@ def test_gold_is_behind_once_silver_reaches_a_later_month(spark, inbox, lake):
     assert fetch(recency) == [("2026-09", "2026-08", "ERROR")]
 
 
+def test_stored_gold_carries_its_load_time(spark, inbox, lake):
+    write_table(inbox, "pedidos_vendas", [order("A", "2026-09-01")])
+    began = F.lit(datetime.now(UTC))
+    gold_monthly_revenue(spark, inbox, output_dir=lake.root)
+    assert lake.table(GOLD_REVENUE).read().where(F.col("_gold_loaded_at") >= began).count() == 1
+
+
 def test_empty_gold_is_built_in_full(gold_and_newer_silver):
     gold, silver = gold_and_newer_silver
     gold.truncate(gold.read().schema)
