@@ -41,7 +41,7 @@ _TOKEN_SHIFT = 24
 _LINE = [*DOCUMENT_KEY, "line_no"]
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _OTHER_SPACES = "\t\x0b\x0c\r"
-_LINES_PER_SALT = 512
+_LINES_PER_SALT = 64
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
