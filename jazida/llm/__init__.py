@@ -1,6 +1,7 @@
 """Preparing text for training language models: filtering, deduplication, scanning and encoding.
 
-Every operator takes documents as a DataFrame with a ``doc_id`` and a ``text``. One that reports on
-documents returns ``doc_id`` and its own columns and ignores all others. One that filters or
-rewrites documents returns the columns that it was given, whatever they are called.
+Every operator takes documents as a DataFrame with an integer ``doc_id`` and a ``text``. One that
+reports on documents returns ``doc_id`` and its own columns and ignores all others. One that filters
+or rewrites documents returns the columns that it was given, whatever they are called. A null id is
+passed on, and a table without rows gives a result without rows.
 """
