@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from jazida.errors import JazidaError
-from jazida.llm.tasks import map_texts, ship_library
+from jazida.llm.tasks import map_texts, prepare_workers
 from jazida.sources.filesystem import StoragePath
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -188,9 +188,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``text`` of each row's ``token_ids``. Nulls decode to nothing."""
-    context = encoded.sparkSession.sparkContext
-    ship_library(context)
-    shared = context.broadcast(vocabulary)
+    prepare_workers(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:

@@ -22,12 +22,24 @@ from jazida.sources.workspace import scratch_folder
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the Python workers import this library, and have them sent texts in small batches.
+
+    Executors and workers each hold several copies of a batch outside the heap. A size that the
+    session has been given stays as it is.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
-    """Let the Python workers import this library, unless it came as an archive, which they have."""
+def _ship_library(context: SparkContext) -> None:
+    """Send the library as an archive, unless it came as one, which the workers then have too."""
     if not _LIBRARY.is_dir():
         return
     content = BytesIO()
@@ -52,7 +64,7 @@ def map_chunks(
     of the text behind each of its rows, or None for one row per text, and the columns of
     ``schema``.
     """
-    ship_library(docs.sparkSession.sparkContext)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(*carried, F.coalesce("text", F.lit("")).alias("text"))
     own = StructType.fromDDL(schema)
     result = StructType([*rows.schema.fields[:-1], *own.fields])
@@ -85,7 +97,8 @@ def map_texts(
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        chunk_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK_BYTES
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        chunk_numbers = (np.cumsum(lengths) - lengths) // CHUNK_BYTES
         starts = np.flatnonzero(np.diff(chunk_numbers, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
