@@ -102,11 +102,12 @@ def next_batches(messages: DataFrame, commits: DataFrame, limit: int = POLL_MESS
 
 def _may_be_unread(committed: DataFrame) -> Column:
     """A filter of constants against the longest stretches that all their followers have read."""
-    followers = committed.groupBy("topic").agg(F.count_distinct("group_id").alias("groups"))
+    followers = F.size(F.collect_set("group_id").over(Window.partitionBy("topic")))
     read_by_all = (
-        committed.groupBy(*PARTITION_KEY)
+        committed.withColumn("followers", followers)
+        .groupBy(*PARTITION_KEY, "followers")
         .agg(F.count("*").alias("groups"), F.min("committed_offset").alias("position"))
-        .join(followers, ["topic", "groups"])
+        .where("groups = followers")
         .orderBy(F.desc("position"))
     )
     return ~any_of(
