@@ -24,6 +24,8 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def _struct_type(fields: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">"
@@ -32,13 +34,19 @@ def _struct_type(fields: Iterable[str]) -> str:
 def with_json_object(rows: DataFrame, name: str, text: str, fields: Iterable[str]) -> DataFrame:
     """Add the named fields of a JSON text as a struct of variants; null unless it is one object.
 
-    The parser ignores whatever follows the first value. Reading the text as the first of two
-    elements of an array makes it go on, so that trailing junk is noticed.
+    The parser ignores whatever follows the first value. Reading the text as the first element of
+    an array makes it go on, so that trailing junk is noticed. The second element is the text's
+    hash, which the junk cannot imitate.
+
+    JSON allows a key to repeat, so the session is set to accept that. The last value counts.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    elements = F.try_variant_get(parsed, "$", f"array<{_struct_type(fields)}>")
-    with_elements = rows.select("*", evaluated_once(elements).alias(name))
-    return with_elements.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    rows.sparkSession.conf.set(_REPEATED_KEYS, True)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = rows.withColumn(name, evaluated_once(F.try_parse_json(sealed)))
+    is_one_value = F.try_variant_get(name, "$[1]", "bigint") == seal
+    value = F.when(is_one_value, F.try_variant_get(name, "$[0]", _struct_type(fields)))
+    return parsed.withColumn(name, evaluated_once(value))
 
 
 def evaluated_once(costly: Column) -> Column:

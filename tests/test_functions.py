@@ -94,11 +94,18 @@ def test_json_values_of_another_type_are_null(spark, reader, accepted):
 
 def test_only_one_complete_json_object_is_parsed(spark):
     texts = [' {"a": 1} ', "{}", '{"a": 1', '{"a": 1} x', "{}]", "{},{}", "[{}]", "7", "", None]
+    texts += ["{},0] junk", "{},0", "{},5]"]
     rows = frame(spark, "text string", [(text,) for text in texts])
     parsed = json_values.with_json_object(rows, "object", "text", ["a"]).dropna(subset="object")
     assert [row.text for row in parsed.collect()] == texts[:2]
 
 
+def test_the_last_value_of_a_repeated_json_key_counts(spark):
+    rows = frame(spark, "text string", [('{"a": 1, "a": {"b": 2, "b": 3}}',)])
+    parsed = json_values.with_json_object(rows, "object", "text", ["a"])
+    assert parsed.select(F.to_json("object.a")).first()[0] == '{"b":3}'
+
+
 def test_sql_feature_functions(spark):
     register_sql_functions(spark)
     register_sql_functions(spark)
