@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jazida.operators.lookup import Lookup, size_in_bytes
+from jazida.operators.frames import union_all
+from jazida.operators.lookup import Lookup, broadcast_if_small, size_in_bytes
 from jazida.sources.workspace import materialize, spill
 
 _CHAINED_HOPS = 5
-_PATH_COLUMNS = ("origin", "node", "hops", "is_new")
+_PAIR = ["origin", "node"]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -61,27 +62,30 @@ def shortest_paths(edges: DataFrame, origin: Column) -> DataFrame:
     stands for, or null; nodes with the same origin are searched from as one.
 
     A breadth-first search from all origins at once. Only pairs reached for the first time move on,
-    so it ends in spite of cycles.
+    so it ends in spite of cycles. Known pairs are never written again, and are shuffled only in a
+    pass that reaches more pairs than can be broadcast.
     """
     edges = materialize(edges.where("node != next").distinct())
     successors = Lookup(edges, ["node"])
     # Salting reads its input ahead of the join, so only broadcast hops are worth chaining.
     hops_per_pass = _CHAINED_HOPS if successors.is_broadcast else 1
-    paths = edges.select(origin, "next", F.lit(1), F.lit(True)).toDF(*_PATH_COLUMNS).dropna()
-    while not paths.where("is_new").isEmpty():
-        for _ in range(hops_per_pass):
-            paths = _one_hop_further(paths, successors)
-        paths = spill(paths)
-    return paths.drop("is_new")
-
-
-def _one_hop_further(paths: DataFrame, successors: Lookup) -> DataFrame:
-    return (
-        successors.join(paths, where=F.col("is_new"))
-        .selectExpr("origin", "stack(2, node, hops, false, next, hops + 1, true)")
-        .toDF(*_PATH_COLUMNS)
-        .where("node IS NOT NULL")
-        .groupBy("origin", "node")
-        .agg(F.min("hops"), F.bool_and("is_new"))
-        .toDF(*_PATH_COLUMNS)
-    )
+    first_hops = edges.select(origin, "next", F.lit(1)).toDF(*_PAIR, "hops").dropna()
+    known = frontier = spill(first_hops.distinct())
+    depth = 1
+    while not frontier.isEmpty():
+        reached = spill(_within_hops(frontier, successors, hops_per_pass))
+        seen = known.join(broadcast_if_small(reached.select(*_PAIR)), _PAIR, "semi")
+        new = spill(reached.join(seen, _PAIR, "anti"))
+        depth += hops_per_pass
+        known, frontier = known.union(new), new.where(F.col("hops") == depth)
+    return known
+
+
+def _within_hops(frontier: DataFrame, successors: Lookup, hops: int) -> DataFrame:
+    """The pairs that lie at most ``hops`` beyond the frontier, each by its shortest way."""
+    levels = []
+    for _ in range(hops):
+        moved = successors.join(frontier, "inner")
+        frontier = moved.selectExpr("origin", "next AS node", "hops + 1 AS hops").distinct()
+        levels.append(frontier)
+    return union_all(levels).groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
