@@ -63,6 +63,16 @@ def test_lines_around_the_threshold(spark, monkeypatch, threshold, hot_count):
     assert_native(result)
 
 
+def test_nested_lines_at_the_edge_of_the_length_filter(spark):
+    sizes = [(n, round(0.8 * n) + step) for n in range(2, 90) for step in (-1, 0, 1)]
+    texts = [
+        "\n".join(" ".join(f"w{case}x{i}" for i in range(size)) for size in pair)
+        for case, pair in enumerate([*sizes, *map(reversed, sizes)])
+    ]
+    docs = corpus(spark, texts, clashing=False)
+    assert in_order(drop_similar_lines(docs).collect()) == in_order(by_comparing_all(docs))
+
+
 def test_odd_long_and_repeated_rows_and_a_hot_group(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(line_dedup, "MIN_HOT_COUNT", 1)
     hot, long = prose(30, 1), prose(30_000, 2, vocabulary=10**6)
