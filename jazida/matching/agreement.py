@@ -4,9 +4,10 @@ Edit distances are taken once per two distinct values, over the whole values. Cu
 same three values form one profile, which the smallest of their ids stands for.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from jazida.functions.cpf import identifying_digits
 from jazida.functions.text import fold_name, null_if_empty
 from jazida.matching.entities import usable_email
-from jazida.operators.frames import union_all
+from jazida.operators.frames import shuffle_partitions, union_all
 from jazida.operators.lookup import Lookup
 from jazida.operators.similarity import edit_distance_pairs
 from jazida.session import in_parallel
@@ -25,7 +26,7 @@ from jazida.sources.workspace import materialize
 MAX_EDITS = {"nome": 2, "email": 1, "cpf": 1}
 FIELDS = tuple(MAX_EDITS)
 
-# A value in more profiles than these is a placeholder or a widespread name, and singles out nobody.
+# Agreeing on a value in more profiles than these is evidence of its own kind: ``WIDESPREAD``.
 MAX_HOLDERS = 20
 
 _CHARACTERS_PER_SLIP = 8
@@ -41,12 +42,18 @@ class Agreement(IntEnum):
     EQUAL = 4
 
 
+def by_pattern(table: np.ndarray) -> Column:
+    """The entry for a row's levels in a table that is indexed by name, email and CPF."""
+    place = sum(F.col(name) * len(Agreement) ** power for power, name in enumerate(FIELDS[::-1]))
+    return F.lit(table.ravel().tolist())[place]
+
+
 class Comparison:
     """The pairs of a register that agree on something.
 
-    Whoever agrees on two fields agrees on the email or the CPF, so ``identified`` lists all those
-    pairs, and ties each further id of a profile to its first. Pairs with nothing but a name in
-    common are counted from the names, and are listed only on request.
+    ``identified`` lists the pairs that agree on an email or a CPF with few holders, and ties each
+    further id of a profile to its first. All others agree only on names and widespread values.
+    They are counted in blocks, split by every further field that agrees, and listed on request.
     """
 
     def __init__(self, register: DataFrame, max_holders: int = MAX_HOLDERS):
@@ -67,43 +74,72 @@ class Comparison:
         comparing = [partial(self._agreeing_values, *field) for field in holders.items()]
         self._values = dict(zip(FIELDS, in_parallel(register.sparkSession, comparing)))
         members = Lookup(self._profiles.select("values", "id"), ["values"]).join(customers)
-        links = [self._links(name, self._values[name]) for name in ("email", "cpf")]
+        links = [self._links(name) for name in ("email", "cpf")]
         links.append(members.where("id < cliente_id").selectExpr("id AS a", "cliente_id AS b"))
         self._profile_of = materialize(members.select("cliente_id", "id"))
         self.identified = materialize(self._compared(union_all(links).distinct()))
 
-    def namesakes(self, levels: Collection[int]) -> DataFrame:
-        """The pairs that agree on the name alone, at one of some levels."""
-        names = self._values["nome"].where(F.col("level").isin(list(levels)))
-        return self._compared(self._links("nome", names)).where("email = 0 AND cpf = 0")
+        # Sets of more fields come first, since their pairs are taken out of those of fewer.
+        blocked = [name for name in FIELDS if not self._block_values(name).isEmpty()]
+        field_sets = [names for size in (3, 2, 1) for names in combinations(blocked, size)]
+        self._blocks = {names: self._agreeing_groups(names) for names in field_sets}
+        self._pairs, self._twins, self._link_shares = self._count()
 
     def pattern_counts(self) -> np.ndarray:
         """How many pairs show each combination of levels, indexed by name, email and CPF."""
-        counts = np.zeros([len(Agreement)] * len(FIELDS))
+        return self._pairs + self._twins
+
+    def training_counts(self) -> np.ndarray:
+        """``pattern_counts``, with a block on several fields weighing as the links that join it.
+
+        One person's n ids would otherwise weigh n² and drown out all other duplicates.
+        """
+        return self._pairs * self._link_shares + self._twins
+
+    def unidentified(self, wanted: np.ndarray, sure: np.ndarray) -> Iterator[DataFrame]:
+        """The pairs beyond ``identified`` that show a ``wanted`` pattern.
+
+        A block of nothing but ``sure`` pairs is linked through its smallest ids, which connects
+        the same customers as all its pairs would. Any other block gives every pair.
+        """
+        for names, blocks in self._blocks.items():
+            listed, anchored = np.zeros_like(wanted), np.zeros_like(wanted)
+            for pattern in map(tuple, np.argwhere(wanted & (self._pairs > 0))):
+                if names == tuple(name for name, level in zip(FIELDS, pattern) if level):
+                    listed[pattern] = True
+                    anchored[pattern] = (sure | (self._pairs == 0))[_extensions(pattern)].all()
+            if listed.any():
+                own = blocks.where(by_pattern(listed)).withColumn("is_sure", by_pattern(anchored))
+                yield self._compared(self._block_links(names, own)).where(by_pattern(listed))
+
+    def _count(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By pattern: the pairs of profiles, the ties within profiles, and the links per pair."""
+        pairs, twins = np.zeros([2, *[len(Agreement)] * len(FIELDS)])
+        link_shares = np.ones_like(pairs)
+        for *levels, is_twin, n in self.identified.groupBy(*FIELDS, "is_twin").count().collect():
+            (twins if is_twin else pairs)[tuple(levels)] = n
+        for names, blocks in self._blocks.items():
+            for *levels, n, links in blocks.groupBy(*FIELDS).sum("pairs", "links").collect():
+                pattern = tuple(levels)
+                pairs[pattern] = n - pairs[_extensions(pattern)].sum()
+                link_shares[pattern] = links / n if len(names) > 1 else 1
         profiles = self._profiles.count()
-        for level, pairs in self._values["nome"].groupBy("level").sum("pairs").collect():
-            counts[level, 0, 0] = pairs
-        counts[0, 0, 0] = profiles * (profiles - 1) / 2 - counts.sum()
-        listed = self.identified.groupBy(*FIELDS, "is_twin").count()
-        for *levels, is_twin, pairs in listed.collect():
-            counts[tuple(levels)] += pairs
-            counts[levels[0], 0, 0] -= 0 if is_twin else pairs
-        return counts
+        pairs[0, 0, 0] = profiles * (profiles - 1) / 2 - pairs.sum()
+        return pairs, twins, link_shares
 
     def _level(self, name: str, one: Column, other: Column, holders: Column) -> Column:
         distance = F.levenshtein(one, other, MAX_EDITS[name])
         is_short = F.least(F.length(one), F.length(other)) < _CHARACTERS_PER_SLIP * distance
-        widespread = Agreement.WIDESPREAD if name == "nome" else Agreement.DIFFERENT
         return (
             F.when(F.isnull(one) | F.isnull(other) | (distance < 0), Agreement.DIFFERENT.value)
-            .when(holders > self._max_holders, widespread.value)
+            .when(holders > self._max_holders, Agreement.WIDESPREAD.value)
             .when(distance == 0, Agreement.EQUAL.value)
             .when(is_short, Agreement.LOOSE.value)
             .otherwise(Agreement.SIMILAR.value)
         )
 
     def _agreeing_values(self, name: str, holders: DataFrame) -> DataFrame:
-        """Each two values that agree, or one with itself: their ``level`` and ``pairs``."""
+        """Each two values that agree, or one with itself: their ``level``."""
         near = edit_distance_pairs(holders.select(name), MAX_EDITS[name]).drop("distance")
         pairs = materialize(near.union(holders.where("count > 1").select(name, name)))
         counted = Lookup(holders, [name])
@@ -112,12 +148,11 @@ class Comparison:
             pairs = pairs.withColumnRenamed("count", side)
         one, other, a, b = map(F.col, ("item_a", "item_b", "a", "b"))
         level = self._level(name, one, other, F.greatest(a, b)).alias("level")
-        count = F.when(one == other, a / 2 * (a - 1)).otherwise(a.cast("double") * b)
-        return materialize(pairs.select(one, other, level, count.alias("pairs")))
+        return materialize(pairs.select(one, other, level))
 
-    def _links(self, name: str, values: DataFrame) -> DataFrame:
-        """The ids ``a`` < ``b`` of the profiles that hold some pairs of values."""
-        telling = values.where(F.col("level") > Agreement.WIDESPREAD.value)
+    def _links(self, name: str) -> DataFrame:
+        """The ids ``a`` < ``b`` of the profiles that agree on values with few holders."""
+        telling = self._values[name].where(F.col("level") > Agreement.WIDESPREAD.value)
         held = self._profiles.where(F.col(f"{name}_holders") <= self._max_holders)
         for side in "ab":
             ids = held.select(name, "id").toDF(f"item_{side}", side)
@@ -125,8 +160,51 @@ class Comparison:
         once = telling.where("item_a != item_b OR a < b")
         return once.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
+    def _block_values(self, name: str) -> DataFrame:
+        """The agreeing values whose holders are not listed in ``identified``, in both orders."""
+        values = self._values[name]
+        if name != "nome":
+            values = values.where(F.col("level") == Agreement.WIDESPREAD.value)
+        return values.union(values.where("item_a != item_b").select("item_b", "item_a", "level"))
+
+    def _agreeing_groups(self, names: tuple[str, ...]) -> DataFrame:
+        """The blocks on some fields: each two groups that agree on them all, or one with itself.
+
+        A group is the profiles with one ``key`` of values, and ``first`` is its smallest id.
+        """
+        groups = self._profiles.dropna(subset=list(names)).groupBy(F.array(*names).alias("key"))
+        groups = materialize(groups.agg(F.count("*").alias("size"), F.min("id").alias("first")))
+        blocks = groups.toDF("key_a", "size_a", "first_a")
+        for name in reversed(names):
+            agreeing = Lookup(self._block_values(name).toDF("value", f"{name}_b", name), ["value"])
+            own = blocks.withColumn("value", F.col("key_a")[names.index(name)])
+            blocks = agreeing.join(own, "inner")
+        blocks = blocks.withColumn("key_b", F.array(*(f"{name}_b" for name in names)))
+        blocks = blocks.join(groups.toDF("key_b", "size_b", "first_b"), "key_b")
+        counted = blocks.where("first_a <= first_b").selectExpr(
+            *(f"{column}_{side}" for column in ("key", "first") for side in "ab"),
+            *(name if name in names else f"0 AS {name}" for name in FIELDS),
+            "if(first_a = first_b, size_a / 2 * (size_a - 1), double(size_a) * size_b) AS pairs",
+            "if(first_a = first_b, size_a, size_a + size_b) - 1 AS links",
+        )
+        return materialize(counted.where("pairs > 0"))
+
+    def _block_links(self, names: tuple[str, ...], blocks: DataFrame) -> DataFrame:
+        """The ids ``a`` < ``b`` of a block's pairs; if it ``is_sure``, of those with a first id."""
+        members = Lookup(self._profiles.select(F.array(*names).alias("key"), "id"), ["key"])
+        sure, doubtful = blocks.where("is_sure"), blocks.where("NOT is_sure")
+        sides = [
+            sure.select("first_a", "key_b"),
+            sure.select("first_b", "key_a"),
+            members.join(doubtful.withColumnRenamed("key_a", "key"), "inner").select("id", "key_b"),
+        ]
+        one_sided = materialize(union_all([side.toDF("one", "key") for side in sides]))
+        pairs = members.join(one_sided.repartition(shuffle_partitions(blocks), "one"), "inner")
+        links = pairs.where("one != id").selectExpr("least(one, id) AS a", "greatest(one, id) AS b")
+        return links.distinct()
+
     def _compared(self, links: DataFrame) -> DataFrame:
-        """Each link with its own level in every field, and whether it lies within one profile."""
+        """Each link with its own level in every field, and whether profile or CPF are the same."""
         profile = F.struct(*self._profiles.drop("values").columns).alias("profile")
         whole = Lookup(self._profiles.select("id", profile), ["id"]).join(self._profile_of)
         profile_of = Lookup(materialize(whole.drop("id")), ["cliente_id"])
@@ -140,7 +218,14 @@ class Comparison:
             return self._level(name, F.col(f"a.{name}"), F.col(f"b.{name}"), holders).alias(name)
 
         is_twin = F.expr("a.id = b.id").alias("is_twin")
-        return pairs.select("cliente_id_a", "cliente_id_b", *map(level, FIELDS), is_twin)
+        shares_cpf = F.expr("a.cpf = b.cpf").alias("shares_cpf")
+        levels = map(level, FIELDS)
+        return pairs.select("cliente_id_a", "cliente_id_b", *levels, is_twin, shares_cpf)
+
+
+def _extensions(pattern: tuple[int, ...]) -> tuple:
+    """The index of a pattern and of all that add agreement on further fields to it."""
+    return tuple(level or slice(None) for level in pattern)
 
 
 def _holders(profiles: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Probabilistic customer matching after Fellegi and Sunter, learned without labels.
 
 The levels at which two customers agree on name, email and CPF make a pattern. The model is fitted
-to the exact number of pairs that show each pattern, out of all pairs in the register.
+to the number of pairs that show each pattern, out of all pairs in the register. A crowd that agrees
+on several fields weighs by its size, not by its pairs.
 """
 
 from itertools import product
@@ -11,9 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jazida.matching.agreement import FIELDS, MAX_HOLDERS, Agreement, Comparison
+from jazida.matching.agreement import FIELDS, MAX_HOLDERS, Agreement, Comparison, by_pattern
 from jazida.matching.entities import store_entities, with_entities
-from jazida.operators.frames import constant_rows, record
+from jazida.operators.frames import constant_rows, record, union_all
 from jazida.plans.staging import read_register
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.workspace import materialize
@@ -26,7 +27,6 @@ MERGE_PROBABILITY = 0.95
 REVIEW_PROBABILITY = 0.2
 
 LEVELS = tuple(level.name.lower() for level in Agreement)
-DIFFERENT, EQUAL = LEVELS[Agreement.DIFFERENT], LEVELS[Agreement.EQUAL]
 PATTERNS = tuple(product(range(len(LEVELS)), repeat=len(FIELDS)))
 
 _EM_STEPS = 500
@@ -66,37 +66,29 @@ def fit(counts: np.ndarray) -> MatchModel:
     return model
 
 
-def learn_matches(
-    comparison: Comparison, review_probability: float
-) -> tuple[MatchModel, DataFrame]:
-    """Fit the model, and give each pair that may matter its agreements and its probability."""
-    counts = comparison.pattern_counts()
-    model = fit(counts.ravel())
-    probabilities = model.probabilities()
-    name_alone = probabilities.reshape(counts.shape)[:, 0, 0]
-    namesakes = comparison.namesakes(np.flatnonzero(name_alone >= review_probability).tolist())
-    pattern = sum(F.col(name) * len(LEVELS) ** place for place, name in enumerate(FIELDS[::-1]))
-    return model, comparison.identified.union(namesakes).select(
+def decide(
+    comparison: Comparison, model: MatchModel, merge_probability: float, review_probability: float
+) -> DataFrame:
+    """The links to ``merge`` or to ``review``, each with its agreements and its probability.
+
+    One field alone never merges two customers. A shared CPF is always worth a review, however many
+    hold it, since two people cannot rightly have the same.
+    """
+    levels = np.indices([len(LEVELS)] * len(FIELDS))
+    probabilities = model.probabilities().reshape(levels.shape[1:])
+    likely = probabilities >= review_probability
+    sure = (probabilities >= merge_probability) & (np.count_nonzero(levels, axis=0) >= 2)
+    wanted = likely | (levels[FIELDS.index("cpf")] != Agreement.DIFFERENT)
+    pairs = union_all([comparison.identified, *comparison.unidentified(wanted, sure & likely)])
+    return pairs.where(by_pattern(likely) | F.col("shares_cpf")).select(
         "cliente_id_a",
         "cliente_id_b",
         *(F.lit(list(LEVELS))[F.col(name)].alias(f"{name}_agreement") for name in FIELDS),
-        F.lit(probabilities.tolist())[pattern].alias("match_probability"),
+        by_pattern(probabilities).alias("match_probability"),
+        F.when(by_pattern(sure), "merge").otherwise("review").alias("decision"),
     )
 
 
-def decide(scored: DataFrame, merge_probability: float, review_probability: float) -> DataFrame:
-    """Keep the links to ``merge`` or to ``review``.
-
-    One field alone never merges two customers. A shared CPF is always worth a review, since two
-    people cannot rightly have the same.
-    """
-    probability = F.col("match_probability")
-    agreeing = sum((F.col(f"{name}_agreement") != DIFFERENT).cast("int") for name in FIELDS)
-    is_sure = (probability >= merge_probability) & (agreeing >= 2)
-    decided = scored.withColumn("decision", F.when(is_sure, "merge").otherwise("review"))
-    return decided.where((probability >= review_probability) | (F.col("cpf_agreement") == EQUAL))
-
-
 def weight_table(spark: SparkSession, model: MatchModel) -> DataFrame:
     """The evidence, in bits, that each level of each field gives for a duplicate."""
     bits = np.log2(model.among_duplicates / model.among_strangers).tolist()
@@ -119,13 +111,15 @@ def learned_customer_matching(
 ) -> DataFrame:
     """Learn a match score, merge sure duplicates into one customer and queue doubtful pairs.
 
-    Stores the weights, every customer's merged id and the queue, and returns the decided links. An
-    email or CPF that more than ``max_holders`` different records share counts as a placeholder.
+    Stores the weights, every customer's merged id and the queue, and returns the decided links. A
+    value that more than ``max_holders`` different records share gets a weight of its own, as it
+    may be a placeholder; its holders are compared like all others.
     """
     lake, register = Lakehouse(spark, output_dir), read_register(spark, data_dir, output_dir)
-    model, scored = learn_matches(Comparison(register, max_holders), review_probability)
+    comparison = Comparison(register, max_holders)
+    model = fit(comparison.training_counts().ravel())
     lake.table(MATCH_WEIGHTS).replace(weight_table(spark, model))
-    links = materialize(decide(scored, merge_probability, review_probability))
+    links = materialize(decide(comparison, model, merge_probability, review_probability))
     sure = links.where("decision = 'merge'").select("cliente_id_a", "cliente_id_b")
     entities = with_entities(register.select("cliente_id").distinct(), sure)
     merged = store_entities(lake, MERGED_CUSTOMERS, entities)

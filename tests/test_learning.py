@@ -202,6 +202,35 @@ def test_every_doubtful_pair_of_a_group_is_queued(spark, inbox):
     assert [row[:2] for row in fetch(queued)] == list(combinations(names, 2))
 
 
+def test_one_person_with_fifty_ids_is_merged(spark, inbox, lake):
+    # A made-up person with one CPF and fifty emails, whose name is mistyped once.
+    names = [*["Rita Exemplo Modelo"] * 49, "Rita Exemplo Modela"]
+    ids = (
+        customer(f"P{n:02d}", nome=name, email=f"{n:02d}.{n:02d}@example.com")
+        for n, name in enumerate(names)
+    )
+    write_table(inbox, "clientes_cadastro", [*made_up_register(), *ids])
+    links = learned.learned_customer_matching(spark, inbox, output_dir=lake.root)
+    merged = lake.table(learned.MERGED_CUSTOMERS).read().where("cliente_id != entity_id")
+    assert fetch(merged) == [
+        *((f"B{n:03d}", f"A{n:03d}", 2) for n in range(45)),
+        *((f"P{n:02d}", "P00", 50) for n in range(1, 50)),
+    ]
+    # Two blocks: the equal names, and those against the mistyped one.
+    assert links.where("cliente_id_a >= 'P'").count() == 48 + 49
+    assert lake.table(learned.REVIEW_QUEUE).read().count() == 15
+
+
+def test_a_shared_cpf_is_queued_however_many_hold_it(spark, inbox):
+    # Made-up strangers with nothing in common but the CPF.
+    names = {f"C{letter}": letter * 9 for letter in ascii_lowercase}
+    rows = (customer(key, nome=name, email=None) for key, name in names.items())
+    write_table(inbox, "clientes_cadastro", rows)
+    links = learned.learned_customer_matching(spark, inbox)
+    queued = [(*pair, "review") for pair in combinations(names, 2)]
+    assert fetch(links.select("cliente_id_a", "cliente_id_b", "decision")) == queued
+
+
 def test_pattern_counts_equal_those_of_comparing_all_pairs(spark, inbox, as_if_large):
     random, max_holders = Random(2), 6
     pools = {
@@ -223,15 +252,20 @@ def test_pattern_counts_equal_those_of_comparing_all_pairs(spark, inbox, as_if_l
         if distances.get(pair, 9) > MAX_EDITS[name]:
             return Agreement.DIFFERENT
         if max(map(holders.get, pair)) > max_holders:
-            return Agreement.WIDESPREAD if name == "nome" else Agreement.DIFFERENT
+            return Agreement.WIDESPREAD
         if 8 * distances[pair] > min(map(len, pair)):
             return Agreement.LOOSE
         return Agreement.SIMILAR if distances[pair] else Agreement.EQUAL
 
     expected = Counter(tuple(map(level, pools, *pair)) for pair in combinations(people, 2))
-    counts = Comparison(read_register(spark, inbox), max_holders).pattern_counts()
+    comparison = Comparison(read_register(spark, inbox), max_holders)
+    counts = comparison.pattern_counts()
     assert {pattern: n for pattern, n in np.ndenumerate(counts) if n} == expected
 
+    parts = [comparison.identified, *comparison.unidentified(counts > 0, sure=counts < 0)]
+    listed = Counter(row for part in parts for row in fetch(part.select(*pools)))
+    assert listed == {pattern: n for pattern, n in expected.items() if any(pattern)}
+
 
 def test_matching_an_empty_register_finds_nothing(spark, empty_dir):
     assert learned.learned_customer_matching(spark, empty_dir).isEmpty()
