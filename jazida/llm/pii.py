@@ -4,8 +4,9 @@ The patterns find emails, IP addresses, cards and international phone numbers. T
 takes context or has no fixed form: local phone numbers, national ids, birth dates, names and street
 addresses. It judges whole spans, so it can use their shape and their check digits.
 
-An entity lies within a run of words that have a digit, an ``@`` or a capital. All other text has
-only one possible labelling, so the dynamic program skips it.
+The model looks within runs of words that have a digit or an ``@`` or begin with a capital, initials
+and all-capital words among them. Short lower-case words such as "da" or "van der" may connect them.
+Other text, such as a name all in lower case, is seen by the patterns only.
 """
 
 import re
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from jazida.llm import semi_crf
 from jazida.llm.corpus import sample_texts
-from jazida.llm.pii_examples import CUES, Example, invent_examples
+from jazida.llm.pii_examples import CUES, PARTICLES, Example, invent_examples
 from jazida.llm.pii_patterns import is_card_number, is_cpf, is_ip_address, pattern_spans
 from jazida.llm.semi_crf import MAX_TOKENS, Lattice
 from jazida.llm.spans import SPAN, Span
@@ -31,20 +32,21 @@ MAX_ENTITY_CHARS = 128
 MAX_ENTITY_WORDS = 5
 
 _CAPITAL, _SMALL = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
-_MARKED_WORD = rf"(?:[{_CAPITAL}][{_SMALL}]|[^\s0-9@]*+[0-9@])\S*+"
-_RUN = re.compile(rf"(?<!\S){_MARKED_WORD}(?: {_MARKED_WORD})*+")
+_CONNECTOR = re.compile(rf"(?<!\S)(?:[{_SMALL}]{{1,3}}|d[ae]ll[aeo]|degli) ")
+_MARKED_WORD = rf"(?:(?:[{_SMALL}]{{1,4}}+['’-])?[{_CAPITAL}]|[^\s0-9@]*+[0-9@])\S*+"
+_RUN = re.compile(rf"(?<!\S){_MARKED_WORD}(?: (?:{_CONNECTOR.pattern})*+{_MARKED_WORD})*+")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _WORD = re.compile(r"\w+")
 
 # A capital says nothing after the end of a sentence, unless that full stop belongs to a title.
 _NO_SENTENCE_END = "|".join(f"(?<={end} .)" for end in (r"[\w,:]", *map(re.escape, CUES["title"])))
-_TELLING_CAPITAL = re.compile(f"[{_CAPITAL}](?<= .)(?=[{_SMALL}])(?:{_NO_SENTENCE_END})")
+_TELLING_CAPITAL = re.compile(f"[{_CAPITAL}](?<= .)(?:{_NO_SENTENCE_END})")
 
 _CUE_ENDINGS = {name: tuple(f" {cue.lower()} " for cue in cues) for name, cues in CUES.items()}
 
 _SHAPES = [
     (re.compile(rf"(?![{_CAPITAL}])[^\W\d_]+"), "a"),
-    (re.compile(rf"[{_CAPITAL}]+a?"), "A"),
+    (re.compile(rf"[{_CAPITAL}]+a?"), lambda letters: "A" if len(letters[0]) > 1 else "I"),
     (re.compile(r"\d"), "9"),
 ]
 _NUMBER = re.compile(r"9+")
@@ -131,6 +133,7 @@ class _Features(NamedTuple):
     previous_word: tuple
     first_word: tuple
     last_word: tuple
+    connectors: tuple
 
 
 def _candidate_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -152,7 +155,8 @@ def _candidates(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[tupl
             for after, (_, end) in enumerate(tokens[first : first + MAX_TOKENS], start=first + 1):
                 if end - start > MAX_ENTITY_CHARS:
                     break
-                if text[end - 1].isalnum() and text.count(" ", start, end) < MAX_ENTITY_WORDS:
+                gaps = text.count(" ", start, end) - len(_CONNECTOR.findall(text, start, end))
+                if text[end - 1].isalnum() and gaps < MAX_ENTITY_WORDS:
                     yield (first, after), _describe(text, start, end)
 
 
@@ -175,12 +179,13 @@ def _describe(text: str, start: int, end: int) -> _Features:
         previous_word=(*lead.split()[-1:], digits > 0),
         first_word=(words[0], outline[-1]),
         last_word=(words[-1], outline[0]),
+        connectors=tuple(word.strip() in PARTICLES for word in _CONNECTOR.findall(value)),
     )
 
 
 @lru_cache(4_096)
 def _shape(value: str) -> str:
-    """A value with 9 for each digit, and a or A for each small or capitalized run of letters."""
+    """A value with 9 for a digit, I for an initial, and a or A for a small or capitalized word."""
     for pattern, symbol in _SHAPES:
         value = pattern.sub(symbol, value)
     return value

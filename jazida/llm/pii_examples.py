@@ -33,10 +33,15 @@ _FORMS = {
     "name": (
         "{title} [{Word}]", "{title} [{Word} {Word}]", "{greeting} [{Word} {Word}]",
         "{greeting} [{Word} {Word} {Word}]", "{title} [{Word} {Word}-{Word}]",
+        "{title} [{full_name}]", "{greeting} [{full_name}]", "{title} [{Word} {particle} {Word}]",
+        "{greeting} [{Word} {particle} {Word}]", "{title} [{initialled}]",
+        "{greeting} [{initialled}]",
     ),
     "address": (
         "[{house} {Word} {street}]", "[{house} {Word} {Word} {street}]",
         "[{rua} {Word}, {house}]", "[{rua} {Word} {Word}, {house}]",
+        "[{rua} {particle} {Word}, {house}]", "[{rua} {full_name}, {house}]",
+        "[{house} {I}. {Word} {street}]",
     ),
 }
 
@@ -51,6 +56,8 @@ _DECOYS = (
     "version #.#.#.#", "ISBN ###-#-##-######-#", "{Word}", "{Word} {Word}", "{Word} {Word} {Word}",
     "is {Word} {Word}", "{Word} #", "{house} {Word} {Word}", "{Word} {Word}, {Word} #.#",
     "{Word} {Word}, {house}", "{Word} {Word} {Word} {Word} {Word} {Word} {Word}",
+    "{WORD}", "{WORD} {WORD} {WORD}", "{I}", "{full_name}", "{initialled}", "{Word} {short} {Word}",
+    "{Word} {particle} {Word}", "{Word} {particle} {Word}, {house}", "{house} {short} {house}",
 )
 
 # Words that announce a phone number, a birth date or a name.
@@ -61,6 +68,13 @@ CUES = {
     "greeting": ("name is", "Name:", "Dear", "signed by", "Regards,", "nome é"),
 }
 
+# Lower-case words within the names of people and streets.
+_PARTICLES = (
+    "da", "de", "do", "das", "dos", "e", "y", "del", "de la", "de los", "di", "della", "du", "des",
+    "van", "van der", "van den", "von", "bin",
+)
+PARTICLES = frozenset(" ".join(_PARTICLES).split())
+
 # The words that a name in braces may stand for.
 _CHOICES = CUES | {
     "zone": ("com", "org", "net", "de", "com.br"),
@@ -69,8 +83,18 @@ _CHOICES = CUES | {
     "house": ("#", "##", "###", "####"),
     "street": ("Street", "Avenue", "Road", "Lane", "Drive"),
     "rua": ("Rua", "Avenida", "Calle", "Rue"),
+    "particle": _PARTICLES,
+    "short": ("a", "at", "in", "is", "on", "to", "and", "for", "in the", "em", "und", "et"),
+    "full_name": (
+        "{WORD} {WORD}", "{WORD} {WORD} {WORD} {WORD}", "{Word} {Word} {particle} {Word}",
+        "{Word} {particle} {Word} {Word}", "{Word} {Word} {particle} {Word} {particle} {Word}",
+        "{Word} {I}'{Word}", "{Word} d'{Word}",
+    ),
+    "initialled": ("{Word} {I}. {Word}", "{I}. {Word}", "{I}. {I}. {Word}", "{Word} {I} {Word}"),
 }
 
+_ENDINGS = ("", ".", ". {Word} {word}", ", {word}", "!", " {short} {Word}", *[" {word} {word}"] * 4)
+
 _FILLER = "the of and to in a for with that this text page report note".split()
 
 
@@ -83,8 +107,7 @@ def invent_examples(words: Sequence[str], count: int, seed: int) -> Iterator[Exa
         if kind is None and (is_card_number(value) or is_cpf(value)):
             continue
         before = draw.choice(["", "{word}. ", "{word}. {Word} ", *["{word} {word} "] * 6])
-        after = draw.choice(["", ".", ". {Word} {word}", ", {word}", "!", *[" {word} {word}"] * 4])
-        marked = _fill(before, draw, words) + value + _fill(after, draw, words)
+        marked = _fill(before, draw, words) + value + _fill(draw.choice(_ENDINGS), draw, words)
         spans = [Span(marked.index("["), marked.index("]") - 1, kind, False)] if kind else []
         yield re.sub(r"[][]", "", marked), spans
 
@@ -98,6 +121,10 @@ def _fill(form: str, draw: Random, words: Sequence[str]) -> str:
                 return draw.choice(words)
             case "Word":
                 return (draw.choice(words) + draw.choice(words)).capitalize()
+            case "WORD":
+                return draw.choice(words).upper()
+            case "I":
+                return draw.choice(words)[0].upper()
             case "byte":
                 return str(draw.randrange(draw.choice([10, 256])))
             case "hex":

@@ -99,6 +99,23 @@ def test_the_model_adds_what_patterns_miss_and_leaves_lookalikes(spark, model):
         assert [(span.kind, text[span.start : span.end]) for span in row.spans] == wanted
 
 
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("We met Dr. Maria da Silva at noon", [("name", "Maria da Silva")]),
+        ("Mr. John F. Smith", [("name", "John F. Smith")]),
+        ("mora na Rua da Paz, 100 desde ontem", [("address", "Rua da Paz, 100")]),
+        ("Name: JOANA EXEMPLO", [("name", "JOANA EXEMPLO")]),
+        ("signed by Jan van der Muster today", [("name", "Jan van der Muster")]),
+        ("Sra. Ana Rita da Silva dos Santos", [("name", "Ana Rita da Silva dos Santos")]),
+        ("We met Dr. Joana Exemplo in Lisbon", [("name", "Joana Exemplo")]),
+        ("THE SOFTWARE IS PROVIDED AS IS, see Appendix B. Terms of Use", []),
+    ],
+)
+def test_spans_take_in_particles_initials_and_capitals(model, text, wanted):
+    assert [(span.kind, text[span.start : span.end]) for span in model.spans(text)] == wanted
+
+
 def test_accuracy_on_new_examples_in_other_words(model):
     examples = list(invent_examples(prose(500, 9, vocabulary=10**5).split(), 600, seed=9))
     assert sum(list(model.spans(text)) == spans for text, spans in examples) >= 0.97 * len(examples)
