@@ -1,8 +1,8 @@
 """Scanning for secrets, and linking the parts of credentials that look harmless alone.
 
 Strong patterns are always reported. A user name, a short password or a host proves nothing by
-itself, so such a weak candidate is reported only where a complementary part is near: a secret for
-an identifier or an endpoint, and either of those for a secret.
+itself, so such a weak candidate is reported only if its scope has a complementary part: a secret
+for an identifier or an endpoint, and either of those for a secret.
 """
 
 import re
@@ -55,37 +55,33 @@ _SCOPE_BORDER = re.compile(r"\n[\x20\t\r]*(?=\n|\[[^\]\n]*\]\s|---)")
 _PARTS = "array<struct<start: int, end: int, role: string, scope: int, is_weak: boolean>>"
 
 
-def find_secrets(docs: DataFrame, max_gap: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the sorted ``spans`` of secrets and linked credential parts for every row.
 
-    Parts are linked if they lie in one scope and at most ``max_gap`` characters apart. A linked
-    weak part has its role as its kind. Texts of any length are scanned whole, a null or empty one
-    has no span, and repeated rows get the same spans.
+    Parts are linked if they lie in one scope, however far apart, and do not overlap. A linked weak
+    part has its role as its kind. Texts of any length are scanned whole, a null or empty one has no
+    span, and repeated rows get the same spans.
     """
     schema, carried = f"spans array<{SPAN}>, parts {_PARTS}", ["doc_id", *document_key()]
     scanned = spill(map_texts(docs, _scan, schema, carried))
     parts = scanned.select(*DOCUMENT_KEY, F.inline("parts")).distinct()
     span = record(start=F.col("start"), end=F.col("end"), kind=F.col("role"), by_pattern=False)
-    linked = _linked(parts, max_gap).groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("linked"))
+    linked = _linked(parts).groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("linked"))
     spans = F.sort_array(F.concat("spans", F.coalesce("linked", F.array())))
     return scanned.join(linked, DOCUMENT_KEY, "left").select("doc_id", spans.alias("spans"))
 
 
-def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
-    """The weak parts with a complementary one nearby, by an interval join on stretches of text."""
+def _linked(parts: DataFrame) -> DataFrame:
+    """The weak parts with a complementary one in their scope, by an interval join.
 
-    def by_stretch(rows: DataFrame, margin: int) -> DataFrame:
-        ends = (F.col("start") - margin, F.col("end") + margin)
-        touched = F.sequence(*(F.floor(end / (2 * max_gap + 64)) for end in ends))
-        return rows.withColumn("stretch", F.explode(touched))
-
-    weak, other = by_stretch(parts.where("is_weak"), max_gap), by_stretch(parts, 0)
-    conditions = [
-        *(f"a.{key} = b.{key}" for key in (*DOCUMENT_KEY, "scope", "stretch")),
-        "(a.role = 'secret') != (b.role = 'secret')",
-        f"greatest(a.start - b.end, b.start - a.end) BETWEEN 0 AND {max_gap}",
-    ]
-    return weak.alias("a").join(other.alias("b"), list(map(F.expr, conditions)), "semi")
+    Some complement lies clear of a part just if the first to end or the last to start does. So
+    each part meets one row, however many parts its scope has.
+    """
+    side, is_secret = [*DOCUMENT_KEY, "scope", "is_secret"], F.col("role") == "secret"
+    bounds = F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    intervals = parts.withColumn("is_secret", is_secret).groupBy(*side).agg(*bounds)
+    facing = parts.where("is_weak").withColumn("is_secret", ~is_secret).join(intervals, side)
+    return facing.where("first_end <= start OR end <= last_start")
 
 
 def _scan(text: str) -> tuple[list[Span], list[tuple]]:
