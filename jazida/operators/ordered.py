@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 from jazida.operators.frames import hash_is_among
 from jazida.operators.keyed import join_null_safe
 from jazida.operators.lookup import Lookup
-from jazida.sources.workspace import materialize
+from jazida.sources.workspace import materialize, spill
 
 MIN_SLICE_ROWS = 100_000
 MAX_CUTS = 4_096
@@ -43,6 +43,7 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which must be unique within a group.
 
     The rows are read several times, so materialize them first if they are costly to compute.
+    With ``drop_repeats``, a group may repeat a position, and one row of each position is kept.
     """
 
     def __init__(
@@ -51,11 +52,18 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         slice_rows: int | None = None,
+        *,
+        drop_repeats: bool = False,
     ):
         self._keys, self._order = list(keys), list(order)
         self._within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
         self._across = Window.partitionBy(*keys).orderBy(_SLICE)
         cuts = self._sample_cuts(rows, slice_rows or MIN_SLICE_ROWS)
+        if drop_repeats and cuts:
+            rows = spill(rows.dropDuplicates([*keys, *order]))
+        elif drop_repeats:
+            # No group is large, so the shuffle that the windows need finds the repeats as well.
+            rows = rows.repartition(*keys).dropDuplicates([*keys, *order])
         self.cut_count = len(cuts)
         self._is_cut = hash_is_among(keys, {cut.key_hash for cut in cuts})
         self.sliced = self._with_slice_numbers(rows, cuts)

@@ -1,6 +1,6 @@
 """An insert-only Data Vault of orders and customers, which keeps every delivered change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,11 +16,11 @@ from jazida.operators.ordered import OrderedGroups
 from jazida.plans.staging import masked_customers, read_extracts, read_orders
 from jazida.session import in_parallel
 from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.table import VersionedTable
-from jazida.sources.workspace import materialize
+from jazida.sources.table import DENSE_CODEC, Properties, VersionedTable
+from jazida.sources.workspace import spill
 
 ORDER_HUB, CUSTOMER_HUB, LINK, ORDER_SATELLITE, CUSTOMER_SATELLITE = VAULT = tuple(
-    TableSpec("silver", domain, name, sort_key="business_key")
+    TableSpec("silver", domain, name, sort_key="business_key", compression=DENSE_CODEC)
     for domain, name in (
         ("vendas", "hub_pedido"),
         ("cliente", "hub_cliente"),
@@ -36,19 +36,64 @@ ORDER_ATTRIBUTES = ("data_pedido", "valor_total", "status", "vendedor_id", "cana
 CUSTOMER_ATTRIBUTES = ("cliente_id", "nome", "email", "data_cadastro", "cpf")
 
 _ENTRY = ("business_key", "hash_key", "loaded_at", "record_source")
+_ORIGIN = ("loaded_at", "record_source")
+
+# Properties of a table: a time in microseconds that none of its loads went beyond, and the
+# checksum of the sightings that the last load was given.
+_LOADED_UNTIL = "loaded_until"
+_LOADED_CHECKSUM = "loaded_checksum"
 
 
 def keyed(rows: DataFrame, business_key: Column | str) -> DataFrame:
-    """The rows that have a business key, with that key and its hash."""
-    with_key = rows.withColumn("business_key", F.concat(business_key)).dropna(subset="business_key")
-    return with_key.withColumn("hash_key", F.md5("business_key"))
+    """The rows that have a business key, with that key."""
+    return rows.withColumn("business_key", F.concat(business_key)).dropna(subset="business_key")
+
 
+def _entries(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Rows as they are stored. Hashes outweigh all else in a shuffle, so they are added last."""
+    return rows.withColumn("hash_key", F.md5("business_key")).select(*_ENTRY, *columns)
 
-def load_keys(table: VersionedTable, sightings: DataFrame, columns: Sequence[str] = ()) -> None:
-    """Append to a hub or link the first sighting of each key that it lacks."""
-    first = F.min(F.struct(*_ENTRY, *columns)).alias("first")
-    keys = sightings.groupBy("business_key").agg(first).select("first.*")
-    table.append(keys.join(table.read(), "business_key", "anti") if table.exists() else keys)
+
+def _outstanding(table: VersionedTable, sightings: DataFrame) -> tuple[Column, Properties]:
+    """The times at which a table may lack sightings, and the properties that record their load.
+
+    If the sightings up to the end of the last load are still the ones that it was given, only
+    later times are outstanding. After any late, altered or withdrawn sighting, all times are.
+    """
+    time, until = F.unix_micros("loaded_at"), table.get_property(_LOADED_UNTIL)
+    if until is None and table.exists():
+        until = table.read().agg(F.max(time)).first()[0]
+    end = F.lit(until).cast("bigint")
+    # The hash passes over nulls, so it is told where they are.
+    row_hash = F.xxhash64(*sightings.columns, *map(F.isnull, sightings.columns))
+    hashed = sightings.select("loaded_at", row_hash.cast("decimal(28)").alias("hash"))
+
+    def checksum(counted: Column) -> Column:
+        return F.concat_ws(":", F.count_if(counted), F.sum(F.when(counted, F.col("hash"))))
+
+    earlier, whole, new_end = hashed.agg(
+        checksum(time.isNull() | (time <= end)), checksum(F.lit(True)), F.greatest(F.max(time), end)
+    ).first()
+    is_continued = until is not None and earlier == table.get_property(_LOADED_CHECKSUM)
+    is_due = F.col("loaded_at") > F.timestamp_micros(end) if is_continued else F.lit(True)
+    return is_due, {_LOADED_UNTIL: new_end, _LOADED_CHECKSUM: whole}
+
+
+def load_keys(
+    table: VersionedTable, sightings: DataFrame, hub_keys: Mapping[str, str] | None = None
+) -> None:
+    """Append to a hub or link the first sighting of each key that it lacks.
+
+    ``hub_keys`` names the further hash keys of a link, each with the column that it is made from.
+    """
+    hub_keys = hub_keys or {}
+    details = [*_ORIGIN, *hub_keys.values()]
+    is_due, progress = _outstanding(table, sightings.select("business_key", *details))
+    first = F.min(F.struct(*details)).alias("first")
+    keys = sightings.where(is_due).groupBy("business_key").agg(first)
+    unseen = keys.join(table.read(), "business_key", "anti") if table.exists() else keys
+    hashes = (F.md5(column).alias(name) for name, column in hub_keys.items())
+    table.append(_entries(unseen.select("business_key", "first.*"), *hashes), progress)
 
 
 def load_changes(table: VersionedTable, sightings: DataFrame, attributes: Sequence[str]) -> None:
@@ -56,15 +101,19 @@ def load_changes(table: VersionedTable, sightings: DataFrame, attributes: Sequen
 
     A key's last stored row takes part, so the sightings may be all there are or only the new ones.
     """
-    rows = sightings.select(*_ENTRY, *attributes)
-    moment = ["business_key", "loaded_at"]
+    key, time = ["business_key"], ["loaded_at"]
+    sightings = sightings.select(*key, *_ORIGIN, *attributes)
+    is_due, progress = _outstanding(table, sightings)
+    rows = sightings.where(is_due)
     if table.exists():
-        rows = union_all([rows, latest_per_key(table.read(), ["business_key"], ["loaded_at"])])
-    in_order = OrderedGroups(materialize(rows.dropDuplicates(moment)), moment[:1], moment[1:])
+        last_stored = latest_per_key(table.read().select(*rows.columns), key, time)
+        rows = union_all([rows, spill(last_stored.join(rows.select(*key).distinct(), key, "semi"))])
+    in_order = OrderedGroups(rows, key, time, drop_repeats=True)
     compared = in_order.with_neighbours(previous=attributes)
-    changes = compared.where(~F.col("previous").eqNullSafe(F.struct(*attributes)))
-    unseen = changes.join(table.read(), moment, "anti") if table.exists() else changes
-    table.append(tag_personal_data(unseen.select(*_ENTRY, *attributes)))
+    changes = compared.where(is_due & ~F.col("previous").eqNullSafe(F.struct(*attributes)))
+    if table.exists():
+        changes = changes.join(table.read().where(is_due), key + time, "anti")
+    table.append(tag_personal_data(_entries(changes, *attributes)), progress)
 
 
 def load_data_vault(
@@ -87,12 +136,12 @@ def load_data_vault(
     orders = sighted(read_orders(spark, data_dir), "pedidos_vendas", F.col("extraido_em"))
     extracts = masked_customers(read_extracts(lake, data_dir))
     customers = sighted(extracts, "clientes_cadastro", day_start("data_extracao"))
-    hub_keys = {"pedido_hash_key": F.md5("pedido_id"), "cliente_hash_key": F.md5("cliente_id")}
-    pairs = keyed(orders, F.concat("pedido_id", F.lit("|"), "cliente_id")).withColumns(hub_keys)
+    hub_keys = {"pedido_hash_key": "pedido_id", "cliente_hash_key": "cliente_id"}
+    pairs = keyed(orders, F.concat("pedido_id", F.lit("|"), "cliente_id"))
     loads = {
         ORDER_HUB: (load_keys, keyed(orders, "pedido_id")),
         CUSTOMER_HUB: (load_keys, keyed(union_all([orders, customers]), "cliente_id")),
-        LINK: (load_keys, pairs, list(hub_keys)),
+        LINK: (load_keys, pairs, hub_keys),
         ORDER_SATELLITE: (load_changes, keyed(orders, "pedido_id"), ORDER_ATTRIBUTES),
         CUSTOMER_SATELLITE: (load_changes, keyed(customers, "cliente_id"), CUSTOMER_ATTRIBUTES),
     }

@@ -23,6 +23,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     max_file_rows: int = MAX_FILE_ROWS
     sort_key: str | None = None
+    compression: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -61,6 +62,7 @@ class Lakehouse:
                 TIME_TRAVEL_DAYS[spec.layer],
                 spec.max_file_rows,
                 spec.sort_key,
+                spec.compression,
             )
         return self._tables[spec.full_name]
 

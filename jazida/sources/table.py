@@ -27,6 +27,9 @@ from jazida.sources.workspace import materialize
 # Bounds what a merge must rewrite to change one row.
 MAX_FILE_ROWS = 4_000_000
 
+# Halves hexadecimal hash keys, which Spark's default codec leaves at their full size.
+DENSE_CODEC = "zstd"
+
 SIGN = "_sign"
 LAYOUT = "layout"
 
@@ -43,7 +46,8 @@ class VersionedTable:
 
     ``properties`` are small JSON values published together with a change, such as the last
     micro-batch applied. They carry over to later versions. Files are sorted by ``sort_key``, if
-    there is one, so that a search for a few of its values reads only their pages.
+    there is one, so that a search for a few of its values reads only their pages. ``compression``
+    names a Parquet codec to use in place of the session's.
     """
 
     def __init__(
@@ -54,6 +58,7 @@ class VersionedTable:
         time_travel_days: int = 7,
         max_file_rows: int = MAX_FILE_ROWS,
         sort_key: str | None = None,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.location = location
@@ -61,6 +66,7 @@ class VersionedTable:
         self.time_travel_days = time_travel_days
         self.max_file_rows = max_file_rows
         self.sort_key = sort_key
+        self.compression = compression
         self._data = StoragePath(spark, f"{location}/data")
         self._log = VersionLog(StoragePath(spark, f"{location}/versions"))
         self._own_writes: dict[str, OwnFolder] = {}
@@ -288,7 +294,7 @@ class VersionedTable:
         if self.sort_key:
             rows = rows.sortWithinPartitions(*self.partition_by, self.sort_key)
         writer = rows.write.option("maxRecordsPerFile", self.max_file_rows)
-        writer.parquet(str(folder), partitionBy=list(self.partition_by))
+        writer.partitionBy(*self.partition_by).parquet(str(folder), compression=self.compression)
         name = _relative(str(folder))
         self._own_writes[name] = folder
         return name
@@ -301,7 +307,11 @@ class VersionedTable:
         properties: Properties | None,
     ) -> Version:
         number, inherited = (base.number, base.properties) if base else (0, {})
-        layout = {"max_file_rows": self.max_file_rows, "sort_key": self.sort_key}
+        layout = {
+            "max_file_rows": self.max_file_rows,
+            "sort_key": self.sort_key,
+            "compression": self.compression,
+        }
         properties = {**inherited, LAYOUT: layout, **(properties or {})}
         version = Version(
             number + 1, datetime.now(UTC), schema, self.partition_by, frozenset(paths), properties
