@@ -12,11 +12,13 @@ from jazida.governance.personal_data import tag_personal_data, with_directives
 from jazida.plans.staging import typed_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
 from jazida.sources.raw import read_table
-from jazida.sources.table import VersionedTable
+from jazida.sources.table import DENSE_CODEC, VersionedTable
 
 BRONZE_FILE_ROWS = 50_000
 LOAD_FOLDERS = ("load_month", "load_date")
-BRONZE_ORDERS = TableSpec("bronze", "vendas", "pedidos_vendas", LOAD_FOLDERS, BRONZE_FILE_ROWS)
+BRONZE_ORDERS = TableSpec(
+    "bronze", "vendas", "pedidos_vendas", LOAD_FOLDERS, BRONZE_FILE_ROWS, compression=DENSE_CODEC
+)
 BRONZE_CUSTOMERS = replace(BRONZE_ORDERS, domain="cliente", name="clientes_cadastro")
 
 # The property of a bronze table that gives the first load date not moved to its archive.

@@ -11,10 +11,12 @@ from jazida.operators.keyed import differences
 from jazida.plans.silver import conform_orders, read_silver, with_archived_orders
 from jazida.plans.staging import read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.table import VersionedTable
+from jazida.sources.table import DENSE_CODEC, VersionedTable
 from jazida.sources.workspace import materialize
 
-GOLD_REVENUE = TableSpec("gold", "vendas", "gld_vendas__receita_mensal", partition_by=("ano_mes",))
+GOLD_REVENUE = TableSpec(
+    "gold", "vendas", "gld_vendas__receita_mensal", ("ano_mes",), compression=DENSE_CODEC
+)
 GOLD_KEY = ("ano_mes", "canal_venda", "cliente_sk")
 AMOUNTS = ("receita_bruta", "receita_liquida", "cancelamentos", "devolucoes")
 GOLD_COLUMNS = (*GOLD_KEY, *AMOUNTS, "qtd_pedidos")

@@ -43,8 +43,11 @@ def run_day(lake: Lakehouse, data_dir: str, run_date: date, fail_on_error: bool)
     customers = raw(BRONZE_CUSTOMERS.name).where(F.col("data_extracao") <= run_date)
 
     def keep_bronze(spec: TableSpec, rows: DataFrame) -> None:
-        load_bronze(lake, spec, rows)
+        if not lake.table(spec).exists():
+            load_bronze(lake, spec, rows.where(F.lit(False)))
+        # With retention applied first, rows that arrive expired go straight to the archive.
         archive_bronze(lake, spec, run_date - timedelta(days=BRONZE_RETENTION_DAYS))
+        load_bronze(lake, spec, rows)
 
     def merge_models() -> None:
         silver = lake.table(SILVER_ORDERS)

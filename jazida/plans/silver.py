@@ -12,11 +12,16 @@ from jazida.operators.frames import union_all
 from jazida.operators.keyed import differences, latest_per_key
 from jazida.plans.staging import read_orders
 from jazida.sources.lakehouse import Lakehouse, TableSpec
-from jazida.sources.table import VersionedTable
+from jazida.sources.table import DENSE_CODEC, VersionedTable
 
 # Changes mostly concern recent orders, so with a folder per month a merge rewrites few files.
 SILVER_ORDERS = TableSpec(
-    "silver", "vendas", "slv_vendas__pedidos", partition_by=("ano_mes",), sort_key="pedido_id"
+    "silver",
+    "vendas",
+    "slv_vendas__pedidos",
+    partition_by=("ano_mes",),
+    sort_key="pedido_id",
+    compression=DENSE_CODEC,
 )
 SILVER_COLUMNS = (
     "pedido_sk",
@@ -55,9 +60,11 @@ def conform_orders(orders: DataFrame) -> DataFrame:
 
     The time of the extract is kept so that a version arriving later can be ranked against it.
     """
-    keyed = current_orders(orders).withColumns(
-        {"pedido_sk": F.md5("pedido_id"), "cliente_sk": F.md5("cliente_id")}
-    )
+    return _as_silver(current_orders(orders))
+
+
+def _as_silver(orders: DataFrame) -> DataFrame:
+    keyed = orders.withColumns({"pedido_sk": F.md5("pedido_id"), "cliente_sk": F.md5("cliente_id")})
     return keyed.select(
         *SILVER_COLUMNS,
         "extraido_em",
@@ -96,7 +103,7 @@ def load_silver(
     table, and is null in the rows that are not merged.
     """
     if full_refresh or not silver.exists():
-        silver.replace(conform_orders(orders))
+        silver.replace(current_orders(orders), derive=_as_silver)
     else:
         recent = orders.where(F.col("data_pedido") >= run_date - timedelta(days=lookback_days))
         silver.merge(conform_orders(recent), ORDER_KEY)

@@ -33,7 +33,8 @@ class TableSpec:
     @property
     def archive(self) -> "TableSpec":
         """The table for rows past retention: the same columns, in fewer folders and files."""
-        return TableSpec(self.layer, self.domain, self.name + ARCHIVE_SUFFIX, self.partition_by[:1])
+        name, folders = self.name + ARCHIVE_SUFFIX, self.partition_by[:1]
+        return TableSpec(self.layer, self.domain, name, folders, compression=self.compression)
 
 
 class Lakehouse:

@@ -127,10 +127,22 @@ class VersionedTable:
         self._data.make_folder()
         return self._publish(self.latest(), schema, set(), None)
 
-    def replace(self, rows: DataFrame, properties: Properties | None = None) -> Version:
-        """Make ``rows`` the whole table, creating it if it is missing."""
-        written = self._write(self._balanced(rows) if self.partition_by else rows)
-        return self._publish(self.latest(), rows.schema, {written}, properties)
+    def replace(
+        self,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        *,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Version:
+        """Make ``rows`` the whole table, creating it if it is missing.
+
+        ``derive`` makes the stored columns from each row once the rows are in place, so that bulky
+        ones are neither shuffled nor sorted. It must keep the partition columns and the sort key.
+        """
+        placed = self._sorted(self._balanced(rows) if self.partition_by else rows)
+        stored = derive(placed) if derive else placed
+        written = self._write(stored)
+        return self._publish(self.latest(), stored.schema, {written}, properties)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
         """Add rows, creating the table if it is missing."""
@@ -209,7 +221,7 @@ class VersionedTable:
         if not all(is_held(file, base.paths) for file in files):
             raise TableVersionError(f"another writer has rewritten files of {self.location}")
         rows = change(self._scan(base.schema, files))
-        paths = {*self._except(base.paths, files), self._write(rows)}
+        paths = {*self._except(base.paths, files), self._write(self._sorted(rows))}
         new_columns = [field for field in rows.schema if field.name not in base.schema.names]
         return self._publish(base, StructType(base.schema.fields + new_columns), paths, properties)
 
@@ -289,10 +301,13 @@ class VersionedTable:
         # Unlike repartition, rebalance splits a large partition value over many tasks.
         return rows.hint("rebalance", *self.partition_by)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        if not self.sort_key:
+            return rows
+        return rows.sortWithinPartitions(*self.partition_by, self.sort_key)
+
     def _write(self, rows: DataFrame) -> str:
         folder = self._data.new_folder(f"{_WRITE}=")
-        if self.sort_key:
-            rows = rows.sortWithinPartitions(*self.partition_by, self.sort_key)
         writer = rows.write.option("maxRecordsPerFile", self.max_file_rows)
         writer.partitionBy(*self.partition_by).parquet(str(folder), compression=self.compression)
         name = _relative(str(folder))

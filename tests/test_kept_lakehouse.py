@@ -6,6 +6,7 @@ import sys
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ from jazida.marts.audience import SUPPRESSED
 from jazida.plans.bronze import BRONZE_ORDERS
 from jazida.plans.data_vault import VAULT
 from jazida.plans.gold import GOLD_REVENUE
-from jazida.plans.silver import SILVER_ORDERS
+from jazida.plans.silver import SILVER_ORDERS, load_silver
 from tests.builders import ask, customer, day, event, frame, message, order, write_table
 from tests.compare import assert_matches_sql, fetch, stored_texts
+from tests.workload import workload
 
 CPF = "52998224725"
 
@@ -162,6 +164,28 @@ def test_catching_up_leaves_erased_values_in_no_file(run, inbox, lake):
     assert "pagado" not in " ".join(stored_texts(lake).values())
 
 
+@pytest.mark.usefixtures("two_ids_of_one_person")
+def test_rows_that_arrive_expired_are_written_to_the_archive_only(run, inbox, lake):
+    write_table(inbox, "pedidos_vendas", [order("expired", "2026-01-01")] * 2)
+    ask(inbox)
+    counts = dict(fetch(run("daily_operations").select("table_name", "row_count")))
+    assert (counts["orders_bronze"], counts["orders_archive"]) == (1, 2)
+    files = Path(lake.folder(BRONZE_ORDERS)).rglob("*.parquet")
+    assert [file.parent.name for file in files] == ["load_date=2026-09-03"]
+
+
+def test_silver_is_built_in_order_without_shuffling_its_surrogate_keys(spark, lake):
+    values = {name: F.lit(value) for name, value in order("", "2026-09-03").items()}
+    ids = dict.fromkeys(["pedido_id", "cliente_id"], F.col("id").cast("string"))
+    silver = lake.table(SILVER_ORDERS)
+    with workload(spark) as moved:
+        load_silver(silver, spark.range(20_000).withColumns(values | ids))
+    assert 0 < moved["shuffled_bytes"] < 20_000 * 2 * 32
+    assert silver.read().where("pedido_sk = md5(pedido_id)").count() == 20_000
+    stored = pq.read_table(silver.read().inputFiles()[0])["pedido_id"].to_pylist()
+    assert stored == sorted(stored)
+
+
 def test_expired_rows_are_archived_once_and_gold_outlives_silver(spark, run, inbox, lake):
     orders = [order("old", "2020-01-31"), order("mid", "2024-09-04"), order("new", "2024-09-05")]
     write_table(inbox, "pedidos_vendas", [*orders, order("undated", None, "2020-01-01")])
