@@ -18,6 +18,10 @@ from jazida.sources.workspace import spill
 PARTITION_KEY = ("topic", "partition_id")
 PARTITIONS = 4
 
+# JSON repeats every field name in every message, so a larger batch is stored as ``.json.gz``.
+# Readers cannot split such a file, and so no file holds more messages than this either.
+MAX_PLAIN_MESSAGES = 500_000
+
 # Kept apart from the messages, so that offsets go on rising after retention empties a partition.
 NEXT_OFFSETS = TableSpec("bronze", "eventos", "proximos_offsets")
 
@@ -29,7 +33,11 @@ _OFFSET_TYPE = "struct<topic: string, partition_id: bigint, next_offset: bigint>
 _MESSAGE_SCHEMA = (
     "key string, value {}, partition bigint, offset bigint, timestamp timestamp, headers string"
 )
-_READ_OPTIONS = {"timeZone": "UTC", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_READ_OPTIONS = {
+    "timeZone": "UTC",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.{json,json.gz}",
+}
 _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -140,6 +148,8 @@ def publish(
         "partition_id",
     )
     writer = messages.write.partitionBy("partition_id").options(**_WRITE_OPTIONS)
+    if sum(sizes.values()) > MAX_PLAIN_MESSAGES:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=MAX_PLAIN_MESSAGES)
     writer.json(str(folder), mode="append")
 
 

@@ -1,5 +1,6 @@
 """Streams must give their defined result whatever the batches, the order and the restarts."""
 
+import gzip
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +18,7 @@ from jazida.errors import JazidaError
 from jazida.jobs import JOBS
 from jazida.sources.lakehouse import Lakehouse
 from jazida.sources.raw import read_table
-from jazida.streaming import current_state, incremental, landing, live_totals, payments
+from jazida.streaming import current_state, incremental, landing, live_totals, payments, topic_log
 from jazida.streaming.consumer import DRAIN, Consumer
 from jazida.streaming.offsets import topic_poll, topic_retention_cleanup
 from jazida.streaming.order_events import (
@@ -259,6 +260,23 @@ def test_published_offsets_are_consecutive_across_batches(spark, odd_dir, lake):
     assert list(first) == ["key", "value", "partition", "offset", "timestamp", "headers"]
 
 
+def test_a_large_batch_is_compressed_and_read_along_with_plain_ones(spark, lake, monkeypatch):
+    monkeypatch.setattr(topic_log, "MAX_PLAIN_MESSAGES", 400)
+    events = spark.range(1_000).selectExpr(
+        "id", "'CLIENTE_CRIADO' AS event_type", f"'{NOON}' AS event_ts", "struct(id) AS payload"
+    )
+    for batch in (events.where("id < 1"), events.where("id >= 1")):
+        publish(lake, "clientes", batch, "id", ["id"], partitions=1)
+    folder = Path(lake.root, "topics", "clientes", "partition_id=0")
+    packed = [file.read_bytes() for file in folder.glob("*.json.gz")]
+    texts = list(map(gzip.decompress, packed))
+    assert sorted(len(text.splitlines()) for text in texts) == [199, 400, 400]
+    assert 5 * sum(map(len, packed)) < sum(map(len, texts))
+    log = read_topics(spark, lake.root, "struct<id: bigint>").select("msg_offset", "msg_value.id")
+    assert fetch(log) == [(number, number) for number in range(1_000)]
+    assert landing.stream_bronze_landing(spark, lake.root).count() == 1_000
+
+
 def test_keys_spread_evenly_over_partitions(spark):
     partition = partition_for(F.format_string("C%09d", "id"), 4)
     sizes = dict(spark.range(1_000).groupBy(partition).count().collect())
