@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jazida.clock import NOW
@@ -21,20 +21,31 @@ CUSTOMER_TABLES = (BRONZE_CUSTOMERS, BRONZE_CUSTOMERS.archive, CUSTOMER_HISTORY)
 
 def served_columns(lake: Lakehouse, spec: TableSpec) -> DataFrame:
     """Per role that may read a table and personal column: its tag, and what its values show."""
-    # A row of nulls, which counts nowhere, gives an empty table its lines of the audit too.
-    rows = union_all([lake.table(spec).read(), constant_rows(lake.spark, [record(_blank=True)])])
-    per_role = rows.withColumn("role", F.explode(allowed_roles(F.lit(spec.full_name))))
+    readers = record(roles=allowed_roles(F.lit(spec.full_name)))
+    roles = constant_rows(lake.spark, [readers]).first().roles
+    per_role = lake.table(spec).read().withColumn("role", F.explode(F.lit(roles)))
     served = serve(per_role, spec.name, F.col("role"))
-    columns = (
-        record(column_name=name, pii_tag=served.schema[name].metadata["pii"], value=F.col(name))
-        for name in PERSONAL_DATA
-    )
-    values = served.select(F.lit(spec.name).alias("table_name"), "role", as_rows(columns))
-    return values.groupBy("table_name", "role", "column_name", "pii_tag").agg(
-        F.count("value").alias("filled"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.count_if(F.col("value").rlike("[0-9]")).alias("with_digits"),
-    )
+    audits = union_all(_audit_column(served, name, roles) for name in PERSONAL_DATA)
+    return audits.select(F.lit(spec.name).alias("table_name"), "*")
+
+
+def _audit_column(served: DataFrame, name: str, roles: list[str]) -> DataFrame:
+    """Most roles are served the same values, so each is held once, with a count for every role."""
+    counts = (F.count_if(F.col("role") == role).alias(role) for role in roles)
+    values = served.where(F.isnotnull(name)).groupBy(name).agg(*counts)
+    marked = values.withColumn("has_digit", F.col(name).rlike("[0-9]"))
+
+    def seen_by(role: str) -> Column:
+        return record(
+            role=role,
+            column_name=name,
+            pii_tag=served.schema[name].metadata["pii"],
+            filled=F.zeroifnull(F.sum(role)),
+            distinct_values=F.count_if(F.col(role) > 0),
+            with_digits=F.zeroifnull(F.sum(F.when(F.col("has_digit"), F.col(role)))),
+        )
+
+    return marked.agg(as_rows(map(seen_by, roles)))
 
 
 def pii_policy_coverage(

@@ -12,6 +12,7 @@ from jazida.definitions import definition_sql
 from jazida.errors import GateFailed, JazidaError, TableVersionError
 from jazida.governance.access import register_views, visible_tables
 from jazida.governance.audit import access_log_integrity, bulk_read_alerts
+from jazida.governance.coverage import served_columns
 from jazida.governance.erasure import ERASURE_LOG, PENDING_DELETIONS, subject_erasure
 from jazida.governance.masking import (
     PSEUDONYMS,
@@ -30,6 +31,7 @@ from jazida.sources.lakehouse import TableSpec
 from jazida.sources.raw import read_table
 from tests.builders import ask, at, customer, order, write_table
 from tests.compare import assert_matches_sql, fetch, stored_texts
+from tests.workload import workload
 
 
 @pytest.fixture
@@ -166,6 +168,18 @@ def test_erasure_reaches_derived_tables_but_keeps_financial_records(spark, peopl
     assert fetch(facts) == [(100, None, None)]
 
 
+def test_the_policy_audit_holds_a_value_once_for_all_roles(spark, lake):
+    values = (f"format_string('%04d', id) AS {name}" for name in ("nome", "cpf", "email"))
+    lake.store(CUSTOMER_HISTORY, spark.range(2_000).selectExpr(*values))
+    with workload(spark) as moved:
+        audit = served_columns(lake, CUSTOMER_HISTORY).collect()
+    assert len(audit) == 15
+    for line in audit:
+        is_masked = line.column_name == "cpf" and line.role != "AUDITOR"
+        assert line[4:] == ((2_000, 1, 0) if is_masked else (2_000, 2_000, 2_000))
+    assert 6_000 <= moved["shuffled_rows"] < 7_000
+
+
 def logged(query_id, moment, **values):
     return {"query_id": query_id, "executed_at": at(moment), "usuario": "ana"} | values
 
