@@ -6,9 +6,10 @@ This is an exact set-similarity join in built-in Spark functions:
    *prefix*. Of lines with equal sets only the first goes on.
 2. Lines meet on their prefix words under the length and positional filters of Xiao et al. (2008)
    and the bitmap filter of Sandes et al. (2017). A semi join keeps those that pass with another.
-3. Where many of the remaining lines share a word, each is verified against its predecessor. That
-   settles a group of near copies in linear time, however large it is.
-4. The lines still standing are verified against all earlier lines that pass the filters.
+3. Where many of the remaining lines share a word, each is verified against its predecessor.
+4. The lines still standing are verified against all earlier lines that pass the filters. They meet
+   the lines of a crowded word in growing waves and leave after the wave of their first match, so
+   a near copy meets only a few of its group, however large that is.
 """
 
 from fractions import Fraction
@@ -17,7 +18,15 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jazida.llm.corpus import DOCUMENT_KEY, WORD, document_key, let, rows_with_text, whole_row
+from jazida.llm.corpus import (
+    DOCUMENT_KEY,
+    WORD,
+    document_key,
+    let,
+    rows_with_text,
+    uniform,
+    whole_row,
+)
 from jazida.operators.frames import shuffle_partitions
 from jazida.operators.lookup import Lookup, broadcast_if_small
 from jazida.operators.ranges import any_of
@@ -33,6 +42,9 @@ MIN_HOT_COUNT = 1_000
 # More suspects than these under one word are first tried against their predecessors.
 MAX_PAIRED_LINES = 16
 
+# Each wave multiplies by this the number of a crowded word's lines that have been met.
+_WAVE_GROWTH = 16
+
 # A word's rank is its hash with the top byte replaced by a level, twice the logarithm of its count.
 # The top 40 bits of a rank are its token.
 _LEVEL_SHIFT = 56
@@ -80,13 +92,15 @@ def _unmatched_lines(docs: DataFrame, threshold: Fraction, store: Store) -> Data
     wanted = broadcast_if_small(suspects.select("line.*", "set_hash"))
     contents = store(lines.join(wanted, _LINE).select(_line(), "set_hash", "content").distinct())
     entries = _entries(suspects, threshold)
-    matched = store(_verified(_predecessors(entries, threshold, store), contents, threshold))
+    crowded = Lookup(store(_crowded_tokens(entries)), ["token"])
+    matched = store(_verified(_predecessors(entries, crowded, threshold), contents, threshold))
 
-    standing = _entries(suspects.join(broadcast_if_small(matched), "line", "anti"), threshold)
     meet = F.expr("b.doc_order <= a.doc_order") & _passes_filters(threshold)
-    pairs = standing.alias("a").join(entries.alias("b"), meet)
-    matched = matched.union(store(_verified(pairs, contents, threshold))).select("line.*")
-    return sets.select("line.*").join(broadcast_if_small(matched), _LINE, "anti")
+    for wave in _waves(entries, crowded, store):
+        standing = _entries(suspects.join(broadcast_if_small(matched), "line", "anti"), threshold)
+        pairs = standing.alias("a").join(wave.alias("b"), meet)
+        matched = matched.union(store(_verified(pairs, contents, threshold)))
+    return sets.select("line.*").join(broadcast_if_small(matched.select("line.*")), _LINE, "anti")
 
 
 def _line() -> Column:
@@ -188,13 +202,32 @@ def _suspects(sets: DataFrame, threshold: Fraction, hot_from: int, store: Store)
     return marked.where(F.col("passed") | (F.element_at("prefix", -1) >= hot_from)).drop("passed")
 
 
-def _predecessors(entries: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+def _crowded_tokens(entries: DataFrame) -> DataFrame:
+    """The tokens with many entries, their ``count`` and the ``first_doc`` among them."""
+    tokens = entries.groupBy("token").agg(
+        F.count("*").alias("count"), F.min("doc_order").alias("first_doc")
+    )
+    return tokens.where(F.col("count") > MAX_PAIRED_LINES)
+
+
+def _waves(entries: DataFrame, crowded: Lookup, store: Store) -> list[DataFrame]:
+    """Split the entries into parts, of which the first has only a few for each token.
+
+    A token's earliest document, which is likely to hold the original of a group, comes first.
+    """
+    place = F.when(F.col("doc_order") > F.col("first_doc"), uniform("set_hash") * F.col("count"))
+    wave = F.ceil(F.log2(F.greatest(place / MAX_PAIRED_LINES, F.lit(1))) / log2(_WAVE_GROWTH))
+    numbered = store(crowded.join(entries).select(*entries.columns, wave.alias("wave")))
+    last = numbered.agg(F.max("wave")).first()[0] or 0
+    return [numbered.where(F.col("wave") == number).drop("wave") for number in range(last + 1)]
+
+
+def _predecessors(entries: DataFrame, crowded: Lookup, threshold: Fraction) -> DataFrame:
     """Pair each entry ``a`` of a crowded token with the one before it, ``b``, in salted blocks."""
-    crowded = store(entries.groupBy("token").count().where(F.col("count") > MAX_PAIRED_LINES))
     salt = F.pmod(F.xxhash64("token", "set_hash"), F.ceil(F.col("count") / _LINES_PER_SALT))
     block = Window.partitionBy("token", salt).orderBy("doc_order", "set_hash")
     entry = F.struct(*entries.columns)
-    pairs = Lookup(crowded, ["token"]).join(entries, "inner")
+    pairs = crowded.join(entries, "inner")
     return pairs.select(entry.alias("a"), F.lag(entry).over(block).alias("b")).where(
         _passes_filters(threshold)
     )

@@ -93,6 +93,21 @@ def test_odd_long_and_repeated_rows_and_a_hot_group(spark, monkeypatch, as_if_la
     assert [row.text for row in kept if row.doc_id == 402] == ["a b c d\n \nc d e\n"]
 
 
+def test_copies_that_match_only_their_original_are_not_all_compared(spark, monkeypatch):
+    verify, compared = line_dedup._verified, []
+
+    def count_and_verify(pairs, *others):
+        compared.append(pairs.select("a.set_hash", "b.set_hash").distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", count_and_verify)
+    original = prose(200, 1, vocabulary=10**6)
+    copies = [edited(original, 14, seed) for seed in range(400)]
+    kept = drop_similar_lines(corpus(spark, [original, *copies], clashing=False)).collect()
+    assert [row.text for row in kept] == [original]
+    assert sum(compared) < 50 * len(copies)
+
+
 def test_the_table_of_ranks_is_not_copied_into_rows(spark):
     counts = spark.createDataFrame([(3, 8)], "bucket bigint, count bigint")
     ranked = line_dedup._ranked(line_dedup._lines(corpus(spark, ["a"])), counts, bits=8)
